@@ -7,7 +7,7 @@ the lineage so a lost executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.session import work_root
@@ -56,32 +56,34 @@ def account_device_components(events: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tol: float = 1e-12, rounds_per_cut: int = 10) -> DataFrame:
+             tol: float = 1e-11, rounds_per_cut: int = 20) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
-    Power iteration on the weighted edge list; ``rounds_per_cut`` rounds are
-    chained in one plan before the lineage is cut and convergence (L1 change
-    below ``tol``) is tested.
+    Power iteration on the weighted edge list. Ranks always sum to 1, so the
+    mass held by pages without out-edges is 1 minus the mass that flowed along
+    edges; each round therefore reads the previous ranks once (one join with
+    the transition list, one aggregate), and ``rounds_per_cut`` rounds chain
+    in one plan before the lineage is cut and convergence (L1 change below
+    ``tol``) is tested.
     """
     e = edges.select(F.col(src).alias("q"), F.col(dst).alias("p"), F.col(weight).cast("double").alias("w"))
-    nodes = e.select(F.col("q").alias("node")).union(e.select(F.col("p").alias("node"))).distinct()
-    nodes = _cut(nodes)
+    nodes = _cut(e.select(F.col("q").alias("node")).union(e.select(F.col("p").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("page"), F.lit(0.0).alias("rank"))
     out = e.groupBy("q").agg(F.sum("w").alias("out"))
     trans = _cut(e.join(out, "q").select("q", "p", (F.col("w") / F.col("out")).alias("share")))
-    has_out = _cut(out.select(F.col("q").alias("node"), F.lit(True).alias("has_out")))
     ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
+    everything = Window.partitionBy()
 
     def step(r: DataFrame) -> DataFrame:
-        dangling = (r.join(has_out, "node", "left").where(F.col("has_out").isNull())
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0)))).scalar()
         flow = (r.join(trans, r["node"] == trans["q"]).groupBy("p")
                 .agg(F.sum(F.col("rank") * F.col("share")).alias("f")))
-        return (nodes.join(flow, nodes["node"] == flow["p"], "left")
-                .select("node", (F.lit((1 - damping) / n)
-                                 + F.lit(damping) * (F.coalesce("f", F.lit(0.0)) + dangling / F.lit(n))).alias("rank")))
+        full = nodes.join(flow, nodes["node"] == flow["p"], "left").select(
+            "node", F.coalesce("f", F.lit(0.0)).alias("f"))
+        dangling = F.lit(1.0) - F.sum("f").over(everything)
+        return full.select("node", (F.lit((1 - damping) / n)
+                                    + F.lit(damping) * (F.col("f") + dangling / F.lit(n))).alias("rank"))
 
     while True:
         nxt = ranks
