@@ -119,3 +119,20 @@ def startups(requests: DataFrame) -> DataFrame:
 def events(requests: DataFrame) -> DataFrame:
     """Events without the delivery de-duplication, for distinct-based aggregates."""
     return events_of(typed_logs(requests, dedup=False))
+
+
+def stamp_and_route(requests: DataFrame) -> DataFrame:
+    """Collector step per delivery: verdict, topic, UTC day and the stamped body.
+
+    ``value`` is the body with member ``ts`` replaced (or added) by the receive
+    time as a JSON number; all other members are kept. ``valid`` is false for a
+    body that is not a JSON object (it goes to quarantine instead).
+    """
+    v = J.parse("log_string")
+    typ = _text(v, "type")
+    return requests.select(
+        "req_id", "received_ms", "collector", "log_string",
+        J.is_object("log_string", v).alias("valid"),
+        F.when(F.coalesce(typ == F.lit(STARTUP), F.lit(False)), F.lit(STARTUP)).otherwise(F.lit(EVENT)).alias("topic"),
+        utc_date("received_ms").alias("dt"),
+        J.set_member(v, "ts", F.col("received_ms")).alias("value"))

@@ -8,7 +8,12 @@ from shoppulse.operators import alerts, graph, logs, scoring
 from shoppulse.plans.logs import with_logs
 from shoppulse.sources import tables
 
-ALERT_WINDOWS_CTE = """
+def alert_windows_cte(source: str = "e") -> str:
+    """DuckDB views ``aw`` (qualifying windows) and ``al`` (alerts) over event view ``source``."""
+    return _ALERT_WINDOWS_CTE.replace("FROM e, range(60)", f"FROM {source} e, range(60)")
+
+
+_ALERT_WINDOWS_CTE = """
 w AS (SELECT e.mid, (e.ts // 5000 + 1 + r.k) * 5000 AS window_end, e.uid, e.itemid, e.evid, e.ts, e.req_id
       FROM e, range(60) r(k)),
 g AS (SELECT mid, window_end,
@@ -26,7 +31,7 @@ al AS (SELECT mid || '_' || CAST(window_end // 60000 AS VARCHAR) AS alert_id, mi
 
 
 def with_alerts(body: str) -> str:
-    return with_logs(ALERT_WINDOWS_CTE.strip() + ",\n" + body.strip())
+    return with_logs(alert_windows_cte().strip() + ",\n" + body.strip())
 
 
 ALERT_WINDOWS_SQL = with_alerts("x AS (SELECT 1) SELECT * FROM aw")

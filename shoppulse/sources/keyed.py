@@ -1,0 +1,61 @@
+"""Keyed tables made of micro-batch folders: idempotent upserts on plain Parquet.
+
+Each micro-batch writes (overwrites) its own folder ``batch_id=N``, so a batch
+that is replayed after a failure replaces exactly what it wrote before. A
+reader keeps one row per key: the one with the largest ordering tuple
+(``max_by``, aggregated partially on the map side). Rows flagged ``deleted``
+act as tombstones. ``compact`` folds all batches into one folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shoppulse.session import path_exists
+
+BATCH_COL = "batch_id"
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root}/{BATCH_COL}={batch_id}"
+
+
+def write_batch(rows: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows, replacing any earlier attempt of the same batch."""
+    writer = rows.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(root, batch_id))
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None,
+                 partition_cols: dict[str, T.DataType] | None = None) -> DataFrame:
+    """All batch folders (``batch_id`` <= upto when given) with a fixed schema."""
+    fields = list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())]
+    for name, typ in (partition_cols or {}).items():
+        fields.append(T.StructField(name, typ))
+    full = T.StructType(fields)
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(full).option("basePath", root).parquet(root)
+    if upto is not None:
+        df = df.where(F.col(BATCH_COL) <= F.lit(upto))
+    return df
+
+
+def latest(rows: DataFrame, key: list[str], order: list[str], deleted: str | None = None) -> DataFrame:
+    """One row per key with the largest ``order`` tuple; drop keys whose winner is deleted."""
+    rest = [c for c in rows.columns if c not in key and c not in order]
+    best = F.max_by(F.struct(*order, *rest), F.struct(*order)).alias("w")
+    out = rows.groupBy(*key).agg(best).select(*key, *[F.col(f"w.{c}").alias(c) for c in order + rest])
+    if deleted:
+        out = out.where(~F.coalesce(F.col(deleted), F.lit(False))).drop(deleted)
+    return out
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, key: list[str], order: list[str],
+            target: str) -> None:
+    """Write the current keyed view of ``root`` to ``target`` as one table."""
+    latest(read_batches(spark, root, schema), key, order).write.mode("overwrite").parquet(target)
