@@ -1,0 +1,50 @@
+"""Every job that has reference SQL beside it returns exactly what the SQL returns."""
+
+from __future__ import annotations
+
+import importlib
+
+import pytest
+
+from tests.compare import diff, duck_rows
+
+MODULES = ["logs", "activity", "orders", "alerts", "engagement", "sales", "dashboard", "streams"]
+
+
+def _pairs():
+    out = []
+    for m in MODULES:
+        mod = importlib.import_module(f"shoppulse.plans.{m}")
+        for name in dir(mod):
+            if name.endswith("_SQL") and name.isupper():
+                job = name[:-4].lower()
+                if callable(getattr(mod, job, None)):
+                    out.append((m, job))
+    return out
+
+
+PAIRS = _pairs()
+# Jobs that carry most of the dirty-data handling; also checked on the odd tables.
+DIRTY = {"parse_startup_logs", "parse_event_logs", "log_rejects", "ingest_quality_daily", "dau_backfill",
+         "order_backfill", "order_rejects", "order_state_current", "binlog_table_flatten", "alert_windows",
+         "alert_stream", "device_sessions", "user_info_current", "binlog_column_inventory"}
+
+
+def test_every_module_has_reference_sql():
+    assert len(PAIRS) >= 50
+
+
+@pytest.mark.parametrize("module,job", PAIRS, ids=[j for _, j in PAIRS])
+def test_matches_reference_sql(spark, small_dir, duck_small, module, job):
+    mod = importlib.import_module(f"shoppulse.plans.{module}")
+    got = getattr(mod, job)(spark, small_dir).collect()
+    want = duck_rows(duck_small, getattr(mod, job.upper() + "_SQL"))
+    assert not diff(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("module,job", [p for p in PAIRS if p[1] in DIRTY], ids=[j for _, j in PAIRS if j in DIRTY])
+def test_matches_reference_sql_on_dirty_rows(spark, odd_dir, duck_odd, module, job):
+    mod = importlib.import_module(f"shoppulse.plans.{module}")
+    got = getattr(mod, job)(spark, odd_dir).collect()
+    want = duck_rows(duck_odd, getattr(mod, job.upper() + "_SQL"))
+    assert not diff(got, want), diff(got, want)
