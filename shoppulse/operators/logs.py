@@ -28,6 +28,10 @@ def _text(v: Column, name: str) -> Column:
     return J.member_text(v, name)
 
 
+MEMBERS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs", "evid", "pgid", "npgid", "itemid"]
+_MEMBER_STRUCT = "struct<" + ",".join(f"{m}:string" for m in MEMBERS) + ">"
+
+
 def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False) -> DataFrame:
     """One row per delivery with its verdict and typed members.
 
@@ -35,43 +39,43 @@ def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False)
     object, and 'no_mid' when ``mid`` is absent, null, not a string or empty.
     ``topic`` is 'startup' exactly when member ``type`` is the string 'startup'.
     ``ts`` is the receive time; the client's ``ts`` is ignored.
+
+    Each body is parsed once: the VARIANT is its own column, all members are
+    read by one cast to a struct of strings (JSON numbers become their
+    digits), and only ``mid`` also needs its JSON kind. The typed row is
+    emitted through a one-element ``inline`` so that later filters are not
+    pushed below it, which would make Spark parse the body a second time.
     """
-    v = J.parse("log_string")
-    mid_value = J.member(v, "mid")
+    body = ["log_string"] if keep_body else []
+    parsed = requests.select("req_id", "received_ms", "collector", "log_string",
+                             J.parse("log_string").alias("_v"))
+    v = F.col("_v")
+    m = F.try_variant_get(v, "$", _MEMBER_STRUCT)
     body_ok = J.is_object("log_string", v)
-    mid_text = _text(v, "mid")
-    mid_ok = J.is_string(mid_value) & (mid_text != F.lit(""))
-    typ = _text(v, "type")
+    mid_ok = J.is_string(J.member(v, "mid"))
+    typed = parsed.select(
+        "req_id", "received_ms", "collector", *body, body_ok.alias("_obj"), mid_ok.alias("_mid_str"),
+        m.alias("_m"))
     cols = [
         F.col("req_id"),
         F.col("received_ms"),
         F.col("collector"),
-        F.when(~body_ok, F.lit("malformed"))
-        .when(~F.coalesce(mid_ok, F.lit(False)), F.lit("no_mid"))
+        F.when(~F.col("_obj"), F.lit("malformed"))
+        .when(~F.coalesce(F.col("_mid_str") & (F.col("_m.mid") != F.lit("")), F.lit(False)), F.lit("no_mid"))
         .alias("reason"),
-        F.when(F.coalesce(typ == F.lit(STARTUP), F.lit(False)), F.lit(STARTUP))
+        F.when(F.coalesce(F.col("_m.type") == F.lit(STARTUP), F.lit(False)), F.lit(STARTUP))
         .otherwise(F.lit(EVENT)).alias("topic"),
-        mid_text.alias("mid"),
-        F.nullif(_text(v, "uid"), F.lit("")).alias("uid"),
-        _text(v, "appid").alias("appid"),
-        _text(v, "area").alias("area"),
-        _text(v, "os").alias("os"),
-        _text(v, "ch").alias("ch"),
-        typ.alias("type"),
-        _text(v, "vs").alias("vs"),
-        _text(v, "evid").alias("evid"),
-        _text(v, "pgid").alias("pgid"),
-        _text(v, "npgid").alias("npgid"),
-        _text(v, "itemid").alias("itemid"),
+        *[(F.nullif(F.col(f"_m.{c}"), F.lit("")) if c == "uid" else F.col(f"_m.{c}")).alias(c) for c in MEMBERS],
         F.col("received_ms").alias("ts"),
         utc_date("received_ms").alias("log_date"),
         utc_hour("received_ms").alias("log_hour"),
+        *[F.col(c) for c in body],
     ]
-    if keep_body:
-        cols.append(F.col("log_string"))
-    out = requests.select(*cols)
+    out = typed.select(F.inline(F.array(F.struct(*cols))))
     if dedup:
-        out = out.dropDuplicates(["req_id"])
+        # Redeliveries are exact copies, so their typed rows are equal: a hash
+        # distinct (partial on the map side) removes them.
+        out = out.distinct()
     return out
 
 

@@ -76,8 +76,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Large inputs already have many splits and pass through unchanged; a small
+    table stored as one row group would otherwise parse its JSON in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def app_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "app_requests")
+    """Raw app-log deliveries; the per-row JSON work is spread over all cores."""
+    return spread_small_input(read_table(spark, data_dir, "app_requests"))
 
 
 def binlog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
