@@ -55,8 +55,11 @@ def account_device_components(events: DataFrame) -> DataFrame:
             .select(F.col("l").alias("uid"), F.col("label").alias("component"), "accounts", "devices"))
 
 
+DENSE_LIMIT = 256
+
+
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tol: float = 1e-11, rounds_per_cut: int = 20) -> DataFrame:
+             tol: float = 1e-11, rounds_per_cut: int = 20, dense_limit: int = DENSE_LIMIT) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
     Power iteration on the weighted edge list. Ranks always sum to 1, so the
@@ -73,6 +76,8 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
         return nodes.select(F.col("node").alias("page"), F.lit(0.0).alias("rank"))
     out = e.groupBy("q").agg(F.sum("w").alias("out"))
     trans = _cut(e.join(out, "q").select("q", "p", (F.col("w") / F.col("out")).alias("share")))
+    if n <= dense_limit:
+        return _dense_pagerank(nodes, trans, n, damping, tol)
     ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
     everything = Window.partitionBy()
 
@@ -96,3 +101,32 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
         if delta is None or delta < tol:
             break
     return ranks.select(F.col("node").alias("page"), "rank")
+
+
+def _dense_pagerank(nodes: DataFrame, trans: DataFrame, n: int, damping: float, tol: float) -> DataFrame:
+    """PageRank of a small graph (n <= dense limit) by repeated squaring of its Google matrix.
+
+    G[p, q] = (1 - d) / n + d * share(q -> p), with a column of 1/n for a page
+    without out-edges. G is column-stochastic, so G^(2^k) converges to a matrix
+    whose every column is the rank vector; each squaring is one join on the
+    middle index and one aggregate over n^3 products, and k doubles the number
+    of power-iteration rounds, so about eight squarings reach 0.85^256.
+    """
+    # Number the (at most dense-limit) pages, then give each page one row per
+    # column index and map indexes back to pages with an equi-join.
+    idx = nodes.select("node", (F.row_number().over(Window.orderBy("node")) - 1).alias("j"))
+    grid = (idx.select(F.col("node").alias("p"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("j"))
+            .join(idx.select(F.col("node").alias("q"), "j"), "j").drop("j"))
+    has_out = trans.select("q").distinct().withColumn("has_out", F.lit(True))
+    g = (grid.join(trans, ["p", "q"], "left").join(has_out, "q", "left")
+         .select("p", "q", F.when(F.col("has_out").isNull(), F.lit(1.0 / n))
+                 .otherwise(F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("share", F.lit(0.0))).alias("v")))
+    g = _cut(g)
+    rounds = 1
+    while damping ** rounds > tol / 10:
+        left = g.select(F.col("p"), F.col("q").alias("m"), F.col("v").alias("x"))
+        right = g.select(F.col("p").alias("m"), F.col("q"), F.col("v").alias("y"))
+        g = _cut(left.join(right, "m").groupBy("p", "q").agg(F.sum(F.col("x") * F.col("y")).alias("v")))
+        rounds *= 2
+    ranks = g.groupBy("p").agg(F.avg("v").alias("rank"))
+    return ranks.select(F.col("p").alias("page"), (F.col("rank") / F.sum("rank").over(Window.partitionBy())).alias("rank"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +54,10 @@ def device_features(requests: DataFrame) -> DataFrame:
 
 
 def _model(train: DataFrame):
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
-    from pyspark.ml import Pipeline
-
-    return Pipeline(stages=[assembler, scaler, lr]).fit(train)
+    """Logistic regression on the assembled features (standardized inside the solver)."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50, tol=1e-6)
+    return Pipeline(stages=[assembler, lr]).fit(train)
 
 
 def _score(model, rows: DataFrame) -> DataFrame:
@@ -67,26 +66,44 @@ def _score(model, rows: DataFrame) -> DataFrame:
 
 
 def abuse_device_classifier(requests: DataFrame, reviews: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """mid, score in [0, 1], labeled; attribute ``held_out_auc`` holds the cross-validated AUC."""
+    """mid, score in [0, 1], labeled.
+
+    Labeled devices get the score of the model trained without their fold;
+    the others get the score of a model trained on every label. The fold
+    models and the full model are small and independent, so they are fitted
+    concurrently (Spark runs jobs from several driver threads in parallel).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     feats = device_features(requests).cache()
     labels = (latest_verdicts(reviews.where(F.col("verdict").isNotNull()))
               .select("mid", F.when(F.col("verdict") == "abuse", 1.0).otherwise(0.0).alias("label")))
     labeled = (feats.join(labels, "mid")
                .withColumn("fold", F.pmod(F.xxhash64("mid"), F.lit(folds)).cast("int")).cache())
-    held = None
-    for k in range(folds):
-        train = labeled.where(F.col("fold") != k)
-        test = labeled.where(F.col("fold") == k)
-        if train.select("label").distinct().count() < 2 or test.limit(1).count() == 0:
-            continue
-        part = _score(_model(train), test)
-        held = part if held is None else held.unionByName(part)
-    unlabeled = feats.join(labels, "mid", "left_anti")
-    full = _model(labeled) if labeled.select("label").distinct().count() == 2 else None
-    rest = _score(full, unlabeled) if full is not None else unlabeled.select("mid", F.lit(0.5).alias("score"))
-    parts = [rest.withColumn("labeled", F.lit(False))]
-    if held is not None:
-        parts.append(held.withColumn("labeled", F.lit(True)))
+    present = {(r["fold"], r["label"]) for r in labeled.select("fold", "label").distinct().collect()}
+    classes = {lab for _, lab in present}
+
+    def fit(k: int | None):
+        train = labeled if k is None else labeled.where(F.col("fold") != k)
+        train_classes = {lab for f, lab in present if f != k} if k is not None else classes
+        if len(train_classes) < 2:
+            return k, None
+        return k, _model(train)
+
+    plan = [k for k in range(folds) if any(f == k for f, _ in present)] + [None]
+    with ThreadPoolExecutor(max_workers=len(plan)) as pool:
+        models = dict(pool.map(fit, plan))
+    parts = []
+    for k, model in models.items():
+        if k is None:
+            rows = feats.join(labels, "mid", "left_anti")
+            scored = (_score(model, rows) if model is not None
+                      else rows.select("mid", F.lit(0.5).alias("score")))
+            parts.append(scored.withColumn("labeled", F.lit(False)))
+        else:
+            held = labeled.where(F.col("fold") == k)
+            scored = _score(model, held) if model is not None else held.select("mid", F.lit(0.5).alias("score"))
+            parts.append(scored.withColumn("labeled", F.lit(True)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
