@@ -7,7 +7,7 @@ all logs does not pin one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.operators.logs import STARTUP_COLUMNS
@@ -58,12 +58,15 @@ def device_first_dates(startups: DataFrame) -> DataFrame:
 
 
 def new_devices_daily(startups: DataFrame) -> DataFrame:
-    """New devices per date; dates with startups but no new device show 0."""
-    firsts = device_first_dates(startups).groupBy(F.col("first_date").alias("log_date")) \
-        .agg(F.count(F.lit(1)).alias("new_devices"))
-    dates = startups.select("log_date").distinct()
-    return (dates.join(firsts, "log_date", "left")
-            .select("log_date", F.coalesce("new_devices", F.lit(0)).cast("long").alias("new_devices")))
+    """New devices per date; dates with startups but no new device show 0.
+
+    One pass: distinct device-days, each marked new when it is the device's
+    first day (a window over at most one row per device and day).
+    """
+    days = startups.select("log_date", "mid").distinct()
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    return (days.withColumn("new", F.col("log_date") == first).groupBy("log_date")
+            .agg(F.count_if("new").alias("new_devices")))
 
 
 def channel_new_devices(startups: DataFrame) -> DataFrame:
@@ -91,61 +94,78 @@ def dau_by_segment(dau_rows: DataFrame) -> DataFrame:
 def dau_by_province(dau_rows: DataFrame, provinces: DataFrame) -> DataFrame:
     """DAU per date for every province (0 when none) plus an unmatched row.
 
-    Counts are aggregated per (date, area) first; the province list is a fixed
-    dimension, so its spine per date is a scalar-subquery array, not a join.
+    Counts are aggregated per (date, area), matched to the fixed province list
+    and folded into one map per date; the province spine is a scalar-subquery
+    array of the fixed list, so the log data is read once and nothing is
+    cross-joined.
     """
     per_area = dau_rows.groupBy("log_date", "area").agg(F.count(F.lit(1)).alias("n"))
     prov = provinces.select("province_id", "name", "area_code")
-    matched = (per_area.join(prov, per_area["area"] == prov["area_code"], "left")
-               .groupBy("log_date", "province_id", "name").agg(F.sum("n").alias("dau")))
-    spine_arr = prov.agg(F.collect_list(F.struct("province_id", "name")).alias("a")).scalar()
-    dates = per_area.select("log_date").distinct()
-    spine = dates.select("log_date", F.explode(spine_arr).alias("p")) \
-        .select("log_date", F.col("p.province_id").alias("province_id"), F.col("p.name").alias("name"))
-    known = (spine.join(matched.where(F.col("province_id").isNotNull()).drop("name"),
-                        ["log_date", "province_id"], "left")
-             .select("log_date", "province_id", "name", F.coalesce("dau", F.lit(0)).cast("long").alias("dau")))
-    unknown = matched.where(F.col("province_id").isNull()).select(
-        "log_date", "province_id", "name", F.col("dau").cast("long").alias("dau"))
-    return known.unionByName(unknown)
+    matched = per_area.join(prov, per_area["area"] == prov["area_code"], "left")
+    per_date = matched.groupBy("log_date").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("province_id").isNotNull(),
+                                                 F.struct("province_id", "n")))).alias("counts"),
+        F.sum(F.when(F.col("province_id").isNull(), F.col("n"))).alias("unmatched"))
+    spine = prov.agg(F.collect_list(F.struct("province_id", "name")).alias("a")).scalar()
+    none = F.array(F.struct(F.lit(None).cast("string").alias("province_id"), F.lit(None).cast("string").alias("name")))
+    rows = per_date.select("log_date", "counts", "unmatched", F.explode(F.concat(spine, none)).alias("p"))
+    dau = F.when(F.col("p.province_id").isNull(), F.col("unmatched")).otherwise(
+        F.coalesce(F.col("counts")[F.col("p.province_id")], F.lit(0)))
+    return (rows.select("log_date", F.col("p.province_id").alias("province_id"), F.col("p.name").alias("name"),
+                        dau.cast("long").alias("dau"))
+            .where(F.col("province_id").isNotNull() | F.col("dau").isNotNull()))
 
 
 def version_adoption_daily(dau_rows: DataFrame) -> DataFrame:
     """Share of each day's active devices on each app version."""
     per = dau_rows.groupBy("log_date", "vs").agg(F.count(F.lit(1)).alias("devices"))
-    totals = dau_rows.groupBy("log_date").agg(F.count(F.lit(1)).alias("total"))
-    return (per.join(totals, "log_date")
-            .select("log_date", "vs", "devices", (F.col("devices") / F.col("total")).cast("double").alias("share")))
+    total = F.sum("devices").over(Window.partitionBy("log_date"))
+    return per.select("log_date", "vs", "devices", (F.col("devices") / total).cast("double").alias("share"))
 
 
 def device_retention_cohorts(startups: DataFrame, max_offset: int = 13) -> DataFrame:
-    """Of the devices first seen on a date, how many start again N days later."""
-    active = startups.select("mid", "log_date").distinct()
-    cohort = active.groupBy("mid").agg(F.min("log_date").alias("cohort_date"))
-    last = startups.agg(F.max("log_date")).scalar()
-    sizes = cohort.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
-    offset = F.datediff(F.col("log_date").cast("date"), F.col("cohort_date").cast("date"))
-    retained = (active.join(cohort, "mid")
-                .select("cohort_date", offset.alias("day_offset"))
-                .where(F.col("day_offset").between(0, max_offset))
-                .groupBy("cohort_date", "day_offset").agg(F.count(F.lit(1)).alias("retained")))
-    spine = (sizes.select("cohort_date", "cohort_size",
-                          F.explode(F.sequence(F.lit(0), F.lit(max_offset))).alias("day_offset"))
-             .where(F.date_add(F.col("cohort_date").cast("date"), F.col("day_offset")) <= last.cast("date")))
-    return (spine.join(retained, ["cohort_date", "day_offset"], "left")
-            .select("cohort_date", F.col("day_offset").cast("int").alias("day_offset"), "cohort_size",
-                    F.coalesce("retained", F.lit(0)).cast("long").alias("retained"),
-                    (F.coalesce("retained", F.lit(0)) / F.col("cohort_size")).cast("double").alias("rate")))
+    """Of the devices first seen on a date, how many start again N days later.
+
+    Device-days (one row per device and day) are computed once; each is
+    tagged with its device's cohort (a window over at most one row per day),
+    counted per (cohort, offset), and the 0..max_offset spine is generated
+    per cohort from the aggregate.
+    """
+    days = startups.select("mid", "log_date").distinct()
+    cohort = F.min("log_date").over(Window.partitionBy("mid"))
+    tagged = days.select(cohort.alias("cohort_date"),
+                         F.datediff(F.col("log_date").cast("date"), cohort.cast("date")).alias("day_offset"),
+                         F.col("log_date"))
+    counts = tagged.groupBy("cohort_date", "day_offset").agg(F.count(F.lit(1)).alias("retained"),
+                                                             F.max("log_date").alias("d"))
+    per_cohort = counts.groupBy("cohort_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("day_offset", "retained"))).alias("by_offset"),
+        F.max("d").alias("cohort_last"))
+    last = F.max("cohort_last").over(Window.partitionBy())
+    offsets = F.filter(F.sequence(F.lit(0), F.lit(max_offset)),
+                       lambda k: F.date_add(F.col("cohort_date").cast("date"), k) <= F.col("last").cast("date"))
+    size = F.col("by_offset")[F.lit(0)]
+    return (per_cohort.withColumn("last", last)
+            .select("cohort_date", "by_offset", F.explode(offsets).alias("day_offset"))
+            .select("cohort_date", F.col("day_offset").cast("int").alias("day_offset"),
+                    size.cast("long").alias("cohort_size"),
+                    F.coalesce(F.col("by_offset")[F.col("day_offset")], F.lit(0)).cast("long").alias("retained"))
+            .withColumn("rate", (F.col("retained") / F.col("cohort_size")).cast("double")))
 
 
 def dau_day_over_day(daily: DataFrame) -> DataFrame:
-    """Each day's DAU against the calendar day before (0 when it had none)."""
-    prev = daily.select(F.date_add(F.col("log_date").cast("date"), 1).cast("string").alias("log_date"),
-                        F.col("dau").alias("prev"))
-    return (daily.join(prev, "log_date", "left")
-            .select("log_date", "dau", F.coalesce("prev", F.lit(0)).cast("long").alias("prev_dau"))
-            .select("log_date", "dau", "prev_dau", (F.col("dau") - F.col("prev_dau")).alias("change"),
-                    F.when(F.col("prev_dau") > 0, F.col("dau") / F.col("prev_dau")).cast("double").alias("ratio")))
+    """Each day's DAU against the calendar day before (0 when it had none).
+
+    ``daily`` has one row per date, so the previous row (a window over all
+    dates) is the previous calendar day exactly when the dates are adjacent.
+    """
+    by_date = Window.orderBy("log_date")
+    prev_date = F.lag("log_date").over(by_date)
+    adjacent = F.coalesce(F.datediff(F.col("log_date").cast("date"), prev_date.cast("date")) == 1, F.lit(False))
+    out = daily.select("log_date", "dau", F.when(adjacent, F.lag("dau").over(by_date)).otherwise(F.lit(0))
+                       .cast("long").alias("prev_dau"))
+    return out.select("log_date", "dau", "prev_dau", (F.col("dau") - F.col("prev_dau")).alias("change"),
+                      F.when(F.col("prev_dau") > 0, F.col("dau") / F.col("prev_dau")).cast("double").alias("ratio"))
 
 
 def daily_device_sketches(startups: DataFrame, lg_k: int = 16) -> DataFrame:

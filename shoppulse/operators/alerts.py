@@ -12,9 +12,11 @@ sends a large share of the traffic is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.session import materialize
+
 WINDOW_MS = 300_000
 SLIDE_MS = 5_000
 MIN_ACCOUNTS = 3
@@ -74,14 +76,18 @@ def window_details(windows: DataFrame, pane_rows: DataFrame, window_ms: int = WI
 
 
 def alert_windows(events: DataFrame, **kw) -> DataFrame:
-    """Every qualifying (mid, window_end) with its accounts, items and actions."""
-    p = panes(events)
+    """Every qualifying (mid, window_end) with its accounts, items and actions.
+
+    The pane summaries feed both the qualification and the detail join, so
+    they are materialised once (the raw events are read and parsed once).
+    """
+    p = materialize(panes(events))
     return window_details(qualifying_windows(p, **kw), p)
 
 
 def alerts(events: DataFrame) -> DataFrame:
     """At most one alert per device and minute: the last qualifying window of the minute."""
-    p = panes(events)
+    p = materialize(panes(events))
     chosen = last_window_per_minute(qualifying_windows(p))
     return to_alert_rows(window_details(chosen, p))
 
@@ -174,9 +180,9 @@ def heavy_hitter_items(events: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact (a partially aggregated group-by: one small row per item
     and task), which satisfies any heavy-hitter error bound; the threshold is
-    a scalar subquery over the same aggregate.
+    a window total over the same (one row per item) aggregate.
     """
     coupons = events.where((F.col("evid") == F.lit(COUPON)) & F.col("itemid").isNotNull())
     per = coupons.groupBy("itemid").agg(F.count(F.lit(1)).alias("est"))
-    total = per.agg(F.sum("est")).scalar()
-    return per.where(F.col("est") > total * F.lit(share)).select("itemid", "est")
+    total = F.sum("est").over(Window.partitionBy())
+    return per.withColumn("total", total).where(F.col("est") > F.col("total") * F.lit(share)).select("itemid", "est")

@@ -165,7 +165,11 @@ def state_from_last(last: DataFrame) -> DataFrame:
 
 
 def order_status_funnel(orders: DataFrame, entries: DataFrame, database: str = "shop") -> DataFrame:
-    """Per creation date: orders ever paid, cancelled, shipped, completed or deleted."""
+    """Per creation date: orders ever paid, cancelled, shipped, completed or deleted.
+
+    ``entries`` should be the order-table entries only, computed once when
+    ``orders`` is derived from them too.
+    """
     changes = order_changes(entries, database).where(F.col("id").isNotNull())
     status = F.col("a")["order_status"]
     upsert = F.col("event_type").isin("INSERT", "UPDATE")

@@ -32,7 +32,8 @@ MEMBERS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs", "evid", "pgi
 _MEMBER_STRUCT = "struct<" + ",".join(f"{m}:string" for m in MEMBERS) + ">"
 
 
-def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False) -> DataFrame:
+def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False,
+               client_ts: bool = False) -> DataFrame:
     """One row per delivery with its verdict and typed members.
 
     ``reason`` is null for a valid log, 'malformed' when the body is not a JSON
@@ -42,7 +43,8 @@ def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False)
 
     Each body is parsed once: the VARIANT is its own column, all members are
     read by one cast to a struct of strings (JSON numbers become their
-    digits), and only ``mid`` also needs its JSON kind. The typed row is
+    digits), and only ``mid`` also needs its JSON kind. With ``client_ts`` the
+    row also carries the client's ``ts`` when it is a JSON number. The typed row is
     emitted through a one-element ``inline`` so that later filters are not
     pushed below it, which would make Spark parse the body a second time.
     """
@@ -53,9 +55,13 @@ def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False)
     m = F.try_variant_get(v, "$", _MEMBER_STRUCT)
     body_ok = J.is_object("log_string", v)
     mid_ok = J.is_string(J.member(v, "mid"))
+    extra = []
+    if client_ts:
+        ts_value = J.member(v, "ts")
+        extra = [F.when(J.is_number(ts_value), F.try_variant_get(v, "$.ts", "double")).alias("client_ts")]
     typed = parsed.select(
         "req_id", "received_ms", "collector", *body, body_ok.alias("_obj"), mid_ok.alias("_mid_str"),
-        m.alias("_m"))
+        m.alias("_m"), *extra)
     cols = [
         F.col("req_id"),
         F.col("received_ms"),
@@ -70,6 +76,7 @@ def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False)
         utc_date("received_ms").alias("log_date"),
         utc_hour("received_ms").alias("log_hour"),
         *[F.col(c) for c in body],
+        *([F.col("client_ts")] if client_ts else []),
     ]
     out = typed.select(F.inline(F.array(F.struct(*cols))))
     if dedup:

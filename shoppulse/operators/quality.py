@@ -9,6 +9,7 @@ from shoppulse.functions import jsoncols as J
 from shoppulse.functions.timecols import HOUR_MS, utc_date
 from shoppulse.operators.logs import typed_logs
 from shoppulse.operators.ordering import flag_late
+from shoppulse.session import materialize
 
 LATE_BOUND_MS = 30_000
 SKEW_BOUND_MS = HOUR_MS
@@ -18,30 +19,31 @@ def ingest_quality_daily(requests: DataFrame, late_ms: int = LATE_BOUND_MS,
                          skew_ms: int = SKEW_BOUND_MS) -> DataFrame:
     """Per UTC date of receipt: rows, deliveries, redeliveries, retries, rejects, late, skewed.
 
-    Each body is parsed once; deliveries are de-duplicated on narrow rows. A
-    retry repeats the body of a delivery with a smaller id (grouped by body);
-    lateness is the parallel prefix maximum in id order.
+    Each body is parsed once; copies of a delivery are counted in the same
+    aggregate that removes them. A retry repeats the body of a delivery with a
+    smaller id (grouped by body); lateness is the parallel prefix maximum in
+    id order, computed over the narrow delivery rows materialised once.
     """
-    raw = requests.groupBy(utc_date("received_ms").alias("log_date")).agg(F.count(F.lit(1)).alias("rows"))
-    v = J.parse("log_string")
-    typed = typed_logs(requests, dedup=False, keep_body=True)
-    skewed = (F.col("reason").isNull() & J.is_number(J.member(v, "ts"))
-              & (F.abs(F.try_variant_get(v, "$.ts", "double") - F.col("received_ms")) > F.lit(skew_ms)))
+    typed = typed_logs(requests, dedup=False, keep_body=True, client_ts=True)
+    skewed = (F.col("reason").isNull() & F.col("client_ts").isNotNull()
+              & (F.abs(F.col("client_ts") - F.col("received_ms")) > F.lit(skew_ms)))
     deliveries = (typed.select("req_id", "received_ms", "log_date", "reason", "log_string",
                                F.coalesce(skewed, F.lit(False)).alias("skewed"))
-                  .dropDuplicates(["req_id"]))
+                  .groupBy("req_id", "received_ms", "log_date", "reason", "log_string", "skewed")
+                  .agg(F.count(F.lit(1)).alias("copies")))
     first_same = F.min("req_id").over(Window.partitionBy("log_string"))
-    flagged = deliveries.withColumn("retry", F.col("req_id") > first_same).drop("log_string")
+    flagged = materialize(deliveries.withColumn("retry", F.col("req_id") > first_same).drop("log_string"))
     flagged = flag_late(flagged, "req_id", "received_ms", late_ms)
     per_day = flagged.groupBy("log_date").agg(
+        F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if("retry").alias("retries"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         F.count_if("late").alias("late"),
         F.count_if("skewed").alias("clock_skewed"))
-    return (raw.join(per_day, "log_date")
-            .select("log_date", "rows", "deliveries", (F.col("rows") - F.col("deliveries")).alias("redelivered"),
-                    "retries", "rejected", "late", "clock_skewed"))
+    return per_day.select("log_date", F.col("rows").cast("long").alias("rows"), "deliveries",
+                          (F.col("rows") - F.col("deliveries")).cast("long").alias("redelivered"),
+                          "retries", "rejected", "late", "clock_skewed")
 
 
 def log_field_inventory(requests: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.timecols import check_date, previous_date
@@ -97,16 +97,21 @@ def hourly_revenue_forecast(orders: DataFrame, history_days: int = 7) -> DataFra
     """
     hourly = orders.groupBy("create_date", "create_hour").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0)).alias("amount"))
-    last = orders.agg(F.max("create_date")).scalar().cast("date")
-    window = hourly.where(F.col("create_date").cast("date") > F.date_sub(last, history_days))
-    per_hour = window.groupBy("create_hour").agg(F.sum("amount").alias("total"),
-                                                 F.count(F.lit(1)).alias("days_with_orders"))
-    spine = (orders.sparkSession.range(1)
-             .select(F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
-             .select(F.lpad(F.col("h").cast("string"), 2, "0").alias("create_hour")))
-    return (spine.join(per_hour, "create_hour", "left")
-            .select(F.date_add(last, 1).cast("string").alias("forecast_date"),
-                    F.col("create_hour").alias("hour"),
-                    (F.coalesce("total", F.lit(0)) / F.lit(history_days)).cast(MONEY).alias("forecast"),
-                    F.coalesce("days_with_orders", F.lit(0)).cast("long").alias("days_with_orders"),
-                    F.lit(history_days).alias("history_days")))
+    # One row per date and hour: the last date is a window over that small aggregate.
+    last = F.max(F.col("create_date").cast("date")).over(Window.partitionBy())
+    recent = (hourly.withColumn("last", last)
+              .where(F.col("create_date").cast("date") > F.date_sub(F.col("last"), history_days)))
+    per_day = recent.groupBy("last").agg(F.map_from_entries(F.collect_list(F.struct(
+        F.struct("create_hour", "create_date"), "amount"))).alias("m"))
+    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0"))
+    days = F.transform(F.sequence(F.lit(1), F.lit(history_days)),
+                       lambda k: F.date_sub(F.col("last"), k - 1).cast("string"))
+    rows = per_day.select("last", "m", F.explode(hours).alias("hour"))
+    values = F.transform(days, lambda d: F.col("m")[F.struct(F.col("hour").alias("create_hour"),
+                                                                d.alias("create_date"))])
+    return rows.select(
+        F.date_add(F.col("last"), 1).cast("string").alias("forecast_date"), "hour",
+        (F.aggregate(values, F.lit(0).cast(MONEY), lambda acc, v: acc + F.coalesce(v, F.lit(0)))
+         / F.lit(history_days)).cast(MONEY).alias("forecast"),
+        F.size(F.filter(values, lambda v: v.isNotNull())).cast("long").alias("days_with_orders"),
+        F.lit(history_days).alias("history_days"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.session import materialize
+
 GAP_MS = 1_800_000
 BUCKET_MS = 3_600_000
 
@@ -26,6 +28,8 @@ def device_sessions(logs: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCK
              .withColumn("starts", F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > F.lit(gap_ms)))
              .withColumn("local_start", F.max(F.when(F.col("starts"), F.col("ts"))).over(
                  order.rowsBetween(Window.unboundedPreceding, 0))))
+    # The local sessions feed both the bucket summaries and the final grouping.
+    local = materialize(local.drop("prev_ts"))
     # One summary row per (mid, bucket): first/last time, its last local session's start, and
     # whether its first log continues the previous non-empty bucket's last session.
     summary = local.groupBy("mid", "bucket").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import alerts, graph, logs, scoring
 from shoppulse.plans.logs import with_logs
+from shoppulse.session import materialize
 from shoppulse.sources import tables
 
 def alert_windows_cte(source: str = "e") -> str:
@@ -87,6 +88,11 @@ def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alerts(_events(spark, data_dir))
 
 
+def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table computed once, for reports that read it several times."""
+    return materialize(alert_rows(spark, data_dir))
+
+
 def alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five-minute window in which a device shows coupon abuse."""
     return alerts.alert_windows(_events(spark, data_dir))
@@ -99,22 +105,22 @@ def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: alerts, alerted devices, accounts and the device alerted most."""
-    return alerts.alert_daily_summary(alert_rows(spark, data_dir))
+    return alerts.alert_daily_summary(alert_table(spark, data_dir))
 
 
 def alert_device_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty devices with the most alert minutes."""
-    return alerts.alert_device_ranking(alert_rows(spark, data_dir))
+    return alerts.alert_device_ranking(alert_table(spark, data_dir))
 
 
 def coupon_abuse_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that appear in alerts, with their alerts and devices."""
-    return alerts.coupon_abuse_accounts(alert_rows(spark, data_dir))
+    return alerts.coupon_abuse_accounts(alert_table(spark, data_dir))
 
 
 def alert_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed devices by latest verdict, alerted or not."""
-    return alerts.alert_review_outcomes(alert_rows(spark, data_dir), tables.alert_reviews(spark, data_dir))
+    return alerts.alert_review_outcomes(alert_table(spark, data_dir), tables.alert_reviews(spark, data_dir))
 
 
 def shared_device_accounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +135,7 @@ def coupon_items_top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_coupon_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items taking more than one percent of all coupon events."""
-    return alerts.heavy_hitter_items(logs.events(tables.app_requests(spark, data_dir)).dropDuplicates(["req_id"]))
+    return alerts.heavy_hitter_items(_events(spark, data_dir))
 
 
 def account_device_components(spark: SparkSession, data_dir: str) -> DataFrame:

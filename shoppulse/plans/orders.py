@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import changelog, ranking
+from shoppulse.session import materialize
 from shoppulse.sources import tables
 
 # Change-log elements in DuckDB: one row per (seq, pos) with images as name->value (last pair wins).
@@ -247,7 +248,8 @@ def order_state_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation date: orders ever paid, cancelled, shipped, completed or deleted."""
-    entries = _entries(spark, data_dir)
+    # Both the order table and the change flags come from the order entries: read them once.
+    entries = materialize(changelog.select_entries(_entries(spark, data_dir), DEFAULT_DATABASE, ["order_info"]))
     return changelog.order_status_funnel(changelog.order_table(entries), entries)
 
 

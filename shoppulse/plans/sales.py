@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import sales
+from shoppulse.session import materialize
 from shoppulse.sources import tables
 
 SEARCH_DATE = "2024-03-05"
@@ -111,7 +112,7 @@ def brand_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_detail_response(spark: SparkSession, data_dir: str, date: str = SEARCH_DATE,
                          keyword: str = SEARCH_KEYWORD, page_no: int = 1, size: int = 20) -> DataFrame:
     """The dashboard's single response: total, one page and two breakdowns as one JSON document."""
-    found = sale_detail_search(spark, data_dir, date, keyword)
+    found = materialize(sale_detail_search(spark, data_dir, date, keyword))
     total = found.agg(F.count(F.lit(1))).scalar()
     rows = sales.page(found, page_no, size).agg(
         F.sort_array(F.collect_list(F.struct(*["row_no"] + sales.SALE_COLUMNS))).alias("detail")).scalar()

@@ -65,3 +65,15 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 __all__ = ["work_root", "run_dir", "local_path", "path_exists", "list_dirs", "ensure_utc"]
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (reliable checkpoint in the work folder).
+
+    Used at branch points: when one intermediate result feeds several parts
+    of a plan, the expensive work below it (parsing raw bodies) runs once, and
+    a lost executor recomputes from the checkpoint rather than from the raw
+    input.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
