@@ -40,33 +40,41 @@ def panes(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
 
 def qualifying_windows(pane_rows: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                        min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """(mid, end_pane, uids) of windows with >= min_accounts coupon accounts and no click."""
+    """(mid, end_pane) of windows with >= min_accounts coupon accounts and no click.
+
+    Only fixed-width hash aggregates run here: each pane's distinct coupon
+    accounts are spread to the windows covering the pane and counted
+    distinctly per window; windows covering a pane with a click are removed
+    by an anti-join. Account lists are built later, for chosen windows only.
+    """
     span = window_ms // slide_ms
-    spread = pane_rows.select("mid", "cu", "clicks",
-                              F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + span)).alias("end_pane"))
-    win = (spread.groupBy("mid", "end_pane")
-           .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cu")))).alias("uids"),
-                F.sum("clicks").alias("clicks")))
-    return win.where((F.size("uids") >= min_accounts) & (F.col("clicks") == 0)).drop("clicks")
+    ends = F.sequence(F.col("pane") + 1, F.col("pane") + span)
+    accounts = (pane_rows.select("mid", "pane", F.explode("cu").alias("uid"))
+                .select("mid", "uid", F.explode(ends).alias("end_pane"))
+                .groupBy("mid", "end_pane").agg(F.count_distinct("uid").alias("accounts"))
+                .where(F.col("accounts") >= min_accounts))
+    vetoed = (pane_rows.where(F.col("clicks") > 0)
+              .select("mid", F.explode(ends).alias("end_pane")).distinct())
+    return accounts.join(vetoed, ["mid", "end_pane"], "left_anti").select("mid", "end_pane")
 
 
 def last_window_per_minute(windows: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Keep, per device and minute of the window end, the window with the largest end."""
     minute = F.floor(F.col("end_pane") * F.lit(slide_ms) / F.lit(60_000)).cast("long")
     return (windows.withColumn("minute", minute)
-            .groupBy("mid", "minute").agg(F.max_by(F.struct("end_pane", "uids"), F.col("end_pane")).alias("w"))
-            .select("mid", F.col("w.end_pane").alias("end_pane"), F.col("w.uids").alias("uids")))
+            .groupBy("mid", "minute").agg(F.max("end_pane").alias("end_pane"))
+            .select("mid", "end_pane"))
 
 
 def window_details(windows: DataFrame, pane_rows: DataFrame, window_ms: int = WINDOW_MS,
                    slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Attach sorted coupon items and the time-ordered action list to chosen windows."""
+    """Attach sorted accounts, coupon items and the time-ordered action list to chosen windows."""
     span = window_ms // slide_ms
-    covered = windows.select("mid", "end_pane", "uids",
+    covered = windows.select("mid", "end_pane",
                              F.explode(F.sequence(F.col("end_pane") - span, F.col("end_pane") - 1)).alias("pane"))
-    joined = covered.join(pane_rows.select("mid", "pane", "ci", "evs"), ["mid", "pane"])
+    joined = covered.join(pane_rows.select("mid", "pane", "cu", "ci", "evs"), ["mid", "pane"])
     grouped = (joined.groupBy("mid", "end_pane")
-               .agg(F.first("uids").alias("uids"),
+               .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cu")))).alias("uids"),
                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("ci")))).alias("item_ids"),
                     F.array_sort(F.flatten(F.collect_list("evs"))).alias("evs")))
     return grouped.select(

@@ -22,8 +22,16 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH_COL}={batch_id}"
 
 
-def write_batch(rows: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows, replacing any earlier attempt of the same batch."""
+def write_batch(rows: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None,
+                cluster_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows, replacing any earlier attempt of the same batch.
+
+    With ``partition_by`` the rows are first range-partitioned on the
+    partition columns (then ``cluster_by``), so each partition folder gets a
+    few files while a large partition still spreads over many tasks.
+    """
+    if partition_by:
+        rows = rows.repartitionByRange(*[F.col(c) for c in partition_by + (cluster_by or [])])
     writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -20,22 +20,26 @@ ORDER_SCHEMA = T.StructType([T.StructField(c, T.DecimalType(18, 2) if c == "tota
 FIRST_SEEN_SCHEMA = T.StructType([T.StructField("mid", _S), T.StructField("first_date", _S)])
 
 
-def write_partitioned(rows: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite the partitions present in ``rows``; other partitions stay."""
-    (rows.repartition(partition_col).write.mode("overwrite")
+def write_partitioned(rows: DataFrame, path: str, partition_col: str, key: str) -> None:
+    """Overwrite the partitions present in ``rows``; other partitions stay.
+
+    Rows are range-partitioned on (partition column, key): a date's rows land
+    in few files, sorted by key, and a large date still spreads over many tasks.
+    """
+    (rows.repartitionByRange(partition_col, key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
 def write_dau_table(dau_rows: DataFrame, path: str) -> None:
-    write_partitioned(dau_rows.select(*STARTUP_COLUMNS), path, "log_date")
+    write_partitioned(dau_rows.select(*STARTUP_COLUMNS), path, "log_date", "mid")
 
 
 def write_order_table(orders: DataFrame, path: str) -> None:
-    write_partitioned(orders.select(*ORDER_TABLE_COLUMNS), path, "create_date")
+    write_partitioned(orders.select(*ORDER_TABLE_COLUMNS), path, "create_date", "id")
 
 
 def write_first_seen(first_dates: DataFrame, path: str) -> None:
-    write_partitioned(first_dates.select("mid", "first_date"), path, "first_date")
+    write_partitioned(first_dates.select("mid", "first_date"), path, "first_date", "mid")
 
 
 def read_dau_table(spark: SparkSession, path: str) -> DataFrame:

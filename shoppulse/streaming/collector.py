@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from shoppulse.operators.logs import stamp_and_route
 from shoppulse.sources import keyed
+from shoppulse.sources.tables import spread_small_input
 from shoppulse.sources.streams import kafka_publish
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
@@ -35,7 +36,7 @@ class CollectorJob:
         self.kafka_servers = kafka_servers
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = persisted(stamp_and_route(batch))
+        rows = persisted(stamp_and_route(spread_small_input(batch)))
         try:
             good = rows.where("valid").select("req_id", "topic", "dt", "value").dropDuplicates(["req_id"])
             keyed.write_batch(good, self.topics, batch_id, partition_by=["topic"])

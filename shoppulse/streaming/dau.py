@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from shoppulse.operators import logs
 from shoppulse.sources import keyed
+from shoppulse.sources.tables import spread_small_input
 from shoppulse.sources.serving import DAU_SCHEMA
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
@@ -43,7 +44,7 @@ class DauJob:
         rows = persisted(batch)
         try:
             startups = rows.where(F.col("reason").isNull()).select(*logs.STARTUP_COLUMNS)
-            keyed.write_batch(startups, self.table, batch_id, partition_by=["log_date"])
+            keyed.write_batch(startups, self.table, batch_id, partition_by=["log_date"], cluster_by=["mid"])
             rejects = rows.where(F.col("reason").isNotNull()).select(*logs.REJECT_COLUMNS)
             keyed.write_batch(rejects, self.quarantine, batch_id)
         finally:
@@ -87,7 +88,7 @@ class DauHourlyJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        startups = logs.startups_of(logs.typed_logs(batch, dedup=False))
+        startups = logs.startups_of(logs.typed_logs(spread_small_input(batch), dedup=False))
         firsts = (startups.groupBy("log_date", "mid")
                   .agg(F.min_by(F.struct("req_id", "log_hour"), F.col("req_id")).alias("f"))
                   .select("log_date", "mid", F.col("f.req_id").alias("req_id"), F.col("f.log_hour").alias("log_hour")))
@@ -99,7 +100,7 @@ class DauHourlyJob:
             seen = seen.join(dates, "log_date", "left_semi")
             new = persisted(firsts.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti"))
             keyed.write_batch(new.select("mid", "req_id", "log_hour", "log_date"), self.firsts, batch_id,
-                              partition_by=["log_date"])
+                              partition_by=["log_date"], cluster_by=["mid"])
             inc = new.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
             keyed.write_batch(inc, self.hourly, batch_id)
             new.unpersist()

@@ -9,6 +9,8 @@ only for windows that can no longer change: a window (or minute) ending at or
 below ``max time - late_ms`` is final, because any later on-time event is at
 least that late. Each batch emits the windows that became final since the
 previous batch; ``flush`` emits the rest when a finite input is exhausted.
+On-time events are stored partitioned by UTC day and range-clustered by
+time, so a finalisation reads at most the two days its range touches.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ from pyspark.sql import types as T
 from shoppulse.operators import alerts, logs
 from shoppulse.operators.ordering import flag_late
 from shoppulse.sources import keyed
+from shoppulse.sources.tables import spread_small_input
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
 LATE_MS = 30_000
-HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 EVENT_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("mid", T.StringType()),
                              T.StructField("uid", T.StringType()), T.StructField("evid", T.StringType()),
                              T.StructField("itemid", T.StringType()), T.StructField("ts", T.LongType())])
@@ -57,25 +60,25 @@ class EventTimeJob:
         return (row["m"], row["b"]) if row is not None else (None, None)
 
     def _events_between(self, spark: SparkSession, lo: int | None, hi: int | None, upto: int) -> DataFrame:
-        ev = keyed.read_batches(spark, self.events, EVENT_SCHEMA, upto=upto, partition_cols={"hour": T.LongType()})
+        ev = keyed.read_batches(spark, self.events, EVENT_SCHEMA, upto=upto, partition_cols={"day": T.LongType()})
         if lo is not None:
             start = lo - self.horizon_ms
-            ev = ev.where((F.col("hour") >= F.lit(start // HOUR_MS)) & (F.col("ts") >= F.lit(start)))
+            ev = ev.where((F.col("day") >= F.lit(start // DAY_MS)) & (F.col("ts") >= F.lit(start)))
         if hi is not None:
-            ev = ev.where((F.col("hour") <= F.lit(hi // HOUR_MS)) & (F.col("ts") < F.lit(hi)))
-        return ev.drop("batch_id", "hour").dropDuplicates(["req_id"])
+            ev = ev.where((F.col("day") <= F.lit(hi // DAY_MS)) & (F.col("ts") < F.lit(hi)))
+        return ev.drop("batch_id", "day").distinct()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried, prev_bound = self._state(spark, batch_id - 1)
-        ev = persisted(logs.events_of(logs.typed_logs(batch))
+        ev = persisted(logs.events_of(logs.typed_logs(spread_small_input(batch)))
                        .select("req_id", "mid", "uid", "evid", "itemid", "ts"))
         try:
             batch_max = ev.agg(F.max("ts")).first()[0]
             flagged = flag_late(ev, "req_id", "ts", self.late_ms, carried=carried)
             on_time = flagged.where(~F.col("late")).drop("late").withColumn(
-                "hour", F.floor(F.col("ts") / F.lit(HOUR_MS)).cast("long"))
-            keyed.write_batch(on_time, self.events, batch_id, partition_by=["hour"])
+                "day", F.floor(F.col("ts") / F.lit(DAY_MS)).cast("long"))
+            keyed.write_batch(on_time, self.events, batch_id, partition_by=["day"], cluster_by=["ts"])
             new_max = max([m for m in (carried, batch_max) if m is not None], default=None)
             bound = None if new_max is None else new_max - self.late_ms
             if bound is not None and (prev_bound is None or bound > prev_bound):

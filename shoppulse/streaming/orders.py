@@ -53,7 +53,7 @@ class OrderJob:
                        .select("seq", "pos", F.col("id").alias("order_id"), "reason").dropDuplicates(["seq", "pos"]))
             keyed.write_batch(rejects, self.quarantine, batch_id)
             accepted = changelog.to_order_table(cand.where(F.col("reason").isNull()).drop("reason"))
-            keyed.write_batch(accepted, self.table, batch_id, partition_by=["create_date"])
+            keyed.write_batch(accepted, self.table, batch_id, partition_by=["create_date"], cluster_by=["id"])
             if self.revenue:
                 touched = accepted.select("create_date").distinct()
                 current = self._orders(spark, upto=batch_id).join(touched, "create_date", "left_semi")
