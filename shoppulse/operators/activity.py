@@ -168,6 +168,24 @@ def dau_day_over_day(daily: DataFrame) -> DataFrame:
                       F.when(F.col("prev_dau") > 0, F.col("dau") / F.col("prev_dau")).cast("double").alias("ratio"))
 
 
+def rolling_active_devices(startups: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct devices with a startup in the ``days`` days ending on each date.
+
+    Each distinct device-day is credited to the ``days`` dates it counts for,
+    then devices are counted distinctly per date; work grows with device-days
+    times ``days``, never with pairs of devices. Only dates that have startups
+    are reported.
+    """
+    device_days = startups.select("mid", F.col("log_date").cast("date").alias("d")).distinct()
+    credited = device_days.select("mid", F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), days - 1)))
+                                  .alias("on"))
+    present = startups.select(F.col("log_date").alias("on_date")).distinct()
+    counts = credited.groupBy(F.col("on").cast("string").alias("on_date")).agg(
+        F.count_distinct("mid").alias("active_devices"))
+    return (counts.join(present, "on_date", "left_semi")
+            .select(F.col("on_date").alias("log_date"), "active_devices"))
+
+
 def daily_device_sketches(startups: DataFrame, lg_k: int = 16) -> DataFrame:
     """Mergeable HLL sketch of the devices of each date (binary column ``sketch``)."""
     return startups.groupBy("log_date").agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))

@@ -72,6 +72,13 @@ SELECT strftime(a.d, '%Y-%m-%d') AS log_date, CAST(a.dau AS BIGINT) AS dau,
 FROM dd a LEFT JOIN dd b ON b.d = a.d - INTERVAL 1 DAY""")
 
 
+WEEKLY_ACTIVE_DEVICES_SQL = with_logs("""
+dd AS (SELECT DISTINCT mid, CAST(log_date AS DATE) AS d FROM s),
+ds AS (SELECT DISTINCT CAST(log_date AS DATE) AS d FROM s)
+SELECT strftime(ds.d, '%Y-%m-%d') AS log_date, CAST(count(DISTINCT dd.mid) AS BIGINT) AS active_devices
+FROM ds JOIN dd ON dd.d BETWEEN ds.d - INTERVAL 6 DAY AND ds.d GROUP BY 1""")
+
+
 def dau_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch rebuild of the DAU table: earliest startup per device and UTC day."""
     return dau_rows(spark, data_dir)
@@ -130,3 +137,8 @@ def dau_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def dau_approx_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate DAU per date from mergeable HLL sketches."""
     return activity.dau_approx_daily(activity.daily_device_sketches(_startups(spark, data_dir)))
+
+
+def weekly_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices with a startup in the 7 days ending on each UTC date."""
+    return activity.rolling_active_devices(_startups(spark, data_dir), 7)

@@ -52,3 +52,16 @@ def read_order_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_first_seen(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(path)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, date_col: str, date: str,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """A serving table kept in a database, read for one date.
+
+    The date predicate is pushed into the database query by Spark's JDBC
+    source, so only that date's rows leave the database.
+    """
+    from pyspark.sql import functions as F
+
+    return (spark.read.jdbc(url, table, properties=properties or {})
+            .where(F.col(date_col) == F.lit(date)))
