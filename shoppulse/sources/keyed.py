@@ -38,6 +38,14 @@ def write_batch(rows: DataFrame, root: str, batch_id: int, partition_by: list[st
     writer.parquet(batch_path(root, batch_id))
 
 
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """Largest batch id written under ``root`` (None when nothing was written)."""
+    from shoppulse.session import list_dirs
+
+    ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, root) if n.startswith(f"{BATCH_COL}=")]
+    return max(ids) if ids else None
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None,
                  partition_cols: dict[str, T.DataType] | None = None) -> DataFrame:
     """All batch folders (``batch_id`` <= upto when given) with a fixed schema."""

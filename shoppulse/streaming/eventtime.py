@@ -9,8 +9,13 @@ only for windows that can no longer change: a window (or minute) ending at or
 below ``max time - late_ms`` is final, because any later on-time event is at
 least that late. Each batch emits the windows that became final since the
 previous batch; ``flush`` emits the rest when a finite input is exhausted.
-On-time events are stored partitioned by UTC day and range-clustered by
-time, so a finalisation reads at most the two days its range touches.
+On-time events are stored per batch, partitioned by UTC day and
+range-clustered by time. Each progress record also lists the recent batches
+(with their largest time) that can still hold events of unfinished windows:
+a batch's events are never newer than its largest time, so once that is more
+than a window below the bound the batch is dropped from the list. A batch
+therefore reads one progress record and a bounded set of event folders,
+however long the stream has run.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from pyspark.sql import types as T
 
 from shoppulse.operators import alerts, logs
 from shoppulse.operators.ordering import flag_late
+from shoppulse.session import path_exists
 from shoppulse.sources import keyed
 from shoppulse.sources.tables import spread_small_input
 from shoppulse.streaming.runner import persisted, run_foreach_batch
@@ -30,7 +36,9 @@ DAY_MS = 86_400_000
 EVENT_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("mid", T.StringType()),
                              T.StructField("uid", T.StringType()), T.StructField("evid", T.StringType()),
                              T.StructField("itemid", T.StringType()), T.StructField("ts", T.LongType())])
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType()), T.StructField("bound", T.LongType())])
+RECENT = T.ArrayType(T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_ts", T.LongType())]))
+PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType()), T.StructField("bound", T.LongType()),
+                                T.StructField("recent", RECENT)])
 
 
 class EventTimeJob:
@@ -54,23 +62,49 @@ class EventTimeJob:
     def finalize(self, events: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
         raise NotImplementedError
 
-    def _state(self, spark: SparkSession, upto: int) -> tuple[int | None, int | None]:
-        prog = keyed.read_batches(spark, self.progress, PROGRESS_SCHEMA, upto=upto)
-        row = prog.agg(F.max("max_ts").alias("m"), F.max("bound").alias("b")).first()
-        return (row["m"], row["b"]) if row is not None else (None, None)
-
-    def _events_between(self, spark: SparkSession, lo: int | None, hi: int | None, upto: int) -> DataFrame:
-        ev = keyed.read_batches(spark, self.events, EVENT_SCHEMA, upto=upto, partition_cols={"day": T.LongType()})
+    def _progress(self, spark: SparkSession, batch_id: int):
+        """(max_ts, bound, recent) after ``batch_id``; Nones and [] before the first batch."""
+        if batch_id < 0:
+            return None, None, []
+        path = keyed.batch_path(self.progress, batch_id)
+        if not path_exists(spark, path):
+            # Recover from a missing record by scanning every record.
+            rows = keyed.read_batches(spark, self.progress, PROGRESS_SCHEMA, upto=batch_id)
+            row = rows.agg(F.max("max_ts").alias("max_ts"), F.max("bound").alias("bound"),
+                           F.collect_list(F.struct(F.col("batch_id").alias("batch"), "max_ts")).alias("recent")).first()
+        else:
+            row = spark.read.schema(PROGRESS_SCHEMA).parquet(path).first()
+        if row is None:
+            return None, None, []
+        return row["max_ts"], row["bound"], [(r["batch"], r["max_ts"]) for r in (row["recent"] or [])]
+
+    def _last_batch(self, spark: SparkSession) -> int | None:
+        return keyed.last_batch(spark, self.progress)
+
+    def _events_between(self, spark: SparkSession, lo: int | None, hi: int | None,
+                        batches: list[int]) -> DataFrame:
+        paths = [keyed.batch_path(self.events, b) for b in sorted(set(batches))]
+        paths = [p for p in paths if path_exists(spark, p)]
+        schema = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("day", T.LongType())])
+        if not paths:
+            return spark.createDataFrame([], EVENT_SCHEMA)
+        ev = spark.read.schema(schema).option("basePath", self.events).parquet(*paths)
         if lo is not None:
             start = lo - self.horizon_ms
             ev = ev.where((F.col("day") >= F.lit(start // DAY_MS)) & (F.col("ts") >= F.lit(start)))
         if hi is not None:
             ev = ev.where((F.col("day") <= F.lit(hi // DAY_MS)) & (F.col("ts") < F.lit(hi)))
-        return ev.drop("batch_id", "day").distinct()
+        return ev.drop("day").distinct()
+
+    def _needed(self, recent: list[tuple[int, int]], lo: int | None) -> list[int]:
+        """Batches whose events can reach back to ``lo`` minus the window."""
+        if lo is None:
+            return [b for b, _ in recent]
+        return [b for b, m in recent if m is not None and m >= lo - self.horizon_ms]
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carried, prev_bound = self._state(spark, batch_id - 1)
+        carried, prev_bound, recent = self._progress(spark, batch_id - 1)
         ev = persisted(logs.events_of(logs.typed_logs(spread_small_input(batch)))
                        .select("req_id", "mid", "uid", "evid", "itemid", "ts"))
         try:
@@ -80,13 +114,16 @@ class EventTimeJob:
                 "day", F.floor(F.col("ts") / F.lit(DAY_MS)).cast("long"))
             keyed.write_batch(on_time, self.events, batch_id, partition_by=["day"], cluster_by=["ts"])
             new_max = max([m for m in (carried, batch_max) if m is not None], default=None)
+            recent = recent + [(batch_id, batch_max if batch_max is not None else carried)]
             bound = None if new_max is None else new_max - self.late_ms
             if bound is not None and (prev_bound is None or bound > prev_bound):
-                rows = self.finalize(self._events_between(spark, prev_bound, bound, batch_id), prev_bound, bound)
-                keyed.write_batch(rows, self.out, batch_id)
+                events = self._events_between(spark, prev_bound, bound, self._needed(recent, prev_bound))
+                keyed.write_batch(self.finalize(events, prev_bound, bound), self.out, batch_id)
             else:
                 bound = prev_bound
-            marker = spark.createDataFrame([(new_max, bound)], PROGRESS_SCHEMA)
+            keep = self._needed(recent, bound)
+            recent = [(b, m) for b, m in recent if b in keep]
+            marker = spark.createDataFrame([(new_max, bound, [(b, m) for b, m in recent])], PROGRESS_SCHEMA)
             keyed.write_batch(marker.coalesce(1), self.progress, batch_id)
         finally:
             ev.unpersist()
@@ -96,20 +133,19 @@ class EventTimeJob:
 
     def flush(self, spark: SparkSession) -> None:
         """End of a finite input: emit every window not yet final, as a provisional tail."""
-        last = keyed.read_batches(spark, self.progress, PROGRESS_SCHEMA).agg(F.max("batch_id")).first()[0]
+        last = self._last_batch(spark)
         if last is None:
             return
-        _, bound = self._state(spark, last)
-        rows = self.finalize(self._events_between(spark, bound, None, last), bound, None)
+        _, bound, recent = self._progress(spark, last)
+        events = self._events_between(spark, bound, None, self._needed(recent, bound))
+        rows = self.finalize(events, bound, None)
         rows.withColumn("after_batch", F.lit(last).cast("long")).write.mode("overwrite").parquet(self.tail)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Final rows: emitted batches plus the tail written after the last batch."""
         out = keyed.read_batches(spark, self.out, self.out_schema)
-        last = keyed.read_batches(spark, self.progress, PROGRESS_SCHEMA).agg(F.max("batch_id")).scalar()
-        from shoppulse.session import path_exists
-
-        if path_exists(spark, self.tail):
+        last = self._last_batch(spark)
+        if path_exists(spark, self.tail) and last is not None:
             tail_schema = T.StructType(list(self.out_schema.fields) + [T.StructField("after_batch", T.LongType())])
             tail = (spark.read.schema(tail_schema).parquet(self.tail).where(F.col("after_batch") == last)
                     .withColumnRenamed("after_batch", "batch_id"))
