@@ -4,18 +4,28 @@ Each micro-batch writes (overwrites) its own folder ``batch_id=N``, so a batch
 that is replayed after a failure replaces exactly what it wrote before. A
 reader keeps one row per key: the one with the largest ordering tuple
 (``max_by``, aggregated partially on the map side). Rows flagged ``deleted``
-act as tombstones. ``compact`` folds all batches into one folder.
+act as tombstones.
+
+``compact`` folds everything up to batch N into ``_compacted/upto=N`` (only
+the rows a reader still needs). Readers take the newest compacted base at or
+below the batch they read up to, plus the batch folders after it, so the work
+of a read stops growing with the age of the stream. A base is never modified
+after it is written except by a replay of the batch that wrote it, which
+writes the same rows again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoppulse.session import path_exists
+from shoppulse.session import list_dirs, path_exists
 
 BATCH_COL = "batch_id"
+COMPACTED = "_compacted"
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -38,27 +48,42 @@ def write_batch(rows: DataFrame, root: str, batch_id: int, partition_by: list[st
     writer.parquet(batch_path(root, batch_id))
 
 
+def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, folder) if n.startswith(prefix + "="))
+
+
 def last_batch(spark: SparkSession, root: str) -> int | None:
     """Largest batch id written under ``root`` (None when nothing was written)."""
-    from shoppulse.session import list_dirs
-
-    ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, root) if n.startswith(f"{BATCH_COL}=")]
-    return max(ids) if ids else None
+    ids = _ids(spark, root, BATCH_COL)
+    return ids[-1] if ids else None
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None,
                  partition_cols: dict[str, T.DataType] | None = None) -> DataFrame:
-    """All batch folders (``batch_id`` <= upto when given) with a fixed schema."""
+    """Rows up to batch ``upto``: the newest compacted base plus the batch folders after it."""
     fields = list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())]
     for name, typ in (partition_cols or {}).items():
         fields.append(T.StructField(name, typ))
     full = T.StructType(fields)
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", root).parquet(root)
-    if upto is not None:
-        df = df.where(F.col(BATCH_COL) <= F.lit(upto))
-    return df
+    bases = [b for b in _ids(spark, f"{root}/{COMPACTED}", "upto") if upto is None or b <= upto]
+    base = bases[-1] if bases else None
+    batches = [b for b in _ids(spark, root, BATCH_COL)
+               if (upto is None or b <= upto) and (base is None or b > base)]
+    parts = []
+    if base is not None:
+        base_path = f"{root}/{COMPACTED}/upto={base}"
+        parts.append(spark.read.schema(full).option("basePath", base_path).parquet(base_path))
+    if batches:
+        paths = [batch_path(root, b) for b in batches]
+        parts.append(spark.read.schema(full).option("basePath", root).parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], full)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def latest(rows: DataFrame, key: list[str], order: list[str], deleted: str | None = None) -> DataFrame:
@@ -71,7 +96,28 @@ def latest(rows: DataFrame, key: list[str], order: list[str], deleted: str | Non
     return out
 
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, key: list[str], order: list[str],
-            target: str) -> None:
-    """Write the current keyed view of ``root`` to ``target`` as one table."""
-    latest(read_batches(spark, root, schema), key, order).write.mode("overwrite").parquet(target)
+def winners(key: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A ``reduce`` for ``compact``: the winning row per key (tombstones kept, they still win)."""
+    return lambda rows: latest(rows, key, order)
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, upto: int,
+            reduce: Callable[[DataFrame], DataFrame],
+            partition_cols: dict[str, T.DataType] | None = None) -> None:
+    """Write the reduced rows of everything up to ``upto`` as the base ``_compacted/upto=N``.
+
+    ``reduce`` keeps the rows a reader still needs, with the same columns
+    (including ``batch_id``): the winners of a keyed table, or the running
+    sums of an increments table.
+    """
+    rows = reduce(read_batches(spark, root, schema, upto, partition_cols))
+    cols = [f.name for f in schema.fields] + [BATCH_COL] + list(partition_cols or {})
+    writer = rows.select(*cols).write.mode("overwrite")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(f"{root}/{COMPACTED}/upto={upto}")
+
+
+def due(batch_id: int, every: int | None) -> bool:
+    """True on the batches that should compact (every ``every`` batches)."""
+    return bool(every) and batch_id > 0 and batch_id % every == 0

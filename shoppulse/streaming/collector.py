@@ -27,8 +27,9 @@ class CollectorJob:
     With ``kafka_servers`` the stamped logs are also sent to Kafka topics.
     """
 
-    def __init__(self, root: str, kafka_servers: str | None = None):
+    def __init__(self, root: str, kafka_servers: str | None = None, compact_every: int | None = 100):
         self.root = root
+        self.compact_every = compact_every
         self.topics = f"{root}/topics"
         self.archive = f"{root}/archive"
         self.quarantine = f"{root}/quarantine"
@@ -47,6 +48,12 @@ class CollectorJob:
             keyed.write_batch(bad, self.quarantine, batch_id)
             if self.kafka_servers:
                 kafka_publish(good, self.kafka_servers)
+            if keyed.due(batch_id, self.compact_every):
+                spark = batch.sparkSession
+                keyed.compact(spark, self.topics, TOPIC_SCHEMA, batch_id, keyed.winners(["req_id"], ["batch_id"]),
+                              {"topic": T.StringType()})
+                keyed.compact(spark, self.quarantine, QUARANTINE_SCHEMA, batch_id,
+                              keyed.winners(["req_id"], ["batch_id"]))
         finally:
             rows.unpersist()
 

@@ -26,10 +26,11 @@ class DauJob:
     once by its req_id, and land in the quarantine table.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int | None = 100):
         self.table = f"{root}/dau"
         self.quarantine = f"{root}/quarantine"
         self.checkpoint = f"{root}/_checkpoint"
+        self.compact_every = compact_every
 
     def plan(self, requests: DataFrame) -> DataFrame:
         typed = logs.typed_logs(requests, dedup=False, keep_body=True)
@@ -47,18 +48,31 @@ class DauJob:
             keyed.write_batch(startups, self.table, batch_id, partition_by=["log_date"], cluster_by=["mid"])
             rejects = rows.where(F.col("reason").isNotNull()).select(*logs.REJECT_COLUMNS)
             keyed.write_batch(rejects, self.quarantine, batch_id)
+            if keyed.due(batch_id, self.compact_every):
+                spark = batch.sparkSession
+                keyed.compact(spark, self.table, self._row_schema(), batch_id, self._first_rows,
+                              {"log_date": T.StringType()})
+                keyed.compact(spark, self.quarantine, REJECT_SCHEMA, batch_id, keyed.winners(["req_id"], ["batch_id"]))
         finally:
             rows.unpersist()
 
+    @staticmethod
+    def _row_schema() -> T.StructType:
+        return T.StructType([f for f in DAU_SCHEMA.fields if f.name != "log_date"])
+
+    @staticmethod
+    def _first_rows(rows: DataFrame) -> DataFrame:
+        """Per (log_date, mid) the first row to arrive: earliest batch, then smallest req_id."""
+        ranked = rows.withColumn("nb", -F.col("batch_id")).withColumn("nr", -F.col("req_id"))
+        return keyed.latest(ranked, ["log_date", "mid"], ["nb", "nr"]).drop("nb", "nr")
+
     def run(self, stream: DataFrame, available_now: bool = True):
         return run_foreach_batch(self.plan(stream), self.handle, self.checkpoint, "dau", available_now)
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
         """The DAU table: exactly one row per (log_date, mid), the first to arrive."""
-        schema = T.StructType([f for f in DAU_SCHEMA.fields if f.name != "log_date"])
-        rows = keyed.read_batches(spark, self.table, schema, partition_cols={"log_date": T.StringType()})
-        first = rows.withColumn("nb", -F.col("batch_id")).withColumn("nr", -F.col("req_id"))
-        return (keyed.latest(first, ["log_date", "mid"], ["nb", "nr"])
+        rows = keyed.read_batches(spark, self.table, self._row_schema(), partition_cols={"log_date": T.StringType()})
+        return (self._first_rows(rows)
                 .select("mid", "uid", "appid", "area", "os", "ch", "type", "vs", "ts", "log_date", "log_hour"))
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
@@ -81,10 +95,11 @@ class DauHourlyJob:
     before. The batch's new devices are written as per-hour increments.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int | None = 100):
         self.firsts = f"{root}/first_seen"
         self.hourly = f"{root}/hourly"
         self.checkpoint = f"{root}/_checkpoint"
+        self.compact_every = compact_every
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -104,6 +119,10 @@ class DauHourlyJob:
             inc = new.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
             keyed.write_batch(inc, self.hourly, batch_id)
             new.unpersist()
+            if keyed.due(batch_id, self.compact_every):
+                keyed.compact(spark, self.firsts, FIRST_SCHEMA, batch_id, keyed.winners(["log_date", "mid"], ["batch_id"]),
+                              {"log_date": T.StringType()})
+                keyed.compact(spark, self.hourly, HOURLY_SCHEMA, batch_id, _sum_increments)
         finally:
             firsts.unpersist()
 
@@ -113,3 +132,9 @@ class DauHourlyJob:
     def table_rows(self, spark: SparkSession) -> DataFrame:
         inc = keyed.read_batches(spark, self.hourly, HOURLY_SCHEMA)
         return inc.groupBy("log_date", "log_hour").agg(F.sum("dau").cast("long").alias("dau"))
+
+
+def _sum_increments(rows: DataFrame) -> DataFrame:
+    """Fold hourly increments into one running total per (log_date, log_hour)."""
+    return rows.groupBy("log_date", "log_hour").agg(F.sum("dau").cast("long").alias("dau"),
+                                                    F.max("batch_id").alias("batch_id"))

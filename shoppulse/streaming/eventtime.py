@@ -50,8 +50,9 @@ class EventTimeJob:
     key: list[str]
     order: list[str]
 
-    def __init__(self, root: str, late_ms: int = LATE_MS):
+    def __init__(self, root: str, late_ms: int = LATE_MS, compact_every: int | None = 100):
         self.late_ms = late_ms
+        self.compact_every = compact_every
         self.events = f"{root}/events"
         self.progress = f"{root}/progress"
         self.out = f"{root}/out"
@@ -125,6 +126,8 @@ class EventTimeJob:
             recent = [(b, m) for b, m in recent if b in keep]
             marker = spark.createDataFrame([(new_max, bound, [(b, m) for b, m in recent])], PROGRESS_SCHEMA)
             keyed.write_batch(marker.coalesce(1), self.progress, batch_id)
+            if keyed.due(batch_id, self.compact_every):
+                keyed.compact(spark, self.out, self.out_schema, batch_id, keyed.winners(self.key, self.order))
         finally:
             ev.unpersist()
 

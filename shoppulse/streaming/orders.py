@@ -38,7 +38,8 @@ class OrderJob:
     hourly revenue serving table for the creation dates a batch touches.
     """
 
-    def __init__(self, root: str, revenue: bool = False, database: str = "shop"):
+    def __init__(self, root: str, revenue: bool = False, database: str = "shop", compact_every: int | None = 100):
+        self.compact_every = compact_every
         self.table = f"{root}/orders"
         self.quarantine = f"{root}/quarantine"
         self.revenue = f"{root}/revenue" if revenue else None
@@ -60,6 +61,14 @@ class OrderJob:
                 rev = current.groupBy("create_date", "create_hour").agg(
                     F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("amount"))
                 keyed.write_batch(rev, self.revenue, batch_id)
+            if keyed.due(batch_id, self.compact_every):
+                keyed.compact(spark, self.table, _ORDER_ROW, batch_id, keyed.winners(["id"], ["seq", "pos"]),
+                              {"create_date": T.StringType()})
+                keyed.compact(spark, self.quarantine, REJECT_SCHEMA, batch_id,
+                              keyed.winners(["seq", "pos"], ["batch_id"]))
+                if self.revenue:
+                    keyed.compact(spark, self.revenue, REVENUE_SCHEMA, batch_id,
+                                  keyed.winners(["create_date", "create_hour"], ["batch_id"]))
         finally:
             cand.unpersist()
 
@@ -92,7 +101,8 @@ class OrderStateJob:
     and drop ids whose last change is a delete.
     """
 
-    def __init__(self, root: str, database: str = "shop"):
+    def __init__(self, root: str, database: str = "shop", compact_every: int | None = 100):
+        self.compact_every = compact_every
         self.table = f"{root}/state"
         self.checkpoint = f"{root}/_checkpoint"
         self.database = database
@@ -107,6 +117,8 @@ class OrderStateJob:
             mask_phone(a["consignee_tel"]).alias("consignee_tel"),
             "seq", "pos", F.coalesce(F.col("event_type") == "DELETE", F.lit(False)).alias("deleted"))
         keyed.write_batch(rows, self.table, batch_id)
+        if keyed.due(batch_id, self.compact_every):
+            keyed.compact(batch.sparkSession, self.table, STATE_SCHEMA, batch_id, keyed.winners(["id"], ["seq", "pos"]))
 
     def run(self, stream: DataFrame, available_now: bool = True):
         entries = changelog.select_entries(stream, self.database, ["order_info"])

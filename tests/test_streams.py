@@ -59,8 +59,21 @@ def test_micro_batches_equal_definition(spark, landed, duck_odd, tmp_path, job_c
     assert not diff(got, want), diff(got, want)
 
 
+@pytest.mark.parametrize("job_cls,table,sql", [
+    (AlertJob, "app_requests", stream_jobs.ALERT_STREAM_SQL),
+    (DauHourlyJob, "app_requests", stream_jobs.DAU_HOURLY_STREAM_SQL),
+    (OrderStateJob, "binlog_entries", stream_jobs.ORDER_STATE_STREAM_SQL),
+], ids=["alerts", "dau_hourly", "order_state"])
+def test_compacted_tables_read_the_same(spark, landed, duck_odd, tmp_path, job_cls, table, sql):
+    job = job_cls(str(tmp_path / "job"), compact_every=2)
+    _run(spark, job, landed, table)
+    got = job.table_rows(spark).collect()
+    want = duck_rows(duck_odd, sql)
+    assert not diff(got, want), diff(got, want)
+
+
 def test_order_job_tables_and_revenue(spark, landed, duck_odd, tmp_path):
-    job = OrderJob(str(tmp_path / "orders"), revenue=True)
+    job = OrderJob(str(tmp_path / "orders"), revenue=True, compact_every=3)
     _run(spark, job, landed, "binlog_entries")
     assert not diff(job.table_rows(spark).collect(), duck_rows(duck_odd, stream_jobs.ORDER_STREAM_SQL))
     assert not diff(job.revenue_rows(spark).collect(), duck_rows(duck_odd, stream_jobs.ORDER_REVENUE_STREAM_SQL))
@@ -69,7 +82,7 @@ def test_order_job_tables_and_revenue(spark, landed, duck_odd, tmp_path):
 
 
 def test_dau_table_one_row_per_device_day(spark, landed, duck_odd, tmp_path):
-    job = DauJob(str(tmp_path / "dau"))
+    job = DauJob(str(tmp_path / "dau"), compact_every=2)
     _run(spark, job, landed, "app_requests")
     rows = job.table_rows(spark).collect()
     keys = [(r["log_date"], r["mid"]) for r in rows]
