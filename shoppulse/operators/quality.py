@@ -20,30 +20,42 @@ def ingest_quality_daily(requests: DataFrame, late_ms: int = LATE_BOUND_MS,
     """Per UTC date of receipt: rows, deliveries, redeliveries, retries, rejects, late, skewed.
 
     Each body is parsed once; copies of a delivery are counted in the same
-    aggregate that removes them. A retry repeats the body of a delivery with a
-    smaller id (grouped by body); lateness is the parallel prefix maximum in
-    id order, computed over the narrow delivery rows materialised once.
+    aggregate that removes them. Retries are counted with aggregates only: per
+    (body digest, date) the deliveries and their smallest id, per body digest
+    the smallest id overall; every delivery but the first of a body is a
+    retry, so even a body repeated by a large share of all deliveries is
+    combined on the map side instead of landing in one task. Lateness is the
+    parallel prefix maximum in id order over the narrow delivery rows,
+    materialised once.
     """
     typed = typed_logs(requests, dedup=False, keep_body=True, client_ts=True)
     skewed = (F.col("reason").isNull() & F.col("client_ts").isNotNull()
               & (F.abs(F.col("client_ts") - F.col("received_ms")) > F.lit(skew_ms)))
-    deliveries = (typed.select("req_id", "received_ms", "log_date", "reason", "log_string",
-                               F.coalesce(skewed, F.lit(False)).alias("skewed"))
-                  .groupBy("req_id", "received_ms", "log_date", "reason", "log_string", "skewed")
-                  .agg(F.count(F.lit(1)).alias("copies")))
-    first_same = F.min("req_id").over(Window.partitionBy("log_string"))
-    flagged = materialize(deliveries.withColumn("retry", F.col("req_id") > first_same).drop("log_string"))
-    flagged = flag_late(flagged, "req_id", "received_ms", late_ms)
+    deliveries = materialize(
+        typed.select("req_id", "received_ms", "log_date", "reason",
+                     F.sha2(F.col("log_string"), 256).alias("body"),
+                     F.coalesce(skewed, F.lit(False)).alias("skewed"))
+        .groupBy("req_id", "received_ms", "log_date", "reason", "body", "skewed")
+        .agg(F.count(F.lit(1)).alias("copies")))
+    per_body_date = deliveries.groupBy("body", "log_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("req_id").alias("first_here"))
+    first_overall = F.min("first_here").over(Window.partitionBy("body"))
+    retries = (per_body_date.withColumn("first", first_overall)
+               .groupBy("log_date")
+               .agg(F.sum(F.col("n") - F.when(F.col("first_here") == F.col("first"), 1).otherwise(0))
+                    .cast("long").alias("retries")))
+    flagged = flag_late(deliveries.drop("body"), "req_id", "received_ms", late_ms)
     per_day = flagged.groupBy("log_date").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_if("retry").alias("retries"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         F.count_if("late").alias("late"),
         F.count_if("skewed").alias("clock_skewed"))
-    return per_day.select("log_date", F.col("rows").cast("long").alias("rows"), "deliveries",
-                          (F.col("rows") - F.col("deliveries")).cast("long").alias("redelivered"),
-                          "retries", "rejected", "late", "clock_skewed")
+    return (per_day.join(retries, "log_date", "left")
+            .select("log_date", F.col("rows").cast("long").alias("rows"), "deliveries",
+                    (F.col("rows") - F.col("deliveries")).cast("long").alias("redelivered"),
+                    F.coalesce("retries", F.lit(0)).cast("long").alias("retries"),
+                    "rejected", "late", "clock_skewed"))
 
 
 def log_field_inventory(requests: DataFrame) -> DataFrame:
