@@ -13,5 +13,9 @@ def top_n(rows: DataFrame, group: list[str], order: list[Column], n: int) -> Dat
     a WindowGroupLimit before the shuffle, so each task keeps at most n rows
     per group.
     """
-    w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
+    if not group:
+        # A global top-n: each task keeps its n best, then n rows are ranked.
+        best = rows.orderBy(*order).limit(n)
+        return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    w = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import activity, logs
 from shoppulse.plans.logs import with_logs
+from shoppulse.session import run_dir, written
 from shoppulse.sources import tables
 
 
@@ -79,9 +80,14 @@ SELECT strftime(ds.d, '%Y-%m-%d') AS log_date, CAST(count(DISTINCT dd.mid) AS BI
 FROM ds JOIN dd ON dd.d BETWEEN ds.d - INTERVAL 6 DAY AND ds.d GROUP BY 1""")
 
 
-def dau_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch rebuild of the DAU table: earliest startup per device and UTC day."""
-    return dau_rows(spark, data_dir)
+def dau_backfill(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Batch rebuild of the DAU table: earliest startup per device and UTC day.
+
+    Writes the table partitioned by log_date (replacing only the dates it
+    covers) at ``table`` (a new folder under the work root by default) and
+    returns it.
+    """
+    return written(dau_rows(spark, data_dir), table or run_dir(spark, "dau_table"), ["log_date"], ["mid"])
 
 
 def dau_daily(spark: SparkSession, data_dir: str) -> DataFrame:

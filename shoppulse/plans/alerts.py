@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import alerts, graph, logs, scoring
 from shoppulse.plans.logs import with_logs
-from shoppulse.session import materialize
+from shoppulse.session import materialize, run_dir, written
 from shoppulse.sources import tables
 
 def alert_windows_cte(source: str = "e") -> str:
@@ -98,9 +98,13 @@ def alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_windows(_events(spark, data_dir))
 
 
-def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch alerts over the whole history, at most one per device and minute."""
-    return alert_rows(spark, data_dir)
+def alert_backfill(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Batch alerts over the whole history, at most one per device and minute.
+
+    Writes the alert table keyed by alert_id (a rebuild replaces the earlier
+    version) and returns it.
+    """
+    return written(alert_rows(spark, data_dir), table or run_dir(spark, "alert_table"))
 
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import logs, quality
+from shoppulse.session import run_dir, written
 from shoppulse.sources import tables
 
 # Typed deliveries in DuckDB: one row per req_id with its verdict and members.
@@ -88,9 +89,9 @@ def parse_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.parse_event_logs(tables.app_requests(spark, data_dir))
 
 
-def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine of deliveries that cannot be typed, with their reason."""
-    return logs.log_rejects(tables.app_requests(spark, data_dir))
+def log_rejects(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Quarantine table of deliveries that cannot be typed, with their reason."""
+    return written(logs.log_rejects(tables.app_requests(spark, data_dir)), table or run_dir(spark, "log_rejects"))
 
 
 def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:

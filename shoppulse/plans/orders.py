@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import changelog, ranking
-from shoppulse.session import materialize
+from shoppulse.session import materialize, run_dir, written
 from shoppulse.sources import tables
 
 # Change-log elements in DuckDB: one row per (seq, pos) with images as name->value (last pair wins).
@@ -196,9 +196,18 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.order_table(_entries(spark, data_dir))
 
 
-def binlog_order_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserted shop orders as flat JSON messages, one per changed row."""
-    return changelog.order_relay(_entries(spark, data_dir))
+def binlog_order_relay(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Relay job: inserted shop orders published as flat JSON messages, one per changed row.
+
+    Runs the streaming relay over the change log until it is drained and
+    returns the published messages.
+    """
+    from shoppulse.sources.streams import table_stream
+    from shoppulse.streaming.orders import RelayJob
+
+    job = RelayJob(run_dir(spark, "relay"))
+    job.run(table_stream(spark, data_dir, "binlog_entries", max_files_per_trigger))
+    return job.published(spark)
 
 
 def binlog_table_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,14 +220,22 @@ def binlog_column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.column_inventory(_entries(spark, data_dir))
 
 
-def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserted orders that cannot be stored: position, id and reason only."""
-    return changelog.order_rejects(_entries(spark, data_dir))
+def order_rejects(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Quarantine table of inserted orders that cannot be stored: position, id and reason only."""
+    return written(changelog.order_rejects(_entries(spark, data_dir)), table or run_dir(spark, "order_rejects"))
+
 
+def order_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Batch rebuild of the masked order table, with its rejects quarantined.
 
-def order_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch rebuild of the masked order table."""
-    return orders(spark, data_dir)
+    Writes ``orders`` partitioned by create_date and ``quarantine`` under
+    ``root`` and returns the order table.
+    """
+    root = root or run_dir(spark, "order_backfill")
+    entries = materialize(changelog.select_entries(_entries(spark, data_dir), DEFAULT_DATABASE, ["order_info"],
+                                                   ["INSERT"]))
+    written(changelog.order_rejects(entries), f"{root}/quarantine")
+    return written(changelog.order_table(entries), f"{root}/orders", ["create_date"], ["id"])
 
 
 def order_amount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,9 +258,9 @@ def order_revenue_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.join(prov, "province_id", "left").select("create_date", "province_id", "name", "orders", "amount")
 
 
-def order_state_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row per order after every insert, update and delete."""
-    return changelog.order_state(_entries(spark, data_dir))
+def order_state_current(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current-state table: one row per order after every insert, update and delete."""
+    return written(changelog.order_state(_entries(spark, data_dir)), table or run_dir(spark, "order_state"))
 
 
 def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,6 +294,32 @@ def order_detail_units_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.detail_units_by_sku(_entries(spark, data_dir))
 
 
-def user_info_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current buyer profile per account from user inserts, updates and deletes."""
-    return changelog.user_state(_entries(spark, data_dir))
+def user_info_current(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current buyer-profile table from user inserts, updates and deletes."""
+    return written(changelog.user_state(_entries(spark, data_dir)), table or run_dir(spark, "user_info"))
+
+
+def order_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the order table from the first half of the change log, then upsert the rest twice.
+
+    The split point is the lower median of the distinct seq values. The
+    result must equal a rebuild from the whole change log.
+    """
+    from shoppulse.operators import merge
+    from shoppulse.session import run_dir
+
+    root = run_dir(spark, "order_table_merge")
+    entries = changelog.select_entries(_entries(spark, data_dir), DEFAULT_DATABASE, ["order_info"], ["INSERT"])
+    m = merge.lower_median(_entries(spark, data_dir), "seq")
+    if m is None:
+        return changelog.order_table(entries)
+    base = changelog.latest_per_key(merge.accepted_orders(entries.where(F.col("seq") <= m)), "id", ["seq", "pos"])
+    merge.write_base(base, root)
+    rest = merge.accepted_orders(entries.where(F.col("seq") > m))
+    hi = _entries(spark, data_dir).agg(F.max("seq")).first()[0]
+    for _ in range(2):
+        merge.merge_slice(spark, rest, root, m + 1, hi)
+    return merge.read_table(spark, root)
+
+
+ORDER_TABLE_MERGE_SQL = ORDER_BACKFILL_SQL

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.plans.alerts import alert_windows_cte
 from shoppulse.plans.logs import with_logs
-from shoppulse.plans.orders import ORDER_AMOUNT_HOURLY_SQL, ORDER_BACKFILL_SQL, ORDER_STATE_CURRENT_SQL
+from shoppulse.plans.orders import (CHANGES_CTE, ORDER_AMOUNT_HOURLY_SQL, ORDER_BACKFILL_SQL,
+                                   ORDER_STATE_CURRENT_SQL)
 from shoppulse.session import run_dir
 from shoppulse.sources.streams import table_stream
 from shoppulse.streaming.collector import CollectorJob
@@ -96,3 +97,17 @@ SELECT log_date, log_hour, CAST(count(*) AS BIGINT) AS dau FROM f GROUP BY 1, 2"
 ORDER_STREAM_SQL = ORDER_BACKFILL_SQL
 ORDER_REVENUE_STREAM_SQL = ORDER_AMOUNT_HOURLY_SQL
 ORDER_STATE_STREAM_SQL = ORDER_STATE_CURRENT_SQL
+
+
+# Inserted shop.order_info elements and their after-image pairs (last pair of a name wins).
+_RELAY_SOURCE = """
+SELECT el.seq, el.pos FROM el
+WHERE el.database = 'shop' AND el.table_name = 'order_info' AND el.event_type = 'INSERT'"""
+RELAY_PAIRS_SQL = "WITH " + CHANGES_CTE.strip() + """
+SELECT kv.seq, kv.pos, kv.name, kv.value FROM kv JOIN el USING (seq, pos)
+WHERE kv.side = 'after' AND el.database = 'shop' AND el.table_name = 'order_info' AND el.event_type = 'INSERT'"""
+
+
+def with_orders_rows_sql() -> str:
+    """DuckDB statement of the (seq, pos) of every inserted shop order row."""
+    return "WITH " + CHANGES_CTE.strip() + _RELAY_SOURCE

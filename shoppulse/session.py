@@ -77,3 +77,21 @@ def materialize(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None):
+    """Write ``df`` as Parquet at ``path`` (dynamic partition overwrite) and return the table read back.
+
+    Partitioned tables are range-clustered on (partition columns, cluster
+    columns) so each partition gets few files; only the partitions present in
+    ``df`` are replaced.
+    """
+    spark = df.sparkSession
+    out = df
+    if partition_by:
+        out = out.repartitionByRange(*(partition_by + (cluster_by or [])))
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -128,3 +128,45 @@ class OrderStateJob:
         rows = keyed.read_batches(spark, self.table, STATE_SCHEMA).drop("batch_id")
         cur = keyed.latest(rows, ["id"], ["seq", "pos"], deleted="deleted")
         return cur.select(*changelog.STATE_COLUMNS, "total_amount", "consignee_tel", F.col("seq").alias("last_seq"))
+
+
+RELAY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
+                             T.StructField("value", T.StringType())])
+
+
+class RelayJob:
+    """Change-log relay: each inserted shop order row as one flat JSON message on the order topic.
+
+    The topic is a keyed folder table (seq, pos), and with ``kafka_servers``
+    the messages also go to the Kafka topic ``topic``. The stream's checkpoint
+    makes a restart resume after the last published entry; a replayed batch
+    overwrites its own folder.
+    """
+
+    def __init__(self, root: str, database: str = "shop", topic: str = "order",
+                 kafka_servers: str | None = None, compact_every: int | None = 100):
+        self.table = f"{root}/topic"
+        self.checkpoint = f"{root}/_checkpoint"
+        self.database = database
+        self.topic = topic
+        self.kafka_servers = kafka_servers
+        self.compact_every = compact_every
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        messages = changelog.order_relay(batch, self.database)
+        keyed.write_batch(messages, self.table, batch_id)
+        if self.kafka_servers:
+            from shoppulse.sources.streams import kafka_publish
+
+            kafka_publish(messages.select(F.lit(self.topic).alias("topic"), "value"), self.kafka_servers)
+        if keyed.due(batch_id, self.compact_every):
+            keyed.compact(batch.sparkSession, self.table, RELAY_SCHEMA, batch_id,
+                          keyed.winners(["seq", "pos"], ["batch_id"]))
+
+    def run(self, stream: DataFrame, available_now: bool = True):
+        return run_foreach_batch(inserted_orders(stream, self.database), self.handle, self.checkpoint,
+                                 "relay", available_now)
+
+    def published(self, spark: SparkSession) -> DataFrame:
+        rows = keyed.read_batches(spark, self.table, RELAY_SCHEMA)
+        return keyed.latest(rows, ["seq", "pos"], ["batch_id"]).select("seq", "pos", "value")

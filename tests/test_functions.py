@@ -106,3 +106,15 @@ def test_order_reject_reasons(spark):
     assert table["1"]["consignee_tel"] == "1380*******" and str(table["1"]["total_amount"]) == "12.50"
     assert table["1"]["create_date"] == "2024-01-02" and table["1"]["create_hour"] == "07"
     assert table["6"]["total_amount"] is None
+
+
+def test_lower_median_is_exact(spark):
+    import random
+
+    from shoppulse.operators.merge import lower_median
+
+    rnd = random.Random(11)
+    for n in (1, 2, 7, 1000, 1001):
+        values = rnd.sample(range(10**9), n)
+        df = spark.createDataFrame([(v,) for v in values + values[: n // 3]], "seq long")
+        assert lower_median(df, "seq", accuracy=20) == sorted(values)[(n + 1) // 2 - 1]

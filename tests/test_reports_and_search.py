@@ -83,3 +83,20 @@ def test_response_document(spark, small_dir):
     doc = json.loads(row["response"])
     assert doc["total"] == row["total"] == sale_jobs.sale_detail_total(spark, small_dir)
     assert len(doc["detail"]) == min(20, row["total"]) and len(doc["stat"]) == 2
+
+
+def test_merging_a_slice_again_changes_nothing(spark, small_dir, tmp_path):
+    from shoppulse.operators import changelog, merge
+
+    entries = changelog.select_entries(tables.binlog_entries(spark, small_dir), "shop", ["order_info"], ["INSERT"])
+    m = merge.lower_median(entries, "seq")
+    root = str(tmp_path / "orders")
+    merge.write_base(changelog.latest_per_key(merge.accepted_orders(entries.where(F.col("seq") <= m)), "id",
+                                              ["seq", "pos"]), root)
+    rest = merge.accepted_orders(entries.where(F.col("seq") > m))
+    merge.merge_slice(spark, rest, root, m + 1, 10**18)
+    once = sorted(tuple(r) for r in merge.read_table(spark, root).collect())
+    merge.merge_slice(spark, rest, root, m + 1, 10**18)
+    assert sorted(tuple(r) for r in merge.read_table(spark, root).collect()) == once
+    full = sorted(tuple(r) for r in changelog.order_table(entries).collect())
+    assert once == full

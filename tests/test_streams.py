@@ -131,3 +131,17 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path):
     counts.handle(first, 0)
     assert counts.published(spark).count() == first.where("log_string IS NOT NULL").select("req_id").distinct().count() \
         - counts.quarantined(spark).count()
+
+
+def test_relay_publishes_each_inserted_row_once(spark, landed, duck_odd, tmp_path):
+    import json
+
+    from shoppulse.streaming.orders import RelayJob
+
+    job = RelayJob(str(tmp_path / "relay"), compact_every=2)
+    _run(spark, job, landed, "binlog_entries")
+    got = {(r["seq"], r["pos"]): json.loads(r["value"]) for r in job.published(spark).collect()}
+    want = duck_rows(duck_odd, stream_jobs.with_orders_rows_sql())
+    assert set(got) == {(r[0], r[1]) for r in want}
+    for seq, pos, name, value in duck_rows(duck_odd, stream_jobs.RELAY_PAIRS_SQL):
+        assert got[(seq, pos)][name] == value
