@@ -2,12 +2,14 @@
 
 A window is [end - 300 s, end) for every end on a 5 s grid, so each event lies
 in 60 windows. Instead of copying every event 60 times, events are first
-aggregated into 5 s panes per device (a partial aggregate), the cheap
-qualification test (distinct coupon accounts, clicks) runs over pane summaries,
-and only qualifying windows gather their event lists, by joining back to the
-panes they cover. Work therefore grows with events plus output, not with
-60 x events. All grouping keys include the window or pane, so a device that
-sends a large share of the traffic is spread over many tasks.
+aggregated into 5 s panes per device (a partial aggregate). Qualification
+(distinct coupon accounts, clicks) is a sweep: each account's presence becomes
+merged coverage intervals of window ends, and per-device prefix sums of the
+interval markers give runs of qualifying windows. Only the chosen windows
+gather their account and action lists, by joining back to the panes they
+cover. Work therefore grows with events plus output, not with 60 x events, and
+every grouping key includes a pane, block or window, so a device that sends a
+large share of the traffic is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -38,30 +40,90 @@ def panes(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
                  F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "req_id", "evid"))).alias("evs")))
 
 
-def qualifying_windows(pane_rows: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                       min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """(mid, end_pane) of windows with >= min_accounts coupon accounts and no click.
+def _coverage_markers(presence: DataFrame, keys: list[str], span: int, delta: str) -> DataFrame:
+    """+1/-1 markers of the merged window coverage of each key's presence panes.
 
-    Only fixed-width hash aggregates run here: each pane's distinct coupon
-    accounts are spread to the windows covering the pane and counted
-    distinctly per window; windows covering a pane with a click are removed
-    by an anti-join. Account lists are built later, for chosen windows only.
+    A presence at pane p covers window ends p+1 .. p+span. Per key, a presence
+    starts a merged interval when no presence lies in the span before it, and
+    ends one when none lies in the span after it; the interval's coverage
+    gains +1 at start+1 and loses it at end+span+1. Each test only looks at
+    the presence's own block of ``span`` panes and the two neighbouring
+    blocks (arrays of at most ``span`` panes), so no key is ever scanned as a
+    whole.
+    """
+    blocks = (presence.withColumn("blk", F.floor(F.col("pane") / F.lit(span)).cast("long"))
+              .groupBy(*keys, "blk").agg(F.array_sort(F.collect_set("pane")).alias("arr")))
+    prev = blocks.select(*keys, (F.col("blk") + 1).alias("blk"), F.col("arr").alias("prev_arr"))
+    nxt = blocks.select(*keys, (F.col("blk") - 1).alias("blk"), F.col("arr").alias("next_arr"))
+    near = blocks.join(prev, keys + ["blk"], "left").join(nxt, keys + ["blk"], "left")
+    before = F.concat(F.coalesce("prev_arr", F.array().cast("array<bigint>")), F.col("arr"))
+    after = F.concat(F.col("arr"), F.coalesce("next_arr", F.array().cast("array<bigint>")))
+    rows = near.select(*keys, before.alias("before"), after.alias("after"), F.explode("arr").alias("p"))
+    starts = ~F.exists("before", lambda q: (q < F.col("p")) & (q >= F.col("p") - span))
+    ends = ~F.exists("after", lambda q: (q > F.col("p")) & (q <= F.col("p") + span))
+    marks = F.concat(
+        F.when(starts, F.array(F.struct((F.col("p") + 1).alias("pos"), F.lit(1).alias("d"))))
+        .otherwise(F.array().cast("array<struct<pos:bigint,d:int>>")),
+        F.when(ends, F.array(F.struct((F.col("p") + span + 1).alias("pos"), F.lit(-1).alias("d"))))
+        .otherwise(F.array().cast("array<struct<pos:bigint,d:int>>")))
+    return rows.select("mid", F.inline(marks)).select("mid", "pos", F.col("d").alias(delta))
+
+
+def qualifying_segments(pane_rows: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                        min_accounts: int = MIN_ACCOUNTS, block: int = 720) -> DataFrame:
+    """(mid, first_end, last_end) runs of window-end panes that qualify.
+
+    Distinct coupon accounts per window = sum of the accounts' coverage
+    markers up to the window end; clicks likewise. The running sums are
+    prefix sums per device computed in blocks of ``block`` panes (a window per
+    block, plus the totals of earlier blocks), so a device with a large share
+    of all events is still split into bounded pieces. Between two consecutive
+    marker positions the counts are constant, giving segments.
     """
     span = window_ms // slide_ms
-    ends = F.sequence(F.col("pane") + 1, F.col("pane") + span)
-    accounts = (pane_rows.select("mid", "pane", F.explode("cu").alias("uid"))
-                .select("mid", "uid", F.explode(ends).alias("end_pane"))
-                .groupBy("mid", "end_pane").agg(F.count_distinct("uid").alias("accounts"))
-                .where(F.col("accounts") >= min_accounts))
-    vetoed = (pane_rows.where(F.col("clicks") > 0)
-              .select("mid", F.explode(ends).alias("end_pane")).distinct())
-    return accounts.join(vetoed, ["mid", "end_pane"], "left_anti").select("mid", "end_pane")
-
-
-def last_window_per_minute(windows: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Keep, per device and minute of the window end, the window with the largest end."""
-    minute = F.floor(F.col("end_pane") * F.lit(slide_ms) / F.lit(60_000)).cast("long")
-    return (windows.withColumn("minute", minute)
+    accounts = _coverage_markers(
+        pane_rows.select("mid", "pane", F.explode("cu").alias("uid")), ["mid", "uid"], span, "da")
+    clicks = _coverage_markers(pane_rows.where(F.col("clicks") > 0).select("mid", "pane"), ["mid"], span, "dc")
+    marks = (accounts.withColumn("dc", F.lit(0)).unionByName(clicks.withColumn("da", F.lit(0)))
+             .groupBy("mid", "pos").agg(F.sum("da").alias("da"), F.sum("dc").alias("dc"))
+             .withColumn("b", F.floor(F.col("pos") / F.lit(block)).cast("long")))
+    totals = marks.groupBy("mid", "b").agg(F.sum("da").alias("ta"), F.sum("dc").alias("tc"),
+                                           F.min("pos").alias("first_pos"))
+    per_mid = Window.partitionBy("mid").orderBy("b")
+    earlier = per_mid.rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("mid", "b",
+                          F.coalesce(F.sum("ta").over(earlier), F.lit(0)).alias("ca"),
+                          F.coalesce(F.sum("tc").over(earlier), F.lit(0)).alias("cc"),
+                          F.lead("first_pos").over(per_mid).alias("next_block_pos"))
+    in_block = Window.partitionBy("mid", "b").orderBy("pos")
+    running = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    seg = (marks.join(carry, ["mid", "b"])
+           .select("mid", "pos",
+                   (F.col("ca") + F.sum("da").over(running)).alias("acc"),
+                   (F.col("cc") + F.sum("dc").over(running)).alias("clk"),
+                   F.coalesce(F.lead("pos").over(in_block), F.col("next_block_pos")).alias("next_pos")))
+    return (seg.where((F.col("acc") >= min_accounts) & (F.col("clk") == 0) & F.col("next_pos").isNotNull())
+            .select("mid", F.col("pos").alias("first_end"), (F.col("next_pos") - 1).alias("last_end")))
+
+
+def qualifying_windows(pane_rows: DataFrame, **kw) -> DataFrame:
+    """(mid, end_pane) of every window with enough coupon accounts and no click."""
+    segs = qualifying_segments(pane_rows, **kw)
+    return segs.select("mid", F.explode(F.sequence("first_end", "last_end")).alias("end_pane"))
+
+
+def last_window_per_minute(segments: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Per device and minute of the window end, the qualifying window with the largest end.
+
+    Works on segments: each minute a segment touches contributes the last
+    end pane of the segment inside that minute.
+    """
+    per_minute = 60_000 // slide_ms
+    minutes = F.sequence(F.floor(F.col("first_end") / per_minute).cast("long"),
+                         F.floor(F.col("last_end") / per_minute).cast("long"))
+    return (segments.select("mid", "last_end", F.explode(minutes).alias("minute"))
+            .select("mid", "minute", F.least(F.col("last_end"), F.col("minute") * per_minute + per_minute - 1)
+                    .alias("end_pane"))
             .groupBy("mid", "minute").agg(F.max("end_pane").alias("end_pane"))
             .select("mid", "end_pane"))
 
@@ -96,7 +158,7 @@ def alert_windows(events: DataFrame, **kw) -> DataFrame:
 def alerts(events: DataFrame) -> DataFrame:
     """At most one alert per device and minute: the last qualifying window of the minute."""
     p = materialize(panes(events))
-    chosen = last_window_per_minute(qualifying_windows(p))
+    chosen = last_window_per_minute(qualifying_segments(p))
     return to_alert_rows(window_details(chosen, p))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from shoppulse.operators import alerts, logs
 from shoppulse.operators.ordering import flag_late
-from shoppulse.session import path_exists
+from shoppulse.session import materialize, path_exists
 from shoppulse.sources import keyed
 from shoppulse.sources.tables import spread_small_input
 from shoppulse.streaming.runner import persisted, run_foreach_batch
@@ -170,14 +170,17 @@ class AlertJob(EventTimeJob):
     order = ["ts", "batch_id"]
 
     def finalize(self, events: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-        p = alerts.panes(events)
-        wins = alerts.qualifying_windows(p)
-        end = F.col("end_pane") * F.lit(alerts.SLIDE_MS)
+        p = materialize(alerts.panes(events))
+        segs = alerts.qualifying_segments(p)
+        # Keep the part of each run whose window ends fall in (lo, hi].
+        first, last = F.col("first_end"), F.col("last_end")
         if lo is not None:
-            wins = wins.where(end > F.lit(lo))
+            first = F.greatest(first, F.floor(F.lit(lo) / alerts.SLIDE_MS).cast("long") + 1)
         if hi is not None:
-            wins = wins.where(end <= F.lit(hi))
-        chosen = alerts.last_window_per_minute(wins)
+            last = F.least(last, F.floor(F.lit(hi) / alerts.SLIDE_MS).cast("long"))
+        segs = segs.select("mid", first.alias("first_end"), last.alias("last_end")).where(
+            F.col("first_end") <= F.col("last_end"))
+        chosen = alerts.last_window_per_minute(segs)
         return alerts.to_alert_rows(alerts.window_details(chosen, p))
 
     def table_rows(self, spark: SparkSession) -> DataFrame:

@@ -53,3 +53,31 @@ def test_events_keep_time_order_and_repeats(spark):
     rows = alerts.alert_windows(_events(spark, spec)).collect()
     assert rows and all(r["events"] == ["coupon"] * 4 for r in rows)
     assert all(r["uids"] == ["A", "B", "C"] and r["accounts"] == 3 for r in rows)
+
+
+def test_sweep_matches_brute_force_on_random_events(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows, rid = [], 0
+    for mid in ["d1", "d2"]:
+        t = T0
+        for _ in range(400):
+            t += rnd.choice([1_000, 4_000, 20_000, 120_000, 290_000, 310_000])
+            rid += 1
+            evid = rnd.choices(["coupon", "clickItem", "addCart"], [8, 1, 2])[0]
+            rows.append((rid, mid, rnd.choice(["a", "b", "c", "d", None]), "1", evid, t))
+    ev = spark.createDataFrame(rows, SCHEMA)
+    want = set()
+    for mid in ["d1", "d2"]:
+        mine = [r for r in rows if r[1] == mid]
+        ends = {(r[5] // 5000 + 1 + k) for r in mine for k in range(60)}
+        for e in ends:
+            inside = [r for r in mine if e * 5000 - 300_000 <= r[5] < e * 5000]
+            accounts = {r[2] for r in inside if r[4] == "coupon" and r[2] is not None}
+            if len(accounts) >= 3 and not any(r[4] == "clickItem" for r in inside):
+                want.add((mid, e))
+    p = alerts.panes(ev)
+    for block in (7, 720):
+        got = {(r["mid"], r["end_pane"]) for r in alerts.qualifying_windows(p, block=block).collect()}
+        assert got == want
