@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns exactly what the SQL returns."""
+"""Every job that has an expected-result SQL statement beside it returns exactly what the SQL returns."""
 
 from __future__ import annotations
 
@@ -30,12 +30,12 @@ DIRTY = {"parse_startup_logs", "parse_event_logs", "log_rejects", "ingest_qualit
          "alert_stream", "device_sessions", "user_info_current", "binlog_column_inventory"}
 
 
-def test_every_module_has_reference_sql():
+def test_every_module_has_expected_sql():
     assert len(PAIRS) >= 50
 
 
 @pytest.mark.parametrize("module,job", PAIRS, ids=[j for _, j in PAIRS])
-def test_matches_reference_sql(spark, small_dir, duck_small, module, job):
+def test_matches_expected_sql(spark, small_dir, duck_small, module, job):
     mod = importlib.import_module(f"shoppulse.plans.{module}")
     got = getattr(mod, job)(spark, small_dir).collect()
     want = duck_rows(duck_small, getattr(mod, job.upper() + "_SQL"))
@@ -43,7 +43,7 @@ def test_matches_reference_sql(spark, small_dir, duck_small, module, job):
 
 
 @pytest.mark.parametrize("module,job", [p for p in PAIRS if p[1] in DIRTY], ids=[j for _, j in PAIRS if j in DIRTY])
-def test_matches_reference_sql_on_dirty_rows(spark, odd_dir, duck_odd, module, job):
+def test_matches_expected_sql_on_dirty_rows(spark, odd_dir, duck_odd, module, job):
     mod = importlib.import_module(f"shoppulse.plans.{module}")
     got = getattr(mod, job)(spark, odd_dir).collect()
     want = duck_rows(duck_odd, getattr(mod, job.upper() + "_SQL"))

@@ -118,3 +118,18 @@ def test_lower_median_is_exact(spark):
         values = rnd.sample(range(10**9), n)
         df = spark.createDataFrame([(v,) for v in values + values[: n // 3]], "seq long")
         assert lower_median(df, "seq", accuracy=20) == sorted(values)[(n + 1) // 2 - 1]
+
+
+def test_dau_rows_ignore_redeliveries(spark, small_dir):
+    from shoppulse.operators import activity
+    from shoppulse.sources import tables
+
+    requests = tables.app_requests(spark, small_dir)
+    once = logs.startups_of(logs.typed_logs(requests))
+    again = logs.startups_of(logs.typed_logs(requests.unionByName(requests.limit(300))))
+    a = sorted(tuple(r) for r in activity.first_startup_per_day(once).collect())
+    b = sorted(tuple(r) for r in activity.first_startup_per_day(again).collect())
+    assert a == b
+    hours = activity.dau_hourly(activity.first_startup_per_day(once)).groupBy("log_date").sum("dau").collect()
+    daily = {r["log_date"]: r["dau"] for r in activity.dau_daily(once).collect()}
+    assert {r[0]: r[1] for r in hours} == daily

@@ -1,4 +1,4 @@
-"""Components and PageRank against small in-memory references."""
+"""Components and PageRank against small in-memory computations."""
 
 from __future__ import annotations
 
