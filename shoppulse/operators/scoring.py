@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import logs
 from shoppulse.operators.alerts import latest_verdicts
+from shoppulse.session import materialize
 
 FOLDS = 5
 FEATURES = ["log_events", "log_startups", "coupon_share", "click_share", "cart_share", "log_accounts",
@@ -56,7 +57,7 @@ def device_features(requests: DataFrame) -> DataFrame:
 def _model(train: DataFrame):
     """Logistic regression on the assembled features (standardized inside the solver)."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50, tol=1e-6)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30, tol=1e-5)
     return Pipeline(stages=[assembler, lr]).fit(train)
 
 
@@ -75,11 +76,11 @@ def abuse_device_classifier(requests: DataFrame, reviews: DataFrame, folds: int
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    feats = device_features(requests).cache()
+    feats = materialize(device_features(requests))
     labels = (latest_verdicts(reviews.where(F.col("verdict").isNotNull()))
               .select("mid", F.when(F.col("verdict") == "abuse", 1.0).otherwise(0.0).alias("label")))
-    labeled = (feats.join(labels, "mid")
-               .withColumn("fold", F.pmod(F.xxhash64("mid"), F.lit(folds)).cast("int")).cache())
+    labeled = materialize(feats.join(labels, "mid")
+                          .withColumn("fold", F.pmod(F.xxhash64("mid"), F.lit(folds)).cast("int")))
     present = {(r["fold"], r["label"]) for r in labeled.select("fold", "label").distinct().collect()}
     classes = {lab for _, lab in present}
 
