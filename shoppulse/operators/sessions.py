@@ -1,9 +1,10 @@
 """Device sessions: runs of logs separated by more than 30 minutes of silence.
 
-A device's timeline is cut into hour buckets. Sessions are found inside each
-(device, hour) with a lag window, and stitched across buckets from one summary
-row per bucket, so even a device that sends a large share of all logs is
-processed in bounded pieces rather than in a single task.
+A device's timeline is cut into one-minute buckets. Sessions are found inside
+each (device, minute) with a lag window, and stitched across buckets from one
+summary row per non-empty bucket (a window per device over those summaries),
+so even a device that sends a large share of all logs is processed in
+minute-sized pieces rather than in a single task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from shoppulse.session import materialize
 
 GAP_MS = 1_800_000
-BUCKET_MS = 3_600_000
+BUCKET_MS = 60_000
 
 
 def device_sessions(logs: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:

@@ -40,6 +40,8 @@ def test_sessions_match_sequential_scan(spark):
             rows.append((rid, mid, rnd.choice(["u1", "u2", None]),
                          None if topic == "startup" else rnd.choice(["coupon", "addCart"]), topic, t))
     df = spark.createDataFrame(rows, "req_id long, mid string, uid string, evid string, topic string, ts long")
-    got = {(r["mid"], r["session_start"]): (r["session_end"], r["logs"], r["startups"], r["coupons"], r["accounts"])
-           for r in device_sessions(df).collect()}
-    assert got == _brute(rows)
+    want = _brute(rows)
+    for bucket in (60_000, 3_600_000):
+        got = {(r["mid"], r["session_start"]): (r["session_end"], r["logs"], r["startups"], r["coupons"], r["accounts"])
+               for r in device_sessions(df, bucket_ms=bucket).collect()}
+        assert got == want
