@@ -26,12 +26,6 @@ def utc_hour(ms: Column | str) -> Column:
     return F.lpad(F.floor(F.pmod(ms, F.lit(DAY_MS)) / F.lit(HOUR_MS)).cast("string"), 2, "0")
 
 
-def floor_to(ms: Column | str, step_ms: int) -> Column:
-    """Start of the ``step_ms`` bucket holding an instant (floor division)."""
-    ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.floor(ms / F.lit(step_ms)).cast("long") * F.lit(step_ms)
-
-
 def check_date(value: str) -> str:
     """Validate a 'yyyy-MM-dd' argument; a malformed date is an error."""
     import datetime

@@ -32,15 +32,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be listed."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
@@ -59,12 +50,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Jobs derive dates arithmetically, but rendering timestamps uses UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-__all__ = ["work_root", "run_dir", "local_path", "path_exists", "list_dirs", "ensure_utc"]
+__all__ = ["work_root", "run_dir", "path_exists", "list_dirs", "materialize", "written"]
 
 
 def materialize(df):

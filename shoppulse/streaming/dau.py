@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoppulse.operators import logs
+from shoppulse.operators import activity, logs
 from shoppulse.sources import keyed
 from shoppulse.sources.tables import spread_small_input
 from shoppulse.sources.serving import DAU_SCHEMA
@@ -113,7 +113,7 @@ class DauHourlyJob:
                                       partition_cols={"log_date": T.StringType()})
             dates = firsts.select("log_date").distinct()
             seen = seen.join(dates, "log_date", "left_semi")
-            new = persisted(firsts.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti"))
+            new = persisted(activity.seen_devices_anti_join(firsts, seen))
             keyed.write_batch(new.select("mid", "req_id", "log_hour", "log_date"), self.firsts, batch_id,
                               partition_by=["log_date"], cluster_by=["mid"])
             inc = new.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
