@@ -33,13 +33,21 @@ class DauJob:
         self.compact_every = compact_every
 
     def plan(self, requests: DataFrame) -> DataFrame:
+        """Streaming plan; each micro-batch reports its startup rows before and after the dedup.
+
+        The counts are Spark observed metrics (``startups_in``, ``startups_kept``)
+        in the query's progress reports.
+        """
         typed = logs.typed_logs(requests, dedup=False, keep_body=True)
         wanted = typed.where(F.col("reason").isNotNull() | (F.col("topic") == logs.STARTUP))
-        return (wanted
-                .withColumn("reject_key", F.when(F.col("reason").isNotNull(), F.col("req_id")))
-                .withColumn("event_time", F.timestamp_millis("received_ms"))
-                .withWatermark("event_time", STATE_TTL)
-                .dropDuplicatesWithinWatermark(["log_date", "mid", "reject_key"]))
+        startup = F.col("reason").isNull()
+        deduped = (wanted
+                   .observe("startups_in", F.count_if(startup).alias("rows"))
+                   .withColumn("reject_key", F.when(F.col("reason").isNotNull(), F.col("req_id")))
+                   .withColumn("event_time", F.timestamp_millis("received_ms"))
+                   .withWatermark("event_time", STATE_TTL)
+                   .dropDuplicatesWithinWatermark(["log_date", "mid", "reject_key"]))
+        return deduped.observe("startups_kept", F.count_if(startup).alias("rows"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = persisted(batch)
@@ -69,6 +77,16 @@ class DauJob:
     def run(self, stream: DataFrame, available_now: bool = True):
         return run_foreach_batch(self.plan(stream), self.handle, self.checkpoint, "dau", available_now)
 
+    @staticmethod
+    def batch_counts(query) -> list[tuple[int, int, int]]:
+        """(batch id, startups in, startups kept) from the query's recent progress reports."""
+        out = []
+        for p in query.recentProgress:
+            m = p.observedMetrics or {}
+            if "startups_in" in m and "startups_kept" in m:
+                out.append((p.batchId, m["startups_in"]["rows"], m["startups_kept"]["rows"]))
+        return out
+
     def table_rows(self, spark: SparkSession) -> DataFrame:
         """The DAU table: exactly one row per (log_date, mid), the first to arrive."""
         rows = keyed.read_batches(spark, self.table, self._row_schema(), partition_cols={"log_date": T.StringType()})
