@@ -54,7 +54,8 @@ def change_rows(entries: DataFrame, dedup: bool = True) -> DataFrame:
            .select("seq", F.col("pos").cast("int").alias("pos"), "execute_ms", "database", "table_name",
                    "event_type", F.col("r.before").alias("before"), F.col("r.after").alias("after")))
     if dedup:
-        out = out.dropDuplicates(["seq", "pos"])
+        # Redelivered entries are exact copies, so their elements are equal rows.
+        out = out.distinct()
     return out
 
 

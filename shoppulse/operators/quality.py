@@ -68,7 +68,7 @@ def log_field_inventory(requests: DataFrame) -> DataFrame:
               .select("req_id", utc_date("received_ms").alias("log_date"), topic.alias("topic"),
                       F.explode(J.members(v)).alias("field", "value"))
               .select("req_id", "log_date", "topic", "field", J.kind(F.col("value")).alias("kind"))
-              .dropDuplicates(["req_id", "field"]))
+              .distinct())
     return (fields.groupBy("log_date", "topic", "field")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("kind") == "null").alias("null_rows"),
