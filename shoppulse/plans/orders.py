@@ -323,3 +323,24 @@ def order_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_TABLE_MERGE_SQL = ORDER_BACKFILL_SQL
+
+
+PROVINCE_REVENUE_MAP_SQL = with_orders("""x AS (SELECT 1)
+SELECT p.province_id, p.name, CAST(count(ob.id) AS BIGINT) AS orders,
+       CAST(coalesce(sum(ob.total_amount), 0) AS DECIMAL(38,2)) AS amount
+FROM provinces p LEFT JOIN ob ON ob.province_id = p.province_id GROUP BY 1, 2""")
+
+
+def province_revenue_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per listed province over the whole order table, 0 where none.
+
+    The order table is aggregated per province first (one row per province
+    id); only then is it matched to the fixed province list, so orders with
+    an unknown or missing province are left out.
+    """
+    per = (orders(spark, data_dir).groupBy("province_id")
+           .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")))
+    prov = tables.provinces(spark, data_dir).select("province_id", "name")
+    return (prov.join(per, "province_id", "left")
+            .select("province_id", "name", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+                    F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount")))
