@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.operators import activity, changelog, logs, reports
-from shoppulse.session import run_dir
-from shoppulse.sources import serving, tables
 from shoppulse.plans.activity import DAU_ROWS_CTE
 from shoppulse.plans.logs import with_logs
 from shoppulse.plans.orders import with_orders
+from shoppulse.session import materialize, run_dir
+from shoppulse.sources import serving, tables
 
 REPORT_DATE = "2024-03-05"
 
@@ -32,14 +33,23 @@ class ServingTables:
                 serving.read_order_table(spark, self.orders))
 
 
-def build_serving_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> ServingTables:
-    """Backfill the three serving tables from the raw tables into ``root``."""
+def build_serving_tables(spark: SparkSession, data_dir: str, root: str | None = None,
+                         first_seen: bool = True) -> ServingTables:
+    """Backfill the serving tables from the raw tables into ``root``.
+
+    The startups are typed once (checkpointed) when both the DAU table and the
+    first-seen table are built from them.
+    """
     root = root or run_dir(spark, "serving")
     out = ServingTables(f"{root}/dau", f"{root}/first_seen", f"{root}/orders")
     startups = logs.startups_of(logs.typed_logs(tables.app_requests(spark, data_dir), dedup=False))
+    if first_seen:
+        startups = materialize(startups)
+        serving.write_first_seen(activity.device_first_dates(startups), out.first_seen)
+    else:
+        serving.write_first_seen(startups.limit(0).select("mid", F.col("log_date").alias("first_date")),
+                                 out.first_seen)
     serving.write_dau_table(activity.first_startup_per_day(startups), out.dau)
-    firsts = activity.device_first_dates(startups)
-    serving.write_first_seen(firsts, out.first_seen)
     serving.write_order_table(changelog.order_table(tables.binlog_entries(spark, data_dir)), out.orders)
     return out
 
@@ -57,13 +67,13 @@ def realtime_total_json(spark: SparkSession, data_dir: str, date: str = REPORT_D
 
 def realtime_hour(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -> DataFrame:
     """Hourly chart: each metric per hour for a date and the day before, 24 hours filled."""
-    dau, _, orders = build_serving_tables(spark, data_dir).read(spark)
+    dau, _, orders = build_serving_tables(spark, data_dir, first_seen=False).read(spark)
     return reports.realtime_hour(dau, orders, date)
 
 
 def realtime_hour_json(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -> DataFrame:
     """Hourly chart response: sparse hour-to-value maps for a date and the day before."""
-    dau, _, orders = build_serving_tables(spark, data_dir).read(spark)
+    dau, _, orders = build_serving_tables(spark, data_dir, first_seen=False).read(spark)
     return reports.realtime_hour_json(dau, orders, date)
 
 
