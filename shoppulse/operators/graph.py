@@ -23,19 +23,26 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
 
     Returns (labels, sides): one row per left node ``l`` with ``label`` = the
     smallest left node of its component (string order), and the edges with
-    their label. Labels propagate left -> right -> left by
-    min-aggregations until no label changes; each round is two shuffles over
-    the edge list, and the number of rounds is bounded by the graph diameter.
+    their label. Each round propagates labels left -> right -> left by
+    min-aggregations (partial on the map side, so a device shared by a large
+    pool of accounts is combined before its shuffle) and then lets every node
+    jump to its label's label, until no label changes. The jump shortens long
+    chains geometrically, so the rounds grow far slower than the diameter.
     """
     e = _cut(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
     labels = _cut(e.select("l").distinct().withColumn("label", F.col("l")))
     while True:
         right_labels = (e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel")))
         proposed = (e.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("cand")))
-        updated = (labels.join(proposed, "l", "left")
-                   .select("l", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           (F.coalesce(F.col("cand") < F.col("label"), F.lit(False))).alias("changed")))
-        updated = _cut(updated)
+        stepped = (labels.join(proposed, "l", "left")
+                   .select("l", "label", F.least("label", F.coalesce("cand", "label")).alias("new")))
+        # Labels are left nodes of the same component, so a node may also take
+        # its label's label: chains shorten geometrically instead of one hop a round.
+        hop = stepped.select(F.col("l").alias("via"), F.col("new").alias("via_label"))
+        jumped = (stepped.join(hop, stepped["new"] == hop["via"], "left")
+                  .select("l", "label", F.least("new", F.coalesce("via_label", "new")).alias("new")))
+        updated = _cut(jumped.select("l", F.col("new").alias("label"),
+                                     (F.col("new") < F.col("label")).alias("changed")))
         changed = updated.where("changed").limit(1).count()
         labels = updated.drop("changed")
         if changed == 0:

@@ -58,3 +58,18 @@ def test_pagerank_matches_dense_power_iteration(spark, small_dir):
     assert abs(sum(got.values()) - 1) < 1e-9
     for p in pages:
         assert abs(got[p] - r[idx[p]]) < 1e-9
+
+
+def test_components_of_long_chains_and_stars(spark):
+    from shoppulse.operators.graph import bipartite_components
+
+    # Made-up graph: a 40-account chain through shared devices (ids chosen so that
+    # the smallest account sits at the far end), a star and an isolated pair.
+    chain = [(f"c{39 - i:02d}", f"d{i}") for i in range(40)] + [(f"c{39 - i - 1:02d}", f"d{i}") for i in range(39)]
+    star = [(f"s{i}", "hub") for i in range(25)]
+    edges = spark.createDataFrame(chain + star + [("x", "lonely")], "uid string, mid string")
+    labels, _ = bipartite_components(edges, "uid", "mid")
+    got = {r["l"]: r["label"] for r in labels.collect()}
+    assert all(got[f"c{i:02d}"] == "c00" for i in range(40))
+    assert all(got[f"s{i}"] == "s0" for i in range(25))
+    assert got["x"] == "x"
