@@ -82,10 +82,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     Large inputs already have many splits and pass through unchanged; a small
     table stored as one row group would otherwise parse its JSON in one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view of a plan: leave the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def app_requests(spark: SparkSession, data_dir: str) -> DataFrame:
