@@ -92,14 +92,20 @@ def _order_fields(after: Column) -> list[Column]:
 
 
 def order_candidates(entries: DataFrame, database: str = "shop", dedup: bool = False) -> DataFrame:
-    """Inserted order rows with every order column as text and a reject reason."""
+    """Inserted order rows with every order column as text and a reject reason.
+
+    The after image is mapped once; the typed row goes through a one-element
+    ``inline`` so that filters on the reason are not pushed below it (which
+    would make Spark build the image map again inside the filter).
+    """
     rows = change_rows(select_entries(entries, database, ["order_info"], ["INSERT"]), dedup=dedup)
     after = image_map("after")
     typed = rows.select("seq", "pos", after.alias("a")).select("seq", "pos", *_order_fields(F.col("a")))
     reason = (F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit("no_id"))
               .when(~matches("create_time", CREATE_TIME_PATTERN), F.lit("bad_create_time"))
               .when(F.col("total_amount").isNotNull() & strict_amount("total_amount").isNull(), F.lit("bad_amount")))
-    return typed.withColumn("reason", reason)
+    cols = ["seq", "pos", *ORDER_COLUMNS]
+    return typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols], reason.alias("reason")))))
 
 
 def order_rejects(entries: DataFrame, database: str = "shop") -> DataFrame:

@@ -97,7 +97,8 @@ def app_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binlog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "binlog_entries")
+    """Raw change-log entries; exploding and mapping row images is spread over all cores."""
+    return spread_small_input(read_table(spark, data_dir, "binlog_entries"))
 
 
 def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
