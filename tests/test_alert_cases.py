@@ -58,6 +58,7 @@ def test_events_keep_time_order_and_repeats(spark):
 def test_sweep_matches_brute_force_on_random_events(spark):
     import random
 
+    # Made-up events for two devices, generated for the test.
     rnd = random.Random(5)
     rows, rid = [], 0
     for mid in ["d1", "d2"]:

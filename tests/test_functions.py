@@ -83,6 +83,7 @@ def test_image_map_last_pair_wins(spark):
 
 
 def test_order_reject_reasons(spark):
+    # Made-up change-log entries, some deliberately malformed, for the test.
     def after(**kv):
         return [(k, v) for k, v in kv.items()]
     good_time = "2024-01-02 07:15:00"

@@ -29,6 +29,7 @@ def _brute(rows):
 
 
 def test_sessions_match_sequential_scan(spark):
+    # Made-up logs for three devices, generated for the test.
     rnd = random.Random(3)
     rows, rid = [], 0
     for mid in ["a", "b", "c"]:
