@@ -147,3 +147,36 @@ def test_relay_publishes_each_inserted_row_once(spark, landed, duck_odd, tmp_pat
     assert set(got) == {(r[0], r[1]) for r in want}
     for seq, pos, name, value in duck_rows(duck_odd, stream_jobs.RELAY_PAIRS_SQL):
         assert got[(seq, pos)][name] == value
+
+
+def test_replayed_batches_leave_keyed_tables_unchanged(spark, odd_dir, tmp_path):
+    from shoppulse.sources import tables
+
+    from pyspark.sql import functions as F
+
+    from shoppulse.operators import logs
+
+    requests = tables.app_requests(spark, odd_dir)
+    entries = tables.binlog_entries(spark, odd_dir)
+    # The DAU handler receives typed startups and rejects (its stream dedups them first).
+    typed = logs.typed_logs(requests, dedup=False, keep_body=True)
+    dau_batch = typed.where(F.col("reason").isNotNull() | (F.col("topic") == "startup"))
+    dau = DauJob(str(tmp_path / "dau"))
+    orders_job = OrderJob(str(tmp_path / "orders"), revenue=True)
+    state = OrderStateJob(str(tmp_path / "state"))
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    def snapshot():
+        return (rows(dau.table_rows(spark)), rows(orders_job.table_rows(spark)),
+                rows(orders_job.revenue_rows(spark)), rows(state.table_rows(spark)))
+
+    dau.handle(dau_batch, 0)
+    orders_job.handle(entries, 0)
+    state.handle(entries, 0)
+    once = snapshot()
+    dau.handle(dau_batch, 0)
+    orders_job.handle(entries, 0)
+    state.handle(entries, 0)
+    assert snapshot() == once
