@@ -20,7 +20,7 @@ from shoppulse.llm.passages import without_repeated_passages
 from shoppulse.llm.quality import KEEP_FROM, fit_quality, quality_score
 from shoppulse.llm.simhash import near_duplicates
 from shoppulse.llm.substrings import without_repeated_substrings
-from shoppulse.llm.tokens import decoded_text, encode_documents
+from shoppulse.llm.tokens import round_trip
 from shoppulse.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -40,11 +40,10 @@ def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of what they decode to."""
-    path = word_tokenizer()
-    encoded = encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    return encoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2(decoded_text(F.col("token_ids"), path), 256).alias("decoded_sha256"))
+    docs = table(spark, data_dir, "documents")
+    return (docs.select("doc_id", round_trip(docs["text"], word_tokenizer()).alias("t"))
+            .select("doc_id", (F.length("t.token_ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("t.token_ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256")))
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,13 @@ from shoppulse.llm.columns import column, text_or_empty
 
 WORD_END = "</w>"
 #: Words remembered by one task before it starts afresh.
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 400_000
+#: Words encoded over one index.
+WORDS_AT_ONCE = 250_000
+#: Texts that one task returns at a time.
+TEXTS_AT_ONCE = 500
+#: Composed Latin letters stand below this character; lower-casing is all their normalisation.
+AFTER_LATIN = "\u0250"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space for str.split() only; ordinary characters for the vocabulary's own split pattern.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -42,6 +49,12 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
 
 
+def ascending(parts: list[np.ndarray]) -> np.ndarray:
+    """All values of the parts in order, each once."""
+    values = np.sort(np.concatenate(parts))
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 class WordBpe:
     """Encoder and decoder for a lower-case byte-pair vocabulary whose last symbol of a word is marked.
 
@@ -57,14 +70,14 @@ class WordBpe:
         vocab = spec["model"]["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.left, self.right, self.merged = (
-            np.array([vocab[x] for x in part], np.int64)
+            np.array([vocab[x] for x in part], np.int32)
             for part in ([a for a, _ in pairs], [b for _, b in pairs], [a + b for a, b in pairs]))
-        keys = self.left << 32 | self.right
+        keys = self.left.astype(np.int64) << 32 | self.right
         self.by_key = np.argsort(keys, kind="stable")
         self.keys = keys[self.by_key]
         characters = byte_characters()
-        self.inner = np.array([vocab[c] for c in characters], np.int64)
-        self.final = np.array([vocab[c + WORD_END] for c in characters], np.int64)
+        self.inner = np.array([vocab[c] for c in characters], np.int32)
+        self.final = np.array([vocab[c + WORD_END] for c in characters], np.int32)
         self.special = {t["content"]: np.uint32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -76,7 +89,7 @@ class WordBpe:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair, -1 where the pair never merges."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.by_key[at], -1)
 
@@ -90,7 +103,7 @@ class WordBpe:
         data = np.frombuffer(b"".join(pieces), np.uint8)
         symbol = self.inner[data]
         symbol[ends - 1] = self.final[data[ends - 1]]
-        after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+        after, before = np.arange(1, len(data) + 1, dtype=np.int32), np.arange(-1, len(data) - 1, dtype=np.int32)
         after[ends - 1], before[starts] = -1, -1
 
         places: dict[int, list[np.ndarray]] = {}
@@ -112,10 +125,10 @@ class WordBpe:
                     places[r] = [part]
                     heapq.heappush(active, r)
 
-        file(np.flatnonzero(after >= 0))
+        file(np.flatnonzero(after >= 0).astype(np.int32))
         while active:
             r = heapq.heappop(active)
-            at = np.unique(np.concatenate(places.pop(r)))
+            at = ascending(places.pop(r))
             at = at[(symbol[at] == self.left[r]) & (after[at] >= 0)]
             at = at[symbol[after[at]] == self.right[r]]
             if self.left[r] == self.right[r] and len(at) > 1:
@@ -131,7 +144,7 @@ class WordBpe:
             follows = at[after[at] >= 0]
             before[after[follows]] = follows
             leads = before[at]
-            file(np.unique(np.concatenate([leads[leads >= 0], follows])))
+            file(ascending([leads[leads >= 0], follows]))
 
         alive = symbol >= 0
         counts = np.add.reduceat(alive, starts, dtype=np.int64)
@@ -150,19 +163,24 @@ class WordBpe:
 
     def pieces(self, word: str) -> list[str]:
         """The normalised pieces of a word, by the Unicode tables of the tokenizers library where they matter."""
+        lower = word.lower()
+        if lower.isalpha() and max(lower) < AFTER_LATIN:
+            return [lower]
         if word.isascii():
-            return self.ascii_pieces.findall(word.lower())
+            return self.ascii_pieces.findall(lower)
         return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words not known yet, all in one index."""
-        new = [w for w in words if w not in self.known]
-        split = [self.pieces(w) for w in new]
-        encoded = iter(self.encode_pieces([p.encode() for pieces in split for p in pieces]))
-        for word, pieces in zip(new, split, strict=True):
-            self.known[word] = b"".join(next(encoded) for _ in pieces)
-
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
+        """Encode the words not known yet, as many in one index as fit."""
+        unknown = [w for w in words if w not in self.known]
+        for at in range(0, len(unknown), WORDS_AT_ONCE):
+            new = unknown[at: at + WORDS_AT_ONCE]
+            split = [self.pieces(w) for w in new]
+            encoded = iter(self.encode_pieces([p.encode() for pieces in split for p in pieces]))
+            for word, pieces in zip(new, split, strict=True):
+                self.known[word] = next(encoded) if len(pieces) == 1 else b"".join([next(encoded) for _ in pieces])
+
+    def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known = {}
@@ -172,8 +190,9 @@ class WordBpe:
                 if part not in self.special:
                     words.update(self.words(part))
         self.learn(words)
-        return [b"".join(self.special[part] if part in self.special else b"".join(map(self.known.__getitem__, self.words(part)))
-                         for part in self.parts(text)) for text in texts]
+        for text in texts:
+            yield b"".join([self.special[part] if part in self.special else b"".join([self.known[w] for w in self.words(part)])
+                            for part in self.parts(text)])
 
     def decode(self, ids: bytes) -> str:
         """The tokens' names joined by spaces; the vocabulary has no decoder that would rejoin them."""
@@ -187,11 +206,25 @@ def token_ids(text: Column, tokenizer_path: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = WordBpe(tokenizer_path)
         for texts in batches:
-            yield pd.Series(bpe.encode_batch(texts.tolist()), dtype=object)
+            for part in batched(bpe.encode_batch(texts.tolist()), TEXTS_AT_ONCE):
+                yield pd.Series(part, dtype=object)
 
     return encode(text_or_empty(text))
 
 
+def round_trip(text: Column, tokenizer_path: str) -> Column:
+    """``token_ids`` of each whole text and ``decoded``, the text that these ids stand for."""
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = WordBpe(tokenizer_path)
+        for texts in batches:
+            for part in batched(bpe.encode_batch(texts.tolist()), TEXTS_AT_ONCE):
+                yield pd.DataFrame({"token_ids": part, "decoded": [bpe.decode(ids) for ids in part]})
+
+    return encode_and_decode(text_or_empty(text))
+
+
 def decoded_text(ids: Column, tokenizer_path: str) -> Column:
     """The text that token ids stand for; null for null."""
 
@@ -199,7 +232,8 @@ def decoded_text(ids: Column, tokenizer_path: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = WordBpe(tokenizer_path)
         for values in batches:
-            yield pd.Series([None if v is None else bpe.decode(v) for v in values], dtype=object)
+            for part in batched(values, TEXTS_AT_ONCE):
+                yield pd.Series([None if v is None else bpe.decode(v) for v in part], dtype=object)
 
     return decode(ids)
 
