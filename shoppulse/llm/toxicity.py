@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.columns import text_or_empty
 from shoppulse.llm.learning import FtrlLogistic, fit_online, labelled_sample, sigmoid
+from shoppulse.session import materialize
 
 BUCKET_BITS = 20
 MAX_TRAINING_ROWS = 10_000
@@ -55,15 +56,16 @@ def log_count_ratios(sample: DataFrame) -> np.ndarray:
         used = np.flatnonzero(docs.any(axis=0))
         yield pd.DataFrame({"at": used, "clean": docs[0][used], "toxic": docs[1][used]})
 
-    counts = (sample.select("text", "label").mapInPandas(count, "at long, clean long, toxic long")
-              .groupBy("at").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .where((F.col("clean") + F.col("toxic") >= MIN_DOCS) | (F.col("at") == 1 << BUCKET_BITS)).toPandas())
-    total = counts[counts["at"] == 1 << BUCKET_BITS]
-    clean, toxic = int(total["clean"].sum()), int(total["toxic"].sum())
-    counts = counts[counts["at"] < 1 << BUCKET_BITS]
-    found = np.log((counts["toxic"] + SMOOTHING) / (toxic + SMOOTHING)) - np.log((counts["clean"] + SMOOTHING) / (clean + SMOOTHING))
+    counts = materialize(sample.select("text", "label").mapInPandas(count, "at long, clean long, toxic long")
+                         .groupBy("at").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    total = counts.where(F.col("at") == 1 << BUCKET_BITS).first()
     ratios = np.zeros(1 << BUCKET_BITS)
-    ratios[counts["at"].to_numpy()] = np.where(np.abs(found) >= LEAST_RATIO, found, 0)
+    if total is not None:
+        share = {c: F.log((F.col(c) + SMOOTHING) / (total[c] + SMOOTHING)) for c in ("clean", "toxic")}
+        found = (counts.where((F.col("at") < 1 << BUCKET_BITS) & (F.col("clean") + F.col("toxic") >= MIN_DOCS))
+                 .select("at", (share["toxic"] - share["clean"]).alias("ratio"))
+                 .where(F.abs("ratio") >= LEAST_RATIO).toPandas())
+        ratios[found["at"].to_numpy()] = found["ratio"].to_numpy()
     return ratios
 
 
