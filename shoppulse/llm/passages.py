@@ -9,6 +9,7 @@ are a repeated passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.llm.fmindex import FmIndex
-from shoppulse.llm.repeats import Windows, covered_units, with_repeats
+from shoppulse.llm.repeats import Texts, Windows, covered_units, with_repeats
 
 #: Words of a passage that count as repeated.
 WIDTH = 13
@@ -38,10 +39,11 @@ class WordIds(dict):
 IDS = WordIds()
 
 
-def word_units(text: str) -> tuple[list[bytes], np.ndarray]:
-    """Words parted by ASCII white space, and their identifiers."""
-    words = text.encode("utf-8", "replace").split()
-    return words, np.fromiter(map(IDS.__getitem__, words), np.uint64, len(words))
+def word_units(texts: list[str]) -> Texts:
+    """Words parted by ASCII white space."""
+    split = [t.encode("utf-8", "replace").split() for t in texts]
+    words = list(chain.from_iterable(split))
+    return Texts(words, np.fromiter(map(IDS.__getitem__, words), np.uint64, len(words)), np.fromiter(map(len, split), np.int64, len(split)))
 
 
 def words_of(raw: list[bytes], first: int, last: int, end: int) -> bytes:
@@ -102,8 +104,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     return found.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
-def cut_one(text: str, spans: list | None) -> tuple[str, int, int]:
+def cut_one(text: str, spans: np.ndarray | None) -> tuple[str, int, int]:
     words = text.encode("utf-8", "replace").split()
-    gone = covered_units(len(words), WIDTH, spans)
-    kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
+    kept = words if spans is None else list(compress(words, ~covered_units(len(words), WIDTH, spans)))
     return b" ".join(kept).decode(), len(words), len(words) - len(kept)

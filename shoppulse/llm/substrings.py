@@ -17,18 +17,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.repeats import Windows, covered_units, with_repeats
+from shoppulse.llm.repeats import Texts, Windows, covered_units, with_repeats
 
 #: Bytes of a substring that count as repeated.
 WIDTH = 100
 PIECE = 16
-SUBSTRINGS = Windows(width=WIDTH, gram=32, piece=PIECE, across=False)
+SUBSTRINGS = Windows(width=WIDTH, gram=24, piece=PIECE, across=False)
 EDGE = PIECE - 1
 
 
-def byte_units(text: str) -> tuple[bytes, np.ndarray]:
-    raw = text.encode("utf-8", "replace")
-    return raw, np.frombuffer(raw, np.uint8).astype(np.uint64)
+def byte_units(texts: list[str]) -> Texts:
+    raw = [t.encode("utf-8", "replace") for t in texts]
+    whole = b"".join(raw)
+    return Texts(whole, np.frombuffer(whole, np.uint8).astype(np.uint64), np.fromiter(map(len, raw), np.int64, len(raw)))
 
 
 def edges(raw: bytes, first: int, last: int, end: int) -> bytes:
@@ -86,7 +87,7 @@ def without_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_co
     return found.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
-def cut_one(text: str, spans: list | None) -> tuple[bytes, int, int, int]:
+def cut_one(text: str, spans: np.ndarray | None) -> tuple[bytes, int, int, int]:
     raw = text.encode("utf-8", "replace")
     if spans is None or not len(spans):
         return raw, len(raw), 0, 0

@@ -132,15 +132,13 @@ def test_repeated_passages(docs, by_id):
     assert found == expected_passages(by_id)
 
 
-def test_repeats_in_texts_taken_in_parts_and_in_small_goes(docs, by_id, monkeypatch):
-    """Borders between parts of a text, and groups of pieces that exceed one go, change nothing."""
-    ids = docs.select(F.col("doc_id").alias("doc"), F.coalesce("text", F.lit("")).alias("text")).toPandas().sort_values("doc")
+def test_runs_hold_every_window_once_also_across_parts(by_id, monkeypatch):
     monkeypatch.setattr(repeats, "PART", 37)
-    whole = repeats.Windows(width=13, gram=4, piece=4, across=True)
-    for text in ids["text"]:
-        runs = whole.runs(passages.word_units(text)[1])
-        starts = [s for a, b in zip(runs["first"], runs["last"], strict=True) for s in range(a, b + 1)]
-        assert starts == list(range(max(0, len(text.encode().split()) - 12)))
+    texts = list(by_id.values())
+    found = passages.PASSAGES.runs(passages.word_units(texts))
+    starts = sorted((t, s) for t, p in zip(found["text"].tolist(), found["place"].tolist(), strict=True)
+                    for s in range(p >> 14, (p >> 14) + (p >> 7 & 127) + 1))
+    assert starts == [(t, s) for t, text in enumerate(texts) for s in range(len(text.encode().split()) - 12)]
 
 
 def test_hot_piece_groups_carry_only_distinct_windows():
