@@ -9,51 +9,49 @@ are a repeated passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import compress
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.llm.fmindex import FmIndex
-from shoppulse.llm.repeats import Texts, Windows, covered_units, with_repeats
+from shoppulse.llm.repeats import Texts, Windows, covered_units, joined, with_repeats
 
 #: Words of a passage that count as repeated.
 WIDTH = 13
 PASSAGES = Windows(width=WIDTH, gram=4, piece=4, across=True)
-MAX_KNOWN_WORDS = 500_000
-
-
-class WordIds(dict):
-    """64-bit identifier of each word, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_KNOWN_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-IDS = WordIds()
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
 
 def word_units(texts: list[str]) -> Texts:
-    """Words parted by ASCII white space."""
-    split = [t.encode("utf-8", "replace").split() for t in texts]
-    words = list(chain.from_iterable(split))
-    return Texts(words, np.fromiter(map(IDS.__getitem__, words), np.uint64, len(words)), np.fromiter(map(len, split), np.int64, len(split)))
-
-
-def words_of(raw: list[bytes], first: int, last: int, end: int) -> bytes:
-    """All words of the windows of a piece."""
-    return b" ".join(raw[first: last + WIDTH])
+    """Words parted by ASCII white space. A word's identifier is the sum of hashes of its bytes and their places."""
+    raw = [t.encode("utf-8", "replace") for t in texts]
+    whole = b" ".join([*raw, b""])
+    data = np.frombuffer(whole, np.uint8)
+    inside = ~IS_SPACE[data]
+    change = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    begins, ends = change[::2], change[1::2]
+    text_ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 1)
+    sizes = np.diff(np.searchsorted(begins, text_ends), prepend=0)
+    if not len(begins):
+        return Texts(whole, np.empty(0, np.uint64), sizes, begins, ends)
+    place = np.arange(len(data)) - np.repeat(np.r_[0, begins], np.diff(np.r_[0, begins, len(data)]))
+    hashes = joined(place.astype(np.uint64), data.astype(np.uint64))
+    hashes[~inside] = 0
+    return Texts(whole, np.add.reduceat(hashes, begins), sizes, begins, ends)
+
+
+def words_of(texts: Texts, first: np.ndarray, last: np.ndarray, end: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[bytes]:
+    """The text of all windows of each piece."""
+    begins, ends = texts.begins[first].tolist(), texts.ends[last + WIDTH - 1].tolist()
+    return [texts.raw[a:b] for a, b in zip(begins, ends, strict=True)]
 
 
 def search_shard(pieces: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Searches every window of the pieces in an index of them all; those found in a smaller document are repeats."""
-    texts = [c.split(b" ") for c in pieces["content"]]
+    texts = [c.split() for c in pieces["content"]]
     numbers: dict[bytes, int] = {}
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     # Symbol 0 ends each piece, so that no passage runs from one into the next.

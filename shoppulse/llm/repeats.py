@@ -69,11 +69,17 @@ def ids_at(units: np.ndarray, places: np.ndarray, offsets: range) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Texts:
-    """The units of several texts in a row: as they are, as identifiers, and how many each text has."""
+    """Several texts in a row: their bytes, and the identifiers of their units.
 
-    raw: bytes | list[bytes]
+    ``sizes`` has the number of units of each text; ``begins`` and ``ends``
+    say which bytes each unit has.
+    """
+
+    raw: bytes
     ids: np.ndarray
     sizes: np.ndarray
+    begins: np.ndarray | range
+    ends: np.ndarray | range
 
     @property
     def starts(self) -> np.ndarray:
@@ -152,8 +158,9 @@ class Windows:
 
 #: Gets the units of texts, as bytes or words.
 Units = Callable[[list[str]], Texts]
-#: Gets what is needed to compare the windows of a piece: of one text's units, the first and last window and the core.
-Content = Callable[[bytes | list[bytes], int, int, int], bytes]
+#: Gets what is needed to compare the windows of pieces: from first and last window, core, and the text's start and
+#: stop, all as places in the units of the texts.
+Content = Callable[[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[bytes]]
 #: Gets pieces sorted by core, document and place; gives a mask (piece, window from the piece's ``first``) of those
 #: that are repeated, and a mask of pieces that hold the first occurrence of some window.
 Resolver = Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]
@@ -258,11 +265,9 @@ def repeated_windows(docs: DataFrame, windows: Windows, units: Units, content: C
                 text = np.repeat(np.arange(len(part)), part["places"].str.len().to_numpy())
                 run, first, last, end = windows.pieces(np.concatenate(part["places"].tolist()))
                 text = text[run]
-                core = ids_at(texts.ids, starts[text] + end, range(windows.core))
-                stops = (starts + texts.sizes).tolist()
-                raws = [texts.raw[a:b] for a, b in zip(starts.tolist(), stops, strict=True)]
-                found = [content(raws[t], a, b, e) for t, a, b, e in
-                         zip(text.tolist(), first.tolist(), last.tolist(), end.tolist(), strict=True)]
+                start = starts[text]
+                core = ids_at(texts.ids, start + end, range(windows.core))
+                found = content(texts, start + first, start + last, start + end, start, start + texts.sizes[text])
                 yield pd.DataFrame({"core": core.view(np.int64), "doc": part["doc"].to_numpy()[text], "first": first,
                                     "last": last, "end": end, "content": found})
 

@@ -29,14 +29,16 @@ EDGE = PIECE - 1
 def byte_units(texts: list[str]) -> Texts:
     raw = [t.encode("utf-8", "replace") for t in texts]
     whole = b"".join(raw)
-    return Texts(whole, np.frombuffer(whole, np.uint8).astype(np.uint64), np.fromiter(map(len, raw), np.int64, len(raw)))
+    return Texts(whole, np.frombuffer(whole, np.uint8).astype(np.uint64), np.fromiter(map(len, raw), np.int64, len(raw)),
+                 range(len(whole)), range(1, len(whole) + 1))
 
 
-def edges(raw: bytes, first: int, last: int, end: int) -> bytes:
-    """The bytes before and after the core of a piece; those outside the text belong to no window and are zero."""
-    start = end - EDGE
-    before = raw[max(0, start): end].rjust(EDGE, b"\0")
-    return before + raw[start + WIDTH: end + WIDTH].ljust(EDGE, b"\0")
+def edges(texts: Texts, first: np.ndarray, last: np.ndarray, end: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[bytes]:
+    """The bytes before and after the core of each piece; those outside the text belong to no window and are zero."""
+    raw, low = texts.raw, end - EDGE
+    before = zip(np.maximum(start, low).tolist(), end.tolist(), strict=True)
+    after = zip((low + WIDTH).tolist(), np.minimum(stop, end + WIDTH).tolist(), strict=True)
+    return [raw[a:b].rjust(EDGE, b"\0") + raw[c:d].ljust(EDGE, b"\0") for (a, b), (c, d) in zip(before, after, strict=True)]
 
 
 def refine(pieces: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
