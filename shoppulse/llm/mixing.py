@@ -31,7 +31,7 @@ MAX_SOURCES = 64
 #: Without given weights, a source's weight grows with its size to this power, which favours small sources.
 SIZE_POWER = 0.5
 #: About so many documents are numbered by one task at a time.
-DOCS_PER_BUCKET = 20_000
+DOCS_PER_BUCKET = 2_000
 
 
 def whole_shares(weights: list[float], period: int = PERIOD) -> list[int]:
