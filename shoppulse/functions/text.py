@@ -11,13 +11,13 @@ PHONE_KEEP = 4
 PHONE_SUFFIX = "*******"
 
 # create_time must be exactly 'yyyy-MM-dd HH:mm:ss' (digits, one space).
-CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A plain decimal amount with at most two decimals.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 # A plain decimal number with any number of decimals.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A plain integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def mask_phone(tel: Column | str) -> Column:

@@ -6,6 +6,8 @@ the session time zone and stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def check_date(value: str) -> str:
     """Validate a 'yyyy-MM-dd' argument; a malformed date is an error."""
     import datetime
 
-    if not isinstance(value, str) or len(value) != 10:
+    if not isinstance(value, str) or not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise ValueError(f"date must be 'yyyy-MM-dd', got {value!r}")
     try:
         datetime.date.fromisoformat(value)

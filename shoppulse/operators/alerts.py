@@ -250,9 +250,9 @@ def heavy_hitter_items(events: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact (a partially aggregated group-by: one small row per item
     and task), which satisfies any heavy-hitter error bound; the threshold is
-    a window total over the same (one row per item) aggregate.
+    a count of all coupon events.
     """
     coupons = events.where((F.col("evid") == F.lit(COUPON)) & F.col("itemid").isNotNull())
     per = coupons.groupBy("itemid").agg(F.count(F.lit(1)).alias("est"))
-    total = F.sum("est").over(Window.partitionBy())
-    return per.withColumn("total", total).where(F.col("est") > F.col("total") * F.lit(share)).select("itemid", "est")
+    total = coupons.agg(F.count(F.lit(1))).scalar()
+    return per.where(F.col("est") > total * F.lit(share))

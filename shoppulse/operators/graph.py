@@ -7,10 +7,12 @@ the lineage so a lost executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.session import work_root
+from shoppulse.session import run_dir, work_root, written
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -62,78 +64,27 @@ def account_device_components(events: DataFrame) -> DataFrame:
             .select(F.col("l").alias("uid"), F.col("label").alias("component"), "accounts", "devices"))
 
 
-DENSE_LIMIT = 256
-
-
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tol: float = 1e-11, rounds_per_cut: int = 20, dense_limit: int = DENSE_LIMIT) -> DataFrame:
+             tol: float = 1e-10, rounds_per_cut: int = 30) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
-    Power iteration on the weighted edge list. Ranks always sum to 1, so the
-    mass held by pages without out-edges is 1 minus the mass that flowed along
-    edges; each round therefore reads the previous ranks once (one join with
-    the transition list, one aggregate), and ``rounds_per_cut`` rounds chain
-    in one plan before the lineage is cut and convergence (L1 change below
-    ``tol``) is tested.
+    Spreading the mass of pages without out-edges evenly only scales all
+    ranks, so each round passes rank along edges alone (one join and one
+    aggregate), and the result is scaled to sum 1 at the end. A round shrinks
+    the error by ``damping``, which fixes their number: it does not depend on
+    the graph. Lineage is cut every ``rounds_per_cut`` rounds.
     """
     e = edges.select(F.col(src).alias("q"), F.col(dst).alias("p"), F.col(weight).cast("double").alias("w"))
-    nodes = _cut(e.select(F.col("q").alias("node")).union(e.select(F.col("p").alias("node"))).distinct())
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("page"), F.lit(0.0).alias("rank"))
     out = e.groupBy("q").agg(F.sum("w").alias("out"))
-    trans = _cut(e.join(out, "q").select("q", "p", (F.col("w") / F.col("out")).alias("share")))
-    if n <= dense_limit:
-        return _dense_pagerank(nodes, trans, n, damping, tol)
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    everything = Window.partitionBy()
-
-    def step(r: DataFrame) -> DataFrame:
-        flow = (r.join(trans, r["node"] == trans["q"]).groupBy("p")
-                .agg(F.sum(F.col("rank") * F.col("share")).alias("f")))
-        full = nodes.join(flow, nodes["node"] == flow["p"], "left").select(
-            "node", F.coalesce("f", F.lit(0.0)).alias("f"))
-        dangling = F.lit(1.0) - F.sum("f").over(everything)
-        return full.select("node", (F.lit((1 - damping) / n)
-                                    + F.lit(damping) * (F.col("f") + dangling / F.lit(n))).alias("rank"))
-
-    while True:
-        nxt = ranks
-        for _ in range(rounds_per_cut):
-            nxt = step(nxt)
-        nxt = _cut(nxt)
-        delta = (nxt.join(ranks.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks = nxt
-        if delta is None or delta < tol:
-            break
-    return ranks.select(F.col("node").alias("page"), "rank")
-
-
-def _dense_pagerank(nodes: DataFrame, trans: DataFrame, n: int, damping: float, tol: float) -> DataFrame:
-    """PageRank of a small graph (n <= dense limit) by repeated squaring of its Google matrix.
-
-    G[p, q] = (1 - d) / n + d * share(q -> p), with a column of 1/n for a page
-    without out-edges. G is column-stochastic, so G^(2^k) converges to a matrix
-    whose every column is the rank vector; each squaring is one join on the
-    middle index and one aggregate over n^3 products, and k doubles the number
-    of power-iteration rounds, so about eight squarings reach 0.85^256.
-    """
-    # Number the (at most dense-limit) pages, then give each page one row per
-    # column index and map indexes back to pages with an equi-join.
-    idx = nodes.select("node", (F.row_number().over(Window.orderBy("node")) - 1).alias("j"))
-    grid = (idx.select(F.col("node").alias("p"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("j"))
-            .join(idx.select(F.col("node").alias("q"), "j"), "j").drop("j"))
-    has_out = trans.select("q").distinct().withColumn("has_out", F.lit(True))
-    g = (grid.join(trans, ["p", "q"], "left").join(has_out, "q", "left")
-         .select("p", "q", F.when(F.col("has_out").isNull(), F.lit(1.0 / n))
-                 .otherwise(F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("share", F.lit(0.0))).alias("v")))
-    g = _cut(g)
-    rounds = 1
-    while damping ** rounds > tol / 10:
-        left = g.select(F.col("p"), F.col("q").alias("m"), F.col("v").alias("x"))
-        right = g.select(F.col("p").alias("m"), F.col("q"), F.col("v").alias("y"))
-        g = _cut(left.join(right, "m").groupBy("p", "q").agg(F.sum(F.col("x") * F.col("y")).alias("v")))
-        rounds *= 2
-    ranks = g.groupBy("p").agg(F.avg("v").alias("rank"))
-    return ranks.select(F.col("p").alias("page"), (F.col("rank") / F.sum("rank").over(Window.partitionBy())).alias("rank"))
+    # Written as a table, so that Spark knows its size and may broadcast it to every round.
+    trans = written(e.join(out, "q").select("q", "p", (F.lit(damping) * F.col("w") / F.col("out")).alias("share")),
+                    run_dir(edges.sparkSession, "page_flow"))
+    base = _cut(trans.select(F.col("q").alias("page")).union(trans.select("p")).distinct().withColumn("rank", F.lit(1 - damping)))
+    ranks = base
+    for done in range(1, math.ceil(math.log(tol) / math.log(damping)) + 1):
+        passed = ranks.join(trans, ranks["page"] == trans["q"]).select("p", F.col("rank") * F.col("share"))
+        ranks = base.union(passed).groupBy("page").agg(F.sum("rank").alias("rank"))
+        if done % rounds_per_cut == 0:
+            ranks = _cut(ranks)
+    ranks = _cut(ranks)
+    return ranks.select("page", (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("rank"))

@@ -52,13 +52,13 @@ def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False,
     parsed = requests.select("req_id", "received_ms", "collector", "log_string",
                              J.parse("log_string").alias("_v"))
     v = F.col("_v")
-    m = F.try_variant_get(v, "$", _MEMBER_STRUCT)
+    m = J.read(v, "", _MEMBER_STRUCT)
     body_ok = J.is_object("log_string", v)
     mid_ok = J.is_string(J.member(v, "mid"))
     extra = []
     if client_ts:
         ts_value = J.member(v, "ts")
-        extra = [F.when(J.is_number(ts_value), F.try_variant_get(v, "$.ts", "double")).alias("client_ts")]
+        extra = [F.when(J.is_number(ts_value), J.read(v, ".ts", "double")).alias("client_ts")]
     typed = parsed.select(
         "req_id", "received_ms", "collector", *body, body_ok.alias("_obj"), mid_ok.alias("_mid_str"),
         m.alias("_m"), *extra)

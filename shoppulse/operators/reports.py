@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.timecols import check_date, previous_date
@@ -89,29 +89,24 @@ def realtime_hour_json(dau: DataFrame, orders: DataFrame, date: str) -> DataFram
         "metric", F.to_json(doc).alias("json"))
 
 
-def hourly_revenue_forecast(orders: DataFrame, history_days: int = 7) -> DataFrame:
-    """Next day's revenue per hour: the mean of that hour over the last ``history_days`` days.
+def hourly_revenue_forecast(orders: DataFrame, half_life_days: float = 7) -> DataFrame:
+    """Next day's revenue per hour: the mean of that hour over all days, recent days counting more.
 
-    Hours without orders count as 0, so a sparse hour is not overstated. The
-    forecast day follows the last creation date in the table.
+    A day's weight halves every ``half_life_days``. Hours without orders count
+    as 0, so a sparse hour is not overstated. The forecast day follows the
+    last creation date in the table.
     """
-    hourly = orders.groupBy("create_date", "create_hour").agg(
-        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("amount"))
-    # One row per date and hour: the last date is a window over that small aggregate.
-    last = F.max(F.col("create_date").cast("date")).over(Window.partitionBy())
-    recent = (hourly.withColumn("last", last)
-              .where(F.col("create_date").cast("date") > F.date_sub(F.col("last"), history_days)))
-    per_day = recent.groupBy("last").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.struct("create_hour", "create_date"), "amount"))).alias("m"))
+    hourly = orders.select(F.col("create_date").cast("date").alias("day"), F.col("create_hour").alias("hour"), "total_amount").groupBy(
+        "day", "hour").agg(F.coalesce(F.sum("total_amount"), F.lit(0)).alias("amount"))
+    span = orders.agg(F.min(F.col("create_date").cast("date")).alias("first"), F.max(F.col("create_date").cast("date")).alias("last"))
+    decay = 0.5 ** (1 / half_life_days)
+    days = F.datediff("last", "first") + 1
     hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0"))
-    days = F.transform(F.sequence(F.lit(1), F.lit(history_days)),
-                       lambda k: F.date_sub(F.col("last"), k - 1).cast("string"))
-    rows = per_day.select("last", "m", F.explode(hours).alias("hour"))
-    values = F.transform(days, lambda d: F.col("m")[F.struct(F.col("hour").alias("create_hour"),
-                                                                d.alias("create_date"))])
-    return rows.select(
-        F.date_add(F.col("last"), 1).cast("string").alias("forecast_date"), "hour",
-        (F.aggregate(values, F.lit(0).cast(MONEY), lambda acc, v: acc + F.coalesce(v, F.lit(0)))
-         / F.lit(history_days)).cast(MONEY).alias("forecast"),
-        F.size(F.filter(values, lambda v: v.isNotNull())).cast("long").alias("days_with_orders"),
-        F.lit(history_days).alias("history_days"))
+    spine = span.where("last is not null").select("last", days.alias("history_days"), F.explode(hours).alias("hour"))
+    weight = F.pow(F.lit(decay), F.datediff("last", "day"))
+    # The weights of all days, with or without orders, add up to this.
+    total = (1 - F.pow(F.lit(decay), F.col("history_days"))) / (1 - decay)
+    return (spine.join(hourly, "hour", "left").groupBy("last", "history_days", "hour")
+            .agg(F.sum(F.col("amount") * weight).alias("weighted"), F.count("amount").alias("days_with_orders"))
+            .select(F.date_add("last", 1).cast("string").alias("forecast_date"), "hour",
+                    (F.coalesce("weighted", F.lit(0)) / total).cast(MONEY).alias("forecast"), "days_with_orders", "history_days"))

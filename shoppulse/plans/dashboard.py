@@ -78,7 +78,7 @@ def realtime_hour_json(spark: SparkSession, data_dir: str, date: str = REPORT_DA
 
 
 def hourly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next day's hourly revenue, forecast from the trailing week of hourly revenue."""
+    """Next day's hourly revenue, forecast from the whole history of hourly revenue."""
     return reports.hourly_revenue_forecast(changelog.order_table(tables.binlog_entries(spark, data_dir)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import changelog, ranking
-from shoppulse.session import materialize, run_dir, written
+from shoppulse.session import run_dir, written
 from shoppulse.sources import tables
 
 # Change-log elements in DuckDB: one row per (seq, pos) with images as name->value (last pair wins).
@@ -232,8 +232,8 @@ def order_backfill(spark: SparkSession, data_dir: str, root: str | None = None)
     ``root`` and returns the order table.
     """
     root = root or run_dir(spark, "order_backfill")
-    entries = materialize(changelog.select_entries(_entries(spark, data_dir), DEFAULT_DATABASE, ["order_info"],
-                                                   ["INSERT"]))
+    # Entries hold full phone numbers, so they are read twice rather than checkpointed.
+    entries = changelog.select_entries(_entries(spark, data_dir), DEFAULT_DATABASE, ["order_info"], ["INSERT"])
     written(changelog.order_rejects(entries), f"{root}/quarantine")
     return written(changelog.order_table(entries), f"{root}/orders", ["create_date"], ["id"])
 
@@ -265,8 +265,8 @@ def order_state_current(spark: SparkSession, data_dir: str, table: str | None =
 
 def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation date: orders ever paid, cancelled, shipped, completed or deleted."""
-    # Both the order table and the change flags come from the order entries: read them once.
-    entries = materialize(changelog.select_entries(_entries(spark, data_dir), DEFAULT_DATABASE, ["order_info"]))
+    # Entries hold full phone numbers, so they are read twice rather than checkpointed.
+    entries = changelog.select_entries(_entries(spark, data_dir), DEFAULT_DATABASE, ["order_info"])
     return changelog.order_status_funnel(changelog.order_table(entries), entries)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,14 +13,16 @@ def work_root(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``. Only when that setting is
-    absent (a local session, as in tests) is a fresh local folder created and
-    registered, so that lineage cuts and streaming checkpoints still work.
+    absent is a new folder under Hadoop's temporary folder registered, on the
+    cluster's default file system, which all executors reach.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="shoppulse-")
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{hadoop.get('hadoop.tmp.dir')}/shoppulse-{uuid.uuid4().hex}")
+        root = folder.getFileSystem(hadoop).makeQualified(folder).toString()
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -51,7 +52,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 
-
 def materialize(df):
     """Compute ``df`` once and cut its lineage (reliable checkpoint in the work folder).
 

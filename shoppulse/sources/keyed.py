@@ -9,9 +9,12 @@ act as tombstones.
 ``compact`` folds everything up to batch N into ``_compacted/upto=N`` (only
 the rows a reader still needs). Readers take the newest compacted base at or
 below the batch they read up to, plus the batch folders after it, so the work
-of a read stops growing with the age of the stream. A base is never modified
-after it is written except by a replay of the batch that wrote it, which
-writes the same rows again.
+of a read stops growing with the age of the stream.
+
+A base counts from the moment its ``_SUCCESS`` file exists, which Spark writes
+last. One that an interrupted compaction left behind is ignored, and the replay
+of its batch builds it anew from older bases and batch folders, never from
+itself. Those stay, as a reader may still need them.
 """
 
 from __future__ import annotations
@@ -59,15 +62,16 @@ def last_batch(spark: SparkSession, root: str) -> int | None:
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None,
-                 partition_cols: dict[str, T.DataType] | None = None) -> DataFrame:
-    """Rows up to batch ``upto``: the newest compacted base plus the batch folders after it."""
+                 partition_cols: dict[str, T.DataType] | None = None, without_base: int | None = None) -> DataFrame:
+    """Rows up to batch ``upto``: the newest finished base (but ``without_base``) plus the batch folders after it."""
     fields = list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())]
     for name, typ in (partition_cols or {}).items():
         fields.append(T.StructField(name, typ))
     full = T.StructType(fields)
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
-    bases = [b for b in _ids(spark, f"{root}/{COMPACTED}", "upto") if upto is None or b <= upto]
+    bases = [b for b in _ids(spark, f"{root}/{COMPACTED}", "upto")
+             if (upto is None or b <= upto) and b != without_base and path_exists(spark, f"{root}/{COMPACTED}/upto={b}/_SUCCESS")]
     base = bases[-1] if bases else None
     batches = [b for b in _ids(spark, root, BATCH_COL)
                if (upto is None or b <= upto) and (base is None or b > base)]
@@ -110,7 +114,7 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, upto: int,
     (including ``batch_id``): the winners of a keyed table, or the running
     sums of an increments table.
     """
-    rows = reduce(read_batches(spark, root, schema, upto, partition_cols))
+    rows = reduce(read_batches(spark, root, schema, upto, partition_cols, without_base=upto))
     cols = [f.name for f in schema.fields] + [BATCH_COL] + list(partition_cols or {})
     writer = rows.select(*cols).write.mode("overwrite")
     if partition_cols:

@@ -76,29 +76,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    Large inputs already have many splits and pass through unchanged; a small
-    table stored as one row group would otherwise parse its JSON in one task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view of a plan: leave the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def app_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw app-log deliveries; the per-row JSON work is spread over all cores."""
-    return spread_small_input(read_table(spark, data_dir, "app_requests"))
+    """Raw app-log deliveries."""
+    return read_table(spark, data_dir, "app_requests")
 
 
 def binlog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw change-log entries; exploding and mapping row images is spread over all cores."""
-    return spread_small_input(read_table(spark, data_dir, "binlog_entries"))
+    """Raw change-log entries."""
+    return read_table(spark, data_dir, "binlog_entries")
 
 
 def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from shoppulse.operators.logs import stamp_and_route
 from shoppulse.sources import keyed
-from shoppulse.sources.tables import spread_small_input
 from shoppulse.sources.streams import kafka_publish
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
@@ -37,11 +36,16 @@ class CollectorJob:
         self.kafka_servers = kafka_servers
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = persisted(stamp_and_route(spread_small_input(batch)))
+        rows = persisted(stamp_and_route(batch))
         try:
             good = rows.where("valid").select("req_id", "topic", "dt", "value").dropDuplicates(["req_id"])
             keyed.write_batch(good, self.topics, batch_id, partition_by=["topic"])
-            (good.select("dt", F.lit(batch_id).alias("batch_id"), "value").write.mode("overwrite")
+            # A line that an earlier batch archived is a redelivery; only the batch's days need looking up.
+            days = [r[0] for r in good.select("dt").distinct().collect()]
+            earlier = keyed.read_batches(batch.sparkSession, self.topics, TOPIC_SCHEMA, upto=batch_id - 1,
+                                         partition_cols={"topic": T.StringType()}).where(F.col("dt").isin(days))
+            unseen = good.join(earlier.select("req_id"), "req_id", "left_anti")
+            (unseen.select("dt", F.lit(batch_id).alias("batch_id"), "value").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch_id").text(self.archive))
             bad = (rows.where(~F.col("valid")).select("req_id", "received_ms", "collector", "log_string")
                    .dropDuplicates(["req_id"]))

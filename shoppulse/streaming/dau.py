@@ -8,22 +8,26 @@ from pyspark.sql import types as T
 
 from shoppulse.operators import activity, logs
 from shoppulse.sources import keyed
-from shoppulse.sources.tables import spread_small_input
 from shoppulse.sources.serving import DAU_SCHEMA
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
 REJECT_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c in ("req_id", "received_ms") else T.StringType())
                               for c in logs.REJECT_COLUMNS])
-STATE_TTL = "26 hours"
+
+
+def dates_of(rows: DataFrame) -> list[str]:
+    """The few UTC dates that a micro-batch touches."""
+    return [r[0] for r in rows.select("log_date").distinct().collect()]
 
 
 class DauJob:
     """Startups -> one row per (log_date, mid) across micro-batches -> DAU table.
 
-    The per-day device set is Spark state (``dropDuplicatesWithinWatermark`` on
-    (log_date, mid), event time = receive time) and is dropped once the day is
-    26 hours past. Rejected deliveries flow through the same query, each kept
-    once by its req_id, and land in the quarantine table.
+    A batch first combines its startups per device and day, so a busy device
+    sends one row to the shuffle, and then drops the devices that the table
+    already has on those dates. Only the partitions of the batch's dates are
+    read, so days that are past cost nothing, and a startup still counts
+    however late it arrives. Rejected deliveries go to the quarantine table.
     """
 
     def __init__(self, root: str, compact_every: int | None = 100):
@@ -31,38 +35,32 @@ class DauJob:
         self.quarantine = f"{root}/quarantine"
         self.checkpoint = f"{root}/_checkpoint"
         self.compact_every = compact_every
-
-    def plan(self, requests: DataFrame) -> DataFrame:
-        """Streaming plan; each micro-batch reports its startup rows before and after the dedup.
-
-        The counts are Spark observed metrics (``startups_in``, ``startups_kept``)
-        in the query's progress reports.
-        """
-        typed = logs.typed_logs(requests, dedup=False, keep_body=True)
-        wanted = typed.where(F.col("reason").isNotNull() | (F.col("topic") == logs.STARTUP))
-        startup = F.col("reason").isNull()
-        deduped = (wanted
-                   .observe("startups_in", F.count_if(startup).alias("rows"))
-                   .withColumn("reject_key", F.when(F.col("reason").isNotNull(), F.col("req_id")))
-                   .withColumn("event_time", F.timestamp_millis("received_ms"))
-                   .withWatermark("event_time", STATE_TTL)
-                   .dropDuplicatesWithinWatermark(["log_date", "mid", "reject_key"]))
-        return deduped.observe("startups_kept", F.count_if(startup).alias("rows"))
+        #: (batch id, startups in, startups kept) of the batches that this object handled.
+        self.batch_counts: list[tuple[int, int, int]] = []
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = persisted(batch)
+        spark = batch.sparkSession
+        rejects = logs.typed_logs(batch, dedup=False, keep_body=True).where(F.col("reason").isNotNull())
+        keyed.write_batch(rejects.select(*logs.REJECT_COLUMNS), self.quarantine, batch_id)
+        startups = logs.startups_of(logs.typed_logs(batch, dedup=False))
+        row = F.struct(*[c for c in startups.columns if c not in ("log_date", "mid")])
+        firsts = persisted(startups.groupBy("log_date", "mid")
+                           .agg(F.min_by(row, F.col("req_id")).alias("r"), F.count(F.lit(1)).alias("startups"))
+                           .select("log_date", "mid", "r.*", "startups"))
         try:
-            startups = rows.where(F.col("reason").isNull()).select(*logs.STARTUP_COLUMNS)
-            keyed.write_batch(startups, self.table, batch_id, partition_by=["log_date"], cluster_by=["mid"])
-            rejects = rows.where(F.col("reason").isNotNull()).select(*logs.REJECT_COLUMNS)
-            keyed.write_batch(rejects, self.quarantine, batch_id)
+            seen = keyed.read_batches(spark, self.table, self._row_schema(), upto=batch_id - 1,
+                                      partition_cols={"log_date": T.StringType()})
+            new = persisted(activity.seen_devices_anti_join(firsts, seen.where(F.col("log_date").isin(dates_of(firsts)))))
+            keyed.write_batch(new.select(*logs.STARTUP_COLUMNS), self.table, batch_id,
+                              partition_by=["log_date"], cluster_by=["mid"])
+            self.batch_counts.append((batch_id, firsts.agg(F.coalesce(F.sum("startups"), F.lit(0))).first()[0], new.count()))
+            new.unpersist()
             if keyed.due(batch_id, self.compact_every):
-                spark = batch.sparkSession
                 keyed.compact(spark, self.table, self._row_schema(), batch_id, self._first_rows,
                               {"log_date": T.StringType()})
                 keyed.compact(spark, self.quarantine, REJECT_SCHEMA, batch_id, keyed.winners(["req_id"], ["batch_id"]))
         finally:
-            rows.unpersist()
+            firsts.unpersist()
 
     @staticmethod
     def _row_schema() -> T.StructType:
@@ -75,17 +73,7 @@ class DauJob:
         return keyed.latest(ranked, ["log_date", "mid"], ["nb", "nr"]).drop("nb", "nr")
 
     def run(self, stream: DataFrame, available_now: bool = True):
-        return run_foreach_batch(self.plan(stream), self.handle, self.checkpoint, "dau", available_now)
-
-    @staticmethod
-    def batch_counts(query) -> list[tuple[int, int, int]]:
-        """(batch id, startups in, startups kept) from the query's recent progress reports."""
-        out = []
-        for p in query.recentProgress:
-            m = p.observedMetrics or {}
-            if "startups_in" in m and "startups_kept" in m:
-                out.append((p.batchId, m["startups_in"]["rows"], m["startups_kept"]["rows"]))
-        return out
+        return run_foreach_batch(stream, self.handle, self.checkpoint, "dau", available_now)
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
         """The DAU table: exactly one row per (log_date, mid), the first to arrive."""
@@ -121,7 +109,7 @@ class DauHourlyJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        startups = logs.startups_of(logs.typed_logs(spread_small_input(batch), dedup=False))
+        startups = logs.startups_of(logs.typed_logs(batch, dedup=False))
         firsts = (startups.groupBy("log_date", "mid")
                   .agg(F.min_by(F.struct("req_id", "log_hour"), F.col("req_id")).alias("f"))
                   .select("log_date", "mid", F.col("f.req_id").alias("req_id"), F.col("f.log_hour").alias("log_hour")))
@@ -129,9 +117,7 @@ class DauHourlyJob:
         try:
             seen = keyed.read_batches(spark, self.firsts, FIRST_SCHEMA, upto=batch_id - 1,
                                       partition_cols={"log_date": T.StringType()})
-            dates = firsts.select("log_date").distinct()
-            seen = seen.join(dates, "log_date", "left_semi")
-            new = persisted(activity.seen_devices_anti_join(firsts, seen))
+            new = persisted(activity.seen_devices_anti_join(firsts, seen.where(F.col("log_date").isin(dates_of(firsts)))))
             keyed.write_batch(new.select("mid", "req_id", "log_hour", "log_date"), self.firsts, batch_id,
                               partition_by=["log_date"], cluster_by=["mid"])
             inc = new.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))

@@ -56,11 +56,7 @@ class OrderJob:
             accepted = changelog.to_order_table(cand.where(F.col("reason").isNull()).drop("reason"))
             keyed.write_batch(accepted, self.table, batch_id, partition_by=["create_date"], cluster_by=["id"])
             if self.revenue:
-                touched = accepted.select("create_date").distinct()
-                current = self._orders(spark, upto=batch_id).join(touched, "create_date", "left_semi")
-                rev = current.groupBy("create_date", "create_hour").agg(
-                    F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("amount"))
-                keyed.write_batch(rev, self.revenue, batch_id)
+                self._refresh_revenue(spark, accepted, batch_id)
             if keyed.due(batch_id, self.compact_every):
                 keyed.compact(spark, self.table, _ORDER_ROW, batch_id, keyed.winners(["id"], ["seq", "pos"]),
                               {"create_date": T.StringType()})
@@ -72,6 +68,24 @@ class OrderJob:
         finally:
             cand.unpersist()
 
+    def _refresh_revenue(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> None:
+        """Rewrite the revenue of all dates that the batch's orders have now or had before.
+
+        An order that moved to another date leaves an hour that may have no
+        order any more; such an hour is written with 0 orders.
+        """
+        rows = keyed.read_batches(spark, self.table, _ORDER_ROW, upto=batch_id,
+                                  partition_cols={"create_date": T.StringType()})
+        dates = [r[0] for r in rows.select("id", "create_date").join(accepted.select("id").distinct(), "id", "left_semi")
+                 .select("create_date").distinct().collect()]
+        narrow = rows.select("id", "seq", "pos", "create_date", "create_hour", "total_amount")
+        current = keyed.latest(narrow, ["id"], ["seq", "pos"]).where(F.col("create_date").isin(dates))
+        before = rows.where(F.col("create_date").isin(dates)).select("create_date", "create_hour").distinct()
+        amounts = current.groupBy("create_date", "create_hour").agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("amount"))
+        revenue = before.join(amounts, ["create_date", "create_hour"], "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
+        keyed.write_batch(revenue, self.revenue, batch_id)
+
     def run(self, stream: DataFrame, available_now: bool = True):
         return run_foreach_batch(inserted_orders(stream, self.database), self.handle, self.checkpoint,
                                  "orders", available_now)
@@ -90,7 +104,7 @@ class OrderJob:
 
     def revenue_rows(self, spark: SparkSession) -> DataFrame:
         rows = keyed.read_batches(spark, self.revenue, REVENUE_SCHEMA)
-        return keyed.latest(rows, ["create_date", "create_hour"], ["batch_id"]).drop("batch_id")
+        return keyed.latest(rows, ["create_date", "create_hour"], ["batch_id"]).where("orders > 0").drop("batch_id")
 
 
 class OrderStateJob:

@@ -80,18 +80,40 @@ def test_collector_stamps_routes_and_dates(spark, folder):
     assert got == want
 
 
-def test_hourly_revenue_forecast_is_trailing_week_mean(spark, small_dir):
-    table = orders.order_backfill(spark, small_dir).collect()
-    per = defaultdict(Decimal)
+def _forecast(table, half_life=7):
+    """Weighted mean of each hour over all days of ``table``, by hour."""
+    per = defaultdict(float)
     for r in table:
-        per[(r["create_date"], r["create_hour"])] += r["total_amount"] or Decimal(0)
-    last = max(datetime.date.fromisoformat(r["create_date"]) for r in table)
-    days = [(last - datetime.timedelta(days=k)).isoformat() for k in range(7)]
+        per[(datetime.date.fromisoformat(r["create_date"]), r["create_hour"])] += float(r["total_amount"] or 0)
+    first, last = min(d for d, _ in per), max(d for d, _ in per)
+    weights = {last - datetime.timedelta(days=k): 0.5 ** (k / half_life) for k in range((last - first).days + 1)}
+    hours = [f"{h:02d}" for h in range(24)]
+    return last, per, {h: sum(w * per.get((d, h), 0) for d, w in weights.items()) / sum(weights.values()) for h in hours}
+
+
+def test_hourly_revenue_forecast_weighs_the_whole_history(spark, small_dir):
+    last, per, expected = _forecast(orders.order_backfill(spark, small_dir).collect())
     rows = {r["hour"]: r for r in dashboard.hourly_revenue_forecast(spark, small_dir).collect()}
-    assert len(rows) == 24
-    for h in range(24):
-        hour = f"{h:02d}"
-        total = sum((per.get((d, hour), Decimal(0)) for d in days), Decimal(0))
+    assert set(rows) == set(expected)
+    for hour, value in expected.items():
         assert rows[hour]["forecast_date"] == (last + datetime.timedelta(days=1)).isoformat()
-        assert rows[hour]["forecast"] == (total / 7).quantize(Decimal("0.01"))
-        assert rows[hour]["days_with_orders"] == sum((d, hour) in per for d in days)
+        assert abs(float(rows[hour]["forecast"]) - value) < 0.01
+        assert rows[hour]["days_with_orders"] == sum(h == hour for _, h in per)
+
+
+def test_forecast_of_a_held_back_day_beats_the_day_before(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shoppulse.operators.reports import hourly_revenue_forecast
+
+    table = orders.order_backfill(spark, f"{data_root}/sf0.01").cache()
+    days = sorted(r[0] for r in table.select("create_date").distinct().collect())
+    error = {"forecast": 0.0, "day before": 0.0}
+    for before, day in zip(days[5:-1], days[6:]):
+        actual, naive = (dict(table.where(F.col("create_date") == d).groupBy("create_hour").agg(F.sum("total_amount").cast("double")).collect())
+                         for d in (day, before))
+        found = hourly_revenue_forecast(table.where(F.col("create_date") < day)).collect()
+        for r in found:
+            error["forecast"] += abs(float(r["forecast"]) - actual.get(r["hour"], 0))
+            error["day before"] += abs(naive.get(r["hour"], 0) - actual.get(r["hour"], 0))
+    assert error["forecast"] < error["day before"]

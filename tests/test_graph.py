@@ -60,6 +60,28 @@ def test_pagerank_matches_dense_power_iteration(spark, small_dir):
         assert abs(got[p] - r[idx[p]]) < 1e-9
 
 
+def test_pagerank_of_a_larger_graph(spark):
+    import numpy as np
+
+    from shoppulse.operators.graph import pagerank
+
+    # Made-up graph of 400 pages: loops, a hub and pages without a way out.
+    rng = np.random.default_rng(3)
+    w = np.zeros((400, 400))
+    for _ in range(1500):
+        w[rng.integers(0, 400) if rng.random() < 0.8 else 0, rng.integers(0, 330)] += rng.integers(1, 5)
+    pages = np.flatnonzero(w.sum(axis=0) + w.sum(axis=1))
+    w = w[np.ix_(pages, pages)]
+    n, out = len(pages), w.sum(axis=0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(300):
+        r = 0.15 / n + 0.85 * (w @ np.where(out > 0, r / np.where(out > 0, out, 1), 0) + r[out == 0].sum() / n)
+    edges = spark.createDataFrame([(int(q), int(p), float(w[p, q])) for p, q in zip(*np.nonzero(w))], "q int, p int, w double")
+    got = {row["page"]: row["rank"] for row in pagerank(edges, "q", "p", "w").collect()}
+    assert n > 256 and set(got) == set(range(n))
+    assert max(abs(got[i] - r[i]) for i in range(n)) < 1e-9
+
+
 def test_components_of_long_chains_and_stars(spark):
     from shoppulse.operators.graph import bipartite_components
 

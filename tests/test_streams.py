@@ -83,8 +83,8 @@ def test_order_job_tables_and_revenue(spark, landed, duck_odd, tmp_path):
 
 def test_dau_table_one_row_per_device_day(spark, landed, duck_odd, tmp_path):
     job = DauJob(str(tmp_path / "dau"), compact_every=2)
-    query = job.run(table_stream(spark, landed, "app_requests", max_files_per_trigger=1))
-    counts = DauJob.batch_counts(query)
+    job.run(table_stream(spark, landed, "app_requests", max_files_per_trigger=1))
+    counts = job.batch_counts
     assert counts and all(kept <= seen for _, seen, kept in counts)
     rows = job.table_rows(spark).collect()
     keys = [(r["log_date"], r["mid"]) for r in rows]
