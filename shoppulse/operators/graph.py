@@ -65,7 +65,7 @@ def account_device_components(events: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tol: float = 1e-10, rounds_per_cut: int = 30) -> DataFrame:
+             tol: float = 1e-10, rounds_per_cut: int = 10) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
     Spreading the mass of pages without out-edges evenly only scales all
