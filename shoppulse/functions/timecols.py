@@ -41,6 +41,13 @@ def check_date(value: str) -> str:
     return value
 
 
+def date_ms(value: str) -> int:
+    """Epoch milliseconds at which a 'yyyy-MM-dd' date begins in UTC."""
+    import datetime
+
+    return (datetime.date.fromisoformat(check_date(value)) - datetime.date(1970, 1, 1)).days * DAY_MS
+
+
 def previous_date(value: str) -> str:
     """The calendar day before a 'yyyy-MM-dd' date (leap days included)."""
     import datetime

@@ -6,8 +6,8 @@ aggregated into 5 s panes per device (a partial aggregate). Qualification
 (distinct coupon accounts, clicks) is a sweep: each account's presence becomes
 merged coverage intervals of window ends, and per-device prefix sums of the
 interval markers give runs of qualifying windows. Only the chosen windows
-gather their account and action lists, by joining back to the panes they
-cover. Work therefore grows with events plus output, not with 60 x events, and
+gather their account and action lists, from the two five-minute blocks of panes
+that they touch. Work therefore grows with events plus output, not with 60 x events, and
 every grouping key includes a pane, block or window, so a device that sends a
 large share of the traffic is spread over many tasks.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.functions.timecols import utc_date
 from shoppulse.session import materialize
 
 WINDOW_MS = 300_000
@@ -132,13 +133,16 @@ def window_details(windows: DataFrame, pane_rows: DataFrame, window_ms: int = WI
                    slide_ms: int = SLIDE_MS) -> DataFrame:
     """Attach sorted accounts, coupon items and the time-ordered action list to chosen windows."""
     span = window_ms // slide_ms
-    covered = windows.select("mid", "end_pane",
-                             F.explode(F.sequence(F.col("end_pane") - span, F.col("end_pane") - 1)).alias("pane"))
-    joined = covered.join(pane_rows.select("mid", "pane", "cu", "ci", "evs"), ["mid", "pane"])
-    grouped = (joined.groupBy("mid", "end_pane")
-               .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cu")))).alias("uids"),
-                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("ci")))).alias("item_ids"),
-                    F.array_sort(F.flatten(F.collect_list("evs"))).alias("evs")))
+    # A window lies in the block of its first pane and the next one, so each pane is filed under both.
+    block = F.floor(F.col("pane") / F.lit(span)).cast("long")
+    blocks = (pane_rows.select("mid", F.explode(F.array(block - 1, block)).alias("blk"), F.struct("pane", "cu", "ci", "evs").alias("p"))
+              .groupBy("mid", "blk").agg(F.collect_list("p").alias("ps")))
+    first = F.col("end_pane") - F.lit(span)
+    grouped = (windows.withColumn("blk", F.floor(first / F.lit(span)).cast("long")).join(blocks, ["mid", "blk"])
+               .select("mid", "end_pane", F.filter("ps", lambda p: (p["pane"] >= first) & (p["pane"] < F.col("end_pane"))).alias("ps"))
+               .select("mid", "end_pane", F.array_sort(F.array_distinct(F.flatten("ps.cu"))).alias("uids"),
+                       F.array_sort(F.array_distinct(F.flatten("ps.ci"))).alias("item_ids"),
+                       F.array_sort(F.flatten("ps.evs")).alias("evs")))
     return grouped.select(
         "mid", (F.col("end_pane") * F.lit(slide_ms)).alias("window_end"),
         F.size("uids").cast("long").alias("accounts"), "uids", "item_ids",
@@ -171,7 +175,6 @@ def to_alert_rows(windows: DataFrame) -> DataFrame:
 
 def alert_daily_summary(alert_rows: DataFrame) -> DataFrame:
     """Per UTC day (of ts - 1): alerts, devices, accounts, and the device alerted most."""
-    from shoppulse.functions.timecols import utc_date
     from shoppulse.operators.ranking import top_n
 
     day = alert_rows.withColumn("alert_date", utc_date(F.col("ts") - 1))
@@ -256,3 +259,17 @@ def heavy_hitter_items(events: DataFrame, share: float = 0.01) -> DataFrame:
     per = coupons.groupBy("itemid").agg(F.count(F.lit(1)).alias("est"))
     total = coupons.agg(F.count(F.lit(1))).scalar()
     return per.where(F.col("est") > total * F.lit(share))
+
+
+def repeat_devices(alert_rows: DataFrame) -> DataFrame:
+    """Each alert day of a device but its first, with the day before it and the accounts alerted on both.
+
+    A day is the UTC date of ``ts - 1``, the last moment inside the window.
+    """
+    days = (alert_rows.select("mid", utc_date(F.col("ts") - 1).alias("alert_date"), F.explode_outer("uids").alias("uid"))
+            .groupBy("mid", "alert_date").agg(F.collect_set("uid").alias("uids")))
+    before = Window.partitionBy("mid").orderBy("alert_date")
+    return (days.withColumn("prev_date", F.lag("alert_date").over(before)).withColumn("prev_uids", F.lag("uids").over(before))
+            .where(F.col("prev_date").isNotNull())
+            .select("mid", "alert_date", "prev_date", F.datediff(F.to_date("alert_date"), F.to_date("prev_date")).alias("gap_days"),
+                    F.array_sort(F.array_intersect("uids", "prev_uids")).alias("shared_uids")))

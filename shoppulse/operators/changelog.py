@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.text import (CREATE_TIME_PATTERN, mask_phone, matches, strict_amount,
@@ -87,25 +87,34 @@ def column_inventory(entries: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("images"), F.count_if(F.col("value").isNull()).alias("null_values")))
 
 
-def _order_fields(after: Column) -> list[Column]:
-    return [after[c].alias(c) for c in ORDER_COLUMNS]
+def order_candidates(entries: DataFrame, database: str = "shop", dedup: bool = False,
+                     more: Iterable[str] = ()) -> DataFrame:
+    """Inserted order rows with every order column (and ``more`` columns) as text and a reject reason.
+
+    The after image is mapped once.
+    """
+    rows = change_rows(select_entries(entries, database, ["order_info"], ["INSERT"]), dedup=dedup)
+    a = F.col("a")
+    return with_reason(rows.select("seq", "pos", image_map("after").alias("a"))
+                       .select("seq", "pos", *[a[c].alias(c) for c in [*ORDER_COLUMNS, *more]]))
 
 
-def order_candidates(entries: DataFrame, database: str = "shop", dedup: bool = False) -> DataFrame:
-    """Inserted order rows with every order column as text and a reject reason.
+def message_candidates(messages: DataFrame) -> DataFrame:
+    """The same from the relay's flat JSON messages: ``seq`` and ``pos`` give the place in the topic."""
+    members = F.from_json("value", ",".join(f"{c} string" for c in ORDER_COLUMNS))
+    return with_reason(messages.select("seq", "pos", members.alias("m")).select("seq", "pos", "m.*"))
 
-    The after image is mapped once; the typed row goes through a one-element
-    ``inline`` so that filters on the reason are not pushed below it (which
-    would make Spark build the image map again inside the filter).
+
+def with_reason(typed: DataFrame) -> DataFrame:
+    """Order texts with ``reason``, null for an order that can be stored.
+
+    The row goes through a one-element ``inline`` so that filters on the reason
+    are not pushed below it, which would make Spark read the texts twice.
     """
-    rows = change_rows(select_entries(entries, database, ["order_info"], ["INSERT"]), dedup=dedup)
-    after = image_map("after")
-    typed = rows.select("seq", "pos", after.alias("a")).select("seq", "pos", *_order_fields(F.col("a")))
     reason = (F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit("no_id"))
               .when(~matches("create_time", CREATE_TIME_PATTERN), F.lit("bad_create_time"))
               .when(F.col("total_amount").isNotNull() & strict_amount("total_amount").isNull(), F.lit("bad_amount")))
-    cols = ["seq", "pos", *ORDER_COLUMNS]
-    return typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols], reason.alias("reason")))))
+    return typed.select(F.inline(F.array(F.struct(*typed.columns, reason.alias("reason")))))
 
 
 def order_rejects(entries: DataFrame, database: str = "shop") -> DataFrame:
@@ -117,15 +126,16 @@ def order_rejects(entries: DataFrame, database: str = "shop") -> DataFrame:
 
 
 def to_order_table(accepted: DataFrame) -> DataFrame:
-    """Typed, masked order rows with creation date and hour."""
+    """Typed, masked order rows with creation date and hour; other columns stay as they are."""
+    rest = [c for c in accepted.columns if c not in ORDER_COLUMNS]
     return accepted.select(
         *[F.col(c) for c in ORDER_COLUMNS if c not in ("consignee_tel", "total_amount")],
         mask_phone("consignee_tel").alias("consignee_tel"),
         strict_amount("total_amount").alias("total_amount"),
         F.substring("create_time", 1, 10).alias("create_date"),
         F.substring("create_time", 12, 2).alias("create_hour"),
-        *[c for c in ("seq", "pos") if c in accepted.columns],
-    ).select(*ORDER_TABLE_COLUMNS, *[c for c in ("seq", "pos") if c in accepted.columns])
+        *rest,
+    ).select(*ORDER_TABLE_COLUMNS, *rest)
 
 
 def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -135,12 +145,13 @@ def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return rows.groupBy(key).agg(best).select(key, *[F.col(f"b.{c}").alias(c) for c in order + rest])
 
 
-def order_table(entries: DataFrame, database: str = "shop", keep_position: bool = False) -> DataFrame:
-    """Accepted inserted orders, one per id (largest seq, pos), masked and typed."""
-    cand = order_candidates(entries, database).where(F.col("reason").isNull()).drop("reason")
+def order_table(entries: DataFrame, database: str = "shop", keep_position: bool = False,
+                more: Iterable[str] = ()) -> DataFrame:
+    """Accepted inserted orders, one per id (largest seq, pos), masked and typed, with ``more`` columns as text."""
+    cand = order_candidates(entries, database, more=more).where(F.col("reason").isNull()).drop("reason")
     masked = to_order_table(cand)
     out = latest_per_key(masked, "id", ["seq", "pos"])
-    cols = ORDER_TABLE_COLUMNS + (["seq", "pos"] if keep_position else [])
+    cols = [*ORDER_TABLE_COLUMNS, *more, *(["seq", "pos"] if keep_position else [])]
     return out.select(*cols)
 
 
@@ -149,8 +160,8 @@ def order_changes(entries: DataFrame, database: str = "shop", table: str = "orde
     rows = change_rows(select_entries(entries, database, [table]), dedup=False)
     after = image_map("after")
     before = image_map("before")
-    return rows.select("seq", "pos", "event_type", after.alias("a"), before.alias("b")).select(
-        "seq", "pos", "event_type", "a",
+    return rows.select("seq", "pos", "execute_ms", "event_type", after.alias("a"), before.alias("b")).select(
+        "seq", "pos", "execute_ms", "event_type", "a",
         F.when(F.col("event_type") == "DELETE", F.col("b")["id"]).otherwise(F.col("a")["id"]).alias("id"))
 
 
@@ -171,6 +182,50 @@ def state_from_last(last: DataFrame) -> DataFrame:
                     F.col("seq").alias("last_seq")))
 
 
+def order_history(entries: DataFrame, database: str = "shop") -> DataFrame:
+    """Every state of every order with the time from which and until which it held.
+
+    A deletion ends the state before it and has no row of its own.
+    """
+    a = F.col("a")
+    changes = (order_changes(entries, database).where(F.col("id").isNotNull())
+               .select("id", "seq", "pos", a["order_status"].alias("order_status"), try_decimal(a["total_amount"]).alias("total_amount"),
+                       F.col("execute_ms").alias("valid_from_ms"), "event_type").distinct())
+    following = F.lead("valid_from_ms").over(Window.partitionBy("id").orderBy("seq", "pos"))
+    return (changes.withColumn("valid_to_ms", following)
+            .where(F.coalesce(F.col("event_type") != "DELETE", F.lit(True))).drop("event_type"))
+
+
+def cancellation_daily(entries: DataFrame, database: str = "shop") -> DataFrame:
+    """Per creation date: orders and revenue at creation, and the part that was cancelled or deleted afterwards."""
+    cancelled = (F.col("event_type") == "UPDATE") & (F.col("a")["order_status"] == "1003")
+    lost = (order_changes(entries, database).where((F.col("event_type") == "DELETE") | cancelled)
+            .groupBy("id").agg(F.max("seq").alias("lost_seq")))
+    orders = order_table(entries, database, keep_position=True).select("id", "create_date", "total_amount", "seq")
+    amount, is_lost = F.coalesce("total_amount", F.lit(0)), F.coalesce(F.col("lost_seq") > F.col("seq"), F.lit(False))
+    return orders.join(lost, "id", "left").groupBy("create_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(amount).cast("decimal(38,2)").alias("amount"),
+        F.count_if(is_lost).alias("lost_orders"), F.sum(F.when(is_lost, amount).otherwise(0)).cast("decimal(38,2)").alias("lost_amount"))
+
+
+def alerted_orders_daily(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per creation date: orders, revenue and discounts, and the part from accounts that an alert had named before.
+
+    ``orders`` has ``coupon_reduce_amount`` as text, ``accounts`` the time
+    ``first_ts`` of each account's first alert.
+    """
+    created = F.unix_millis(F.try_to_timestamp(F.concat("create_time", F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss xx")))
+    known = accounts.select(F.col("uid").alias("user_id"), "first_ts")
+    rows = (orders.select("create_date", "user_id", created.alias("created_ms"), F.coalesce("total_amount", F.lit(0)).alias("amount"),
+                          F.coalesce(strict_amount("coupon_reduce_amount"), F.lit(0)).alias("discount"))
+            .join(known, "user_id", "left").withColumn("alerted", F.coalesce(F.col("first_ts") <= F.col("created_ms"), F.lit(False))))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)")
+    return rows.groupBy("create_date").agg(
+        F.count(F.lit(1)).alias("orders"), total("amount").alias("amount"), total("discount").alias("discount"),
+        F.count_if("alerted").alias("alerted_orders"),
+        *[total(F.when(F.col("alerted"), F.col(c))).alias(f"alerted_{c}") for c in ("amount", "discount")])
+
+
 def order_status_funnel(orders: DataFrame, entries: DataFrame, database: str = "shop") -> DataFrame:
     """Per creation date: orders ever paid, cancelled, shipped, completed or deleted.
 

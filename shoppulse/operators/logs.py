@@ -8,6 +8,8 @@ happens after projection, on narrow rows, where it costs one shuffle keyed by
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,15 @@ def _text(v: Column, name: str) -> Column:
 
 
 MEMBERS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs", "evid", "pgid", "npgid", "itemid"]
-_MEMBER_STRUCT = "struct<" + ",".join(f"{m}:string" for m in MEMBERS) + ">"
 
 
 def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False,
-               client_ts: bool = False) -> DataFrame:
+               client_ts: bool = False, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per delivery with its verdict and typed members.
 
+    ``columns`` names what the caller reads besides ``req_id``, ``reason`` and
+    ``topic``; nothing else is then read from the bodies or shuffled.
+
     ``reason`` is null for a valid log, 'malformed' when the body is not a JSON
     object, and 'no_mid' when ``mid`` is absent, null, not a string or empty.
     ``topic`` is 'startup' exactly when member ``type`` is the string 'startup'.
@@ -49,10 +53,11 @@ def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False,
     pushed below it, which would make Spark parse the body a second time.
     """
     body = ["log_string"] if keep_body else []
+    members = [m for m in MEMBERS if columns is None or m in {"mid", "type", *columns}]
     parsed = requests.select("req_id", "received_ms", "collector", "log_string",
                              J.parse("log_string").alias("_v"))
     v = F.col("_v")
-    m = J.read(v, "", _MEMBER_STRUCT)
+    m = J.read(v, "", "struct<" + ",".join(f"{m}:string" for m in members) + ">")
     body_ok = J.is_object("log_string", v)
     mid_ok = J.is_string(J.member(v, "mid"))
     extra = []
@@ -62,23 +67,25 @@ def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False,
     typed = parsed.select(
         "req_id", "received_ms", "collector", *body, body_ok.alias("_obj"), mid_ok.alias("_mid_str"),
         m.alias("_m"), *extra)
-    cols = [
+    verdict = [
         F.col("req_id"),
-        F.col("received_ms"),
-        F.col("collector"),
         F.when(~F.col("_obj"), F.lit("malformed"))
         .when(~F.coalesce(F.col("_mid_str") & (F.col("_m.mid") != F.lit("")), F.lit(False)), F.lit("no_mid"))
         .alias("reason"),
         F.when(F.coalesce(F.col("_m.type") == F.lit(STARTUP), F.lit(False)), F.lit(STARTUP))
         .otherwise(F.lit(EVENT)).alias("topic"),
-        *[(F.nullif(F.col(f"_m.{c}"), F.lit("")) if c == "uid" else F.col(f"_m.{c}")).alias(c) for c in MEMBERS],
-        F.col("received_ms").alias("ts"),
-        utc_date("received_ms").alias("log_date"),
-        utc_hour("received_ms").alias("log_hour"),
-        *[F.col(c) for c in body],
-        *([F.col("client_ts")] if client_ts else []),
     ]
-    out = typed.select(F.inline(F.array(F.struct(*cols))))
+    other = {
+        "received_ms": F.col("received_ms"),
+        "collector": F.col("collector"),
+        **{c: F.nullif(F.col(f"_m.{c}"), F.lit("")) if c == "uid" else F.col(f"_m.{c}") for c in members},
+        "ts": F.col("received_ms"),
+        "log_date": utc_date("received_ms"),
+        "log_hour": utc_hour("received_ms"),
+    }
+    out = typed.select(F.inline(F.array(F.struct(
+        *verdict, *[value.alias(c) for c, value in other.items() if columns is None or c in columns],
+        *body, *(["client_ts"] if client_ts else [])))))
     if dedup:
         # Redeliveries are exact copies, so their typed rows are equal: a hash
         # distinct (partial on the map side) removes them.
@@ -87,28 +94,30 @@ def typed_logs(requests: DataFrame, dedup: bool = True, keep_body: bool = False,
 
 
 def startups_of(typed: DataFrame) -> DataFrame:
-    """Valid startup logs, in the startup-table column order."""
-    return typed.where(F.col("reason").isNull() & (F.col("topic") == STARTUP)).select(*STARTUP_COLUMNS)
+    """Valid startup logs, with those startup-table columns that ``typed`` has."""
+    return typed.where(F.col("reason").isNull() & (F.col("topic") == STARTUP)).select(
+        *[c for c in STARTUP_COLUMNS if c in typed.columns])
 
 
 def events_of(typed: DataFrame) -> DataFrame:
     """Valid event logs (every valid log that is not a startup)."""
-    return typed.where(F.col("reason").isNull() & (F.col("topic") == EVENT)).select(*EVENT_COLUMNS)
+    return typed.where(F.col("reason").isNull() & (F.col("topic") == EVENT)).select(
+        *[c for c in EVENT_COLUMNS if c in typed.columns])
 
 
-def valid_logs_of(typed: DataFrame) -> DataFrame:
-    """Startups and events together with ``evid`` null for startups."""
-    return typed.where(F.col("reason").isNull()).select(
-        "req_id", "mid", "uid", F.when(F.col("topic") == EVENT, F.col("evid")).alias("evid"),
-        "topic", "ts", "log_date", "log_hour")
+def session_logs(requests: DataFrame) -> DataFrame:
+    """Startups and events of each device in time, with ``evid`` null for startups."""
+    typed = typed_logs(requests, columns=["mid", "uid", "evid", "ts"]).where(F.col("reason").isNull())
+    return typed.select("req_id", "mid", "uid", F.when(F.col("topic") == EVENT, F.col("evid")).alias("evid"), "topic", "ts")
 
 
 def parse_startup_logs(requests: DataFrame) -> DataFrame:
     return startups_of(typed_logs(requests))
 
 
-def parse_event_logs(requests: DataFrame) -> DataFrame:
-    return events_of(typed_logs(requests))
+def parse_event_logs(requests: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Valid event logs, one per delivery, with ``req_id`` and ``columns`` (all by default)."""
+    return events_of(typed_logs(requests, columns=columns))
 
 
 def log_rejects(requests: DataFrame) -> DataFrame:
@@ -124,12 +133,12 @@ def log_rejects(requests: DataFrame) -> DataFrame:
 
 def startups(requests: DataFrame) -> DataFrame:
     """Startups without the delivery de-duplication, for distinct-based aggregates."""
-    return startups_of(typed_logs(requests, dedup=False))
+    return startups_of(typed_logs(requests, dedup=False, columns=STARTUP_COLUMNS))
 
 
-def events(requests: DataFrame) -> DataFrame:
+def events(requests: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Events without the delivery de-duplication, for distinct-based aggregates."""
-    return events_of(typed_logs(requests, dedup=False))
+    return events_of(typed_logs(requests, dedup=False, columns=columns))
 
 
 def stamp_and_route(requests: DataFrame) -> DataFrame:

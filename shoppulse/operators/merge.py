@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.operators import changelog
+from shoppulse.session import list_dirs, materialize
 from shoppulse.sources.serving import ORDER_SCHEMA
 
 TABLE_SCHEMA = T.StructType([f for f in ORDER_SCHEMA.fields if f.name != "create_date"]
@@ -20,28 +21,26 @@ TABLE_SCHEMA = T.StructType([f for f in ORDER_SCHEMA.fields if f.name != "create
                                T.StructField("create_date", T.StringType())])
 
 
-def lower_median(values: DataFrame, col: str, accuracy: int = 10_000) -> int | None:
-    """Exact lower median of the distinct values of ``col``.
+def lower_median(values: DataFrame, col: str, intervals: int = 4096) -> int | None:
+    """Exact lower median of the distinct values of the whole-number column ``col``.
 
-    An approximate percentile lands within n / accuracy ranks of the target;
-    the exact rank of that value is counted, and the gap is closed with a
-    bounded top-k over the values on the right side of it.
+    The range that holds it is cut into intervals, their values are counted,
+    and the interval with the median becomes the next range.
     """
-    distinct = values.select(col).distinct()
-    stats = distinct.agg(F.count(F.lit(1)).alias("n"),
-                         F.percentile_approx(col, 0.5, accuracy).alias("guess")).first()
-    n, guess = stats["n"], stats["guess"]
+    distinct = materialize(values.select(F.col(col).alias("v")).where("v is not null").distinct())
+    lo, hi, n = distinct.agg(F.min("v"), F.max("v"), F.count("v")).first()
     if not n:
         return None
-    k = (n + 1) // 2
-    rank = distinct.where(F.col(col) <= F.lit(guess)).count()
-    if rank == k:
-        return guess
-    if rank < k:
-        ahead = distinct.where(F.col(col) > F.lit(guess)).orderBy(col).limit(k - rank)
-        return ahead.agg(F.max(col)).first()[0]
-    behind = distinct.where(F.col(col) <= F.lit(guess)).orderBy(F.col(col).desc()).limit(rank - k + 1)
-    return behind.agg(F.min(col)).first()[0]
+    ahead = (n + 1) // 2
+    while lo < hi:
+        width = (hi - lo) // intervals + 1
+        place = F.expr(f"(v - {lo}) div {width}").alias("place")
+        for at, count in sorted(map(tuple, distinct.where(F.col("v").between(lo, hi)).groupBy(place).count().collect())):
+            if ahead <= count:
+                break
+            ahead -= count
+        lo, hi = lo + at * width, min(hi, lo + (at + 1) * width - 1)
+    return lo
 
 
 def accepted_orders(entries: DataFrame, database: str = "shop") -> DataFrame:
@@ -65,8 +64,6 @@ def merge_slice(spark: SparkSession, slice_orders: DataFrame, root: str, lo_seq:
 
 def read_table(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
     """Current order table: one row per id over the base and every merged slice."""
-    from shoppulse.session import list_dirs
-
     paths = [f"{root}/base"] + [f"{root}/slices/{d}" for d in list_dirs(spark, f"{root}/slices")]
     parts = [spark.read.schema(TABLE_SCHEMA).option("basePath", p).parquet(p) for p in paths]
     rows = parts[0]

@@ -4,8 +4,8 @@
 row with a smaller id. This is a prefix maximum in id order. It is computed as
 a two-level scan: rows are cut into contiguous id blocks of bounded size, each
 block computes its own running maximum, and the per-block maxima (one row per
-block, a bounded table) are combined into an exclusive prefix that is joined
-back. No task ever holds more than one block.
+million rows) are combined into an exclusive prefix that is joined back, block
+by block as the rows already lie. No task ever holds more than one block.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def prior_max(rows: DataFrame, order_col: str, value_col: str, out_col: str = "p
     parts = [F.col("_local"), F.col("_prefix")]
     if carried is not None:
         parts.append(F.lit(carried).cast("long"))
-    return (local.join(F.broadcast(prefix), "_blk", "left")
+    return (local.join(prefix, "_blk", "left")
             .withColumn(out_col, F.greatest(*parts))
             .drop("_blk", "_local", "_prefix"))
 

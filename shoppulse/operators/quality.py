@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoppulse.functions import jsoncols as J
 from shoppulse.functions.timecols import HOUR_MS, utc_date
 from shoppulse.operators.logs import typed_logs
-from shoppulse.operators.ordering import flag_late
+from shoppulse.operators.ordering import flag_late, prior_max
 from shoppulse.session import materialize
 
 LATE_BOUND_MS = 30_000
@@ -58,17 +58,34 @@ def ingest_quality_daily(requests: DataFrame, late_ms: int = LATE_BOUND_MS,
                     "rejected", "late", "clock_skewed"))
 
 
+def late_events_daily(events: DataFrame, jobs: list[str], late_ms: int = LATE_BOUND_MS) -> DataFrame:
+    """Per UTC date of the events and job: how many it ignores as late, and how late they arrived.
+
+    The lag of an event is the largest time of all events before it (smaller
+    ``req_id``) minus its own. All ``jobs`` ignore the same events.
+    """
+    lag = F.col("before") - F.col("ts")
+    late = F.when(lag > F.lit(late_ms), lag)
+    per_day = prior_max(materialize(events), "req_id", "ts", "before").groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("events"), F.count(late).alias("late_events"), F.avg(late).alias("avg_lag_ms"),
+        F.max(late).alias("max_lag_ms"))
+    return per_day.select("log_date", F.explode(F.array(*[F.lit(j) for j in jobs])).alias("job"),
+                          "events", "late_events", "avg_lag_ms", "max_lag_ms")
+
+
 def log_field_inventory(requests: DataFrame) -> DataFrame:
     """Per (UTC date, topic, member name): logs having it, JSON nulls, value kinds."""
     v = J.parse("log_string")
     typ = J.member_text(v, "type")
     topic = F.when(F.coalesce(typ == F.lit("startup"), F.lit(False)), F.lit("startup")).otherwise(F.lit("event"))
+    kinds = F.transform(F.map_entries(J.members(v)),
+                        lambda m: F.struct(m["key"].alias("field"), J.kind(m["value"]).alias("kind")))
+    # Copies of a delivery go while it is still one row.
     fields = (requests
               .where(J.is_object("log_string", v))
-              .select("req_id", utc_date("received_ms").alias("log_date"), topic.alias("topic"),
-                      F.explode(J.members(v)).alias("field", "value"))
-              .select("req_id", "log_date", "topic", "field", J.kind(F.col("value")).alias("kind"))
-              .distinct())
+              .select("req_id", utc_date("received_ms").alias("log_date"), topic.alias("topic"), kinds.alias("kinds"))
+              .distinct()
+              .select("log_date", "topic", F.inline("kinds")))
     return (fields.groupBy("log_date", "topic", "field")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("kind") == "null").alias("null_rows"),

@@ -89,6 +89,18 @@ def realtime_hour_json(dau: DataFrame, orders: DataFrame, date: str) -> DataFram
         "metric", F.to_json(doc).alias("json"))
 
 
+def headline_daily(dau: DataFrame, first_seen: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per date with a startup or an order: active devices, new devices, orders and revenue, 0 for what it lacks."""
+    figures = {"dau": "long", "new_devices": "long", "orders": "long", "amount": MONEY}
+    parts = [dau.groupBy(F.col("log_date").alias("report_date")).agg(F.count(F.lit(1)).alias("dau")),
+             first_seen.groupBy(F.col("first_date").alias("report_date")).agg(F.count(F.lit(1)).alias("new_devices")),
+             orders.groupBy(F.col("create_date").alias("report_date")).agg(
+                 F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount"))]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return rows.groupBy("report_date").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in figures.items()])
+
+
 def hourly_revenue_forecast(orders: DataFrame, half_life_days: float = 7) -> DataFrame:
     """Next day's revenue per hour: the mean of that hour over all days, recent days counting more.
 

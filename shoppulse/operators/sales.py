@@ -6,32 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.text import tokens
+from shoppulse.functions.timecols import check_date
 
 SALE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age", "user_level",
                 "sku_price", "sku_name", "sku_tm_id", "sku_num", "province_id", "dt"]
 AGE_BANDS = ["under_20", "20_30", "over_30", "unknown"]
 
 
-def keyword_tokens(keyword: str) -> list[str]:
-    """Tokens of a search keyword, by the same rule as the title tokens."""
-    import re
-
-    return sorted({t for t in re.split(r"\s+", (keyword or "").lower()) if t})
-
-
 def search(details: DataFrame, date: str, keyword: str) -> DataFrame:
     """Lines of ``date`` whose title contains every keyword token (all lines when none).
 
     The date filter reaches the Parquet scan; the token test is a built-in
     array expression evaluated only on that date's rows.
     """
-    wanted = keyword_tokens(keyword)
-    rows = details.where(F.col("dt") == F.lit(date))
-    if wanted:
-        have = tokens("sku_name")
-        cond = F.forall(F.array(*[F.lit(t) for t in wanted]), lambda t: F.array_contains(have, t))
-        rows = rows.where(cond)
-    return rows.select(*SALE_COLUMNS)
+    check_date(date)
+    wanted = tokens(F.lit(keyword))
+    found = (F.size(wanted) == 0) | (F.size(F.array_except(wanted, tokens("sku_name"))) == 0)
+    return details.where((F.col("dt") == F.lit(date)) & found).select(*SALE_COLUMNS)
+
+
+def with_level(rows: DataFrame, level: int) -> DataFrame:
+    """Lines whose buyer has ``level``, a whole number from 1 to 10."""
+    if level not in range(1, 11):
+        raise ValueError(f"level must be a whole number from 1 to 10, got {level!r}")
+    return rows.where(F.col("user_level") == F.lit(int(level)))
 
 
 def page(rows: DataFrame, page_no: int, size: int) -> DataFrame:

@@ -27,8 +27,11 @@ FEATURES = ["log_events", "log_startups", "coupon_share", "click_share", "cart_s
 
 
 def device_features(requests: DataFrame) -> DataFrame:
-    """Per device with a valid log: activity counts, shares and account spread."""
-    typed = logs.typed_logs(requests)
+    """Per device with a valid log: activity counts, shares and account spread.
+
+    Distinct counts are estimates, so that one pass with small sketches is enough.
+    """
+    typed = logs.typed_logs(requests, columns=["mid", "uid", "evid", "itemid", "log_date"])
     valid = typed.where(F.col("reason").isNull())
     is_event = F.col("topic") == F.lit("event")
     ev = F.col("evid")
@@ -38,10 +41,10 @@ def device_features(requests: DataFrame) -> DataFrame:
         F.count_if(is_event & (ev == "coupon")).alias("coupons"),
         F.count_if(is_event & (ev == "clickItem")).alias("clicks"),
         F.count_if(is_event & (ev == "addCart")).alias("carts"),
-        F.count_distinct("uid").alias("accounts"),
-        F.count_distinct(F.when(is_event & (ev == "coupon"), F.col("uid"))).alias("coupon_accounts"),
-        F.count_distinct(F.when(is_event, F.col("itemid"))).alias("items"),
-        F.count_distinct("log_date").alias("active_days"))
+        F.approx_count_distinct("uid").alias("accounts"),
+        F.approx_count_distinct(F.when(is_event & (ev == "coupon"), F.col("uid"))).alias("coupon_accounts"),
+        F.approx_count_distinct(F.when(is_event, F.col("itemid"))).alias("items"),
+        F.approx_count_distinct("log_date").alias("active_days"))
     denom = F.greatest(F.col("events"), F.lit(1))
     return agg.select(
         "mid",

@@ -9,9 +9,10 @@ minute-sized pieces rather than in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.functions.timecols import utc_date
 from shoppulse.session import materialize
 
 GAP_MS = 1_800_000
@@ -55,3 +56,16 @@ def device_sessions(logs: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCK
         F.count_if(F.col("topic") == F.lit("startup")).alias("startups"),
         F.count_if(F.coalesce(F.col("evid") == F.lit("coupon"), F.lit(False))).alias("coupons"),
         F.count_distinct("uid").alias("accounts"))
+
+
+def _bucket(n: Column) -> Column:
+    """The largest power of two that is not above a whole number; 0 for 0."""
+    return F.when(n > 0, F.pow(F.lit(2), F.length(F.bin(n)) - 1).cast("long")).otherwise(F.lit(0).cast("long"))
+
+
+def length_distribution(sessions: DataFrame) -> DataFrame:
+    """Number of sessions per start date, duration bucket (seconds) and bucket of logs."""
+    seconds = F.floor((F.col("session_end") - F.col("session_start")) / F.lit(1000)).cast("long")
+    return (sessions.groupBy(utc_date("session_start").alias("session_date"), _bucket(seconds).alias("duration_from"),
+                             _bucket(F.col("logs")).alias("logs_from"))
+            .agg(F.count(F.lit(1)).alias("sessions")))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from shoppulse.operators import alerts, graph, logs, scoring
+from shoppulse.operators import alerts, changelog, graph, logs, scoring
 from shoppulse.plans.logs import with_logs
+from shoppulse.plans.orders import with_orders
 from shoppulse.session import materialize, run_dir, written
 from shoppulse.sources import tables
 
@@ -63,6 +65,26 @@ am AS (SELECT DISTINCT mid FROM al)
 SELECT verdict, CAST(count(*) AS BIGINT) AS devices, CAST(count(am.mid) AS BIGINT) AS alerted,
        CAST(count(*) - count(am.mid) AS BIGINT) AS not_alerted
 FROM lv LEFT JOIN am USING (mid) GROUP BY 1""")
+ALERT_REPEAT_DEVICES_SQL = with_alerts("""
+dy AS (SELECT mid, strftime(epoch_ms(ts - 1), '%Y-%m-%d') AS alert_date, list_distinct(flatten(list(uids))) AS uids
+       FROM al GROUP BY 1, 2),
+pv AS (SELECT *, lag(alert_date) OVER w AS prev_date, lag(uids) OVER w AS prev_uids
+       FROM dy WINDOW w AS (PARTITION BY mid ORDER BY alert_date))
+SELECT mid, alert_date, prev_date, CAST(CAST(alert_date AS DATE) - CAST(prev_date AS DATE) AS INTEGER) AS gap_days,
+       list_sort(list_intersect(uids, prev_uids)) AS shared_uids
+FROM pv WHERE prev_date IS NOT NULL""")
+ALERTED_ACCOUNT_ORDERS_DAILY_SQL = with_orders(with_alerts("""
+fa AS (SELECT uid, min(ts) AS first_ts FROM (SELECT unnest(uids) AS uid, ts FROM al) GROUP BY 1),
+di AS (SELECT seq, pos, TRY_CAST(value AS DECIMAL(18,2)) AS discount FROM kv
+       WHERE side = 'after' AND name = 'coupon_reduce_amount' AND regexp_full_match(value, '[+-]?[0-9]+([.][0-9]{1,2})?')),
+ao AS (SELECT create_date, coalesce(total_amount, 0) AS amount, coalesce(discount, 0) AS discount,
+              coalesce(first_ts <= epoch_ms(TRY_CAST(create_time AS TIMESTAMP)), false) AS alerted
+       FROM ob LEFT JOIN di USING (seq, pos) LEFT JOIN fa ON fa.uid = ob.user_id)
+SELECT create_date, count(*) AS orders, CAST(sum(amount) AS DECIMAL(38,2)) AS amount, CAST(sum(discount) AS DECIMAL(38,2)) AS discount,
+       count(*) FILTER (WHERE alerted) AS alerted_orders,
+       CAST(coalesce(sum(amount) FILTER (WHERE alerted), 0) AS DECIMAL(38,2)) AS alerted_amount,
+       CAST(coalesce(sum(discount) FILTER (WHERE alerted), 0) AS DECIMAL(38,2)) AS alerted_discount
+FROM ao GROUP BY 1""")[len("WITH "):])
 SHARED_DEVICE_ACCOUNTS_DAILY_SQL = with_logs("""
 x AS (SELECT log_date, mid,
         count(DISTINCT uid) FILTER (WHERE evid = 'coupon') AS accounts,
@@ -79,13 +101,17 @@ SELECT log_date, CAST(rank AS INTEGER) AS rank, itemid, CAST(coupons AS BIGINT)
        CAST(accounts AS BIGINT) AS accounts FROM r WHERE rank <= 10""")
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.parse_event_logs(tables.app_requests(spark, data_dir))
+#: What the alert rules read of an event.
+WINDOW_COLUMNS = ["mid", "uid", "itemid", "evid", "ts"]
+
+
+def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return logs.parse_event_logs(tables.app_requests(spark, data_dir), columns)
 
 
 def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table: one alert per device and minute over the whole history."""
-    return alerts.alerts(_events(spark, data_dir))
+    return alerts.alerts(_events(spark, data_dir, WINDOW_COLUMNS))
 
 
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +121,7 @@ def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five-minute window in which a device shows coupon abuse."""
-    return alerts.alert_windows(_events(spark, data_dir))
+    return alerts.alert_windows(_events(spark, data_dir, WINDOW_COLUMNS))
 
 
 def alert_backfill(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -127,27 +153,44 @@ def alert_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_review_outcomes(alert_table(spark, data_dir), tables.alert_reviews(spark, data_dir))
 
 
+def alert_repeat_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices alerted on several days, with the gap between alert days and the accounts seen on both."""
+    return alerts.repeat_devices(alert_rows(spark, data_dir))
+
+
+def alerted_account_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What coupon abuse costs: orders, revenue and discounts of accounts that an alert had already named."""
+    placed = changelog.order_table(tables.binlog_entries(spark, data_dir), more=["coupon_reduce_amount"])
+    return changelog.alerted_orders_daily(placed, alerts.coupon_abuse_accounts(alert_rows(spark, data_dir)))
+
+
 def shared_device_accounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day, devices on which three or more accounts took coupons."""
-    return alerts.shared_device_accounts_daily(_events(spark, data_dir))
+    return alerts.shared_device_accounts_daily(_events(spark, data_dir, ["log_date", "mid", "uid", "evid"]))
 
 
 def coupon_items_top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten items most taken as coupons each UTC day."""
-    return alerts.coupon_items_top_daily(_events(spark, data_dir))
+    return alerts.coupon_items_top_daily(_events(spark, data_dir, ["log_date", "itemid", "uid", "evid"]))
 
 
 def heavy_hitter_coupon_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items taking more than one percent of all coupon events."""
-    return alerts.heavy_hitter_items(_events(spark, data_dir))
+    return alerts.heavy_hitter_items(_events(spark, data_dir, ["itemid", "evid"]))
 
 
 def account_device_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of accounts linked through shared devices (connected components)."""
-    return graph.account_device_components(_events(spark, data_dir))
+    return graph.account_device_components(logs.events(tables.app_requests(spark, data_dir), ["mid", "uid", "evid"]))
 
 
-def abuse_device_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores every active device for coupon abuse, learned from reviewers' verdicts."""
-    return scoring.abuse_device_classifier(tables.app_requests(spark, data_dir),
-                                           tables.alert_reviews(spark, data_dir))
+def abuse_device_classifier(spark: SparkSession, data_dir: str, quality: Observation | None = None) -> DataFrame:
+    """Scores every active device for coupon abuse, learned from reviewers' verdicts.
+
+    The ROC area over reviewed devices, each scored by a model that did not see
+    its verdict, is reported as the metric ``roc_area`` (null without both verdicts).
+    """
+    reviews = tables.alert_reviews(spark, data_dir)
+    scores = materialize(scoring.abuse_device_classifier(tables.app_requests(spark, data_dir), reviews))
+    area = F.lit(scoring.held_out_auc(scores, reviews)).cast("double")
+    return scores.observe(quality or "abuse_score", F.max(area).alias("roc_area"))

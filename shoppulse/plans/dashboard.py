@@ -1,82 +1,68 @@
-"""Dashboard jobs: rebuild the serving tables, then answer from them.
+"""Dashboard jobs: answers from serving tables that are kept between runs.
 
-``build_serving_tables`` writes the DAU table (partitioned by log_date), the
-device first-seen table (by first_date) and the order table (by create_date)
-under a folder; the report jobs then read only the dates they need.
+Each report takes the folder of kept tables as ``kept``. Without it, the tables
+are first built from the raw tables, which is what a backfill does.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.operators import activity, changelog, logs, reports
+from shoppulse.functions.timecols import date_ms, previous_date
+from shoppulse.operators import changelog, reports
 from shoppulse.plans.activity import DAU_ROWS_CTE
 from shoppulse.plans.logs import with_logs
 from shoppulse.plans.orders import with_orders
-from shoppulse.session import materialize, run_dir
-from shoppulse.sources import serving, tables
-
-REPORT_DATE = "2024-03-05"
-
+from shoppulse.session import run_dir
+from shoppulse.sources import tables
+from shoppulse.sources.serving import ServingTables
 
-@dataclass(frozen=True)
-class ServingTables:
-    dau: str
-    first_seen: str
-    orders: str
 
-    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return (serving.read_dau_table(spark, self.dau), serving.read_first_seen(spark, self.first_seen),
-                serving.read_order_table(spark, self.orders))
+def build_serving_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> ServingTables:
+    """Bring the serving tables under ``root`` (a new folder by default) up to date with the raw tables."""
+    return ServingTables(root or run_dir(spark, "serving")).update(
+        spark, tables.app_requests(spark, data_dir), tables.binlog_entries(spark, data_dir))
 
 
-def build_serving_tables(spark: SparkSession, data_dir: str, root: str | None = None,
-                         first_seen: bool = True) -> ServingTables:
-    """Backfill the serving tables from the raw tables into ``root``.
+def _chart_tables(spark: SparkSession, data_dir: str, date: str, kept: str | None) -> ServingTables:
+    """Kept tables, or new ones with the active devices of ``date`` and the day before only."""
+    if kept:
+        return ServingTables(kept)
+    received = F.col("received_ms")
+    requests = tables.app_requests(spark, data_dir).where(
+        (received >= date_ms(previous_date(date))) & (received < date_ms(date) + 86_400_000))
+    return ServingTables(run_dir(spark, "serving")).update(spark, requests, tables.binlog_entries(spark, data_dir))
 
-    The startups are typed once (checkpointed) when both the DAU table and the
-    first-seen table are built from them.
-    """
-    root = root or run_dir(spark, "serving")
-    out = ServingTables(f"{root}/dau", f"{root}/first_seen", f"{root}/orders")
-    startups = logs.startups_of(logs.typed_logs(tables.app_requests(spark, data_dir), dedup=False))
-    if first_seen:
-        startups = materialize(startups)
-        serving.write_first_seen(activity.device_first_dates(startups), out.first_seen)
-    else:
-        serving.write_first_seen(startups.limit(0).select("mid", F.col("log_date").alias("first_date")),
-                                 out.first_seen)
-    serving.write_dau_table(activity.first_startup_per_day(startups), out.dau)
-    serving.write_order_table(changelog.order_table(tables.binlog_entries(spark, data_dir)), out.orders)
-    return out
 
-
-def realtime_total(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -> DataFrame:
+def realtime_total(spark: SparkSession, data_dir: str, date: str, kept: str | None = None) -> DataFrame:
     """Headline for one date: active devices, new devices and order revenue."""
-    dau, first_seen, orders = build_serving_tables(spark, data_dir).read(spark)
-    return reports.realtime_total(dau, first_seen, orders, date)
+    served = ServingTables(kept) if kept else build_serving_tables(spark, data_dir)
+    return reports.realtime_total(*served.read(spark), date)
 
 
-def realtime_total_json(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -> DataFrame:
+def realtime_total_json(spark: SparkSession, data_dir: str, date: str, kept: str | None = None) -> DataFrame:
     """Headline rows encoded as one JSON array."""
-    return reports.realtime_total_json(realtime_total(spark, data_dir, date))
+    return reports.realtime_total_json(realtime_total(spark, data_dir, date, kept))
 
 
-def realtime_hour(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -> DataFrame:
+def realtime_hour(spark: SparkSession, data_dir: str, date: str, kept: str | None = None) -> DataFrame:
     """Hourly chart: each metric per hour for a date and the day before, 24 hours filled."""
-    dau, _, orders = build_serving_tables(spark, data_dir, first_seen=False).read(spark)
+    dau, _, orders = _chart_tables(spark, data_dir, date, kept).read(spark)
     return reports.realtime_hour(dau, orders, date)
 
 
-def realtime_hour_json(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -> DataFrame:
+def realtime_hour_json(spark: SparkSession, data_dir: str, date: str, kept: str | None = None) -> DataFrame:
     """Hourly chart response: sparse hour-to-value maps for a date and the day before."""
-    dau, _, orders = build_serving_tables(spark, data_dir, first_seen=False).read(spark)
+    dau, _, orders = _chart_tables(spark, data_dir, date, kept).read(spark)
     return reports.realtime_hour_json(dau, orders, date)
 
 
+def dashboard_headline_daily(spark: SparkSession, data_dir: str, kept: str | None = None) -> DataFrame:
+    """Headlines of every date, after bringing the kept tables up to date with the logs and entries in ``data_dir``."""
+    return reports.headline_daily(*build_serving_tables(spark, data_dir, kept).read(spark))
+
+
 def hourly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next day's hourly revenue, forecast from the whole history of hourly revenue."""
     return reports.hourly_revenue_forecast(changelog.order_table(tables.binlog_entries(spark, data_dir)))
@@ -101,3 +87,11 @@ SELECT mm.metric, hrs.hour,
   CAST(coalesce(max(m.v) FILTER (WHERE m.day = '2024-03-04'), 0) AS DECIMAL(38,2)) AS yesterday
 FROM (SELECT unnest(['dau', 'order_amount']) AS metric) mm CROSS JOIN hrs
 LEFT JOIN m ON m.metric = mm.metric AND m.hour = hrs.hour GROUP BY 1, 2""")[len("WITH "):])
+DASHBOARD_HEADLINE_DAILY_SQL = with_orders(with_logs(DAU_ROWS_CTE + """,
+f AS (SELECT mid, min(log_date) AS first_date FROM s GROUP BY 1),
+ac AS (SELECT log_date AS report_date, count(*) AS dau FROM r GROUP BY 1),
+nw AS (SELECT first_date AS report_date, count(*) AS new_devices FROM f GROUP BY 1),
+pl AS (SELECT create_date AS report_date, count(*) AS orders, sum(total_amount) AS amount FROM ob GROUP BY 1)
+SELECT report_date, CAST(coalesce(dau, 0) AS BIGINT) AS dau, CAST(coalesce(new_devices, 0) AS BIGINT) AS new_devices,
+       CAST(coalesce(orders, 0) AS BIGINT) AS orders, CAST(coalesce(amount, 0) AS DECIMAL(38,2)) AS amount
+FROM ac FULL JOIN nw USING (report_date) FULL JOIN pl USING (report_date)""")[len("WITH "):])

@@ -78,13 +78,22 @@ GROUP BY dd.ld
 """)
 
 
-def parse_startup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Startup logs typed into columns, one row per delivery."""
+LATE_EVENT_REPORT_SQL = with_logs("""
+pe AS (SELECT log_date, max(ts) OVER (ORDER BY req_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ts AS lag FROM e)
+SELECT log_date, job, count(*) AS events, count(*) FILTER (WHERE lag > 30000) AS late_events,
+       avg(lag) FILTER (WHERE lag > 30000) AS avg_lag_ms, max(lag) FILTER (WHERE lag > 30000) AS max_lag_ms
+FROM pe, (VALUES ('alert_stream'), ('event_counts_stream')) j(job) GROUP BY 1, 2""")
+
+
+def parse_startup_logs(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Startup logs typed into columns, one row per delivery; invalid rows go to the quarantine table ``rejects``."""
+    log_rejects(spark, data_dir, rejects)
     return logs.parse_startup_logs(tables.app_requests(spark, data_dir))
 
 
-def parse_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event logs (every valid non-startup log) typed into columns, one row per delivery."""
+def parse_event_logs(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Every other valid log typed into columns, one row per delivery; invalid rows go to the quarantine table ``rejects``."""
+    log_rejects(spark, data_dir, rejects)
     return logs.parse_event_logs(tables.app_requests(spark, data_dir))
 
 
@@ -98,6 +107,12 @@ def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingest_quality_daily(tables.app_requests(spark, data_dir))
 
 
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC date and event-time stream, the events it ignores as late and how late they arrived."""
+    events = logs.parse_event_logs(tables.app_requests(spark, data_dir), ["ts", "log_date"])
+    return quality.late_events_daily(events, ["alert_stream", "event_counts_stream"])
+
+
 def log_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each top-level JSON member appears, per UTC day and topic."""
     return quality.log_field_inventory(tables.app_requests(spark, data_dir))

@@ -182,6 +182,27 @@ SELECT el.database, el.table_name, kv.name AS column, min(el.execute_ms) AS firs
        CAST(count(*) AS BIGINT) AS images, CAST(count(*) FILTER (WHERE kv.value IS NULL) AS BIGINT) AS null_values
 FROM el JOIN kv ON kv.seq = el.seq AND kv.pos = el.pos GROUP BY 1, 2, 3"""
 
+# Every change of the order table with the id, status and amount it carries.
+_ORDER_CHANGES_CTE = """,
+ch AS (SELECT el.seq, el.pos, el.execute_ms, el.event_type,
+         max(value) FILTER (WHERE name = 'id' AND (side = 'before') = coalesce(el.event_type = 'DELETE', false)) AS id,
+         max(value) FILTER (WHERE name = 'order_status' AND side = 'after') AS order_status,
+         max(value) FILTER (WHERE name = 'total_amount' AND side = 'after') AS total_amount
+       FROM el JOIN kv USING (seq, pos)
+       WHERE el.database = 'shop' AND el.table_name = 'order_info' GROUP BY 1, 2, 3, 4)
+"""
+ORDER_HISTORY_SQL = "WITH " + CHANGES_CTE.strip() + _ORDER_CHANGES_CTE + """
+SELECT * EXCLUDE (event_type) FROM (
+  SELECT id, seq, pos, order_status, TRY_CAST(total_amount AS DECIMAL(18,2)) AS total_amount, execute_ms AS valid_from_ms,
+         event_type, lead(execute_ms) OVER (PARTITION BY id ORDER BY seq, pos) AS valid_to_ms
+  FROM ch WHERE id IS NOT NULL) WHERE event_type IS DISTINCT FROM 'DELETE'"""
+ORDER_CANCELLATION_DAILY_SQL = "WITH " + ORDERS_CTE.strip() + _ORDER_CHANGES_CTE + """,
+lo AS (SELECT ob.*, EXISTS (SELECT 1 FROM ch WHERE ch.id = ob.id AND ch.seq > ob.seq
+                 AND (event_type = 'DELETE' OR event_type = 'UPDATE' AND ch.order_status = '1003')) AS lost FROM ob)
+SELECT create_date, count(*) AS orders, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS amount,
+       count(*) FILTER (WHERE lost) AS lost_orders, CAST(coalesce(sum(total_amount) FILTER (WHERE lost), 0) AS DECIMAL(38,2)) AS lost_amount
+FROM lo GROUP BY 1"""
+
 DEFAULT_DATABASE = "shop"
 FLATTEN_TABLES = ("order_info", "order_detail", "user_info")
 FLATTEN_OPERATIONS = ("INSERT", "UPDATE", "DELETE")
@@ -270,6 +291,16 @@ def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.order_status_funnel(changelog.order_table(entries), entries)
 
 
+def order_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """History table: every state an order went through, with the time it held."""
+    return written(changelog.order_history(_entries(spark, data_dir)), table or run_dir(spark, "order_history"))
+
+
+def order_cancellation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation date, gross orders and revenue next to those later cancelled or deleted."""
+    return changelog.cancellation_daily(_entries(spark, data_dir))
+
+
 def order_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 order amount per creation date."""
     paid = orders(spark, data_dir).where(F.col("total_amount").isNotNull())

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import sales
 from shoppulse.session import materialize
 from shoppulse.sources import tables
 
-SEARCH_DATE = "2024-03-05"
-SEARCH_KEYWORD = "widget"
-
-# DuckDB statement of the default search: every token of 'widget' is a token of the title.
+# DuckDB statement of a search for 'widget' on 2024-03-05: every token of 'widget' is a token of the title.
 _SEARCH = """
 sr AS (SELECT * FROM sale_detail
        WHERE dt = '2024-03-05'
          AND list_contains(string_split_regex(lower(sku_name), '\\s+'), 'widget'))
 """
 SALE_DETAIL_SEARCH_SQL = "WITH " + _SEARCH.strip() + " SELECT * FROM sr"
+SALE_DETAIL_LEVEL_SEARCH_SQL = "WITH " + _SEARCH.strip() + " SELECT * FROM sr WHERE user_level = 3"
 SALE_DETAIL_PAGE_SQL = "WITH " + _SEARCH.strip() + """
 SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY order_detail_id) AS BIGINT) AS row_no, * FROM sr)
 WHERE row_no BETWEEN 1 AND 20"""
@@ -58,40 +56,48 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.sale_detail(spark, data_dir)
 
 
-def sale_detail_search(spark: SparkSession, data_dir: str, date: str = SEARCH_DATE,
-                       keyword: str = SEARCH_KEYWORD) -> DataFrame:
-    """Order lines of a date whose product title contains every keyword."""
+def _found(spark: SparkSession, data_dir: str, date: str, keyword: str) -> DataFrame:
     return sales.search(_details(spark, data_dir), date, keyword)
 
 
-def sale_detail_total(spark: SparkSession, data_dir: str, date: str = SEARCH_DATE,
-                      keyword: str = SEARCH_KEYWORD) -> int:
-    """Total number of lines matching the search."""
-    return sale_detail_search(spark, data_dir, date, keyword).count()
+def _with_total(rows: DataFrame, total: Observation | None) -> DataFrame:
+    return rows.observe(total or "search", F.count(F.lit(1)).alias("total"))
+
+
+def sale_detail_search(spark: SparkSession, data_dir: str, date: str, keyword: str,
+                       total: Observation | None = None) -> DataFrame:
+    """Order lines of a date whose product title contains every keyword.
+
+    Their number is reported as the metric ``total`` once the result is computed.
+    """
+    return _with_total(_found(spark, data_dir, date, keyword), total)
+
+
+def sale_detail_level_search(spark: SparkSession, data_dir: str, date: str, keyword: str, level: int,
+                             total: Observation | None = None) -> DataFrame:
+    """The same for buyers of one level only."""
+    return _with_total(sales.with_level(_found(spark, data_dir, date, keyword), level), total)
 
 
-def sale_detail_page(spark: SparkSession, data_dir: str, date: str = SEARCH_DATE, keyword: str = SEARCH_KEYWORD,
+def sale_detail_page(spark: SparkSession, data_dir: str, date: str, keyword: str,
                      page_no: int = 1, size: int = 20) -> DataFrame:
     """One page of the search result in order_detail_id order."""
-    return sales.page(sale_detail_search(spark, data_dir, date, keyword), page_no, size)
+    return sales.page(_found(spark, data_dir, date, keyword), page_no, size)
 
 
-def sale_age_share(spark: SparkSession, data_dir: str, date: str = SEARCH_DATE,
-                   keyword: str = SEARCH_KEYWORD) -> DataFrame:
+def sale_age_share(spark: SparkSession, data_dir: str, date: str, keyword: str) -> DataFrame:
     """Search result split into buyer age bands."""
-    return sales.age_share(sale_detail_search(spark, data_dir, date, keyword))
+    return sales.age_share(_found(spark, data_dir, date, keyword))
 
 
-def sale_gender_share(spark: SparkSession, data_dir: str, date: str = SEARCH_DATE,
-                      keyword: str = SEARCH_KEYWORD) -> DataFrame:
+def sale_gender_share(spark: SparkSession, data_dir: str, date: str, keyword: str) -> DataFrame:
     """Search result split by stored gender code."""
-    return sales.gender_share(sale_detail_search(spark, data_dir, date, keyword))
+    return sales.gender_share(_found(spark, data_dir, date, keyword))
 
 
-def sale_level_share(spark: SparkSession, data_dir: str, date: str = SEARCH_DATE,
-                     keyword: str = SEARCH_KEYWORD) -> DataFrame:
+def sale_level_share(spark: SparkSession, data_dir: str, date: str, keyword: str) -> DataFrame:
     """Search result split by buyer level."""
-    return sales.level_share(sale_detail_search(spark, data_dir, date, keyword))
+    return sales.level_share(_found(spark, data_dir, date, keyword))
 
 
 def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +115,9 @@ def brand_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.brand_share(_details(spark, data_dir))
 
 
-def sale_detail_response(spark: SparkSession, data_dir: str, date: str = SEARCH_DATE,
-                         keyword: str = SEARCH_KEYWORD, page_no: int = 1, size: int = 20) -> DataFrame:
+def sale_detail_response(spark: SparkSession, data_dir: str, date: str, keyword: str, page_no: int = 1, size: int = 20) -> DataFrame:
     """The dashboard's single response: total, one page and two breakdowns as one JSON document."""
-    found = materialize(sale_detail_search(spark, data_dir, date, keyword))
+    found = materialize(_found(spark, data_dir, date, keyword))
     total = found.agg(F.count(F.lit(1))).scalar()
     rows = sales.page(found, page_no, size).agg(
         F.sort_array(F.collect_list(F.struct(*["row_no"] + sales.SALE_COLUMNS))).alias("detail")).scalar()

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.plans.alerts import alert_windows_cte
 from shoppulse.plans.logs import with_logs
 from shoppulse.plans.orders import (CHANGES_CTE, ORDER_AMOUNT_HOURLY_SQL, ORDER_BACKFILL_SQL,
-                                   ORDER_STATE_CURRENT_SQL)
+                                   ORDER_STATE_CURRENT_SQL, binlog_order_relay)
 from shoppulse.session import run_dir
-from shoppulse.sources.streams import table_stream
+from shoppulse.sources.streams import folder_topic, publish_folder, table_stream
 from shoppulse.streaming.collector import CollectorJob
 from shoppulse.streaming.dau import DauHourlyJob, DauJob
 from shoppulse.streaming.eventtime import AlertJob, EventCountJob
-from shoppulse.streaming.orders import OrderJob, OrderStateJob
+from shoppulse.streaming.orders import OrderJob, OrderStateJob, OrderTopicJob
 
 
 def collector_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,6 +49,15 @@ def order_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return job.table_rows(spark)
 
 
+def order_topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Order table built from the relay's messages: publish them to the order topic, then read the topic as a stream."""
+    root = run_dir(spark, "order_topic")
+    publish_folder(binlog_order_relay(spark, data_dir), f"{root}/topic")
+    job = OrderTopicJob(f"{root}/job")
+    job.run(folder_topic(spark, f"{root}/topic", max_files_per_trigger))
+    return job.table_rows(spark)
+
+
 def order_revenue_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly order revenue serving table, refreshed per micro-batch."""
     job = OrderJob(run_dir(spark, "order_revenue"), revenue=True)
@@ -94,7 +103,7 @@ FROM ot GROUP BY 1, 2""")
 DAU_HOURLY_STREAM_SQL = with_logs("""
 f AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY log_date, mid ORDER BY req_id) = 1)
 SELECT log_date, log_hour, CAST(count(*) AS BIGINT) AS dau FROM f GROUP BY 1, 2""")
-ORDER_STREAM_SQL = ORDER_BACKFILL_SQL
+ORDER_STREAM_SQL = ORDER_TOPIC_STREAM_SQL = ORDER_BACKFILL_SQL
 ORDER_REVENUE_STREAM_SQL = ORDER_AMOUNT_HOURLY_SQL
 ORDER_STATE_STREAM_SQL = ORDER_STATE_CURRENT_SQL
 

@@ -55,6 +55,11 @@ def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, folder) if n.startswith(prefix + "="))
 
 
+def last_finished(spark: SparkSession, root: str) -> int:
+    """Largest batch id that was written to the end, -1 when there is none."""
+    return max((b for b in _ids(spark, root, BATCH_COL) if path_exists(spark, f"{batch_path(root, b)}/_SUCCESS")), default=-1)
+
+
 def last_batch(spark: SparkSession, root: str) -> int | None:
     """Largest batch id written under ``root`` (None when nothing was written)."""
     ids = _ids(spark, root, BATCH_COL)

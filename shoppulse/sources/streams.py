@@ -38,6 +38,9 @@ def kafka_app_requests(spark: SparkSession, servers: str, topic: str, starting:
     The delivery id is derived from (partition, offset), the receive time is
     the broker timestamp and the body is the message value. Needs the Kafka
     connector on the classpath.
+
+    Jobs that ignore late events go by the order of the ids. They need a topic
+    with one partition, as events of a second one would look late.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting).load())
@@ -48,7 +51,37 @@ def kafka_app_requests(spark: SparkSession, servers: str, topic: str, starting:
         F.col("value").cast("string").alias("log_string"))
 
 
+def publish_folder(messages: DataFrame, folder: str, batch: int = 0) -> None:
+    """Append the ``value`` texts to a topic kept as files, in the order of their (seq, pos)."""
+    (messages.repartitionByRange("seq", "pos").sortWithinPartitions("seq", "pos").select("value")
+     .write.mode("overwrite").parquet(f"{folder}/batch_id={batch}"))
+
+
+def folder_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream such a topic's messages: ``value`` and its place, (seq, pos) being file and row.
+
+    A batch has fewer than a million files.
+    """
+    reader = spark.readStream.schema("value string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    part = lambda pattern: F.regexp_extract("_metadata.file_path", pattern, 1).cast("long")
+    return reader.parquet(f"{folder}/batch_id=*").select(
+        (part("batch_id=([0-9]+)") * 1_000_000 + part("/part-([0-9]+)")).alias("seq"),
+        F.col("_metadata.row_index").cast("int").alias("pos"), "value")
+
+
+def kafka_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+    """Stream a Kafka topic's messages in the same shape.
+
+    Messages with the same key share a partition, so their offsets order them.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting).load())
+    return raw.select(F.col("offset").alias("seq"), F.col("partition").alias("pos"), F.col("value").cast("string").alias("value"))
+
+
 def kafka_publish(rows: DataFrame, servers: str) -> None:
-    """Publish (topic, value) rows to Kafka, one message per row, no key."""
-    (rows.select("topic", "value").write.format("kafka")
+    """Publish (topic, value) rows to Kafka, one message per row, with ``key`` where the rows have one."""
+    (rows.select("topic", "value", *[c for c in rows.columns if c == "key"]).write.format("kafka")
      .option("kafka.bootstrap.servers", servers).save())

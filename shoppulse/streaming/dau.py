@@ -42,7 +42,7 @@ class DauJob:
         spark = batch.sparkSession
         rejects = logs.typed_logs(batch, dedup=False, keep_body=True).where(F.col("reason").isNotNull())
         keyed.write_batch(rejects.select(*logs.REJECT_COLUMNS), self.quarantine, batch_id)
-        startups = logs.startups_of(logs.typed_logs(batch, dedup=False))
+        startups = logs.startups(batch)
         row = F.struct(*[c for c in startups.columns if c not in ("log_date", "mid")])
         firsts = persisted(startups.groupBy("log_date", "mid")
                            .agg(F.min_by(row, F.col("req_id")).alias("r"), F.count(F.lit(1)).alias("startups"))
@@ -109,7 +109,7 @@ class DauHourlyJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        startups = logs.startups_of(logs.typed_logs(batch, dedup=False))
+        startups = logs.startups(batch)
         firsts = (startups.groupBy("log_date", "mid")
                   .agg(F.min_by(F.struct("req_id", "log_hour"), F.col("req_id")).alias("f"))
                   .select("log_date", "mid", F.col("f.req_id").alias("req_id"), F.col("f.log_hour").alias("log_hour")))

@@ -105,8 +105,7 @@ class EventTimeJob:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried, prev_bound, recent = self._progress(spark, batch_id - 1)
-        ev = persisted(logs.events_of(logs.typed_logs(batch))
-                       .select("req_id", "mid", "uid", "evid", "itemid", "ts"))
+        ev = persisted(logs.parse_event_logs(batch, ["mid", "uid", "evid", "itemid", "ts"]))
         try:
             batch_max = ev.agg(F.max("ts")).first()[0]
             flagged = flag_late(ev, "req_id", "ts", self.late_ms, carried=carried)

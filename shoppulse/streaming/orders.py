@@ -46,14 +46,19 @@ class OrderJob:
         self.checkpoint = f"{root}/_checkpoint"
         self.database = database
 
+    def candidates(self, batch: DataFrame) -> DataFrame:
+        """The batch's orders as texts, with the reason where one cannot be stored."""
+        return changelog.order_candidates(batch, self.database)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cand = persisted(changelog.order_candidates(batch, self.database))
+        # Phones are masked first, as a cached batch may spill to disk.
+        rows = persisted(changelog.to_order_table(self.candidates(batch)))
         try:
-            rejects = (cand.where(F.col("reason").isNotNull())
+            rejects = (rows.where(F.col("reason").isNotNull())
                        .select("seq", "pos", F.col("id").alias("order_id"), "reason").dropDuplicates(["seq", "pos"]))
             keyed.write_batch(rejects, self.quarantine, batch_id)
-            accepted = changelog.to_order_table(cand.where(F.col("reason").isNull()).drop("reason"))
+            accepted = rows.where(F.col("reason").isNull()).drop("reason")
             keyed.write_batch(accepted, self.table, batch_id, partition_by=["create_date"], cluster_by=["id"])
             if self.revenue:
                 self._refresh_revenue(spark, accepted, batch_id)
@@ -66,7 +71,7 @@ class OrderJob:
                     keyed.compact(spark, self.revenue, REVENUE_SCHEMA, batch_id,
                                   keyed.winners(["create_date", "create_hour"], ["batch_id"]))
         finally:
-            cand.unpersist()
+            rows.unpersist()
 
     def _refresh_revenue(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> None:
         """Rewrite the revenue of all dates that the batch's orders have now or had before.
@@ -107,6 +112,16 @@ class OrderJob:
         return keyed.latest(rows, ["create_date", "create_hour"], ["batch_id"]).where("orders > 0").drop("batch_id")
 
 
+class OrderTopicJob(OrderJob):
+    """The same from the relay's messages on the order topic; of an id's messages the last one counts."""
+
+    def candidates(self, batch: DataFrame) -> DataFrame:
+        return changelog.message_candidates(batch)
+
+    def run(self, stream: DataFrame, available_now: bool = True):
+        return run_foreach_batch(stream, self.handle, self.checkpoint, "order_topic", available_now)
+
+
 class OrderStateJob:
     """Every insert, update and delete merged into one current row per order id.
 
@@ -172,7 +187,7 @@ class RelayJob:
         if self.kafka_servers:
             from shoppulse.sources.streams import kafka_publish
 
-            kafka_publish(messages.select(F.lit(self.topic).alias("topic"), "value"), self.kafka_servers)
+            kafka_publish(messages.select(F.lit(self.topic).alias("topic"), "value", F.get_json_object("value", "$.id").alias("key")), self.kafka_servers)
         if keyed.due(batch_id, self.compact_every):
             keyed.compact(batch.sparkSession, self.table, RELAY_SCHEMA, batch_id,
                           keyed.winners(["seq", "pos"], ["batch_id"]))

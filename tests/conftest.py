@@ -27,6 +27,11 @@ def mid_dir(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return f"{data_root}/odd"

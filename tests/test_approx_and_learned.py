@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from shoppulse.operators import activity, logs, scoring
+from shoppulse.operators import activity, logs
 from shoppulse.plans import activity as activity_jobs
 from shoppulse.plans import alerts as alert_jobs
 from shoppulse.plans import orders as order_jobs
@@ -50,14 +51,9 @@ def test_heavy_hitters_bounds(spark, mid_dir):
     assert all(counts[i] > 0.009 * n and abs(e - counts[i]) <= 0.001 * n for i, e in got.items())
 
 
-def test_device_score_held_out_auc(spark, mid_dir):
-    scores = alert_jobs.abuse_device_classifier(spark, mid_dir).cache()
-    rows = scores.collect()
+def test_device_score_held_out_auc(spark, large_dir):
+    quality = Observation()
+    rows = alert_jobs.abuse_device_classifier(spark, large_dir, quality).collect()
     assert len(rows) == len({r["mid"] for r in rows})
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
-    reviews = tables.alert_reviews(spark, mid_dir)
-    labels = scoring.latest_verdicts(reviews.where(F.col("verdict").isNotNull())).collect()
-    per_class = {v: sum(1 for r in labels if r["verdict"] == v) for v in ("abuse", "legit")}
-    auc = scoring.held_out_auc(scores, reviews)
-    if min(per_class.values()) >= 25:
-        assert auc is not None and auc >= 0.8
+    assert quality.get["roc_area"] >= 0.8

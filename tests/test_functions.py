@@ -118,7 +118,7 @@ def test_lower_median_is_exact(spark):
     for n in (1, 2, 7, 1000, 1001):
         values = rnd.sample(range(10**9), n)
         df = spark.createDataFrame([(v,) for v in values + values[: n // 3]], "seq long")
-        assert lower_median(df, "seq", accuracy=20) == sorted(values)[(n + 1) // 2 - 1]
+        assert lower_median(df, "seq", intervals=20) == sorted(values)[(n + 1) // 2 - 1]
 
 
 def test_dau_rows_ignore_redeliveries(spark, small_dir):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoppulse.operators import reports, sales
@@ -13,6 +14,17 @@ from shoppulse.plans import sales as sale_jobs
 from shoppulse.sources import tables
 
 
+SEARCH = {"date": "2024-03-05", "keyword": "widget"}
+
+
+def total_of(search, *args, **kw):
+    """The number of matches that a search reports."""
+    total = Observation()
+    rows = search(*args, **kw, total=total).collect()
+    assert total.get["total"] == len(rows)
+    return len(rows)
+
+
 @pytest.fixture(scope="module")
 def serving(spark, small_dir):
     return dashboard.build_serving_tables(spark, small_dir).read(spark)
@@ -63,25 +75,25 @@ def test_search_laws(spark, small_dir):
 
 
 def test_paging(spark, small_dir):
-    p1 = sale_jobs.sale_detail_page(spark, small_dir, page_no=1, size=20).collect()
-    p3 = sale_jobs.sale_detail_page(spark, small_dir, page_no=3, size=20).collect()
-    total = sale_jobs.sale_detail_total(spark, small_dir)
+    p1 = sale_jobs.sale_detail_page(spark, small_dir, **SEARCH, page_no=1, size=20).collect()
+    p3 = sale_jobs.sale_detail_page(spark, small_dir, **SEARCH, page_no=3, size=20).collect()
+    total = total_of(sale_jobs.sale_detail_search, spark, small_dir, **SEARCH)
     assert [r["row_no"] for r in p1] == list(range(1, min(20, total) + 1))
     assert len(p3) == max(0, min(20, total - 40))
     with pytest.raises(ValueError):
-        sale_jobs.sale_detail_page(spark, small_dir, page_no=0)
+        sale_jobs.sale_detail_page(spark, small_dir, **SEARCH, page_no=0)
 
 
 def test_age_bands_always_four(spark, small_dir):
-    rows = sale_jobs.sale_age_share(spark, small_dir, keyword="no-such-token-anywhere").collect()
+    rows = sale_jobs.sale_age_share(spark, small_dir, "2024-03-05", "no-such-token-anywhere").collect()
     assert sorted(r["band"] for r in rows) == sorted(sales.AGE_BANDS)
     assert all(r["rows"] == 0 and r["share"] is None for r in rows)
 
 
 def test_response_document(spark, small_dir):
-    row = sale_jobs.sale_detail_response(spark, small_dir).collect()[0]
+    row = sale_jobs.sale_detail_response(spark, small_dir, **SEARCH).collect()[0]
     doc = json.loads(row["response"])
-    assert doc["total"] == row["total"] == sale_jobs.sale_detail_total(spark, small_dir)
+    assert doc["total"] == row["total"] == total_of(sale_jobs.sale_detail_search, spark, small_dir, **SEARCH)
     assert len(doc["detail"]) == min(20, row["total"]) and len(doc["stat"]) == 2
 
 
@@ -100,3 +112,11 @@ def test_merging_a_slice_again_changes_nothing(spark, small_dir, tmp_path):
     assert sorted(tuple(r) for r in merge.read_table(spark, root).collect()) == once
     full = sorted(tuple(r) for r in changelog.order_table(entries).collect())
     assert once == full
+
+
+def test_level_counts_add_up(spark, small_dir):
+    found = sale_jobs.sale_detail_search(spark, small_dir, **SEARCH).collect()
+    by_level = [total_of(sale_jobs.sale_detail_level_search, spark, small_dir, **SEARCH, level=n) for n in range(1, 11)]
+    assert sum(by_level) == sum(r["user_level"] in range(1, 11) for r in found) > 0
+    with pytest.raises(ValueError):
+        sale_jobs.sale_detail_level_search(spark, small_dir, **SEARCH, level=11)
