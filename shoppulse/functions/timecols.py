@@ -28,6 +28,17 @@ def utc_hour(ms: Column | str) -> Column:
     return F.lpad(F.floor(F.pmod(ms, F.lit(DAY_MS)) / F.lit(HOUR_MS)).cast("string"), 2, "0")
 
 
+def full_years(since: Column | str, until: Column | str) -> Column:
+    """Full years between two 'yyyy-MM-dd' texts, null unless both are dates."""
+    def date(text: Column | str) -> Column:
+        text = F.col(text) if isinstance(text, str) else text
+        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+    a, b = date(since), date(until)
+    before = F.month(b) * 100 + F.day(b) < F.month(a) * 100 + F.day(a)
+    return F.year(b) - F.year(a) - before.cast("int")
+
+
 def check_date(value: str) -> str:
     """Validate a 'yyyy-MM-dd' argument; a malformed date is an error."""
     import datetime

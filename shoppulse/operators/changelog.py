@@ -258,6 +258,24 @@ def user_state(entries: DataFrame, database: str = "shop") -> DataFrame:
                     a["birthday"].alias("birthday"), a["gender"].alias("gender")))
 
 
+def user_changes(entries: DataFrame, database: str = "shop") -> DataFrame:
+    """Every change of a buyer profile with its position; ``deleted`` marks removals."""
+    changes = order_changes(entries, database, table="user_info").where(F.col("id").isNotNull())
+    a = F.col("a")
+    return changes.select("id", strict_int(a["user_level"]).alias("user_level"), a["birthday"].alias("birthday"),
+                          a["gender"].alias("gender"), "seq", "pos",
+                          F.coalesce(F.col("event_type") == "DELETE", F.lit(False)).alias("deleted"))
+
+
+def inserted_lines(entries: DataFrame, database: str = "shop") -> DataFrame:
+    """Every inserted order line with its position; price and units are null where they are no plain numbers."""
+    rows = change_rows(select_entries(entries, database, ["order_detail"], ["INSERT"]), dedup=False)
+    a = F.col("a")
+    return rows.select("seq", "pos", image_map("after").alias("a")).where(a["id"].isNotNull()).select(
+        *[a[c].alias(c) for c in ("id", "order_id", "sku_id", "sku_name")],
+        strict_amount(a["order_price"]).alias("sku_price"), strict_int(a["sku_num"], "long").alias("sku_num"), "seq", "pos")
+
+
 def detail_units_by_sku(entries: DataFrame, database: str = "shop") -> DataFrame:
     """Units and revenue per product and creation day from inserted order lines."""
     rows = change_rows(select_entries(entries, database, ["order_detail"], ["INSERT"]), dedup=False)

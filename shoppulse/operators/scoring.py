@@ -13,7 +13,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,16 +56,23 @@ def device_features(requests: DataFrame) -> DataFrame:
         F.log1p("coupons").alias("log_coupons"))
 
 
-def _model(train: DataFrame):
+def fit(train: DataFrame, features: list[str]):
     """Logistic regression on the assembled features (standardized inside the solver)."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30, tol=1e-5)
     return Pipeline(stages=[assembler, lr]).fit(train)
 
 
-def _score(model, rows: DataFrame) -> DataFrame:
-    out = model.transform(rows)
-    return out.select("mid", vector_to_array("probability")[1].alias("score"))
+def score(model, rows: DataFrame) -> DataFrame:
+    """``mid`` and the probability of label 1, as a plain expression of the learned weights.
+
+    The model itself refers to the session that trained it and can't always be
+    sent to executors.
+    """
+    assembler, regression = model.stages
+    terms = [F.col(name) * float(weight) for name, weight in zip(assembler.getInputCols(), regression.coefficients, strict=True)]
+    margin = sum(terms, F.lit(float(regression.intercept)))
+    return rows.select("mid", (1 / (1 + F.exp(-margin))).alias("score"))
 
 
 def abuse_device_classifier(requests: DataFrame, reviews: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -87,26 +93,26 @@ def abuse_device_classifier(requests: DataFrame, reviews: DataFrame, folds: int
     present = {(r["fold"], r["label"]) for r in labeled.select("fold", "label").distinct().collect()}
     classes = {lab for _, lab in present}
 
-    def fit(k: int | None):
+    def fit_fold(k: int | None):
         train = labeled if k is None else labeled.where(F.col("fold") != k)
         train_classes = {lab for f, lab in present if f != k} if k is not None else classes
         if len(train_classes) < 2:
             return k, None
-        return k, _model(train)
+        return k, fit(train, FEATURES)
 
     plan = [k for k in range(folds) if any(f == k for f, _ in present)] + [None]
     with ThreadPoolExecutor(max_workers=len(plan)) as pool:
-        models = dict(pool.map(fit, plan))
+        models = dict(pool.map(fit_fold, plan))
     parts = []
     for k, model in models.items():
         if k is None:
             rows = feats.join(labels, "mid", "left_anti")
-            scored = (_score(model, rows) if model is not None
+            scored = (score(model, rows) if model is not None
                       else rows.select("mid", F.lit(0.5).alias("score")))
             parts.append(scored.withColumn("labeled", F.lit(False)))
         else:
             held = labeled.where(F.col("fold") == k)
-            scored = _score(model, held) if model is not None else held.select("mid", F.lit(0.5).alias("score"))
+            scored = score(model, held) if model is not None else held.select("mid", F.lit(0.5).alias("score"))
             parts.append(scored.withColumn("labeled", F.lit(True)))
     out = parts[0]
     for p in parts[1:]:
@@ -118,8 +124,12 @@ def held_out_auc(scores: DataFrame, reviews: DataFrame) -> float | None:
     """ROC area of the held-out scores of labeled devices against their labels."""
     labels = (latest_verdicts(reviews.where(F.col("verdict").isNotNull()))
               .select("mid", F.when(F.col("verdict") == "abuse", 1.0).otherwise(0.0).alias("label")))
-    joined = scores.where("labeled").join(labels, "mid")
-    if joined.select("label").distinct().count() < 2:
+    return roc_area(scores.where("labeled").join(labels, "mid"))
+
+
+def roc_area(scored: DataFrame) -> float | None:
+    """ROC area of ``score`` against ``label``; null unless both labels occur."""
+    if scored.select("label").distinct().count() < 2:
         return None
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC")
-    return float(ev.evaluate(joined))
+    return float(ev.evaluate(scored))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from shoppulse.operators import activity, logs
+from shoppulse.operators import activity, logs, returning
 from shoppulse.plans.logs import with_logs
-from shoppulse.session import run_dir, written
+from shoppulse.session import materialize, run_dir, written
 from shoppulse.sources import tables
 
 
@@ -148,3 +149,15 @@ def dau_approx_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct devices with a startup in the 7 days ending on each UTC date."""
     return activity.rolling_active_devices(_startups(spark, data_dir), 7)
+
+
+def device_return_score(spark: SparkSession, data_dir: str, date: str, quality: Observation | None = None) -> DataFrame:
+    """Chance of every device known before ``date`` to start the app again in the week from then on.
+
+    The ROC area against what the devices then did is reported as the metric
+    ``roc_area`` (null unless some came back and some did not).
+    """
+    requests = tables.app_requests(spark, data_dir)
+    scores = materialize(returning.device_return_score(requests, date))
+    area = F.lit(returning.return_roc_area(scores, requests, date)).cast("double")
+    return scores.observe(quality or "return_score", F.max(area).alias("roc_area"))

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.plans.alerts import alert_windows_cte
 from shoppulse.plans.logs import with_logs
 from shoppulse.plans.orders import (CHANGES_CTE, ORDER_AMOUNT_HOURLY_SQL, ORDER_BACKFILL_SQL,
-                                   ORDER_STATE_CURRENT_SQL, binlog_order_relay)
+                                   ORDER_STATE_CURRENT_SQL, USER_INFO_CURRENT_SQL, binlog_order_relay, with_orders)
 from shoppulse.session import run_dir
 from shoppulse.sources.streams import folder_topic, publish_folder, table_stream
 from shoppulse.streaming.collector import CollectorJob
 from shoppulse.streaming.dau import DauHourlyJob, DauJob
 from shoppulse.streaming.eventtime import AlertJob, EventCountJob
 from shoppulse.streaming.orders import OrderJob, OrderStateJob, OrderTopicJob
+from shoppulse.streaming.saledetail import SaleDetailJob
 
 
 def collector_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,6 +73,13 @@ def order_state_stream(spark: SparkSession, data_dir: str, max_files_per_trigger
     return job.table_rows(spark)
 
 
+def sale_detail_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Index of order lines with their order and buyer, as the sale search reads it."""
+    job = SaleDetailJob(run_dir(spark, "sale_detail"))
+    job.run(table_stream(spark, data_dir, "binlog_entries", max_files_per_trigger))
+    return job.table_rows(spark)
+
+
 def alert_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Coupon-abuse alerts over sliding windows with a 30 s lateness bound."""
     job = AlertJob(run_dir(spark, "alerts"))
@@ -106,6 +114,23 @@ SELECT log_date, log_hour, CAST(count(*) AS BIGINT) AS dau FROM f GROUP BY 1, 2"
 ORDER_STREAM_SQL = ORDER_TOPIC_STREAM_SQL = ORDER_BACKFILL_SQL
 ORDER_REVENUE_STREAM_SQL = ORDER_AMOUNT_HOURLY_SQL
 ORDER_STATE_STREAM_SQL = ORDER_STATE_CURRENT_SQL
+SALE_DETAIL_STREAM_SQL = with_orders("us AS (" + USER_INFO_CURRENT_SQL + """),
+ln AS (
+  SELECT el.seq, el.pos, max(value) FILTER (WHERE name = 'id') AS id, max(value) FILTER (WHERE name = 'order_id') AS order_id,
+    max(value) FILTER (WHERE name = 'sku_id') AS sku_id, max(value) FILTER (WHERE name = 'sku_name') AS sku_name,
+    max(value) FILTER (WHERE name = 'order_price') AS price, max(value) FILTER (WHERE name = 'sku_num') AS num
+  FROM el JOIN kv ON kv.seq = el.seq AND kv.pos = el.pos AND kv.side = 'after'
+  WHERE el.database = 'shop' AND el.table_name = 'order_detail' AND el.event_type = 'INSERT' GROUP BY 1, 2),
+ll AS (SELECT * FROM ln WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, pos DESC) = 1),
+bd AS (SELECT *, CASE WHEN regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(birthday AS DATE) END AS born FROM us),
+j AS (SELECT ll.*, ob.user_id, ob.province_id, ob.create_date, TRY_CAST(ob.create_date AS DATE) AS d, bd.born, bd.gender, bd.user_level
+      FROM ll JOIN ob ON ob.id = ll.order_id LEFT JOIN bd ON bd.id = ob.user_id)
+SELECT id AS order_detail_id, order_id, user_id, sku_id, gender AS user_gender,
+  CAST(year(d) - year(born) - CASE WHEN (month(d), day(d)) < (month(born), day(born)) THEN 1 ELSE 0 END AS INTEGER) AS user_age,
+  user_level,
+  CASE WHEN regexp_full_match(price, '[+-]?[0-9]+([.][0-9]{1,2})?') THEN TRY_CAST(price AS DECIMAL(18,2)) END AS sku_price, sku_name,
+  CASE WHEN regexp_full_match(num, '[+-]?[0-9]+') THEN TRY_CAST(num AS BIGINT) END AS sku_num, province_id, create_date AS dt
+FROM j""")
 
 
 # Inserted shop.order_info elements and their after-image pairs (last pair of a name wins).

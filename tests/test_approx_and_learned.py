@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -57,3 +58,20 @@ def test_device_score_held_out_auc(spark, large_dir):
     assert len(rows) == len({r["mid"] for r in rows})
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
     assert quality.get["roc_area"] >= 0.8
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_return_score_ranks_devices_that_come_back(spark, data_root, size):
+    quality = Observation()
+    rows = activity_jobs.device_return_score(spark, f"{data_root}/{size}", "2024-03-08", quality).collect()
+    known = logs.typed_logs(tables.app_requests(spark, f"{data_root}/{size}"), columns=["mid", "log_date"]).where(
+        "reason IS NULL AND log_date < '2024-03-08'").select("mid").distinct()
+    assert sorted(r["mid"] for r in rows) == sorted(r["mid"] for r in known.collect())
+    assert all(0.0 <= r["score"] <= 1.0 for r in rows)
+    assert quality.get["roc_area"] >= 0.7
+
+
+def test_return_score_without_history(spark, small_dir):
+    assert activity_jobs.device_return_score(spark, small_dir, "2024-03-01").count() == 0
+    first_day = activity_jobs.device_return_score(spark, small_dir, "2024-03-02")
+    assert {r["score"] for r in first_day.collect()} == {0.5}

@@ -11,6 +11,7 @@ from shoppulse.sources.tables import SCHEMAS
 from shoppulse.streaming.collector import CollectorJob
 from shoppulse.streaming.dau import DauHourlyJob, DauJob
 from shoppulse.streaming.orders import OrderJob, OrderStateJob, RelayJob
+from shoppulse.streaming.saledetail import SaleDetailJob
 
 DAY = 86_400_000
 START = 19_800 * DAY  # a midnight
@@ -107,3 +108,26 @@ def test_revenue_follows_an_order_to_its_new_date(spark, tmp_path):
     job.handle(entries(order(3, "x", "2024-03-02 10:00:00")), 1)
     found = {(r["create_date"], r["create_hour"]): (r["orders"], str(r["amount"])) for r in job.revenue_rows(spark).collect()}
     assert found == {("2024-03-01", "09"): (1, "5.00"), ("2024-03-02", "10"): (1, "5.00")}
+
+
+def change(seq, table, event="INSERT", **image):
+    named = [{"name": k, "value": v} for k, v in image.items()]
+    row = {"before": named, "after": None} if event == "DELETE" else {"before": None, "after": named}
+    return {"seq": seq, "log_file": "f", "execute_ms": START, "database": "shop", "table_name": table,
+            "entry_type": "ROWDATA", "event_type": event, "rows": [row]}
+
+
+def test_sale_details_follow_late_orders_and_profiles(spark, tmp_path):
+    line = lambda seq, order_id: change(seq, "order_detail", id="l1", order_id=order_id, sku_name="Lamp", order_price="2.505", sku_num="3")
+    placed = lambda seq, order_id: change(seq, "order_info", id=order_id, user_id="u", create_time="2024-03-01 10:00:00", total_amount="5")
+    buyer = lambda seq, **more: change(seq, "user_info", id="u", gender="F", user_level="2", birthday="2000-03-02", **more)
+    steps = [([line(1, "o1")], None), ([placed(2, "o1")], ("o1", None, None)), ([buyer(3)], ("o1", "F", 23)),
+             ([line(4, "o2")], None), ([line(0, "o1")], None), ([placed(5, "o2")], ("o2", "F", 23)),
+             ([buyer(6, event="DELETE")], ("o2", None, None))]
+    job = SaleDetailJob(str(tmp_path / "job"), compact_every=3)
+    for number, (entries, wanted) in enumerate(steps):
+        for _ in range(2 if number % 3 == 0 else 1):  # the second time as a repeated batch
+            job.handle(spark.createDataFrame(entries, SCHEMAS["binlog_entries"]), number)
+        found = [(r["order_id"], r["user_gender"], r["user_age"]) for r in job.table_rows(spark).collect()]
+        assert found == ([wanted] if wanted else []), number
+    assert [(r["sku_price"], r["sku_num"], r["dt"]) for r in job.table_rows(spark).collect()] == [(None, 3, "2024-03-01")]

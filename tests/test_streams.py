@@ -13,6 +13,7 @@ from shoppulse.streaming.collector import CollectorJob
 from shoppulse.streaming.dau import DauHourlyJob, DauJob
 from shoppulse.streaming.eventtime import AlertJob, EventCountJob
 from shoppulse.streaming.orders import OrderJob, OrderStateJob
+from shoppulse.streaming.saledetail import SaleDetailJob
 from tests.compare import diff, duck_rows
 
 PARTS = 4
@@ -50,7 +51,8 @@ def _run(spark, job, folder, table, finite=True):
     (EventCountJob, "app_requests", stream_jobs.EVENT_COUNTS_STREAM_SQL),
     (DauHourlyJob, "app_requests", stream_jobs.DAU_HOURLY_STREAM_SQL),
     (OrderStateJob, "binlog_entries", stream_jobs.ORDER_STATE_STREAM_SQL),
-], ids=["alerts", "event_counts", "dau_hourly", "order_state"])
+    (SaleDetailJob, "binlog_entries", stream_jobs.SALE_DETAIL_STREAM_SQL),
+], ids=["alerts", "event_counts", "dau_hourly", "order_state", "sale_detail"])
 def test_micro_batches_equal_definition(spark, landed, duck_odd, tmp_path, job_cls, table, sql):
     job = job_cls(str(tmp_path / "job"))
     _run(spark, job, landed, table)
@@ -63,7 +65,8 @@ def test_micro_batches_equal_definition(spark, landed, duck_odd, tmp_path, job_c
     (AlertJob, "app_requests", stream_jobs.ALERT_STREAM_SQL),
     (DauHourlyJob, "app_requests", stream_jobs.DAU_HOURLY_STREAM_SQL),
     (OrderStateJob, "binlog_entries", stream_jobs.ORDER_STATE_STREAM_SQL),
-], ids=["alerts", "dau_hourly", "order_state"])
+    (SaleDetailJob, "binlog_entries", stream_jobs.SALE_DETAIL_STREAM_SQL),
+], ids=["alerts", "dau_hourly", "order_state", "sale_detail"])
 def test_compacted_tables_read_the_same(spark, landed, duck_odd, tmp_path, job_cls, table, sql):
     job = job_cls(str(tmp_path / "job"), compact_every=2)
     _run(spark, job, landed, table)
