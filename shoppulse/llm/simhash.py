@@ -6,15 +6,17 @@ bits: 1 where it lies within 2 bits of a codeword, else 6. Two words that
 differ in at most 2 bits then always share a codeword.
 
 A 64-bit fingerprint is cut into three segments. If two fingerprints differ in
-at most 4 bits, the two segments with the fewest differences have at most 2
-in all, so a key made of both their codewords is shared. Fingerprints that
-share a key are compared bit by bit.
+at most 4 bits, then either one segment is equal and another differs in at
+most 2 bits, or no segment differs in more than 2. So they share a key made of
+a whole segment and a codeword of another, or one made of three codewords.
+Such keys have 33 bits and more, so that few unrelated fingerprints meet even
+in a corpus of billions. Those that share a key are compared bit by bit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pandas as pd
@@ -93,19 +95,23 @@ def nearby_errors() -> np.ndarray:
 
 
 def candidate_keys(prints: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row of ``prints``, key) for every pair of segments and every pair of codewords near them."""
-    near, fresh = [], []
+    """(row of ``prints``, key) for every segment with a codeword near another, and every three codewords near all."""
+    whole, near, fresh = [], [], []
     for start, length in SEGMENTS:
         words = (prints.view(np.uint64) >> np.uint64(start)).astype(np.int64) & ((1 << length) - 1)
         found = errors[remainders(words)]
+        whole.append(words)
         near.append((words[:, None] ^ found) >> CHECK_BITS)
         fresh.append(np.column_stack([np.ones(len(found), bool), found[:, 1:] != found[:, :1]]))
     rows, keys = [], []
-    for number, (i, j) in enumerate(combinations(range(len(SEGMENTS)), 2)):
-        for x, y in product(range(errors.shape[1]), repeat=2):
-            at = np.flatnonzero(fresh[i][:, x] & fresh[j][:, y])
-            rows.append(at)
-            keys.append(number << 24 | near[i][at, x] << 12 | near[j][at, y])
+    for number, (i, j) in enumerate(permutations(range(len(SEGMENTS)), 2), start=1):
+        at, x = np.nonzero(fresh[j])
+        rows.append(at)
+        keys.append(number << 36 | whole[i][at] << 12 | near[j][at, x])
+    for x, y, z in product(range(errors.shape[1]), repeat=3):
+        at = np.flatnonzero(fresh[0][:, x] & fresh[1][:, y] & fresh[2][:, z])
+        rows.append(at)
+        keys.append(near[0][at, x] << 24 | near[1][at, y] << 12 | near[2][at, z])
     return np.concatenate(rows), np.concatenate(keys)
 
 
@@ -169,10 +175,10 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
             for at in range(0, len(values), 2000):
                 part = values[at: at + 2000]
                 rows, keys = candidate_keys(part, errors)
-                yield pd.DataFrame({"key": keys.astype(np.int32), "print": part[rows]})
+                yield pd.DataFrame({"key": keys, "print": part[rows]})
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_keys, open_prints = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        open_keys, open_prints = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for batch in batches:
             keys, prints = batch["key"].to_numpy(), batch["print"].to_numpy()
             if not len(keys):
@@ -191,7 +197,7 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
         a, b = links(keys, prints, max_bits)
         return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
-    return (prints.mapInPandas(keyed, "key int, print long").repartition("key").sortWithinPartitions("key")
+    return (prints.mapInPandas(keyed, "key long, print long").repartition("key").sortWithinPartitions("key")
             .mapInPandas(compared, "a long, b long").distinct())
 
 

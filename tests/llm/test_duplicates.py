@@ -66,6 +66,16 @@ def test_near_duplicates(docs, by_id):
     assert {r["doc_id"] for r in kept.collect()} == set(component.values())
 
 
+def test_fingerprints_within_four_bits_share_a_key():
+    errors, random = simhash.nearby_errors(), np.random.default_rng(5)
+    ones = random.integers(0, 2**64, 4000, np.uint64)
+    others = ones.copy()
+    for flipped in range(4):
+        others ^= np.uint64(1) << random.integers(0, 64, len(ones), np.uint64)
+    keys = [set(zip(*map(np.ndarray.tolist, simhash.candidate_keys(p.view(np.int64), errors)))) for p in (ones, others)]
+    assert {row for row, _ in keys[0] & keys[1]} == set(range(len(ones)))
+
+
 def test_fingerprints_within_four_bits_share_a_key_and_random_ones_are_linked_as_by_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.integers(-2**63, 2**63 - 1, 40)
