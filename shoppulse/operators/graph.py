@@ -7,8 +7,6 @@ the lineage so a lost executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,9 +68,10 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
 
     Spreading the mass of pages without out-edges evenly only scales all
     ranks, so each round passes rank along edges alone (one join and one
-    aggregate), and the result is scaled to sum 1 at the end. A round shrinks
-    the error by ``damping``, which fixes their number: it does not depend on
-    the graph. Lineage is cut every ``rounds_per_cut`` rounds.
+    aggregate), and the result is scaled to sum 1 at the end. Every
+    ``rounds_per_cut`` rounds the lineage is cut. As each round shrinks the
+    error by at least ``damping``, what the ranks moved since the last cut
+    bounds what is still missing; below ``tol`` of all rank the rounds end.
     """
     e = edges.select(F.col(src).alias("q"), F.col(dst).alias("p"), F.col(weight).cast("double").alias("w"))
     out = e.groupBy("q").agg(F.sum("w").alias("out"))
@@ -80,11 +79,15 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     trans = written(e.join(out, "q").select("q", "p", (F.lit(damping) * F.col("w") / F.col("out")).alias("share")),
                     run_dir(edges.sparkSession, "page_flow"))
     base = _cut(trans.select(F.col("q").alias("page")).union(trans.select("p")).distinct().withColumn("rank", F.lit(1 - damping)))
-    ranks = base
-    for done in range(1, math.ceil(math.log(tol) / math.log(damping)) + 1):
-        passed = ranks.join(trans, ranks["page"] == trans["q"]).select("p", F.col("rank") * F.col("share"))
-        ranks = base.union(passed).groupBy("page").agg(F.sum("rank").alias("rank"))
-        if done % rounds_per_cut == 0:
-            ranks = _cut(ranks)
-    ranks = _cut(ranks)
+    ranks, shrink = base.withColumn("rank", F.lit(1.0)), damping ** rounds_per_cut
+    missing, total = 1.0, 1.0
+    while missing > tol * total:
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(rounds_per_cut):
+            passed = ranks.join(trans, ranks["page"] == trans["q"]).select("p", F.col("rank") * F.col("share"))
+            ranks = base.union(passed).groupBy("page").agg(F.sum("rank").alias("rank"))
+        ranks = _cut(ranks)
+        moved, total = ranks.join(before, "page").agg(
+            F.coalesce(F.sum(F.abs(F.col("rank") - F.col("before"))), F.lit(0.0)), F.coalesce(F.sum("rank"), F.lit(0.0))).first()
+        missing = moved * shrink / (1 - shrink)
     return ranks.select("page", (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("rank"))

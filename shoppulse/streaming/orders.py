@@ -93,7 +93,7 @@ class OrderJob:
 
     def run(self, stream: DataFrame, available_now: bool = True):
         return run_foreach_batch(inserted_orders(stream, self.database), self.handle, self.checkpoint,
-                                 "orders", available_now)
+                                 "order_revenue" if self.revenue else "orders", available_now)
 
     def _orders(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         rows = keyed.read_batches(spark, self.table, _ORDER_ROW, upto=upto,
