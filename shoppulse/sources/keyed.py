@@ -19,6 +19,7 @@ itself. Those stay, as a reader may still need them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +56,9 @@ def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, folder) if n.startswith(prefix + "="))
 
 
-def last_finished(spark: SparkSession, root: str) -> int:
-    """Largest batch id that was written to the end, -1 when there is none."""
-    return max((b for b in _ids(spark, root, BATCH_COL) if path_exists(spark, f"{batch_path(root, b)}/_SUCCESS")), default=-1)
+def last_finished(spark: SparkSession, root: str, upto: float = math.inf) -> int:
+    """Largest batch id up to ``upto`` that was written to the end, -1 when there is none."""
+    return max((b for b in _ids(spark, root, BATCH_COL) if b <= upto and path_exists(spark, f"{batch_path(root, b)}/_SUCCESS")), default=-1)
 
 
 def last_batch(spark: SparkSession, root: str) -> int | None:

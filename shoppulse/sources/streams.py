@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from shoppulse.session import path_exists
 from shoppulse.sources.tables import SCHEMAS
 
+#: Low bits of a Kafka delivery id that hold the offset; the partition is above them.
+OFFSET_BITS = 40
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,13 +42,13 @@ def kafka_app_requests(spark: SparkSession, servers: str, topic: str, starting:
     the broker timestamp and the body is the message value. Needs the Kafka
     connector on the classpath.
 
-    Jobs that ignore late events go by the order of the ids. They need a topic
-    with one partition, as events of a second one would look late.
+    Offsets order the deliveries of a partition only, so jobs that ignore late
+    events need ``partition_bits=OFFSET_BITS`` to judge each partition for itself.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting).load())
     return raw.select(
-        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("req_id"),
+        (F.col("partition").cast("long") * F.lit(1 << OFFSET_BITS) + F.col("offset")).alias("req_id"),
         F.lit(None).cast("string").alias("collector"),
         F.unix_millis(F.col("timestamp")).alias("received_ms"),
         F.col("value").cast("string").alias("log_string"))

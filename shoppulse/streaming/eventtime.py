@@ -1,7 +1,11 @@
 """Event-time streams over app events with a lateness bound.
 
 An event is late, and ignored, when its time is more than ``late_ms`` below
-the largest time of any event that arrived before it (smaller req_id). Per
+the largest time of any event that arrived before it (smaller req_id). With
+``partition_bits`` the id holds a topic partition above that many bits, and
+each partition is judged for itself, as they can be read at different speeds;
+the slowest one then decides what is final, and the first events of a new one
+are measured against what is final already. Per
 micro-batch the job carries the largest time seen in earlier batches (a
 one-row progress record per batch), flags late rows with the parallel prefix
 maximum, and stores on-time events partitioned by hour. Results are emitted
@@ -36,7 +40,8 @@ EVENT_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructFiel
                              T.StructField("uid", T.StringType()), T.StructField("evid", T.StringType()),
                              T.StructField("itemid", T.StringType()), T.StructField("ts", T.LongType())])
 RECENT = T.ArrayType(T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_ts", T.LongType())]))
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType()), T.StructField("bound", T.LongType()),
+LANES = T.ArrayType(T.StructType([T.StructField("lane", T.LongType()), T.StructField("max_ts", T.LongType())]))
+PROGRESS_SCHEMA = T.StructType([T.StructField("lanes", LANES), T.StructField("bound", T.LongType()),
                                 T.StructField("recent", RECENT)])
 
 
@@ -49,7 +54,9 @@ class EventTimeJob:
     key: list[str]
     order: list[str]
 
-    def __init__(self, root: str, late_ms: int = LATE_MS, compact_every: int | None = 100):
+    def __init__(self, root: str, late_ms: int = LATE_MS, compact_every: int | None = 100,
+                 partition_bits: int | None = None):
+        self.partition_bits = partition_bits
         self.late_ms = late_ms
         self.compact_every = compact_every
         self.events = f"{root}/events"
@@ -63,20 +70,14 @@ class EventTimeJob:
         raise NotImplementedError
 
     def _progress(self, spark: SparkSession, batch_id: int):
-        """(max_ts, bound, recent) after ``batch_id``; Nones and [] before the first batch."""
-        if batch_id < 0:
-            return None, None, []
-        path = keyed.batch_path(self.progress, batch_id)
-        if not path_exists(spark, path):
-            # Recover from a missing record by scanning every record.
-            rows = keyed.read_batches(spark, self.progress, PROGRESS_SCHEMA, upto=batch_id)
-            row = rows.agg(F.max("max_ts").alias("max_ts"), F.max("bound").alias("bound"),
-                           F.collect_list(F.struct(F.col("batch_id").alias("batch"), "max_ts")).alias("recent")).first()
-        else:
-            row = spark.read.schema(PROGRESS_SCHEMA).parquet(path).first()
-        if row is None:
-            return None, None, []
-        return row["max_ts"], row["bound"], [(r["batch"], r["max_ts"]) for r in (row["recent"] or [])]
+        """(largest time per lane, bound, recent) after ``batch_id``, or after the last batch before it that has a record."""
+        last = batch_id if batch_id >= 0 and path_exists(spark, f"{keyed.batch_path(self.progress, batch_id)}/_SUCCESS") else (
+            keyed.last_finished(spark, self.progress, batch_id))
+        if last < 0:
+            return {}, None, []
+        row = spark.read.schema(PROGRESS_SCHEMA).parquet(keyed.batch_path(self.progress, last)).first()
+        return ({r["lane"]: r["max_ts"] for r in row["lanes"]}, row["bound"],
+                [(r["batch"], r["max_ts"]) for r in row["recent"]])
 
     def _last_batch(self, spark: SparkSession) -> int | None:
         return keyed.last_batch(spark, self.progress)
@@ -104,17 +105,21 @@ class EventTimeJob:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carried, prev_bound, recent = self._progress(spark, batch_id - 1)
+        lanes, prev_bound, recent = self._progress(spark, batch_id - 1)
+        lane = F.lit(0) if self.partition_bits is None else F.shiftright("req_id", self.partition_bits)
         ev = persisted(logs.parse_event_logs(batch, ["mid", "uid", "evid", "itemid", "ts"]))
         try:
-            batch_max = ev.agg(F.max("ts")).first()[0]
-            flagged = flag_late(ev, "req_id", "ts", self.late_ms, carried=carried)
+            newest = dict(ev.groupBy(lane.cast("long")).agg(F.max("ts")).collect())
+            if prev_bound is not None:
+                lanes = {new: prev_bound + self.late_ms for new in newest} | lanes
+            flagged = flag_late(ev, "req_id", "ts", self.late_ms, carried=lanes, lane=lane)
             on_time = flagged.where(~F.col("late")).drop("late").withColumn(
                 "day", F.floor(F.col("ts") / F.lit(DAY_MS)).cast("long"))
             keyed.write_batch(on_time, self.events, batch_id, partition_by=["day"], cluster_by=["ts"])
-            new_max = max([m for m in (carried, batch_max) if m is not None], default=None)
-            recent = recent + [(batch_id, batch_max if batch_max is not None else carried)]
-            bound = None if new_max is None else new_max - self.late_ms
+            lanes = lanes | {k: max(ts, lanes.get(k, ts)) for k, ts in newest.items()}
+            if newest:
+                recent = recent + [(batch_id, max(newest.values()))]
+            bound = min(lanes.values()) - self.late_ms if lanes else None
             if bound is not None and (prev_bound is None or bound > prev_bound):
                 events = self._events_between(spark, prev_bound, bound, self._needed(recent, prev_bound))
                 keyed.write_batch(self.finalize(events, prev_bound, bound), self.out, batch_id)
@@ -122,7 +127,7 @@ class EventTimeJob:
                 bound = prev_bound
             keep = self._needed(recent, bound)
             recent = [(b, m) for b, m in recent if b in keep]
-            marker = spark.createDataFrame([(new_max, bound, [(b, m) for b, m in recent])], PROGRESS_SCHEMA)
+            marker = spark.createDataFrame([(list(lanes.items()), bound, [(b, m) for b, m in recent])], PROGRESS_SCHEMA)
             keyed.write_batch(marker.coalesce(1), self.progress, batch_id)
             if keyed.due(batch_id, self.compact_every):
                 keyed.compact(spark, self.out, self.out_schema, batch_id, keyed.winners(self.key, self.order))

@@ -10,6 +10,7 @@ import pytest
 from shoppulse.sources.tables import SCHEMAS
 from shoppulse.streaming.collector import CollectorJob
 from shoppulse.streaming.dau import DauHourlyJob, DauJob
+from shoppulse.streaming.eventtime import EventCountJob
 from shoppulse.streaming.orders import OrderJob, OrderStateJob, RelayJob
 from shoppulse.streaming.saledetail import SaleDetailJob
 
@@ -131,3 +132,18 @@ def test_sale_details_follow_late_orders_and_profiles(spark, tmp_path):
         found = [(r["order_id"], r["user_gender"], r["user_age"]) for r in job.table_rows(spark).collect()]
         assert found == ([wanted] if wanted else []), number
     assert [(r["sku_price"], r["sku_num"], r["dt"]) for r in job.table_rows(spark).collect()] == [(None, 3, "2024-03-01")]
+
+
+def test_a_partition_that_lags_behind_is_not_late(spark, tmp_path):
+    minute = 60_000
+    event = lambda partition, offset, at: (partition << 40 | offset, "col-a", START + at * minute, json.dumps({"mid": "m", "evid": "addCart"}))
+    # The second partition is read an hour behind the first; its event at minute 1 comes too late within itself.
+    # A third one begins when minutes up to 9 are final already, so that its first event no longer counts.
+    batches = [[event(0, 0, 60), event(1, 0, 0)], [event(0, 1, 61), event(1, 1, 5), event(1, 2, 1), event(1, 3, 10)],
+               [event(2, 0, 3), event(2, 1, 62), event(1, 4, 62)]]
+    job = EventCountJob(str(tmp_path / "job"), partition_bits=40)
+    for number, rows in enumerate(batches):
+        job.handle(logs(spark, rows), number)
+    job.flush(spark)
+    found = {(r["minute_start"] - START) // minute: r["events"] for r in job.table_rows(spark).collect()}
+    assert found == {0: 1, 5: 1, 10: 1, 60: 1, 61: 1, 62: 2}
