@@ -87,9 +87,10 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     around it also stand in a document with a smaller id. Repeats within one
     document stay.
 
-    Ids must be unique integers; rows with a null id stay whole. Null texts
-    count as empty. Other columns are ignored. An empty table gives an empty
-    result.
+    Ids are integers; rows with a null id stay whole. Rows that share an id are
+    documents of their own: the one with the smaller text is the earlier, and of
+    equal rows one stays. Null texts count as empty. Other columns are ignored.
+    An empty table gives an empty result.
     """
 
     @F.pandas_udf("kept string, n_words long, n_removed long")

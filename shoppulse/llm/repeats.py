@@ -37,6 +37,8 @@ POSITION = np.uint64((1 << 24) - 1)
 TEXT_AT_ONCE = 1 << 22
 #: Undecided pieces compared at once.
 PIECES_AT_ONCE = 20_000
+#: As a range's last start: all windows of the text.
+EVERY_START = 1 << 40
 
 
 def joined(first: np.ndarray, then: np.ndarray) -> np.ndarray:
@@ -309,26 +311,49 @@ def repeated_windows(docs: DataFrame, windows: Windows, units: Units, content: C
     return first_look.where("last >= 0").union(second_look)
 
 
+def numbered(texts: DataFrame) -> DataFrame:
+    """Rows ``doc_id``, ``text`` with a number of their own, ``doc``, that ascends with the id and then the text.
+
+    Equal rows become one, with their count in ``copies``. The numbers are
+    written down at once, as they would change if they were made anew.
+    """
+    # Long texts under one id are told apart by how they start, so that no range bound holds a whole text.
+    dealt = texts.withColumn("head", F.substring("text", 1, 64)).repartitionByRange("doc_id", "head")
+    rows = dealt.groupBy("doc_id", "head", "text").agg(F.count(F.lit(1)).alias("copies"))
+    return materialize(rows.sortWithinPartitions("doc_id", "text")
+                       .select(F.monotonically_increasing_id().alias("doc"), "doc_id", "text", "copies"))
+
+
 def with_repeats(docs: DataFrame, id_col: str, text_col: str, windows: Windows, units: Units, content: Content,
                  resolve: Resolver) -> DataFrame:
     """``doc_id``, ``text`` (never null) and ``spans``: first and last start of each range of repeated windows (or null).
 
     A document's list of ranges is no longer than its text. Rows with a null
-    id are compared with nothing. Both joins on the id need the texts dealt
-    out alike, so Spark shuffles them once.
+    id are compared with nothing. Of rows that share an id, those with the
+    smaller text come first; of equal rows, all but one are repeats from end
+    to end. Only where ids occur again do rows get numbers of their own, as
+    that takes one more copy of the texts. Both joins need the texts dealt out
+    alike, so Spark shuffles them once.
     """
-    texts = docs.select(column(docs, id_col).cast("long").alias("doc"), text_or_empty(column(docs, text_col)).alias("text"))
-    named = texts.where("doc is not null")
-    spans = (repeated_windows(named, windows, units, content, resolve).groupBy("doc")
+    texts = docs.select(column(docs, id_col).cast("long").alias("doc_id"), text_or_empty(column(docs, text_col)).alias("text"))
+    named = texts.where("doc_id is not null")
+    shared_ids = not named.groupBy("doc_id").count().where("count > 1").isEmpty()
+    named = numbered(named) if shared_ids else named.select(F.col("doc_id").alias("doc"), "text")
+    spans = (repeated_windows(named.select("doc", "text"), windows, units, content, resolve).groupBy("doc")
              .agg(F.flatten(F.collect_list(F.array("first", "last"))).alias("spans")))
-    unnamed = texts.where("doc is null").withColumn("spans", F.lit(None).cast("array<long>"))
-    return named.join(spans, "doc", "left").union(unnamed).withColumnRenamed("doc", "doc_id")
+    found = named.join(spans, "doc", "left")
+    if shared_ids:
+        whole = F.array(F.lit(0).cast("long"), F.lit(EVERY_START).cast("long"))
+        each = F.concat(F.array("spans"), F.array_repeat(whole, (F.col("copies") - 1).cast("int")))
+        found = found.select("doc_id", "text", F.explode(each).alias("spans"))
+    unnamed = texts.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<long>"))
+    return found.withColumnRenamed("doc", "doc_id").union(unnamed)
 
 
 def covered_units(count: int, width: int, spans: np.ndarray | None) -> np.ndarray:
-    """Mask of the units that lie in a window which starts in one of the ranges."""
+    """Mask of the units that lie in a window which starts in one of the ranges; ranges may reach past the last window."""
     change = np.zeros(count + 1, np.int64)
-    if spans is not None and len(spans):
+    if spans is not None and len(spans) and count >= width:
         np.add.at(change, spans[::2], 1)
-        np.add.at(change, spans[1::2] + width, -1)
+        np.add.at(change, np.minimum(spans[1::2] + width, count), -1)
     return np.cumsum(change)[:count] > 0

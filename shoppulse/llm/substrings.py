@@ -74,9 +74,10 @@ def without_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_co
     covers it that also starts earlier: in a document with a smaller id, or
     further left in the same one. The first occurrence stays whole.
 
-    Ids must be unique integers; rows with a null id stay whole. Null texts
-    count as empty. Other columns are ignored. An empty table gives an empty
-    result.
+    Ids are integers; rows with a null id stay whole. Of rows that share an id,
+    the one with the smaller text is the earlier, and of equal rows one stays.
+    Null texts count as empty. Other columns are ignored. An empty table gives
+    an empty result.
     """
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")

@@ -142,6 +142,17 @@ def test_repeated_passages(docs, by_id):
     assert found == expected_passages(by_id)
 
 
+@pytest.mark.parametrize("job, expected", [(substrings.without_repeated_substrings, expected_substrings),
+                                           (passages.without_repeated_passages, expected_passages)])
+def test_rows_that_share_an_id_are_cut_one_by_one(job, expected, docs):
+    some = docs.select((F.col("doc_id") % 40).alias("doc_id"), "text")
+    rows = some.union(some.where("doc_id % 3 = 0")).union(some.where("doc_id % 9 = 0"))
+    in_order = sorted((r["doc_id"], (r["text"] or "").encode()) for r in rows.collect())
+    by_place = expected({n: text.decode() for n, (_, text) in enumerate(in_order)})
+    found = [(r[0], bytes(r[1]) if isinstance(r[1], bytearray) else r[1], *r[2:]) for r in job(rows.repartition(6)).collect()]
+    assert sorted(found) == sorted((i, *by_place[n]) for n, (i, _) in enumerate(in_order))
+
+
 def test_runs_hold_every_window_once_also_across_parts(by_id, monkeypatch):
     monkeypatch.setattr(repeats, "PART", 37)
     texts = list(by_id.values())
