@@ -1,29 +1,30 @@
 """Interleaves document sources by target weights, as a proportionate fair (Pfair) schedule of blocks.
 
-Each source's documents are shuffled and cut into blocks. With weight ``w``,
-block ``i`` of a source is released at slot ``floor(i / w)`` and due by slot
-``ceil((i + 1) / w)``; the released block with the earliest deadline takes the
-next slot. After any number of slots a source is then less than one block away
-from its target share.
-
-Weights are whole parts of a period, so the schedule repeats, and one period
-says where every block goes. When a source runs out, the others share its
-slots in proportion to their weights.
+Each source's documents are shuffled and cut into blocks. If all sources were
+poured out at once, each at the rate of its weight, every block would flow in a
+stretch of slots. It is released in the slot where its stretch begins and due
+by the slot where it ends; the released block with the earliest deadline takes
+the next slot. After any number of slots a source is then less than one block
+away from its target share. When a source runs out, the others share its slots
+in proportion to their weights.
+
+Weights are used as given, without rounding, so no error adds up. The schedule
+is made on the driver, from the number of blocks of each source.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.columns import column, free_names
 from shoppulse.session import materialize
 
-#: Slots after which the schedule repeats; weights are rounded to whole parts of it.
-PERIOD = 1000
 #: Documents in a block.
 BLOCK_DOCS = 16
 #: Sources with a weight of their own; all further ones, the smallest, are mixed as one.
@@ -32,58 +33,58 @@ MAX_SOURCES = 64
 SIZE_POWER = 0.5
 #: About so many documents are numbered by one task at a time.
 DOCS_PER_BUCKET = 2_000
-
-
-def whole_shares(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Slots of a period for each weight: in proportion, at least 1, and ``period`` in all."""
-    spare = period - len(weights)
-    exact = [w / sum(weights) * spare for w in weights]
-    shares = [1 + int(x) for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: (int(exact[i]) - exact[i], i))
-    for i in by_rest[: period - sum(shares)]:
-        shares[i] += 1
-    return shares
-
-
-def fair_order(shares: list[int]) -> list[int]:
-    """The source of each slot of one period, by earliest deadline among the released blocks."""
-    period = sum(shares)
-    coming = [(0, i, 0) for i in range(len(shares))]
-    ready: list[tuple[int, int, int]] = []
-    order = []
-    for slot in range(period):
-        while coming and coming[0][0] <= slot:
-            _, source, block = heapq.heappop(coming)
-            ready_by = -(-(block + 1) * period // shares[source])
-            heapq.heappush(ready, (ready_by, source, block))
-        _, source, block = heapq.heappop(ready)
-        order.append(source)
-        heapq.heappush(coming, ((block + 1) * period // shares[source], source, block + 1))
-    return order
-
-
-def schedule(weights: list[float], blocks: list[int]) -> list[tuple[int, int, int, int, list[int]]]:
-    """Where all blocks go: (source, first block, end block, first slot, slots of its blocks in a period).
-
-    One entry per source and phase; a phase ends when a source runs out.
-    """
-    used, start, out = [0] * len(blocks), 0, []
-    while active := [i for i in range(len(blocks)) if used[i] < blocks[i]]:
-        shares = whole_shares([weights[i] for i in active])
-        order = fair_order(shares)
-        slots: list[list[int]] = [[] for _ in active]
-        for slot, source in enumerate(order):
-            slots[source].append(slot)
-        # The first source to run out ends the phase with its last block.
-        left = [blocks[i] - used[i] for i in active]
-        length = min((n - 1) // share * PERIOD + at[(n - 1) % share] + 1 for n, share, at in zip(left, shares, slots, strict=True))
-        for i, share, at in zip(active, shares, slots, strict=True):
-            taken = length // PERIOD * share + sum(slot < length % PERIOD for slot in at)
-            if taken:
-                out.append((i, used[i], used[i] + taken, start, at))
-                used[i] += taken
-        start += length
-    return out
+#: Blocks of a source whose slots are one row of the plan.
+BLOCKS_PER_ROW = 1_000
+#: Blocks turned into Python numbers at once.
+BLOCKS_AT_ONCE = 100_000
+#: Slots by which the ends of a stretch may be off, as they are floating-point numbers.
+TOLERANCE = 1e-6
+
+
+def stretches(weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First slot and deadline of every block, source by source."""
+    # A source has run out when all have poured for blocks / weight; until then it takes part in each slot.
+    ends = blocks / weights
+    order = np.argsort(ends)
+    times = np.r_[0, ends[order]]
+    rates = np.cumsum(weights[order][::-1])[::-1]
+    slots = np.r_[0, np.cumsum(np.diff(times) * rates)]
+    weight = np.repeat(weights, blocks)
+    block = np.arange(len(weight)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    release = np.floor(np.interp(block / weight, times, slots) + TOLERANCE)
+    due = np.ceil(np.interp((block + 1) / weight, times, slots) - TOLERANCE)
+    return release.astype(np.int64), due.astype(np.int64)
+
+
+def schedule(weights: list[float], blocks: list[int]) -> list[np.ndarray]:
+    """For each source the slots of its blocks, by earliest deadline among the released ones."""
+    sizes = np.array(blocks, np.int64)
+    release, due = stretches(np.array(weights, float), sizes)
+    total = len(release)
+    order = np.argsort(release, kind="stable")
+
+    def by_release() -> Iterator[tuple[int, int]]:
+        for at in range(0, total, BLOCKS_AT_ONCE):
+            some = order[at: at + BLOCKS_AT_ONCE]
+            # Deadline and block as one number.
+            yield from zip(release[some].tolist(), (due[some] * total + some).tolist(), strict=True)
+
+    slots, ready, coming = np.empty(total, np.int64), [], by_release()
+    after = next(coming, None)
+    for slot in range(total):
+        while after and (after[0] <= slot or not ready):
+            heapq.heappush(ready, after[1])
+            after = next(coming, None)
+        slots[heapq.heappop(ready) % total] = slot
+    return np.split(slots, np.cumsum(sizes))[:len(sizes)]
+
+
+def plan_table(lanes: list[int], slots: list[np.ndarray], names: list[str]) -> pa.Table:
+    """Rows of lane, part of the lane, and the slots of the part's blocks."""
+    rows = [(lane, at // BLOCKS_PER_ROW, some[at: at + BLOCKS_PER_ROW])
+            for lane, some in zip(lanes, slots, strict=True) for at in range(0, len(some), BLOCKS_PER_ROW)]
+    lane, part, found = zip(*rows, strict=True) if rows else ((), (), ())
+    return pa.table([pa.array(lane, pa.int32()), pa.array(part, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names)
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_col: str = "source",
@@ -98,8 +99,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     have gaps, as a source's last block may be short; rows that are equal in
     source and id may swap places. An empty table gives an empty result.
     """
-    lane, known, order, bucket, number, before, first, end, start, slots = free_names(
-        docs, "lane", "known_source", "order", "bucket", "number", "before", "first", "end", "start", "slots")
+    lane, known, order, bucket, number, before, part, slots = free_names(
+        docs, "lane", "known_source", "order", "bucket", "number", "before", "part", "slots")
     source, doc_id = column(docs, source_col), column(docs, id_col)
     counted = docs.groupBy(source.cast("string").alias("source")).count()
     if weights is not None:
@@ -125,18 +126,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     else:
         target = [weights[named[i][0]] if i < rest else sum(weights.values()) / len(weights) for i in present]
     plan = schedule(target, [-(-rows[i] // BLOCK_DOCS) for i in present])
-    plan_rows = [(present[i], a, b, c, at) for i, a, b, c, at in plan]
-    # At most MAX_SOURCES phases of PERIOD slots, whatever the size of the table.
-    phases = F.broadcast(spark.createDataFrame(
-        plan_rows, f"`{lane}` int, `{first}` long, `{end}` long, `{start}` long, `{slots}` array<int>"))
+    # 8 bytes for each block of documents.
+    places = F.broadcast(spark.createDataFrame(plan_table(present, plan, [lane, part, slots])))
     within = Window.partitionBy(lane, bucket).orderBy(order, doc_id)
     numbered = (placed.withColumn(number, F.row_number().over(within)).join(offsets, [lane, bucket])
                 .withColumn(number, F.col(number) + F.col(before) - 1))
     block = F.floor(F.col(number) / BLOCK_DOCS)
-    step = block - F.col(first)
-    slot = (F.col(start) + F.floor(step / F.size(slots)) * PERIOD
-            + F.element_at(slots, (step % F.size(slots) + 1).cast("int")))
-    mixed = numbered.join(phases, (numbered[lane] == phases[lane]) & (block >= phases[first]) & (block < phases[end]))
+    mixed = numbered.withColumn(part, F.floor(block / BLOCKS_PER_ROW)).join(places, [lane, part])
+    slot = F.element_at(slots, (block % BLOCKS_PER_ROW + 1).cast("int"))
     return mixed.select(*[column(mixed, c) for c in docs.columns if c != position_col],
                         (slot * BLOCK_DOCS + F.col(number) % BLOCK_DOCS).cast("long").alias(position_col))
 

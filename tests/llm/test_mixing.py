@@ -5,27 +5,30 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from shoppulse.llm.mixing import BLOCK_DOCS, PERIOD, fair_order, in_mixed_order, mix_sources, schedule, whole_shares
+import numpy as np
 
-
-def test_no_source_is_ever_a_block_away_from_its_share():
-    rng = random.Random(1)
-    for _ in range(20):
-        shares = whole_shares([rng.random() ** 3 + 1e-6 for _ in range(rng.randrange(1, 40))])
-        assert sum(shares) == PERIOD and min(shares) >= 1
-        used = Counter()
-        for slot, source in enumerate(fair_order(shares), 1):
-            used[source] += 1
-            assert all(abs(used[i] - slot * s / PERIOD) < 1 for i, s in enumerate(shares))
-        assert [used[i] for i in range(len(shares))] == shares
+from shoppulse.llm.mixing import BLOCK_DOCS, in_mixed_order, mix_sources, schedule
 
 
-def test_schedule_gives_every_block_one_slot():
+def test_no_source_is_ever_a_block_away_from_its_given_weight():
+    rng = random.Random(1)
+    for weights in [[0.9, 0.1], [1, 1, 1], *([rng.random() ** 3 + 1e-6 for _ in range(rng.randrange(1, 40))] for _ in range(20))]:
+        length, total = 50_000, sum(weights)
+        slots = schedule(weights, [int(length * w / total) + 2 for w in weights])
+        for w, at in zip(weights, slots, strict=True):
+            at = at[at < length]
+            number = np.arange(len(at))
+            # The share is furthest off just before and just after a block.
+            assert np.all(at * w / total - number < 1) and np.all(number + 1 - (at + 1) * w / total < 1)
+            assert length * w / total - len(at) < 1
+
+
+def test_schedule_gives_every_block_one_slot_and_shares_those_of_a_source_that_ran_out():
     blocks = [1, 700, 2500, 3, 40]
-    slots = []
-    for _, first, end, start, at in schedule([0.1, 0.4, 0.2, 0.2, 0.1], blocks):
-        slots += [start + (b - first) // len(at) * PERIOD + at[(b - first) % len(at)] for b in range(first, end)]
-    assert sorted(slots) == list(range(sum(blocks)))
+    slots = schedule([0.1, 0.4, 0.2, 0.2, 0.1], blocks)
+    assert [len(s) for s in slots] == blocks and sorted(np.concatenate(slots)) == list(range(sum(blocks)))
+    # From slot 600 on, only the second and third source are left, with weights 2 to 1.
+    assert abs(np.sum((slots[1] >= 600) & (slots[1] < 900)) - 200) <= 2
 
 
 def test_mixed_table(spark):
