@@ -27,8 +27,6 @@ from shoppulse.session import materialize
 
 #: Documents in a block.
 BLOCK_DOCS = 16
-#: Sources with a weight of their own; all further ones, the smallest, are mixed as one.
-MAX_SOURCES = 64
 #: Without given weights, a source's weight grows with its size to this power, which favours small sources.
 SIZE_POWER = 0.5
 #: About so many documents are numbered by one task at a time.
@@ -92,10 +90,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     """``docs`` with each row's place in the mixed order in the new column ``position_col``.
 
     ``weights`` gives target weights above 0 by source; without it they follow
-    the sources' sizes to the power ``SIZE_POWER``. Sources without a weight,
-    and those past the ``MAX_SOURCES`` largest, are mixed as one source with
-    the mean of the given weights, or with the weight of their joint size. A
-    null source is a source. No row is dropped or repeated. Places ascend but
+    the sources' sizes to the power ``SIZE_POWER``. Every source has its own
+    weight, however many there are; only those that ``weights`` leaves out are
+    mixed as one source, with the mean of the given weights. A null source is a
+    source. No row is dropped or repeated. Places ascend but
     have gaps, as a source's last block may be short; rows that are equal in
     source and id may swap places. An empty table gives an empty result.
     """
@@ -106,10 +104,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     if weights is not None:
         counted = counted.where(F.col("source").isin([s for s in weights if s is not None])
                                 | (F.col("source").isNull() if None in weights else F.lit(False)))
-    named = [(r["source"], r["count"]) for r in
-             counted.orderBy(F.desc("count"), "source").limit(MAX_SOURCES).collect()]
+    named = [r["source"] for r in counted.orderBy(F.desc("count"), "source").collect()]
     spark, rest = docs.sparkSession, len(named)
-    lanes = spark.createDataFrame([(s, i) for i, (s, _) in enumerate(named)], f"`{known}` string, `{lane}` int")
+    lanes = spark.createDataFrame([(s, i) for i, s in enumerate(named)], f"`{known}` string, `{lane}` int")
     # Rows of a source are numbered in hash order: hash ranges are counted first, so no task numbers a whole source.
     total = docs.count()
     buckets = max(1, total // DOCS_PER_BUCKET)
@@ -124,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     if weights is None:
         target = [rows[i] ** SIZE_POWER for i in present]
     else:
-        target = [weights[named[i][0]] if i < rest else sum(weights.values()) / len(weights) for i in present]
+        target = [weights[named[i]] if i < rest else sum(weights.values()) / len(weights) for i in present]
     plan = schedule(target, [-(-rows[i] // BLOCK_DOCS) for i in present])
     # 8 bytes for each block of documents.
     places = F.broadcast(spark.createDataFrame(plan_table(present, plan, [lane, part, slots])))

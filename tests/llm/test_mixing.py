@@ -45,6 +45,17 @@ def test_mixed_table(spark):
     assert in_mixed_order(docs).columns == docs.columns and in_mixed_order(docs).count() == len(rows)
 
 
+def test_each_of_many_sources_has_its_own_weight(spark):
+    docs = spark.range(100 * 64).selectExpr("id as doc_id", "concat('s', id % 100) as source")
+    # The first ten sources get half of the places, and run out after 1280 documents.
+    weights = {f"s{i}": 9.0 if i < 10 else 1.0 for i in range(100)}
+    early = Counter(r["source"] for r in mix_sources(docs, weights).where(f"position < {60 * BLOCK_DOCS}").collect())
+    assert all(abs(early[s] - 60 * BLOCK_DOCS * w / 180) < BLOCK_DOCS for s, w in weights.items())
+    # Without weights, equal sources take turns.
+    first_round = Counter(r["source"] for r in mix_sources(docs).where(f"position < {100 * BLOCK_DOCS}").collect())
+    assert set(first_round.values()) == {BLOCK_DOCS} and len(first_round) == 100
+
+
 def test_odd_tables(docs, no_docs):
     assert mix_sources(docs).count() == docs.count() and mix_sources(no_docs).count() == 0
     assert in_mixed_order(docs.union(docs)).count() == 2 * docs.count()
