@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.columns import column, text_or_empty
 from shoppulse.llm.components import connected_components
+from shoppulse.llm.exact import one_row_each
 from shoppulse.session import materialize
 
 SHINGLE_WORDS = 4
@@ -201,6 +202,16 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
             .mapInPandas(compared, "a long, b long").distinct())
 
 
+def components_of(rows: DataFrame, max_bits: int) -> DataFrame:
+    """``print``, its ``component`` and the component's smallest id, ``component_id``, for rows ``doc_id``, ``print``."""
+    prints = materialize(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    parts = connected_components(linked_prints(prints.select("print"), max_bits))
+    whole = prints.join(parts.withColumnRenamed("node", "print"), "print", "left").withColumn(
+        "component", F.coalesce("component", "print"))
+    smallest = whole.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return materialize(whole.join(smallest, "component").select("print", "component", "component_id"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -214,19 +225,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = materialize(docs.select(column(docs, id_col).alias("doc_id"),
                                    fingerprint_column(column(docs, text_col)).alias("print")))
-    prints = materialize(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    parts = connected_components(linked_prints(prints.select("print"), max_bits))
-    whole = prints.join(parts.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "component", F.coalesce("component", "print"))
-    smallest = whole.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = materialize(whole.join(smallest, "component").select("print", "component_id"))
-    return rows.join(found, "print").select(
+    return rows.join(components_of(rows, max_bits), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id. Columns stay as they are."""
-    kept = (near_duplicates(docs, id_col, text_col, max_bits)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, column(docs, id_col).eqNullSafe(kept["kept_id"]), "left_semi")
+    """``docs`` with one document of each component: the one with the smallest id. Columns stay as they are.
+
+    Ids need not be unique: of several rows with that id in a component, one is kept.
+    """
+    text = column(docs, text_col)
+    digest = F.md5(text_or_empty(text))
+    rows = materialize(docs.select(column(docs, id_col).alias("doc_id"), digest.alias("digest"), fingerprint_column(text).alias("print")))
+    smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    # All rows with one id and one text are in one component, so its smallest digest names the text that stays.
+    kept = (rows.join(components_of(rows, max_bits), "print").where(smallest)
+            .groupBy("component", "doc_id", "digest").agg(F.count(F.lit(1)).alias("copies"))
+            .groupBy("component").agg(F.min(F.struct("digest", "doc_id", "copies")).alias("k")))
+    return one_row_each(docs, kept.select(F.col("k.doc_id").alias("kept_id"), F.col("k.digest").alias("kept_digest"), "k.copies"),
+                        id_col, digest)

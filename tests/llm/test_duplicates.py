@@ -37,6 +37,23 @@ def test_dropping_exact_duplicates_keeps_columns_and_one_row_a_group(docs, by_id
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, e in expected_exact(by_id).items() if e[2])
 
 
+@pytest.mark.parametrize("drop", [exact.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_one_row_stays_of_rows_that_share_an_id_or_have_none(drop, spark):
+    long, other = "one two three four five six seven", "quite another text with words of its own"
+    rows = [(1, long, "b"), (1, long, "a"), (1, long, "a"), (1, other, "c"), (0, other, "d"), (None, "x y", "e"), (None, "x y", "f"),
+            (None, "z", "g"), (None, "z", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, note string").repartition(3)
+    assert sorted(map(tuple, drop(docs).collect()), key=str) == sorted(
+        [(1, long, "a"), (0, other, "d"), (None, "x y", "e"), (None, "z", "g")], key=str)
+
+
+def test_one_row_of_each_exact_group_is_marked_as_kept(docs):
+    nulls = docs.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id")))
+    found = exact.exact_duplicates(nulls.union(nulls)).groupBy("text_sha256").agg(
+        F.sum(F.col("kept").cast("int")).alias("kept"), F.count("*").alias("rows"), F.first("group_size").alias("size")).collect()
+    assert all(r["kept"] == 1 and r["rows"] == r["size"] for r in found) and sum(r["rows"] for r in found) == 2 * docs.count()
+
+
 def slow_fingerprint(text):
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
