@@ -4,11 +4,16 @@
 docs, data_dir)`` and returns a DataFrame; all but the last keep the columns of
 ``docs``. ``run`` writes each step's result as Parquet in the shared folder and
 reads it again for the next one, so a lost executor never costs more than a step.
+
+Spark reads the files of a table in any order. The last step therefore adds the
+column ``position``: sorted by it, the documents are in their mixed order.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.llm.exact import drop_exact_duplicates
 from shoppulse.llm.mixing import in_mixed_order
@@ -39,9 +44,22 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return in_mixed_order(docs)
 
 
+def with_written_position(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``position``, which ascends in the order in which its files were written.
+
+    It is made of the number of the task that wrote a row's file and the row's
+    place in the file. Rows that come from no file are numbered as they are.
+    """
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    try:
+        return docs.withColumn("position", F.shiftleft(task, 33) + F.col("_metadata.row_index"))
+    except AnalysisException:
+        return docs.withColumn("position", F.monotonically_increasing_id())
+
+
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Adds the token ids of each text."""
-    return encode_documents(docs, word_tokenizer())
+    """Adds the token ids of each text, and its ``position`` in the mixed order."""
+    return encode_documents(with_written_position(docs), word_tokenizer())
 
 
 STAGES = [
@@ -59,6 +77,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, (name, stage) in enumerate(STAGES):
         docs = stage(spark, docs, data_dir)
         if number < len(STAGES) - 1:
-            docs.write.parquet(f"{folder}/{name}")
+            # One file per task, so that a file's number and its rows' places give the order.
+            docs.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/{name}")
             docs = spark.read.parquet(f"{folder}/{name}")
     return docs

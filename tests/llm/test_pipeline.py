@@ -14,11 +14,22 @@ def test_stages_keep_columns_and_drop_copies(spark, docs, by_id, tmp_path):
         current = stage(spark, current, str(tmp_path))
         assert current.columns == docs.columns
     found = corpus_pipeline.run(spark, str(tmp_path))
-    assert found.columns == [*docs.columns, "token_ids"]
+    assert found.columns == [*docs.columns, "position", "token_ids"]
     ids = [r["doc_id"] for r in found.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) and 0 < len(ids) < len(by_id) and set(ids) == {r["doc_id"] for r in current.collect()}
 
 
+def test_the_mixed_order_outlasts_several_files(spark, tmp_path):
+    # Later files are larger, and Spark reads large files first.
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('word ', int(id / 100)) as text", "'s' as source")
+    docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixing")
+    found = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixing"), str(tmp_path))
+    found.write.parquet(f"{tmp_path}/tokens")
+    again = spark.read.parquet(f"{tmp_path}/tokens")
+    assert [r["doc_id"] for r in again.orderBy("position").select("doc_id").collect()] == list(range(4000))
+    assert again.select("position").distinct().count() == 4000
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
