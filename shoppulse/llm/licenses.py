@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 from typing import NamedTuple
 
 import pandas as pd
@@ -14,10 +16,8 @@ from shoppulse.llm.columns import text_or_empty
 #: Words that name a licence wherever they stand next to each other, with the licence's label.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 
-#: Opening words of widely used licences and of the notices that refer to them, with their labels.
+#: Notices that refer to widely used licences, with their labels. Whole licences are in the folder ``licence_texts``.
 NOTICES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"),
     ("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with "
                "the License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
@@ -25,10 +25,6 @@ NOTICES = [
     ("gpl", "This work is licensed under the GNU General Public License"),
     ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
              "Lesser General Public License as published by the Free Software Foundation"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("cc", "This work is licensed under a Creative Commons Attribution"),
 ]
@@ -39,6 +35,10 @@ LEAST_MATCH = 3
 MOST_GAP = 6
 #: Share of a notice's words that a text must cover to carry its label.
 LEAST_COVER = 0.6
+#: Shorter matches with a whole licence are chance.
+LEAST_RUN = 8
+#: Words of a licence that a part of a text must quote, with gaps of up to ``MOST_GAP``, to carry its label.
+LEAST_PART = 16
 #: Score of a text that only names a licence.
 NAMED_SCORE = 0.5
 
@@ -123,6 +123,59 @@ class WordAutomaton:
             yield at, length, state
 
 
+@cache
+def licence_texts() -> list[tuple[str, str]]:
+    """Label and text of each whole licence; files are named by label and licence."""
+    found = sorted((f for f in files(__package__).joinpath("licence_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return [(f.name.split("_")[0], f.read_text(encoding="utf-8")) for f in found]
+
+
+class LicenceScanner:
+    """Finds quoted parts of whole licences, wherever they stand in the licence."""
+
+    #: Words of the grams that are looked up first. Every run of ``LEAST_RUN`` words holds one that starts at a multiple of ``STEP``.
+    GRAM, STEP = 6, 3
+
+    def __init__(self, texts: list[tuple[str, str]]) -> None:
+        sequences = [licence_words(text) for _, text in texts]
+        self.licences = [(label, len(words)) for (label, _), words in zip(texts, sequences, strict=True)]
+        self.automaton = WordAutomaton(sequences)
+        self.grams = {gram for words in sequences for gram in zip(*(words[i:] for i in range(self.GRAM)), strict=False)}
+
+    def scan(self, words: list[bytes]) -> list[dict]:
+        """Spans that quote a licence; one that lies in a longer quote from another licence is left out."""
+        if self.grams.isdisjoint(zip(*(words[i::self.STEP] for i in range(self.GRAM)), strict=False)):
+            return []
+        parts: dict[int, list[list[int]]] = {}
+        last = (-2, 0, 0)
+        for at, length, state in [*self.automaton.statistics(words), (len(words) + 1, 0, 0)]:
+            if (at != last[0] + 1 or length != last[1] + 1) and last[1] >= LEAST_RUN:
+                start, end = last[0] - last[1] + 1, last[0] + 1
+                for number in self.automaton.places[last[2]]:
+                    spans = parts.setdefault(number, [])
+                    if spans and start - spans[-1][1] <= MOST_GAP:
+                        spans[-1][2] += end - max(start, spans[-1][1])
+                        spans[-1][1] = end
+                    else:
+                        spans.append([start, end, end - start])
+            last = at, length, state
+        found = sorted(((covered, start, end, number) for number, spans in parts.items() for start, end, covered in spans
+                        if covered >= LEAST_PART), key=lambda f: (-f[0], f[1], self.licences[f[3]][1]))
+        kept: list[tuple[int, int, int, int]] = []
+        for covered, start, end, number in found:
+            label = self.licences[number][0]
+            # Licences that share the whole quote all count, but only one of each label.
+            if not any(s <= start and end <= e and (c > covered or self.licences[n][0] == label) for c, s, e, n in kept):
+                kept.append((covered, start, end, number))
+        return [{"label": self.licences[n][0], "start": s, "end": e, "cover": min(1.0, c / self.licences[n][1])} for c, s, e, n in kept]
+
+
+@cache
+def licence_scanner() -> LicenceScanner:
+    """Made once in each process, as the licences have many thousand words."""
+    return LicenceScanner(licence_texts())
+
+
 class NoticeScanner:
     """Finds named licences and covered notices in texts."""
 
@@ -152,7 +205,7 @@ class NoticeScanner:
             last = at, length, state
         if last:
             self.keep(last, matches)
-        spans = self.chain(matches)
+        spans = sorted(self.chain(matches) + licence_scanner().scan(words), key=lambda s: (s["start"], s["end"], s["label"]))
         starts = [at for at, _ in named]
         base = {label for _, label in named}
         return {
@@ -193,7 +246,7 @@ class NoticeScanner:
                 open_chains[number] = m.start, end, place, m.length
         for number in list(open_chains):
             close(number)
-        return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"]))
+        return spans
 
 
 SCAN_TYPE = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -206,8 +259,9 @@ def licence_scan(text: Column) -> Column:
     ``n_base`` places name a licence outright (``PHRASES``), from word
     ``first_word`` to word ``last_word`` (starts; null without any), with
     ``base_labels``. ``spans`` are the parts of the text that cover known
-    notices; ``labels`` adds their labels. ``score`` is the largest share of a
-    notice that is covered, and at least one half where a licence is named.
+    notices, or quote any part of a whole licence; ``labels`` adds their labels.
+    ``score`` is the largest share of a notice or licence that is covered, and
+    at least one half where a licence is named.
     Null and empty texts have no words, no labels and score 0.
     """
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from shoppulse.llm.licenses import NOTICES, PHRASES, NoticeScanner, WordAutomaton, licence_scan
+from shoppulse.llm.licenses import NOTICES, PHRASES, NoticeScanner, WordAutomaton, licence_scan, licence_texts, licence_words
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -39,6 +39,26 @@ def test_notices_are_found_with_a_changed_word(label, notice):
     assert any(s["label"] == label and s["start"] == 3 for s in found["spans"])
 
 
+@pytest.mark.parametrize("label, text", licence_texts())
+def test_any_part_of_a_licence_is_found_and_the_whole_is_covered(label, text):
+    words, scanner = text.split(), NoticeScanner()
+    whole = scanner.scan(text)
+    assert whole["score"] == 1 and any(s["label"] == label and s["cover"] == 1 for s in whole["spans"])
+    for at in range(0, len(words) - 60, max(60, len(words) // 5)):
+        part = " ".join(words[at:at + 60])
+        spans = scanner.scan("Some words first. " + part)["spans"]
+        assert any(s["label"] == label and s["start"] <= 3 and s["end"] >= 3 + len(licence_words(part)) for s in spans)
+
+
+@pytest.mark.parametrize("label, opening", [
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted")])
+def test_an_opening_sentence_has_the_label_but_not_the_score_of_the_licence(label, opening):
+    found = NoticeScanner().scan(opening)
+    assert found["labels"] == label and 0 < found["score"] < 0.5
+
+
 def test_matching_statistics_equal_brute_force():
     rng = random.Random(4)
     for _ in range(200):
