@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm.balltree import largest_products
+from shoppulse.llm.blockjoin import nearest_vectors
 from shoppulse.llm.columns import training_fold
 from shoppulse.llm.exact import exact_duplicates
+from shoppulse.llm.filteraudit import filter_audit
 from shoppulse.llm.licenses import licence_scan
 from shoppulse.llm.mixing import mix_sources
 from shoppulse.llm.passages import without_repeated_passages
@@ -81,12 +83,23 @@ def mixed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(table(spark, data_dir, "documents").select("doc_id", "source"))
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best partners by inner product for every fiftieth vector."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return largest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest vectors of every hundredth vector."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return filter_audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without byte strings that occur earlier."""
     cut = without_repeated_substrings(table(spark, data_dir, "documents"))
