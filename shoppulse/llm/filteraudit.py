@@ -52,8 +52,9 @@ def filter_failures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(column(docs, id_col).alias("doc_id"), F.coalesce(column(docs, part_col).cast("string"), F.lit("")).alias("part"),
                        text.alias("text"), F.xxhash64(text).alias("hash"))
     own = rows.select("doc_id", "part", "hash", own_failures("text").alias("failed"), F.lit(1).alias("copies"))
-    first = (rows.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select(F.col("hash").alias("h"), F.col("text").alias("t"), "first_id"))
+    # Kept as a table of its own, so that adaptive execution can split the copies of a frequent text in the join.
+    first = materialize(rows.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1").select(F.col("hash").alias("h"), F.col("text").alias("t"), "first_id"))
     again = rows.join(first, (F.col("hash") == F.col("h")) & (F.col("text") == F.col("t")) & (F.col("first_id") < F.col("doc_id")), "left_semi")
     repeated = again.select("doc_id", "part", "hash", F.lit(1 << FILTERS.index("E")).alias("failed"), F.lit(0).alias("copies"))
     return (own.union(repeated).groupBy("doc_id", "part", "hash").agg(F.bit_or("failed").alias("failed"), F.sum("copies").alias("copies"))
