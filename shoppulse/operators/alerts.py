@@ -14,7 +14,7 @@ large share of the traffic is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.timecols import utc_date
@@ -27,18 +27,36 @@ COUPON = "coupon"
 CLICK = "clickItem"
 
 
+def piece_columns() -> list[Column]:
+    """Coupon accounts and items, clicks and the timed action list of a group of events."""
+    coupon = F.col("evid") == F.lit(COUPON)
+    return [F.collect_set(F.when(coupon, F.col("uid"))).alias("cu"), F.collect_set(F.when(coupon, F.col("itemid"))).alias("ci"),
+            F.count_if(F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))).alias("clicks"),
+            F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "req_id", "evid"))).alias("evs")]
+
+
 def panes(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Per (mid, pane): coupon accounts and items, clicks and the timed action list.
 
     ``events`` has mid, uid, itemid, evid, ts (event time, ms) and req_id, one
     row per delivery.
     """
-    coupon = F.col("evid") == F.lit(COUPON)
-    return (events.groupBy("mid", F.floor(F.col("ts") / F.lit(slide_ms)).cast("long").alias("pane"))
-            .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("cu"),
-                 F.collect_set(F.when(coupon, F.col("itemid"))).alias("ci"),
-                 F.count_if(F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))).alias("clicks"),
-                 F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "req_id", "evid"))).alias("evs")))
+    return events.groupBy("mid", F.floor(F.col("ts") / F.lit(slide_ms)).cast("long").alias("pane")).agg(*piece_columns())
+
+
+def last_window(around: DataFrame, minute: Column) -> DataFrame:
+    """The last qualifying window that ends in a minute (its start in ms), from all ``pieces`` that such windows can hold."""
+    inside = lambda end: F.filter("pieces", lambda p: (p["start"] >= end - WINDOW_MS) & (p["start"] < end))
+    accounts = lambda pieces: F.size(F.array_distinct(F.flatten(F.transform(pieces, lambda p: p["cu"]))))
+    qualifies = lambda end: (accounts(inside(end)) >= MIN_ACCOUNTS) & ~F.exists(inside(end), lambda p: p["clicks"] > 0)
+    ends = F.filter(F.sequence(minute, minute + 60_000 - SLIDE_MS, F.lit(SLIDE_MS).cast("long")), qualifies)
+    # Most groups have too few accounts for any window.
+    last = F.when(accounts(F.col("pieces")) >= MIN_ACCOUNTS, F.array_max(ends))
+    chosen = around.select("mid", "pieces", last.alias("window_end")).where("window_end is not null")
+    return (chosen.select("mid", "window_end", inside(F.col("window_end")).alias("ps"))
+            .select("mid", "window_end", F.array_sort(F.array_distinct(F.flatten("ps.cu"))).alias("uids"),
+                    F.array_sort(F.array_distinct(F.flatten("ps.ci"))).alias("item_ids"),
+                    F.transform(F.array_sort(F.flatten("ps.evs")), lambda e: e["evid"]).alias("events")))
 
 
 def _coverage_markers(presence: DataFrame, keys: list[str], span: int, delta: str) -> DataFrame:

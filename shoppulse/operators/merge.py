@@ -1,24 +1,11 @@
-"""Upserting change-log slices into an order table kept as Parquet folders.
-
-The table is a base folder plus one folder per merged slice, all partitioned
-by create_date; a slice folder is named by the seq range it covers, so merging
-the same slice again overwrites the same folder and changes nothing. Readers
-keep one row per id (largest seq, then pos), reading only the dates asked for.
-"""
+"""Where to cut a change log into slices that are merged one after the other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from shoppulse.operators import changelog
-from shoppulse.session import list_dirs, materialize
-from shoppulse.sources.serving import ORDER_SCHEMA
 
-TABLE_SCHEMA = T.StructType([f for f in ORDER_SCHEMA.fields if f.name != "create_date"]
-                            + [T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
-                               T.StructField("create_date", T.StringType())])
+from shoppulse.session import materialize
 
 
 def lower_median(values: DataFrame, col: str, intervals: int = 4096) -> int | None:
@@ -41,34 +28,3 @@ def lower_median(values: DataFrame, col: str, intervals: int = 4096) -> int | No
             ahead -= count
         lo, hi = lo + at * width, min(hi, lo + (at + 1) * width - 1)
     return lo
-
-
-def accepted_orders(entries: DataFrame, database: str = "shop") -> DataFrame:
-    """Accepted inserted orders with their (seq, pos), masked, before picking winners."""
-    cand = changelog.order_candidates(entries, database).where(F.col("reason").isNull()).drop("reason")
-    return changelog.to_order_table(cand)
-
-
-def write_base(orders: DataFrame, root: str) -> None:
-    """Write the base table (one row per id already) partitioned by create_date."""
-    (orders.select(*[f.name for f in TABLE_SCHEMA.fields]).repartitionByRange("create_date", "id")
-     .write.mode("overwrite").partitionBy("create_date").parquet(f"{root}/base"))
-
-
-def merge_slice(spark: SparkSession, slice_orders: DataFrame, root: str, lo_seq: int, hi_seq: int) -> None:
-    """Upsert a slice's orders: one folder per seq range, overwritten when merged again."""
-    best = changelog.latest_per_key(slice_orders, "id", ["seq", "pos"])
-    (best.select(*[f.name for f in TABLE_SCHEMA.fields]).repartitionByRange("create_date", "id")
-     .write.mode("overwrite").partitionBy("create_date").parquet(f"{root}/slices/seq={lo_seq}-{hi_seq}"))
-
-
-def read_table(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
-    """Current order table: one row per id over the base and every merged slice."""
-    paths = [f"{root}/base"] + [f"{root}/slices/{d}" for d in list_dirs(spark, f"{root}/slices")]
-    parts = [spark.read.schema(TABLE_SCHEMA).option("basePath", p).parquet(p) for p in paths]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    if dates is not None:
-        rows = rows.where(F.col("create_date").isin(dates))
-    return changelog.latest_per_key(rows, "id", ["seq", "pos"]).select(*changelog.ORDER_TABLE_COLUMNS)

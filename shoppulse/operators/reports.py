@@ -106,11 +106,13 @@ def hourly_revenue_forecast(orders: DataFrame, half_life_days: float = 7) -> Dat
 
     A day's weight halves every ``half_life_days``. Hours without orders count
     as 0, so a sparse hour is not overstated. The forecast day follows the
-    last creation date in the table.
+    last creation date in the table. Orders with an impossible date, such as
+    30 February, are left out.
     """
-    hourly = orders.select(F.col("create_date").cast("date").alias("day"), F.col("create_hour").alias("hour"), "total_amount").groupBy(
+    orders = orders.withColumn("day", F.col("create_date").try_cast("date")).where("day is not null")
+    hourly = orders.select("day", F.col("create_hour").alias("hour"), "total_amount").groupBy(
         "day", "hour").agg(F.coalesce(F.sum("total_amount"), F.lit(0)).alias("amount"))
-    span = orders.agg(F.min(F.col("create_date").cast("date")).alias("first"), F.max(F.col("create_date").cast("date")).alias("last"))
+    span = orders.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     decay = 0.5 ** (1 / half_life_days)
     days = F.datediff("last", "first") + 1
     hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import changelog, ranking
+from shoppulse.operators.merge import lower_median
 from shoppulse.session import run_dir, written
 from shoppulse.sources import tables
+from shoppulse.sources.serving import POSITION, order_table
 
 # Change-log elements in DuckDB: one row per (seq, pos) with images as name->value (last pair wins).
 CHANGES_CTE = """
@@ -336,21 +338,12 @@ def order_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     The split point is the lower median of the distinct seq values. The
     result must equal a rebuild from the whole change log.
     """
-    from shoppulse.operators import merge
-    from shoppulse.session import run_dir
-
-    root = run_dir(spark, "order_table_merge")
     entries = changelog.select_entries(_entries(spark, data_dir), DEFAULT_DATABASE, ["order_info"], ["INSERT"])
-    m = merge.lower_median(_entries(spark, data_dir), "seq")
-    if m is None:
-        return changelog.order_table(entries)
-    base = changelog.latest_per_key(merge.accepted_orders(entries.where(F.col("seq") <= m)), "id", ["seq", "pos"])
-    merge.write_base(base, root)
-    rest = merge.accepted_orders(entries.where(F.col("seq") > m))
-    hi = _entries(spark, data_dir).agg(F.max("seq")).first()[0]
-    for _ in range(2):
-        merge.merge_slice(spark, rest, root, m + 1, hi)
-    return merge.read_table(spark, root)
+    middle = lower_median(_entries(spark, data_dir), "seq")
+    table = order_table(run_dir(spark, "order_table_merge"))
+    for part in ("seq <= {}", "seq > {}", "seq > {}") if middle is not None else ():
+        table.upsert(spark, changelog.order_table(entries.where(part.format(middle)), keep_position=True), POSITION)
+    return table.rows(spark).select(*changelog.ORDER_TABLE_COLUMNS)
 
 
 ORDER_TABLE_MERGE_SQL = ORDER_BACKFILL_SQL

@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only folders that they made themselves in the same run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -82,4 +88,4 @@ def written(df, path: str, partition_by: list[str] | None = None, cluster_by: li
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-__all__ = ["work_root", "run_dir", "path_exists", "list_dirs", "materialize", "written"]
+__all__ = ["work_root", "run_dir", "path_exists", "list_dirs", "remove_dir", "materialize", "written"]

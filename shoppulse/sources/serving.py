@@ -1,17 +1,11 @@
 """Serving tables: kept between runs, brought up to date by the jobs, read by the dashboard.
 
-A table holds one row per key under the date that the dashboard asks for. An
-update writes only the rows that are new or better than the kept ones, as one
-more batch folder, so applying the same input twice changes nothing and one
-that was interrupted is simply repeated. A row whose key moves to another date
-leaves a ``moved`` mark under the old one. A reader therefore needs no other
-date's files than those of the dates it shows.
+Each table holds one row per key, partitioned by the date that the dashboard
+asks for, so that a report reads only the dates it shows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,82 +14,40 @@ from shoppulse.operators import activity, changelog, logs
 from shoppulse.operators.changelog import ORDER_TABLE_COLUMNS
 from shoppulse.operators.logs import STARTUP_COLUMNS
 from shoppulse.session import materialize
-from shoppulse.sources import keyed
+from shoppulse.sources.parted import PartedTable
 
 _S = T.StringType()
 DAU_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c in ("req_id", "ts") else _S) for c in STARTUP_COLUMNS])
-ORDER_SCHEMA = T.StructType([T.StructField(c, T.DecimalType(18, 2) if c == "total_amount" else _S)
-                             for c in ORDER_TABLE_COLUMNS])
-ORDER_POSITION = [T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType())]
+POSITION = ["seq", "pos"]
+ORDER_SCHEMA = T.StructType([*[T.StructField(c, T.DecimalType(18, 2) if c == "total_amount" else _S) for c in ORDER_TABLE_COLUMNS],
+                             T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType())])
 FIRST_SEEN_SCHEMA = T.StructType([T.StructField("mid", _S), T.StructField("first_date", _S)])
-MOVED = "moved"
-
 
-@dataclass(frozen=True)
-class KeptTable:
-    """One row per ``key``, stored under ``date``; of two rows, the one with the larger ``order`` stays.
 
-    With ``smallest`` the one with the smaller ``order`` stays.
-    """
-
-    path: str
-    schema: T.StructType
-    date: str
-    key: tuple[str, ...]
-    order: tuple[str, ...]
-    smallest: bool = False
-    compact_every: int = 20
-
-    def _read(self, spark: SparkSession, upto: int) -> DataFrame:
-        return keyed.read_batches(spark, self.path, self._stored(), upto, {self.date: _S})
-
-    def _stored(self) -> T.StructType:
-        return T.StructType([f for f in self.schema.fields if f.name != self.date] + [T.StructField(MOVED, T.BooleanType())])
-
-    def _per_date(self, rows: DataFrame) -> DataFrame:
-        return keyed.latest(rows, list(dict.fromkeys([self.date, *self.key])), [keyed.BATCH_COL])
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """The table; a filter on ``date`` reads only those dates."""
-        found = self._per_date(self._read(spark, keyed.last_finished(spark, self.path)))
-        return found.where(~F.col(MOVED)).select(*self.schema.names)
-
-    def update(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Add ``rows`` (one per key) where they are new or beat the kept row."""
-        batch = keyed.last_finished(spark, self.path) + 1
-        compared = list(dict.fromkeys([*self.key, self.date, *self.order]))
-        kept = self.rows(spark).select(F.struct(*compared).alias("kept"))
-        joined = rows.select(F.struct(*self.schema.names).alias("new")).join(
-            kept, [F.col(f"new.{k}") == F.col(f"kept.{k}") for k in self.key], "left")
-        new, old = (F.struct(*[F.col(f"{side}.{c}") for c in self.order]) for side in ("new", "kept"))
-        changed = joined.where(F.col("kept").isNull() | ((new < old) if self.smallest else (new > old)))
-        row = F.struct(*[F.col(f"new.{c}").alias(c) for c in self.schema.names], F.lit(False).alias(MOVED))
-        mark = F.struct(*[F.col(f"{'kept' if c == self.date else 'new'}.{c}").alias(c) for c in self.schema.names],
-                        F.lit(True).alias(MOVED))
-        moves = F.coalesce(F.col(f"kept.{self.date}") != F.col(f"new.{self.date}"), F.lit(False))
-        changes = changed.select(F.inline(F.when(moves, F.array(row, mark)).otherwise(F.array(row))))
-        keyed.write_batch(changes, self.path, batch, [self.date], [k for k in self.key if k != self.date])
-        if keyed.due(batch, self.compact_every):
-            keyed.compact(spark, self.path, self._stored(), batch, lambda all_rows: self._per_date(all_rows).where(~F.col(MOVED)),
-                          {self.date: _S})
+def order_table(path: str) -> PartedTable:
+    """Orders with their place in the change log; of the rows of one id, the last place counts."""
+    return PartedTable(path, ORDER_SCHEMA, ("create_date",), ("id",))
 
 
 class ServingTables:
     """The dashboard's tables under one folder: active devices, first dates of devices, orders."""
 
     def __init__(self, root: str):
-        self.dau = KeptTable(f"{root}/dau", DAU_SCHEMA, "log_date", ("log_date", "mid"), ("ts", "req_id"), smallest=True)
-        self.first_seen = KeptTable(f"{root}/first_seen", FIRST_SEEN_SCHEMA, "first_date", ("mid",), ("first_date",), smallest=True)
-        self.orders = KeptTable(f"{root}/orders", T.StructType(ORDER_SCHEMA.fields + ORDER_POSITION), "create_date", ("id",), ("seq", "pos"))
+        self.dau = PartedTable(f"{root}/dau", DAU_SCHEMA, ("log_date",), ("log_date", "mid"))
+        self.first_seen = PartedTable(f"{root}/first_seen", FIRST_SEEN_SCHEMA, ("first_date",), ("mid",))
+        self.orders = order_table(f"{root}/orders")
 
     def update(self, spark: SparkSession, requests: DataFrame | None = None, entries: DataFrame | None = None) -> ServingTables:
-        """Bring the tables up to date with further app logs and change-log entries, in any order."""
+        """Bring the tables up to date with further app logs and change-log entries, in any order.
+
+        An update that was stopped is repeated with the same input.
+        """
         if requests is not None:
             active = materialize(activity.first_startup_per_day(logs.startups(requests)))
-            self.dau.update(spark, active)
-            self.first_seen.update(spark, activity.device_first_dates(active))
+            self.dau.upsert(spark, active, ["ts", "req_id"], smallest=True)
+            self.first_seen.upsert(spark, activity.device_first_dates(active), ["first_date"], smallest=True)
         if entries is not None:
-            self.orders.update(spark, changelog.order_table(entries, keep_position=True))
+            self.orders.upsert(spark, changelog.order_table(entries, keep_position=True), POSITION)
         return self
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:

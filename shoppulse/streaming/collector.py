@@ -7,68 +7,58 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.operators.logs import stamp_and_route
-from shoppulse.sources import keyed
+from shoppulse.sources.parted import BATCH, append_batch, appended
 from shoppulse.sources.streams import kafka_publish
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
-TOPIC_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("dt", T.StringType()),
-                             T.StructField("value", T.StringType())])
+TOPIC_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("value", T.StringType()),
+                             T.StructField("dt", T.StringType()), T.StructField("topic", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("received_ms", T.LongType()),
-                                  T.StructField("collector", T.StringType()),
-                                  T.StructField("log_string", T.StringType())])
+                                  T.StructField("collector", T.StringType()), T.StructField("log_string", T.StringType()),
+                                  T.StructField("dt", T.StringType())])
 
 
 class CollectorJob:
     """Per micro-batch: publish stamped logs by topic, archive them by day, quarantine bad bodies.
 
-    Outputs under ``root``: ``topics`` (keyed by req_id, partitioned by topic),
-    ``archive`` (text lines, partitioned by dt then batch), ``quarantine``.
-    With ``kafka_servers`` the stamped logs are also sent to Kafka topics.
+    Outputs under ``root``, all partitioned by day: ``topics`` (then by topic),
+    ``archive`` (text lines) and ``quarantine``. A delivery that an earlier
+    batch had is left out everywhere; to find it, a batch reads the ids of its
+    own days only. With ``kafka_servers`` the stamped logs are also sent to
+    Kafka topics.
     """
 
-    def __init__(self, root: str, kafka_servers: str | None = None, compact_every: int | None = 100):
-        self.root = root
-        self.compact_every = compact_every
-        self.topics = f"{root}/topics"
-        self.archive = f"{root}/archive"
-        self.quarantine = f"{root}/quarantine"
+    def __init__(self, root: str, kafka_servers: str | None = None):
+        self.topics, self.archive, self.quarantine = f"{root}/topics", f"{root}/archive", f"{root}/quarantine"
         self.checkpoint = f"{root}/_checkpoint"
         self.kafka_servers = kafka_servers
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = persisted(stamp_and_route(batch))
+        rows = persisted(stamp_and_route(batch).dropDuplicates(["req_id"]))
         try:
-            good = rows.where("valid").select("req_id", "topic", "dt", "value").dropDuplicates(["req_id"])
-            keyed.write_batch(good, self.topics, batch_id, partition_by=["topic"])
-            # A line that an earlier batch archived is a redelivery; only the batch's days need looking up.
-            days = [r[0] for r in good.select("dt").distinct().collect()]
-            earlier = keyed.read_batches(batch.sparkSession, self.topics, TOPIC_SCHEMA, upto=batch_id - 1,
-                                         partition_cols={"topic": T.StringType()}).where(F.col("dt").isin(days))
-            unseen = good.join(earlier.select("req_id"), "req_id", "left_anti")
-            (unseen.select("dt", F.lit(batch_id).alias("batch_id"), "value").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch_id").text(self.archive))
-            bad = (rows.where(~F.col("valid")).select("req_id", "received_ms", "collector", "log_string")
-                   .dropDuplicates(["req_id"]))
-            keyed.write_batch(bad, self.quarantine, batch_id)
+            days = [r[0] for r in rows.select("dt").distinct().collect()]
+            new = persisted(self._unseen(rows.where("valid"), self.topics, TOPIC_SCHEMA, days, batch_id))
+            append_batch(new.select(*TOPIC_SCHEMA.names), self.topics, batch_id, ["dt", "topic"])
+            append_batch(new.select("value", "dt"), self.archive, batch_id, ["dt"], form="text")
+            bad = self._unseen(rows.where("not valid"), self.quarantine, QUARANTINE_SCHEMA, days, batch_id)
+            append_batch(bad.select(*QUARANTINE_SCHEMA.names), self.quarantine, batch_id, ["dt"])
             if self.kafka_servers:
-                kafka_publish(good, self.kafka_servers)
-            if keyed.due(batch_id, self.compact_every):
-                spark = batch.sparkSession
-                keyed.compact(spark, self.topics, TOPIC_SCHEMA, batch_id, keyed.winners(["req_id"], ["batch_id"]),
-                              {"topic": T.StringType()})
-                keyed.compact(spark, self.quarantine, QUARANTINE_SCHEMA, batch_id,
-                              keyed.winners(["req_id"], ["batch_id"]))
+                kafka_publish(new, self.kafka_servers)
+            new.unpersist()
         finally:
             rows.unpersist()
 
+    @staticmethod
+    def _unseen(rows: DataFrame, path: str, schema: T.StructType, days: list[str], batch_id: int) -> DataFrame:
+        earlier = appended(rows.sparkSession, path, schema).where(F.col("dt").isin(days) & (F.col(BATCH) < batch_id))
+        return rows.join(earlier.select("req_id"), "req_id", "left_anti")
+
     def run(self, stream: DataFrame, available_now: bool = True):
         return run_foreach_batch(stream, self.handle, self.checkpoint, "collector", available_now)
 
     def published(self, spark: SparkSession) -> DataFrame:
-        """Current topic table: one row per req_id (req_id, topic, dt, value)."""
-        rows = keyed.read_batches(spark, self.topics, TOPIC_SCHEMA, partition_cols={"topic": T.StringType()})
-        return keyed.latest(rows, ["req_id"], ["batch_id"]).select("req_id", "topic", "dt", "value")
+        """The topics: one row per delivery (req_id, topic, dt, value)."""
+        return appended(spark, self.topics, TOPIC_SCHEMA).select("req_id", "topic", "dt", "value")
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        rows = keyed.read_batches(spark, self.quarantine, QUARANTINE_SCHEMA)
-        return keyed.latest(rows, ["req_id"], ["batch_id"]).drop("batch_id")
+        return appended(spark, self.quarantine, QUARANTINE_SCHEMA).drop("dt", BATCH)

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.operators import activity, logs
-from shoppulse.sources import keyed
+from shoppulse.sources.parted import BATCH, PartedTable, append_batch, appended
 from shoppulse.sources.serving import DAU_SCHEMA
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
 REJECT_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c in ("req_id", "received_ms") else T.StringType())
                               for c in logs.REJECT_COLUMNS])
-
-
-def dates_of(rows: DataFrame) -> list[str]:
-    """The few UTC dates that a micro-batch touches."""
-    return [r[0] for r in rows.select("log_date").distinct().collect()]
+COUNTS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("startups", "kept")])
+HOURLY_SCHEMA = T.StructType([T.StructField("log_date", T.StringType()), T.StructField("log_hour", T.StringType()),
+                              T.StructField("dau", T.LongType())])
 
 
 class DauJob:
@@ -25,120 +23,84 @@ class DauJob:
 
     A batch first combines its startups per device and day, so a busy device
     sends one row to the shuffle, and then drops the devices that the table
-    already has on those dates. Only the partitions of the batch's dates are
-    read, so days that are past cost nothing, and a startup still counts
-    however late it arrives. Rejected deliveries go to the quarantine table.
+    already has on those dates. The table is partitioned by date and hour: a
+    batch reads the device ids of its dates and rewrites the hours that get new
+    devices. Days that are past cost nothing, and a startup still counts however
+    late it arrives. Rejected deliveries go to the quarantine table.
     """
 
-    def __init__(self, root: str, compact_every: int | None = 100):
-        self.table = f"{root}/dau"
-        self.quarantine = f"{root}/quarantine"
+    name = "dau"
+
+    def __init__(self, root: str):
+        schema = T.StructType([*DAU_SCHEMA.fields, T.StructField("startups", T.LongType()), T.StructField(BATCH, T.LongType())])
+        self.table = PartedTable(f"{root}/dau", schema, ("log_date", "log_hour"), ("log_date", "mid"))
+        self.quarantine, self.counts = f"{root}/quarantine", f"{root}/counts"
         self.checkpoint = f"{root}/_checkpoint"
-        self.compact_every = compact_every
-        #: (batch id, startups in, startups kept) of the batches that this object handled.
-        self.batch_counts: list[tuple[int, int, int]] = []
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rejects = logs.typed_logs(batch, dedup=False, keep_body=True).where(F.col("reason").isNotNull())
-        keyed.write_batch(rejects.select(*logs.REJECT_COLUMNS), self.quarantine, batch_id)
+        append_batch(rejects.select(*logs.REJECT_COLUMNS), self.quarantine, batch_id)
+        self.add_devices(batch, batch_id)
+
+    def add_devices(self, batch: DataFrame, batch_id: int) -> list[str]:
+        """Put the batch's new devices in the table and return its dates."""
+        spark = batch.sparkSession
         startups = logs.startups(batch)
         row = F.struct(*[c for c in startups.columns if c not in ("log_date", "mid")])
         firsts = persisted(startups.groupBy("log_date", "mid")
                            .agg(F.min_by(row, F.col("req_id")).alias("r"), F.count(F.lit(1)).alias("startups"))
-                           .select("log_date", "mid", "r.*", "startups"))
+                           .select("log_date", "mid", "r.*", "startups", F.lit(batch_id).cast("long").alias(BATCH)))
+        dates = [r[0] for r in firsts.select("log_date").distinct().collect()]
+
+        new = persisted(activity.seen_devices_anti_join(firsts, self.table.rows(spark).where(F.col("log_date").isin(dates))))
+
+        def content() -> tuple[list[str], DataFrame]:
+            places = self.table.places(new)
+            return places, self.table.rows(spark, places).unionByName(new)
+
         try:
-            seen = keyed.read_batches(spark, self.table, self._row_schema(), upto=batch_id - 1,
-                                      partition_cols={"log_date": T.StringType()})
-            new = persisted(activity.seen_devices_anti_join(firsts, seen.where(F.col("log_date").isin(dates_of(firsts)))))
-            keyed.write_batch(new.select(*logs.STARTUP_COLUMNS), self.table, batch_id,
-                              partition_by=["log_date"], cluster_by=["mid"])
-            self.batch_counts.append((batch_id, firsts.agg(F.coalesce(F.sum("startups"), F.lit(0))).first()[0], new.count()))
-            new.unpersist()
-            if keyed.due(batch_id, self.compact_every):
-                keyed.compact(spark, self.table, self._row_schema(), batch_id, self._first_rows,
-                              {"log_date": T.StringType()})
-                keyed.compact(spark, self.quarantine, REJECT_SCHEMA, batch_id, keyed.winners(["req_id"], ["batch_id"]))
+            self.table.replace(spark, str(batch_id), content)
+            # Counted in the table, so that a repeated batch finds the same number.
+            kept = self.table.rows(spark).where(F.col("log_date").isin(dates) & (F.col(BATCH) == batch_id)).agg(F.count(F.lit(1))).scalar()
+            append_batch(firsts.agg(F.coalesce(F.sum("startups"), F.lit(0)).alias("startups")).withColumn("kept", kept), self.counts, batch_id)
         finally:
+            new.unpersist()
             firsts.unpersist()
-
-    @staticmethod
-    def _row_schema() -> T.StructType:
-        return T.StructType([f for f in DAU_SCHEMA.fields if f.name != "log_date"])
-
-    @staticmethod
-    def _first_rows(rows: DataFrame) -> DataFrame:
-        """Per (log_date, mid) the first row to arrive: earliest batch, then smallest req_id."""
-        ranked = rows.withColumn("nb", -F.col("batch_id")).withColumn("nr", -F.col("req_id"))
-        return keyed.latest(ranked, ["log_date", "mid"], ["nb", "nr"]).drop("nb", "nr")
+        return dates
 
     def run(self, stream: DataFrame, available_now: bool = True):
-        return run_foreach_batch(stream, self.handle, self.checkpoint, "dau", available_now)
+        return run_foreach_batch(stream, self.handle, self.checkpoint, self.name, available_now)
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
         """The DAU table: exactly one row per (log_date, mid), the first to arrive."""
-        rows = keyed.read_batches(spark, self.table, self._row_schema(), partition_cols={"log_date": T.StringType()})
-        return (self._first_rows(rows)
-                .select("mid", "uid", "appid", "area", "os", "ch", "type", "vs", "ts", "log_date", "log_hour"))
-
-    def quarantined(self, spark: SparkSession) -> DataFrame:
-        rows = keyed.read_batches(spark, self.quarantine, REJECT_SCHEMA)
-        return keyed.latest(rows, ["req_id"], ["batch_id"]).select(*logs.REJECT_COLUMNS)
+        return self.table.rows(spark).select("mid", "uid", "appid", "area", "os", "ch", "type", "vs", "ts", "log_date", "log_hour")
 
+    def batch_counts(self, spark: SparkSession) -> DataFrame:
+        """Startups of every batch before and after dropping known devices, from all runs of the job."""
+        return appended(spark, self.counts, COUNTS_SCHEMA).select(BATCH, "startups", "kept")
 
-FIRST_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructField("req_id", T.LongType()),
-                             T.StructField("log_hour", T.StringType())])
-HOURLY_SCHEMA = T.StructType([T.StructField("log_date", T.StringType()), T.StructField("log_hour", T.StringType()),
-                              T.StructField("dau", T.LongType())])
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        return appended(spark, self.quarantine, REJECT_SCHEMA).drop(BATCH).dropDuplicates(["req_id"])
 
 
-class DauHourlyJob:
+class DauHourlyJob(DauJob):
     """Devices first seen per (log_date, log_hour), kept current per micro-batch.
 
-    Within a batch each device-day keeps its first-arriving startup (smallest
-    req_id); an anti-join against the first-seen table of earlier batches,
-    restricted to the batch's dates by partition pruning, drops devices seen
-    before. The batch's new devices are written as per-hour increments.
+    The hour of a device is that of its first-arriving startup (smallest
+    req_id), as in the DAU table; the counts of a batch's dates are renewed
+    from it.
     """
 
-    def __init__(self, root: str, compact_every: int | None = 100):
-        self.firsts = f"{root}/first_seen"
-        self.hourly = f"{root}/hourly"
-        self.checkpoint = f"{root}/_checkpoint"
-        self.compact_every = compact_every
+    name = "dau_hourly"
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        startups = logs.startups(batch)
-        firsts = (startups.groupBy("log_date", "mid")
-                  .agg(F.min_by(F.struct("req_id", "log_hour"), F.col("req_id")).alias("f"))
-                  .select("log_date", "mid", F.col("f.req_id").alias("req_id"), F.col("f.log_hour").alias("log_hour")))
-        firsts = persisted(firsts)
-        try:
-            seen = keyed.read_batches(spark, self.firsts, FIRST_SCHEMA, upto=batch_id - 1,
-                                      partition_cols={"log_date": T.StringType()})
-            new = persisted(activity.seen_devices_anti_join(firsts, seen.where(F.col("log_date").isin(dates_of(firsts)))))
-            keyed.write_batch(new.select("mid", "req_id", "log_hour", "log_date"), self.firsts, batch_id,
-                              partition_by=["log_date"], cluster_by=["mid"])
-            inc = new.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
-            keyed.write_batch(inc, self.hourly, batch_id)
-            new.unpersist()
-            if keyed.due(batch_id, self.compact_every):
-                keyed.compact(spark, self.firsts, FIRST_SCHEMA, batch_id, keyed.winners(["log_date", "mid"], ["batch_id"]),
-                              {"log_date": T.StringType()})
-                keyed.compact(spark, self.hourly, HOURLY_SCHEMA, batch_id, _sum_increments)
-        finally:
-            firsts.unpersist()
+    def __init__(self, root: str):
+        super().__init__(root)
+        self.hourly = PartedTable(f"{root}/hourly", HOURLY_SCHEMA, ("log_date",), ("log_date", "log_hour"))
 
-    def run(self, stream: DataFrame, available_now: bool = True):
-        return run_foreach_batch(stream, self.handle, self.checkpoint, "dau_hourly", available_now)
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        dates = self.add_devices(batch, batch_id)
+        devices = self.table.rows(batch.sparkSession).where(F.col("log_date").isin(dates))
+        self.hourly.replace(batch.sparkSession, str(batch_id), lambda: (dates, activity.dau_hourly(devices)))
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
-        inc = keyed.read_batches(spark, self.hourly, HOURLY_SCHEMA)
-        return inc.groupBy("log_date", "log_hour").agg(F.sum("dau").cast("long").alias("dau"))
-
-
-def _sum_increments(rows: DataFrame) -> DataFrame:
-    """Fold hourly increments into one running total per (log_date, log_hour)."""
-    return rows.groupBy("log_date", "log_hour").agg(F.sum("dau").cast("long").alias("dau"),
-                                                    F.max("batch_id").alias("batch_id"))
+        return self.hourly.rows(spark)

@@ -1,25 +1,20 @@
-"""Event-time streams over app events with a lateness bound.
+"""Event-time streams over app events: late events go, then Spark's watermark closes the windows.
 
 An event is late, and ignored, when its time is more than ``late_ms`` below
-the largest time of any event that arrived before it (smaller req_id). With
-``partition_bits`` the id holds a topic partition above that many bits, and
-each partition is judged for itself, as they can be read at different speeds;
-the slowest one then decides what is final, and the first events of a new one
-are measured against what is final already. Per
-micro-batch the job carries the largest time seen in earlier batches (a
-one-row progress record per batch), flags late rows with the parallel prefix
-maximum, and stores on-time events partitioned by hour. Results are emitted
-only for windows that can no longer change: a window (or minute) ending at or
-below ``max time - late_ms`` is final, because any later on-time event is at
-least that late. Each batch emits the windows that became final since the
-previous batch; ``flush`` emits the rest when a finite input is exhausted.
-On-time events are stored per batch, partitioned by UTC day and
-range-clustered by time. Each progress record also lists the recent batches
-(with their largest time) that can still hold events of unfinished windows:
-a batch's events are never newer than its largest time, so once that is more
-than a window below the bound the batch is dropped from the list. A batch
-therefore reads one progress record and a bounded set of event folders,
-however long the stream has run.
+the largest time of any event that arrived before it (smaller req_id). Spark's
+watermark only moves between micro-batches, so a first query applies this rule
+row by row and passes the others on, to a topic of on-time events. A second
+query forms the windows, in append mode: its watermark stands ``late_ms`` below
+the largest time so far, and no on-time event can be older.
+
+With each micro-batch a clock row enters the topic: the largest time so far.
+With ``partition_bits`` the req_id holds a topic partition above that many
+bits. Each partition is then judged for itself, as they can be read at
+different speeds, and the clock shows the slowest one. The first events of a
+new partition are measured against the clock.
+
+The topic is a growing table, with one folder for each micro-batch, which
+appears at once. Storage rules may remove folders that both queries have read.
 """
 
 from __future__ import annotations
@@ -28,190 +23,160 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoppulse.functions.timecols import utc_date
 from shoppulse.operators import alerts, logs
 from shoppulse.operators.ordering import flag_late
-from shoppulse.session import materialize, path_exists
-from shoppulse.sources import keyed
+from shoppulse.session import list_dirs
+from shoppulse.sources.parted import BATCH, PartedTable, append_batch, appended
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
 LATE_MS = 30_000
 DAY_MS = 86_400_000
-EVENT_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("mid", T.StringType()),
-                             T.StructField("uid", T.StringType()), T.StructField("evid", T.StringType()),
-                             T.StructField("itemid", T.StringType()), T.StructField("ts", T.LongType())])
-RECENT = T.ArrayType(T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_ts", T.LongType())]))
-LANES = T.ArrayType(T.StructType([T.StructField("lane", T.LongType()), T.StructField("max_ts", T.LongType())]))
-PROGRESS_SCHEMA = T.StructType([T.StructField("lanes", LANES), T.StructField("bound", T.LongType()),
-                                T.StructField("recent", RECENT)])
+LANES = "array<struct<lane:bigint,max_ts:bigint>>"
+#: Events, and clock rows, which have only ``ts`` and ``lanes``: the largest time of each partition.
+TOPIC_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), *[T.StructField(c, T.StringType()) for c in ("mid", "uid", "evid", "itemid")],
+                             T.StructField("ts", T.LongType()), T.StructField("clock", T.BooleanType()),
+                             T.StructField("lanes", T.ArrayType(T.StructType([T.StructField("lane", T.LongType()), T.StructField("max_ts", T.LongType())])))])
 
 
 class EventTimeJob:
-    """Base job: lateness filter, on-time event store and finalisation by bound."""
+    """Base job: on-time events, and a query over their windows that subclasses define."""
 
     name = "event_time"
-    horizon_ms = 0
-    out_schema: T.StructType
-    key: list[str]
-    order: list[str]
-
-    def __init__(self, root: str, late_ms: int = LATE_MS, compact_every: int | None = 100,
-                 partition_bits: int | None = None):
-        self.partition_bits = partition_bits
-        self.late_ms = late_ms
-        self.compact_every = compact_every
-        self.events = f"{root}/events"
-        self.progress = f"{root}/progress"
-        self.out = f"{root}/out"
-        self.tail = f"{root}/tail"
+
+    def __init__(self, root: str, late_ms: int = LATE_MS, partition_bits: int | None = None):
+        self.late_ms, self.partition_bits = late_ms, partition_bits
+        self.topic = f"{root}/on_time"
         self.checkpoint = f"{root}/_checkpoint"
 
-    # -- subclass hook: rows of every window/minute ending in (lo, hi]
-    def finalize(self, events: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
+    def windows(self, events: DataFrame) -> DataFrame:
+        """Results of closed windows of ``events``, which has the watermarked time ``at``; rows without a ``mid`` are no events."""
+        raise NotImplementedError
+
+    def keep(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the results of a micro-batch to the job's table."""
         raise NotImplementedError
 
-    def _progress(self, spark: SparkSession, batch_id: int):
-        """(largest time per lane, bound, recent) after ``batch_id``, or after the last batch before it that has a record."""
-        last = batch_id if batch_id >= 0 and path_exists(spark, f"{keyed.batch_path(self.progress, batch_id)}/_SUCCESS") else (
-            keyed.last_finished(spark, self.progress, batch_id))
-        if last < 0:
-            return {}, None, []
-        row = spark.read.schema(PROGRESS_SCHEMA).parquet(keyed.batch_path(self.progress, last)).first()
-        return ({r["lane"]: r["max_ts"] for r in row["lanes"]}, row["bound"],
-                [(r["batch"], r["max_ts"]) for r in row["recent"]])
-
-    def _last_batch(self, spark: SparkSession) -> int | None:
-        return keyed.last_batch(spark, self.progress)
-
-    def _events_between(self, spark: SparkSession, lo: int | None, hi: int | None,
-                        batches: list[int]) -> DataFrame:
-        paths = [keyed.batch_path(self.events, b) for b in sorted(set(batches))]
-        paths = [p for p in paths if path_exists(spark, p)]
-        schema = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("day", T.LongType())])
-        if not paths:
-            return spark.createDataFrame([], EVENT_SCHEMA)
-        ev = spark.read.schema(schema).option("basePath", self.events).parquet(*paths)
-        if lo is not None:
-            start = lo - self.horizon_ms
-            ev = ev.where((F.col("day") >= F.lit(start // DAY_MS)) & (F.col("ts") >= F.lit(start)))
-        if hi is not None:
-            ev = ev.where((F.col("day") <= F.lit(hi // DAY_MS)) & (F.col("ts") < F.lit(hi)))
-        return ev.drop("day").distinct()
-
-    def _needed(self, recent: list[tuple[int, int]], lo: int | None) -> list[int]:
-        """Batches whose events can reach back to ``lo`` minus the window."""
-        if lo is None:
-            return [b for b, _ in recent]
-        return [b for b, m in recent if m is not None and m >= lo - self.horizon_ms]
+    def _last_batch(self, spark: SparkSession, before: float = float("inf")) -> int | None:
+        return max((b for b in (int(name.split("=")[1]) for name in list_dirs(spark, self.topic) if "=" in name) if b < before), default=None)
+
+    def _lanes(self, spark: SparkSession, batch_id: float) -> dict[int, int]:
+        """Largest time of each partition before ``batch_id``."""
+        last = self._last_batch(spark, batch_id)
+        if last is None:
+            return {}
+        clock = appended(spark, self.topic, TOPIC_SCHEMA).where((F.col(BATCH) == last) & F.col("clock")).first()
+        return {lane["lane"]: lane["max_ts"] for lane in clock["lanes"]}
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Pass on the events that are not late, and the clock."""
         spark = batch.sparkSession
-        lanes, prev_bound, recent = self._progress(spark, batch_id - 1)
+        lanes = self._lanes(spark, batch_id)
         lane = F.lit(0) if self.partition_bits is None else F.shiftright("req_id", self.partition_bits)
-        ev = persisted(logs.parse_event_logs(batch, ["mid", "uid", "evid", "itemid", "ts"]))
+        events = persisted(logs.parse_event_logs(batch, ["mid", "uid", "evid", "itemid", "ts"]))
         try:
-            newest = dict(ev.groupBy(lane.cast("long")).agg(F.max("ts")).collect())
-            if prev_bound is not None:
-                lanes = {new: prev_bound + self.late_ms for new in newest} | lanes
-            flagged = flag_late(ev, "req_id", "ts", self.late_ms, carried=lanes, lane=lane)
-            on_time = flagged.where(~F.col("late")).drop("late").withColumn(
-                "day", F.floor(F.col("ts") / F.lit(DAY_MS)).cast("long"))
-            keyed.write_batch(on_time, self.events, batch_id, partition_by=["day"], cluster_by=["ts"])
+            newest = dict(events.groupBy(lane.cast("long")).agg(F.max("ts")).collect())
+            if lanes:
+                lanes = dict.fromkeys(newest, min(lanes.values())) | lanes
+            on_time = flag_late(events, "req_id", "ts", self.late_ms, carried=lanes, lane=lane).where("not late").drop("late")
             lanes = lanes | {k: max(ts, lanes.get(k, ts)) for k, ts in newest.items()}
-            if newest:
-                recent = recent + [(batch_id, max(newest.values()))]
-            bound = min(lanes.values()) - self.late_ms if lanes else None
-            if bound is not None and (prev_bound is None or bound > prev_bound):
-                events = self._events_between(spark, prev_bound, bound, self._needed(recent, prev_bound))
-                keyed.write_batch(self.finalize(events, prev_bound, bound), self.out, batch_id)
-            else:
-                bound = prev_bound
-            keep = self._needed(recent, bound)
-            recent = [(b, m) for b, m in recent if b in keep]
-            marker = spark.createDataFrame([(list(lanes.items()), bound, [(b, m) for b, m in recent])], PROGRESS_SCHEMA)
-            keyed.write_batch(marker.coalesce(1), self.progress, batch_id)
-            if keyed.due(batch_id, self.compact_every):
-                keyed.compact(spark, self.out, self.out_schema, batch_id, keyed.winners(self.key, self.order))
+            if lanes:
+                append_batch(self._with_clock(on_time, min(lanes.values()), lanes), self.topic, batch_id)
         finally:
-            ev.unpersist()
+            events.unpersist()
+
+    @staticmethod
+    def _with_clock(events: DataFrame, ts: int, lanes: dict[int, int]) -> DataFrame:
+        clock = events.sparkSession.createDataFrame([(ts, True, list(lanes.items()))], f"ts long, clock boolean, lanes {LANES}")
+        return events.withColumn("clock", F.lit(False)).unionByName(clock, allowMissingColumns=True).select(*TOPIC_SCHEMA.names)
 
     def run(self, stream: DataFrame, available_now: bool = True):
-        return run_foreach_batch(stream, self.handle, self.checkpoint, self.name, available_now)
+        """Run both queries; returns them if they go on."""
+        arrivals = run_foreach_batch(stream, self.handle, f"{self.checkpoint}/arrivals", self.name, available_now)
+        return arrivals, self.run_windows(stream.sparkSession, available_now)
+
+    def run_windows(self, spark: SparkSession, available_now: bool = True):
+        """The second query: windows of the on-time events."""
+        if self._last_batch(spark) is None and available_now:
+            return None
+        topic = lambda: (spark.readStream.schema(T.StructType([*TOPIC_SCHEMA.fields, T.StructField(BATCH, T.LongType())])).parquet(self.topic)
+                         .withColumn("at", F.timestamp_millis("ts")))
+        # Of several watermarks the lowest counts, so the clock decides, and never runs ahead of the events.
+        events = topic().where("not clock").withWatermark("at", "0 seconds")
+        clock = topic().where("clock").withWatermark("at", f"{self.late_ms} milliseconds")
+        return run_foreach_batch(self.windows(events.unionByName(clock)), self.keep, f"{self.checkpoint}/windows", f"{self.name}_windows", available_now)
 
     def flush(self, spark: SparkSession) -> None:
-        """End of a finite input: emit every window not yet final, as a provisional tail."""
+        """End of a finite input: close all windows. Whatever arrives later is late."""
         last = self._last_batch(spark)
         if last is None:
             return
-        _, bound, recent = self._progress(spark, last)
-        events = self._events_between(spark, bound, None, self._needed(recent, bound))
-        rows = self.finalize(events, bound, None)
-        rows.withColumn("after_batch", F.lit(last).cast("long")).write.mode("overwrite").parquet(self.tail)
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        """Final rows: emitted batches plus the tail written after the last batch."""
-        out = keyed.read_batches(spark, self.out, self.out_schema)
-        last = self._last_batch(spark)
-        if path_exists(spark, self.tail) and last is not None:
-            tail_schema = T.StructType(list(self.out_schema.fields) + [T.StructField("after_batch", T.LongType())])
-            tail = (spark.read.schema(tail_schema).parquet(self.tail).where(F.col("after_batch") == last)
-                    .withColumnRenamed("after_batch", "batch_id"))
-            out = out.unionByName(tail)
-        return keyed.latest(out, self.key, self.order).drop("batch_id")
+        end = max(self._lanes(spark, float("inf")).values()) + DAY_MS
+        mark = spark.createDataFrame([{"ts": end}], T.StructType([f for f in TOPIC_SCHEMA if f.name not in ("clock", "lanes")]))
+        append_batch(self._with_clock(mark, end, {0: end}), self.topic, last + 1)
+        self.run_windows(spark)
 
 
 class AlertJob(EventTimeJob):
-    """Coupon-abuse alerts: the last qualifying window of each device-minute, upserted by alert_id."""
+    """Coupon-abuse alerts: the last qualifying window of each device-minute, upserted by alert_id.
+
+    Events are first combined in pieces of 5 s. The five-minute windows that end
+    in one minute lie within six minutes, so each piece is copied to six such
+    stretches, not to sixty windows, and a stretch gives the minute's alert.
+    """
 
     name = "alerts"
-    horizon_ms = alerts.WINDOW_MS
-    out_schema = T.StructType([T.StructField("alert_id", T.StringType()), T.StructField("mid", T.StringType()),
-                               T.StructField("uids", T.ArrayType(T.StringType())),
-                               T.StructField("item_ids", T.ArrayType(T.StringType())),
-                               T.StructField("events", T.ArrayType(T.StringType())),
-                               T.StructField("ts", T.LongType())])
-    key = ["alert_id"]
-    order = ["ts", "batch_id"]
-
-    def finalize(self, events: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-        p = materialize(alerts.panes(events))
-        segs = alerts.qualifying_segments(p)
-        # Keep the part of each run whose window ends fall in (lo, hi].
-        first, last = F.col("first_end"), F.col("last_end")
-        if lo is not None:
-            first = F.greatest(first, F.floor(F.lit(lo) / alerts.SLIDE_MS).cast("long") + 1)
-        if hi is not None:
-            last = F.least(last, F.floor(F.lit(hi) / alerts.SLIDE_MS).cast("long"))
-        segs = segs.select("mid", first.alias("first_end"), last.alias("last_end")).where(
-            F.col("first_end") <= F.col("last_end"))
-        chosen = alerts.last_window_per_minute(segs)
-        return alerts.to_alert_rows(alerts.window_details(chosen, p))
+    schema = T.StructType([T.StructField("alert_id", T.StringType()), T.StructField("mid", T.StringType()),
+                           *[T.StructField(c, T.ArrayType(T.StringType())) for c in ("uids", "item_ids", "events")],
+                           T.StructField("ts", T.LongType()), T.StructField("alert_date", T.StringType())])
+
+    def __init__(self, root: str, late_ms: int = LATE_MS, partition_bits: int | None = None):
+        super().__init__(root, late_ms, partition_bits)
+        self.table = PartedTable(f"{root}/alerts", self.schema, ("alert_date",), ("alert_id",))
+
+    def windows(self, events: DataFrame) -> DataFrame:
+        pieces = events.groupBy(F.window("at", f"{alerts.SLIDE_MS} milliseconds").alias("piece"), "mid").agg(*alerts.piece_columns())
+        stretch = F.window(F.window_time("piece"), f"{alerts.WINDOW_MS + 60_000} milliseconds", "60000 milliseconds")
+        piece = F.struct(F.unix_millis("piece.start").alias("start"), "cu", "ci", "clicks", "evs")
+        around = pieces.groupBy(stretch.alias("stretch"), "mid").agg(F.collect_list(piece).alias("pieces"))
+        return alerts.last_window(around, F.unix_millis("stretch.end") - 60_000)
+
+    def keep(self, rows: DataFrame, batch_id: int) -> None:
+        found = persisted(alerts.to_alert_rows(rows.where("mid is not null")).withColumn("alert_date", utc_date("ts")))
+        self.table.put(rows.sparkSession, str(batch_id), found, found)
+        found.unpersist()
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
-        return self.result(spark).select("alert_id", "mid", "uids", "item_ids", "events", "ts")
+        return self.table.rows(spark).drop("alert_date")
 
 
 class EventCountJob(EventTimeJob):
-    """Per-minute event counts by action, emitted once each minute is final."""
+    """Per-minute event counts by action, emitted once each minute is closed.
+
+    Devices and accounts are first made distinct by an aggregation of their own,
+    so no task holds all those of a busy minute.
+    """
 
     name = "event_counts"
-    horizon_ms = 60_000
-    out_schema = T.StructType([T.StructField("minute_start", T.LongType()), T.StructField("evid", T.StringType()),
-                               T.StructField("events", T.LongType()), T.StructField("devices", T.LongType()),
-                               T.StructField("accounts", T.LongType())])
-    key = ["minute_start", "evid"]
-    order = ["batch_id"]
-
-    def finalize(self, events: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-        minute = (F.floor(F.col("ts") / F.lit(60_000)) * F.lit(60_000)).cast("long")
-        rows = events.withColumn("minute_start", minute)
-        end = F.col("minute_start") + F.lit(60_000)
-        if lo is not None:
-            rows = rows.where(end > F.lit(lo))
-        if hi is not None:
-            rows = rows.where(end <= F.lit(hi))
-        return rows.groupBy("minute_start", "evid").agg(
-            F.count(F.lit(1)).alias("events"), F.count_distinct("mid").alias("devices"),
-            F.count_distinct("uid").alias("accounts"))
+    schema = T.StructType([T.StructField("minute_start", T.LongType()), T.StructField("evid", T.StringType()),
+                           *[T.StructField(c, T.LongType()) for c in ("events", "devices", "accounts")]])
+
+    def __init__(self, root: str, late_ms: int = LATE_MS, partition_bits: int | None = None):
+        super().__init__(root, late_ms, partition_bits)
+        self.counts = f"{root}/counts"
+
+    def windows(self, events: DataFrame) -> DataFrame:
+        member = lambda kind, of: F.struct(F.lit(kind).alias("kind"), F.col(of).alias("member"))
+        members = events.select("at", "evid", F.col("mid").isNotNull().alias("real"), F.inline(F.array(member("device", "mid"), member("account", "uid"))))
+        distinct = members.groupBy(F.window("at", "1 minute").alias("minute"), "evid", "kind", "member").agg(F.count_if("real").alias("n"))
+        device, known = F.col("kind") == "device", F.col("member").isNotNull()
+        return (distinct.groupBy(F.window(F.window_time("minute"), "1 minute").alias("minute"), "evid")
+                .agg(F.sum(F.when(device, F.col("n"))).alias("events"), F.count_if(device & known).alias("devices"),
+                     F.count_if(~device & known).alias("accounts"))
+                .select(F.unix_millis("minute.start").alias("minute_start"), "evid", "events", "devices", "accounts"))
+
+    def keep(self, rows: DataFrame, batch_id: int) -> None:
+        append_batch(rows.where("events > 0"), self.counts, batch_id)
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
-        return self.result(spark).select("minute_start", "evid", "events", "devices", "accounts")
+        return appended(spark, self.counts, self.schema).drop(BATCH)

@@ -1,19 +1,25 @@
-"""Order streams from the change log: order table, hourly revenue, current state."""
+"""Order streams from the change log: order table, hourly revenue, current state.
+
+An order can return with another creation date, and must then leave its old
+one. Spark's state store keeps the last version of each order and the dates it
+ever had, so a micro-batch knows which partitions it changes without looking
+for the order in the table. For a long history, choose the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.functions.text import mask_phone, try_decimal
 from shoppulse.operators import changelog
-from shoppulse.sources import keyed
-from shoppulse.sources.serving import ORDER_SCHEMA
+from shoppulse.sources.parted import BATCH, PartedTable, append_batch, appended
+from shoppulse.sources.serving import ORDER_SCHEMA, POSITION
+from shoppulse.sources.streams import kafka_publish
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
-_ORDER_ROW = T.StructType([f for f in ORDER_SCHEMA.fields if f.name != "create_date"]
-                          + [T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType())])
 REJECT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
                               T.StructField("order_id", T.StringType()), T.StructField("reason", T.StringType())])
 REVENUE_SCHEMA = T.StructType([T.StructField("create_date", T.StringType()), T.StructField("create_hour", T.StringType()),
@@ -21,8 +27,7 @@ REVENUE_SCHEMA = T.StructType([T.StructField("create_date", T.StringType()), T.S
 STATE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in changelog.STATE_COLUMNS]
     + [T.StructField("total_amount", T.DecimalType(18, 2)), T.StructField("consignee_tel", T.StringType()),
-       T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
-       T.StructField("deleted", T.BooleanType())])
+       T.StructField("seq", T.LongType()), T.StructField("create_date", T.StringType())])
 
 
 def inserted_orders(entries: DataFrame, database: str = "shop") -> DataFrame:
@@ -30,133 +35,123 @@ def inserted_orders(entries: DataFrame, database: str = "shop") -> DataFrame:
     return changelog.select_entries(entries, database, ["order_info"], ["INSERT"])
 
 
+def last_versions(changes: DataFrame, key: list[Column], place: Column) -> DataFrame:
+    """Per key the last version so far, as ``row``, and all ``places`` it ever had; as a stream, for the keys of each batch."""
+    version = F.max_by(F.struct(*changes.columns), F.struct(*POSITION))
+    return (changes.groupBy(*[k.alias(f"key{i}") for i, k in enumerate(key)])
+            .agg(version.alias("row"), F.collect_set(place).alias("places")).select("row", "places"))
+
+
+def put_versions(table: PartedTable, name: str, versions: DataFrame, stay: Column) -> list[str]:
+    """Replace what the table holds of some keys by their last versions, where those ``stay``; returns the changed places."""
+    places = sorted(r[0] for r in versions.select(F.explode("places")).distinct().collect())
+    rows = versions.select("row.*")
+    return table.put(versions.sparkSession, name, rows, rows.where(stay), places)
+
+
 class OrderJob:
-    """Inserted orders -> masked order table keyed by (create_date, id); rejects quarantined.
+    """Inserted orders -> masked order table, one row per id; rejects quarantined.
 
     The phone is masked before anything is written, and rejects carry only
-    their position, id and reason. With ``revenue`` the job also refreshes the
-    hourly revenue serving table for the creation dates a batch touches.
+    their position, id and reason. The table is partitioned by creation date
+    and hour, and a micro-batch reads and rewrites only the hours of its orders.
+    With ``revenue`` the job also renews the hourly revenue of those dates.
     """
 
-    def __init__(self, root: str, revenue: bool = False, database: str = "shop", compact_every: int | None = 100):
-        self.compact_every = compact_every
-        self.table = f"{root}/orders"
+    name = "orders"
+
+    def __init__(self, root: str, revenue: bool = False, database: str = "shop"):
+        self.table = PartedTable(f"{root}/orders", ORDER_SCHEMA, ("create_date", "create_hour"), ("id",))
+        self.revenue = PartedTable(f"{root}/revenue", REVENUE_SCHEMA, ("create_date",), ("create_date", "create_hour")) if revenue else None
         self.quarantine = f"{root}/quarantine"
-        self.revenue = f"{root}/revenue" if revenue else None
         self.checkpoint = f"{root}/_checkpoint"
         self.database = database
 
-    def candidates(self, batch: DataFrame) -> DataFrame:
-        """The batch's orders as texts, with the reason where one cannot be stored."""
-        return changelog.order_candidates(batch, self.database)
+    def candidates(self, stream: DataFrame) -> DataFrame:
+        """The stream's orders as texts, with the reason where one cannot be stored."""
+        return changelog.order_candidates(inserted_orders(stream, self.database), self.database)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Phones are masked first, as a cached batch may spill to disk.
-        rows = persisted(changelog.to_order_table(self.candidates(batch)))
+    def handle(self, versions: DataFrame, batch_id: int) -> None:
+        versions = persisted(versions)
         try:
-            rejects = (rows.where(F.col("reason").isNotNull())
-                       .select("seq", "pos", F.col("id").alias("order_id"), "reason").dropDuplicates(["seq", "pos"]))
-            keyed.write_batch(rejects, self.quarantine, batch_id)
-            accepted = rows.where(F.col("reason").isNull()).drop("reason")
-            keyed.write_batch(accepted, self.table, batch_id, partition_by=["create_date"], cluster_by=["id"])
+            reason = F.col("row.reason")
+            rejects = versions.where(reason.isNotNull()).select("row.seq", "row.pos", F.col("row.id").alias("order_id"), reason)
+            append_batch(rejects, self.quarantine, batch_id)
+            places = put_versions(self.table, str(batch_id), versions.where(reason.isNull()), F.lit(True))
             if self.revenue:
-                self._refresh_revenue(spark, accepted, batch_id)
-            if keyed.due(batch_id, self.compact_every):
-                keyed.compact(spark, self.table, _ORDER_ROW, batch_id, keyed.winners(["id"], ["seq", "pos"]),
-                              {"create_date": T.StringType()})
-                keyed.compact(spark, self.quarantine, REJECT_SCHEMA, batch_id,
-                              keyed.winners(["seq", "pos"], ["batch_id"]))
-                if self.revenue:
-                    keyed.compact(spark, self.revenue, REVENUE_SCHEMA, batch_id,
-                                  keyed.winners(["create_date", "create_hour"], ["batch_id"]))
+                self._renew_revenue(versions.sparkSession, sorted({p.split("/")[0] for p in places}), batch_id)
         finally:
-            rows.unpersist()
-
-    def _refresh_revenue(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> None:
-        """Rewrite the revenue of all dates that the batch's orders have now or had before.
-
-        An order that moved to another date leaves an hour that may have no
-        order any more; such an hour is written with 0 orders.
-        """
-        rows = keyed.read_batches(spark, self.table, _ORDER_ROW, upto=batch_id,
-                                  partition_cols={"create_date": T.StringType()})
-        dates = [r[0] for r in rows.select("id", "create_date").join(accepted.select("id").distinct(), "id", "left_semi")
-                 .select("create_date").distinct().collect()]
-        narrow = rows.select("id", "seq", "pos", "create_date", "create_hour", "total_amount")
-        current = keyed.latest(narrow, ["id"], ["seq", "pos"]).where(F.col("create_date").isin(dates))
-        before = rows.where(F.col("create_date").isin(dates)).select("create_date", "create_hour").distinct()
-        amounts = current.groupBy("create_date", "create_hour").agg(
+            versions.unpersist()
+
+    def _renew_revenue(self, spark: SparkSession, dates: list[str], batch_id: int) -> None:
+        amounts = self.table.rows(spark).where(F.col("create_date").isin(dates)).groupBy("create_date", "create_hour").agg(
             F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("amount"))
-        revenue = before.join(amounts, ["create_date", "create_hour"], "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
-        keyed.write_batch(revenue, self.revenue, batch_id)
+        self.revenue.replace(spark, str(batch_id), lambda: (dates, amounts))
 
     def run(self, stream: DataFrame, available_now: bool = True):
-        return run_foreach_batch(inserted_orders(stream, self.database), self.handle, self.checkpoint,
-                                 "order_revenue" if self.revenue else "orders", available_now)
-
-    def _orders(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        rows = keyed.read_batches(spark, self.table, _ORDER_ROW, upto=upto,
-                                  partition_cols={"create_date": T.StringType()})
-        return keyed.latest(rows.drop("batch_id"), ["id"], ["seq", "pos"])
+        # Phones are masked first, as versions are kept in the state store.
+        rows = changelog.to_order_table(self.candidates(stream))
+        accepted = F.col("reason").isNull()
+        key = [F.when(accepted, F.col("id")), *[F.when(~accepted, F.col(c)) for c in POSITION]]
+        versions = last_versions(rows, key, F.when(accepted, self.table.place()))
+        return run_foreach_batch(versions, self.handle, self.checkpoint, self.name + "_revenue" * bool(self.revenue), available_now,
+                                 output_mode="update")
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
-        return self._orders(spark).select(*changelog.ORDER_TABLE_COLUMNS)
+        return self.table.rows(spark).select(*changelog.ORDER_TABLE_COLUMNS)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return keyed.latest(keyed.read_batches(spark, self.quarantine, REJECT_SCHEMA), ["seq", "pos"],
-                            ["batch_id"]).drop("batch_id")
+        return appended(spark, self.quarantine, REJECT_SCHEMA).drop(BATCH).dropDuplicates(POSITION)
 
     def revenue_rows(self, spark: SparkSession) -> DataFrame:
-        rows = keyed.read_batches(spark, self.revenue, REVENUE_SCHEMA)
-        return keyed.latest(rows, ["create_date", "create_hour"], ["batch_id"]).where("orders > 0").drop("batch_id")
+        return self.revenue.rows(spark)
 
 
 class OrderTopicJob(OrderJob):
     """The same from the relay's messages on the order topic; of an id's messages the last one counts."""
 
-    def candidates(self, batch: DataFrame) -> DataFrame:
-        return changelog.message_candidates(batch)
+    name = "order_topic"
 
-    def run(self, stream: DataFrame, available_now: bool = True):
-        return run_foreach_batch(stream, self.handle, self.checkpoint, "order_topic", available_now)
+    def candidates(self, stream: DataFrame) -> DataFrame:
+        return changelog.message_candidates(stream)
 
 
 class OrderStateJob:
     """Every insert, update and delete merged into one current row per order id.
 
-    Each batch keeps the last change per id (largest seq, pos) with masked
-    columns and a delete flag; readers pick the last change over all batches
-    and drop ids whose last change is a delete.
+    Columns are masked before they are kept. The last change of an id counts; if
+    it is a delete, the id leaves the table. A micro-batch rewrites the creation
+    dates of the orders that it changes, so a longer trigger interval saves
+    work where old orders change often.
     """
 
-    def __init__(self, root: str, database: str = "shop", compact_every: int | None = 100):
-        self.compact_every = compact_every
-        self.table = f"{root}/state"
+    def __init__(self, root: str, database: str = "shop"):
+        self.table = PartedTable(f"{root}/state", STATE_SCHEMA, ("create_date",), ("id",))
         self.checkpoint = f"{root}/_checkpoint"
         self.database = database
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        changes = changelog.order_changes(batch, self.database).where(F.col("id").isNotNull())
-        last = changelog.latest_per_key(changes.select("id", "seq", "pos", "event_type", "a"), "id", ["seq", "pos"])
-        a = F.col("a")
-        rows = last.select(
-            "id", *[a[c].alias(c) for c in changelog.STATE_COLUMNS if c != "id"],
-            try_decimal(a["total_amount"]).alias("total_amount"),
-            mask_phone(a["consignee_tel"]).alias("consignee_tel"),
-            "seq", "pos", F.coalesce(F.col("event_type") == "DELETE", F.lit(False)).alias("deleted"))
-        keyed.write_batch(rows, self.table, batch_id)
-        if keyed.due(batch_id, self.compact_every):
-            keyed.compact(batch.sparkSession, self.table, STATE_SCHEMA, batch_id, keyed.winners(["id"], ["seq", "pos"]))
+    def handle(self, versions: DataFrame, batch_id: int) -> None:
+        versions = persisted(versions)
+        try:
+            put_versions(self.table, str(batch_id), versions, ~F.col("deleted"))
+        finally:
+            versions.unpersist()
 
     def run(self, stream: DataFrame, available_now: bool = True):
         entries = changelog.select_entries(stream, self.database, ["order_info"])
-        return run_foreach_batch(entries, self.handle, self.checkpoint, "order_state", available_now)
+        a = F.col("a")
+        # Orders without a creation date share a partition.
+        created = F.substring(F.coalesce(a["create_time"], F.lit("")), 1, 10)
+        rows = changelog.order_changes(entries, self.database).where(F.col("id").isNotNull()).select(
+            "id", *[a[c].alias(c) for c in changelog.STATE_COLUMNS if c != "id"],
+            try_decimal(a["total_amount"]).alias("total_amount"), mask_phone(a["consignee_tel"]).alias("consignee_tel"), *POSITION,
+            F.coalesce(F.col("event_type") == "DELETE", F.lit(False)).alias("deleted"),
+            F.when(created.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), created).otherwise(F.lit("unknown")).alias("create_date"))
+        return run_foreach_batch(last_versions(rows, [F.col("id")], F.col("create_date")), self.handle, self.checkpoint, "order_state",
+                                 available_now, output_mode="update")
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
-        rows = keyed.read_batches(spark, self.table, STATE_SCHEMA).drop("batch_id")
-        cur = keyed.latest(rows, ["id"], ["seq", "pos"], deleted="deleted")
-        return cur.select(*changelog.STATE_COLUMNS, "total_amount", "consignee_tel", F.col("seq").alias("last_seq"))
+        return self.table.rows(spark).select(*changelog.STATE_COLUMNS, "total_amount", "consignee_tel", F.col("seq").alias("last_seq"))
 
 
 RELAY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
@@ -166,36 +161,29 @@ RELAY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("
 class RelayJob:
     """Change-log relay: each inserted shop order row as one flat JSON message on the order topic.
 
-    The topic is a keyed folder table (seq, pos), and with ``kafka_servers``
-    the messages also go to the Kafka topic ``topic``. The stream's checkpoint
-    makes a restart resume after the last published entry; a replayed batch
-    overwrites its own folder.
+    The topic is a growing table, and with ``kafka_servers`` the messages also
+    go to the Kafka topic ``topic``. The stream's checkpoint makes a restart
+    resume after the last published entry; a replayed batch overwrites what it
+    wrote before.
     """
 
-    def __init__(self, root: str, database: str = "shop", topic: str = "order",
-                 kafka_servers: str | None = None, compact_every: int | None = 100):
+    def __init__(self, root: str, database: str = "shop", topic: str = "order", kafka_servers: str | None = None):
         self.table = f"{root}/topic"
         self.checkpoint = f"{root}/_checkpoint"
         self.database = database
         self.topic = topic
         self.kafka_servers = kafka_servers
-        self.compact_every = compact_every
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         messages = changelog.order_relay(batch, self.database)
-        keyed.write_batch(messages, self.table, batch_id)
+        append_batch(messages, self.table, batch_id)
         if self.kafka_servers:
-            from shoppulse.sources.streams import kafka_publish
-
-            kafka_publish(messages.select(F.lit(self.topic).alias("topic"), "value", F.get_json_object("value", "$.id").alias("key")), self.kafka_servers)
-        if keyed.due(batch_id, self.compact_every):
-            keyed.compact(batch.sparkSession, self.table, RELAY_SCHEMA, batch_id,
-                          keyed.winners(["seq", "pos"], ["batch_id"]))
+            kafka_publish(messages.select(F.lit(self.topic).alias("topic"), "value", F.get_json_object("value", "$.id").alias("key")),
+                          self.kafka_servers)
 
     def run(self, stream: DataFrame, available_now: bool = True):
-        return run_foreach_batch(inserted_orders(stream, self.database), self.handle, self.checkpoint,
-                                 "relay", available_now)
+        return run_foreach_batch(inserted_orders(stream, self.database), self.handle, self.checkpoint, "relay", available_now)
 
     def published(self, spark: SparkSession) -> DataFrame:
-        rows = keyed.read_batches(spark, self.table, RELAY_SCHEMA)
-        return keyed.latest(rows, ["seq", "pos"], ["batch_id"]).select("seq", "pos", "value")
+        """The messages with their place in the change log; an entry that was delivered again counts once."""
+        return appended(spark, self.table, RELAY_SCHEMA).drop(BATCH).dropDuplicates(POSITION)

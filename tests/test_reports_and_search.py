@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from shoppulse.operators import reports, sales
+from shoppulse.operators import changelog, reports, sales
+from shoppulse.operators.merge import lower_median
 from shoppulse.plans import dashboard
 from shoppulse.plans import sales as sale_jobs
 from shoppulse.sources import tables
+from shoppulse.sources.serving import POSITION, order_table
 
 
 SEARCH = {"date": "2024-03-05", "keyword": "widget"}
@@ -98,20 +100,13 @@ def test_response_document(spark, small_dir):
 
 
 def test_merging_a_slice_again_changes_nothing(spark, small_dir, tmp_path):
-    from shoppulse.operators import changelog, merge
-
     entries = changelog.select_entries(tables.binlog_entries(spark, small_dir), "shop", ["order_info"], ["INSERT"])
-    m = merge.lower_median(entries, "seq")
-    root = str(tmp_path / "orders")
-    merge.write_base(changelog.latest_per_key(merge.accepted_orders(entries.where(F.col("seq") <= m)), "id",
-                                              ["seq", "pos"]), root)
-    rest = merge.accepted_orders(entries.where(F.col("seq") > m))
-    merge.merge_slice(spark, rest, root, m + 1, 10**18)
-    once = sorted(tuple(r) for r in merge.read_table(spark, root).collect())
-    merge.merge_slice(spark, rest, root, m + 1, 10**18)
-    assert sorted(tuple(r) for r in merge.read_table(spark, root).collect()) == once
-    full = sorted(tuple(r) for r in changelog.order_table(entries).collect())
-    assert once == full
+    middle = lower_median(entries, "seq")
+    table, found = order_table(str(tmp_path / "orders")), []
+    for part in (f"seq > {middle}", f"seq <= {middle}", f"seq <= {middle}"):
+        table.upsert(spark, changelog.order_table(entries.where(part), keep_position=True), POSITION)
+        found.append(sorted(map(str, table.rows(spark).select(*changelog.ORDER_TABLE_COLUMNS).collect())))
+    assert found[1] == found[2] == sorted(map(str, changelog.order_table(entries).collect())) != found[0]
 
 
 def test_level_counts_add_up(spark, small_dir):

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partialmethod
+
+import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.operators import reports
 from shoppulse.plans import activity, dashboard, orders
 from shoppulse.sources import tables
+from shoppulse.sources.parted import PartedTable
 from shoppulse.sources.serving import ServingTables
 from shoppulse.sources.tables import SCHEMAS
 from tests.compare import diff
-from tests.test_stream_faults import log, logs, order
+from tests.test_stream_faults import Stopped, log, logs, order, stop_while_replacing, stop_while_staging
 
 
 def headline(spark, served):
@@ -39,19 +43,20 @@ def test_rows_move_to_another_date(spark, tmp_path):
     assert found == {"2024-03-18": (1, 1, 0), "2024-03-23": (2, 1, 0), "2024-03-02": (0, 0, 1)}
 
 
-def test_compaction_and_interrupted_update_change_nothing(spark, tmp_path):
-    served = ServingTables(str(tmp_path))
-    for table in (served.dau, served.first_seen, served.orders):
-        object.__setattr__(table, "compact_every", 2)
-    for i in range(4):
-        served.update(spark, logs(spark, [log(i, f"m{i}", 5 - i), log(10 + i, "a", 5 - i)]))
-    before = headline(spark, served)
-    assert sum(r[2] for r in before) == 5 and before[0][1:3] == (2, 2)
-    # An update that stopped half-way has data but no success marker.
-    unfinished = spark.createDataFrame([("a", "2020-01-01", False)], "mid string, first_date string, moved boolean")
-    path = f"{served.first_seen.path}/batch_id=4"
-    unfinished.write.partitionBy("first_date").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    assert headline(spark, served) == before
+def test_a_stopped_update_is_repeated(spark, tmp_path, monkeypatch):
+    served, once, write = ServingTables(str(tmp_path / "stopped")), ServingTables(str(tmp_path / "once")), PartedTable._write
+    slices = [logs(spark, [log(i, f"m{i}", 5 - i), log(10 + i, "a", 5 - i)]) for i in range(3)]
+    for part in slices:
+        once.update(spark, part)
+    for part in slices:
+        for stop in (stop_while_staging, stop_while_replacing):
+            monkeypatch.setattr(PartedTable, "_write", partialmethod(lambda *args, stop=stop: stop(write, *args)))
+            with pytest.raises(Stopped):
+                served.update(spark, part)
+        monkeypatch.undo()
+        served.update(spark, part)
+    assert headline(spark, served) == headline(spark, once)
+    assert sum(r[2] for r in headline(spark, once)) == 4
 
 
 def test_a_report_reads_only_its_dates(spark, tmp_path, small_dir):

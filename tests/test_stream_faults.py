@@ -1,19 +1,25 @@
-"""Interrupted compactions, late rows, redeliveries and moved orders; all rows are made up."""
+"""Stopped and repeated batches, late rows, redeliveries and moved orders; all rows are made up."""
 
 from __future__ import annotations
 
 import json
 import os
+from functools import partial, partialmethod
 
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from shoppulse.sources.parted import PartedTable
+from shoppulse.sources.streams import table_stream
 from shoppulse.sources.tables import SCHEMAS
+from shoppulse.streaming import collector
 from shoppulse.streaming.collector import CollectorJob
 from shoppulse.streaming.dau import DauHourlyJob, DauJob
 from shoppulse.streaming.eventtime import EventCountJob
 from shoppulse.streaming.orders import OrderJob, OrderStateJob, RelayJob
 from shoppulse.streaming.saledetail import SaleDetailJob
 
+RevenueJob = partial(OrderJob, revenue=True)
 DAY = 86_400_000
 START = 19_800 * DAY  # a midnight
 
@@ -45,39 +51,79 @@ def order_batches(spark):
                                   SCHEMAS["binlog_entries"]) for b in range(3)]
 
 
-def unfinish(root):
-    """Leave every compacted base as an interrupted write does: a folder without data or success marker."""
-    found = 0
-    for folder, _, names in os.walk(root):
-        if "upto=" in folder:
-            for name in names:
-                os.remove(os.path.join(folder, name))
-                found += 1
-    assert found
-
-
-@pytest.mark.parametrize("job_cls, batches, tables", [
-    (DauJob, app_batches, ["table_rows", "quarantined"]),
-    (DauHourlyJob, app_batches, ["table_rows"]),
-    (CollectorJob, app_batches, ["published", "quarantined"]),
-    (OrderJob, order_batches, ["table_rows"]),
-    (OrderStateJob, order_batches, ["table_rows"]),
-    (RelayJob, order_batches, ["published"]),
+def drive(spark, folder, table, job, batches, first=0):
+    """Let each batch land as a file and run the job on it."""
+    for number, batch in enumerate(batches, first):
+        path = f"{folder}/{table}/part-{number}.parquet"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        batch.toPandas().to_parquet(path, schema=to_arrow_schema(batch.schema))
+        job.run(table_stream(spark, str(folder), table))
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_while_staging(write, self, rows, path, mode):
+    """A crash leaves part of an update's files without the marker of a complete folder."""
+    write(self, rows, path, mode)
+    os.remove(f"{path}/_SUCCESS")
+    raise Stopped
+
+
+def stop_while_replacing(write, self, rows, path, mode):
+    """A crash leaves some partitions replaced and others not."""
+    if mode == "static":
+        return write(self, rows, path, mode)
+    place = self.places(rows)[0]
+    write(self, rows.where(self.place() == place), path, mode)
+    raise Stopped
+
+
+def stop_after_replacing(write, self, rows, path, mode):
+    write(self, rows, path, mode)
+    if mode == "dynamic":
+        raise Stopped
+
+
+APP, ORDERS = (app_batches, "app_requests"), (order_batches, "binlog_entries")
+
+
+@pytest.mark.parametrize("job_cls, source, results, stop", [
+    (DauJob, APP, ["table_rows", "quarantined", "batch_counts"], stop_while_staging),
+    (DauJob, APP, ["table_rows", "quarantined", "batch_counts"], stop_while_replacing),
+    (DauHourlyJob, APP, ["table_rows"], stop_after_replacing),
+    (RevenueJob, ORDERS, ["table_rows", "revenue_rows"], stop_while_staging),
+    (RevenueJob, ORDERS, ["table_rows", "revenue_rows"], stop_after_replacing),
+    (OrderStateJob, ORDERS, ["table_rows"], stop_while_replacing),
 ])
-def test_interrupted_compaction_and_replay_lose_nothing(spark, tmp_path, job_cls, batches, tables):
-    plain, job = job_cls(str(tmp_path / "plain"), compact_every=None), job_cls(str(tmp_path / "job"), compact_every=2)
-    rows = batches(spark)
-    for batch_id, batch in enumerate(rows):
-        plain.handle(batch, batch_id)
-        job.handle(batch, batch_id)
-    expected = {t: sorted(map(str, getattr(plain, t)(spark).collect())) for t in tables}
+def test_a_stopped_batch_is_repeated_without_loss(spark, tmp_path, monkeypatch, job_cls, source, results, stop):
+    (make, table), write = source, PartedTable._write
+    batches = make(spark)
+    plain = job_cls(str(tmp_path / "plain"))
+    drive(spark, tmp_path / "in", table, plain, batches)
+    expected = {r: sorted(map(str, getattr(plain, r)(spark).collect())) for r in results}
     assert all(expected.values())
-    current = lambda: {t: sorted(map(str, getattr(job, t)(spark).collect())) for t in tables}
-    assert current() == expected
-    unfinish(tmp_path / "job")
-    assert current() == expected
-    job.handle(rows[2], 2)
-    assert current() == expected
+    drive(spark, tmp_path / "again", table, job_cls(str(tmp_path / "job")), batches[:1])
+    monkeypatch.setattr(PartedTable, "_write", partialmethod(lambda *args: stop(write, *args)))
+    with pytest.raises(Exception, match="Stopped"):
+        drive(spark, tmp_path / "again", table, job_cls(str(tmp_path / "job")), batches[1:2], 1)
+    monkeypatch.undo()
+    job = job_cls(str(tmp_path / "job"))
+    drive(spark, tmp_path / "again", table, job, batches[2:], 2)
+    assert {r: sorted(map(str, getattr(job, r)(spark).collect())) for r in results} == expected
+
+
+@pytest.mark.parametrize("job_cls, batches, results", [(CollectorJob, app_batches, ["published", "quarantined"]), (RelayJob, order_batches, ["published"])])
+def test_growing_tables_take_a_repeated_batch_once(spark, tmp_path, job_cls, batches, results):
+    job, batches = job_cls(str(tmp_path)), batches(spark)
+    rows = lambda: {r: sorted(map(str, getattr(job, r)(spark).collect())) for r in results}
+    for number, batch in enumerate(batches):
+        job.handle(batch, number)
+    once = rows()
+    job.handle(batches[2], 2)
+    job.handle(batches[1], 3)  # delivered again later
+    assert rows() == once and all(once.values())
 
 
 def test_startups_and_rejects_days_late_are_kept(spark, tmp_path):
@@ -91,24 +137,31 @@ def test_startups_and_rejects_days_late_are_kept(spark, tmp_path):
     # Each row's values come from one startup: the first to arrive.
     assert found == {("a", sixth): ("u1", "1"), ("b", sixth): ("u2", "2"), ("c", first): ("u12", "12"), ("a", first): ("u22", "22")}
     assert [r["req_id"] for r in job.quarantined(spark).collect()] == [13]
-    assert job.batch_counts == [(0, 2, 2), (1, 2, 1), (2, 3, 1)]
+    assert sorted(map(tuple, job.batch_counts(spark).collect())) == [(0, 2, 2), (1, 2, 1), (2, 3, 1)]
 
 
-def test_archive_holds_each_delivery_once(spark, tmp_path):
-    job = CollectorJob(str(tmp_path))
+def test_each_delivery_is_archived_and_sent_once(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(collector, "kafka_publish", lambda rows, servers: sent.append(sorted(map(tuple, rows.select("topic", "req_id").collect()))))
+    job = CollectorJob(str(tmp_path), kafka_servers="made-up:9092")
     job.handle(logs(spark, [log(1, "a", 0), log(2, "b", 0)]), 0)
     job.handle(logs(spark, [log(2, "b", 0), log(3, "c", 1)]), 1)
+    assert sent == [[("startup", 1), ("startup", 2)], [("startup", 3)]]
     job.handle(logs(spark, [log(2, "b", 0), log(3, "c", 1)]), 1)
     assert sorted(json.loads(r["value"])["uid"] for r in spark.read.text(job.archive).collect()) == ["u1", "u2", "u3"]
 
 
 def test_revenue_follows_an_order_to_its_new_date(spark, tmp_path):
-    job = OrderJob(str(tmp_path), revenue=True)
+    job = RevenueJob(str(tmp_path / "job"))
     entries = lambda *rows: spark.createDataFrame(list(rows), SCHEMAS["binlog_entries"])
-    job.handle(entries(order(1, "x", "2024-03-01 08:00:00"), order(2, "y", "2024-03-01 09:00:00")), 0)
-    job.handle(entries(order(3, "x", "2024-03-02 10:00:00")), 1)
+    drive(spark, tmp_path / "in", "binlog_entries", job, [
+        entries(order(1, "x", "2024-03-01 08:00:00"), order(2, "y", "2024-03-01 09:00:00")),
+        entries(order(3, "x", "2024-03-02 10:00:00"))])
     found = {(r["create_date"], r["create_hour"]): (r["orders"], str(r["amount"])) for r in job.revenue_rows(spark).collect()}
     assert found == {("2024-03-01", "09"): (1, "5.00"), ("2024-03-02", "10"): (1, "5.00")}
+    # An older version that arrives late changes nothing.
+    drive(spark, tmp_path / "in", "binlog_entries", RevenueJob(str(tmp_path / "job")), [entries(order(0, "x", "2024-03-01 08:00:00"))], 2)
+    assert {(r["create_date"], r["id"]) for r in job.table_rows(spark).collect()} == {("2024-03-01", "y"), ("2024-03-02", "x")}
 
 
 def change(seq, table, event="INSERT", **image):
@@ -125,7 +178,7 @@ def test_sale_details_follow_late_orders_and_profiles(spark, tmp_path):
     steps = [([line(1, "o1")], None), ([placed(2, "o1")], ("o1", None, None)), ([buyer(3)], ("o1", "F", 23)),
              ([line(4, "o2")], None), ([line(0, "o1")], None), ([placed(5, "o2")], ("o2", "F", 23)),
              ([buyer(6, event="DELETE")], ("o2", None, None))]
-    job = SaleDetailJob(str(tmp_path / "job"), compact_every=3)
+    job = SaleDetailJob(str(tmp_path / "job"))
     for number, (entries, wanted) in enumerate(steps):
         for _ in range(2 if number % 3 == 0 else 1):  # the second time as a repeated batch
             job.handle(spark.createDataFrame(entries, SCHEMAS["binlog_entries"]), number)
@@ -144,6 +197,7 @@ def test_a_partition_that_lags_behind_is_not_late(spark, tmp_path):
     job = EventCountJob(str(tmp_path / "job"), partition_bits=40)
     for number, rows in enumerate(batches):
         job.handle(logs(spark, rows), number)
+        job.run_windows(spark)
     job.flush(spark)
     found = {(r["minute_start"] - START) // minute: r["events"] for r in job.table_rows(spark).collect()}
     assert found == {0: 1, 5: 1, 10: 1, 60: 1, 61: 1, 62: 2}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import duckdb
 import pytest
@@ -63,20 +64,30 @@ def test_micro_batches_equal_definition(spark, landed, duck_odd, tmp_path, job_c
 
 @pytest.mark.parametrize("job_cls,table,sql", [
     (AlertJob, "app_requests", stream_jobs.ALERT_STREAM_SQL),
+    (EventCountJob, "app_requests", stream_jobs.EVENT_COUNTS_STREAM_SQL),
     (DauHourlyJob, "app_requests", stream_jobs.DAU_HOURLY_STREAM_SQL),
     (OrderStateJob, "binlog_entries", stream_jobs.ORDER_STATE_STREAM_SQL),
     (SaleDetailJob, "binlog_entries", stream_jobs.SALE_DETAIL_STREAM_SQL),
-], ids=["alerts", "dau_hourly", "order_state", "sale_detail"])
-def test_compacted_tables_read_the_same(spark, landed, duck_odd, tmp_path, job_cls, table, sql):
-    job = job_cls(str(tmp_path / "job"), compact_every=2)
-    _run(spark, job, landed, table)
-    got = job.table_rows(spark).collect()
+], ids=["alerts", "event_counts", "dau_hourly", "order_state", "sale_detail"])
+def test_a_restart_after_each_file_loses_nothing(spark, landed, duck_odd, tmp_path, job_cls, table, sql):
+    arrived = tmp_path / "arrived" / table
+    arrived.mkdir(parents=True)
+    for name in sorted(os.listdir(f"{landed}/{table}")):
+        shutil.copy2(f"{landed}/{table}/{name}", arrived / name)
+        job_cls(str(tmp_path / "job")).run(table_stream(spark, str(tmp_path / "arrived"), table))
+    job = job_cls(str(tmp_path / "job"))
+    if hasattr(job, "flush"):
+        early = job.table_rows(spark).count()
+        job.flush(spark)
+        # Most windows are closed by the watermark, not by the end of the input.
+        assert 0.5 * job.table_rows(spark).count() < early <= job.table_rows(spark).count()
     want = duck_rows(duck_odd, sql)
+    got = job.table_rows(spark).collect()
     assert not diff(got, want), diff(got, want)
 
 
 def test_order_job_tables_and_revenue(spark, landed, duck_odd, tmp_path):
-    job = OrderJob(str(tmp_path / "orders"), revenue=True, compact_every=3)
+    job = OrderJob(str(tmp_path / "orders"), revenue=True)
     _run(spark, job, landed, "binlog_entries")
     assert not diff(job.table_rows(spark).collect(), duck_rows(duck_odd, stream_jobs.ORDER_STREAM_SQL))
     assert not diff(job.revenue_rows(spark).collect(), duck_rows(duck_odd, stream_jobs.ORDER_REVENUE_STREAM_SQL))
@@ -85,11 +96,11 @@ def test_order_job_tables_and_revenue(spark, landed, duck_odd, tmp_path):
 
 
 def test_dau_table_one_row_per_device_day(spark, landed, duck_odd, tmp_path):
-    job = DauJob(str(tmp_path / "dau"), compact_every=2)
+    job = DauJob(str(tmp_path / "dau"))
     job.run(table_stream(spark, landed, "app_requests", max_files_per_trigger=1))
-    counts = job.batch_counts
-    assert counts and all(kept <= seen for _, seen, kept in counts)
     rows = job.table_rows(spark).collect()
+    counts = DauJob(str(tmp_path / "dau")).batch_counts(spark).collect()
+    assert len(counts) == PARTS and all(r["kept"] <= r["startups"] for r in counts) and sum(r["kept"] for r in counts) == len(rows)
     keys = [(r["log_date"], r["mid"]) for r in rows]
     assert len(keys) == len(set(keys))
     want = duck_rows(duck_odd, stream_jobs.with_logs("x AS (SELECT 1) SELECT DISTINCT log_date, mid FROM s"))
@@ -101,23 +112,6 @@ def test_dau_table_one_row_per_device_day(spark, landed, duck_odd, tmp_path):
         duck_odd, stream_jobs.with_logs("x AS (SELECT 1) SELECT req_id FROM t WHERE reason IS NOT NULL")))
 
 
-def test_restart_resumes_without_loss_or_repeats(spark, landed, duck_odd, tmp_path):
-    import shutil
-
-    partial = tmp_path / "partial" / "app_requests"
-    partial.mkdir(parents=True)
-    files = sorted(os.listdir(f"{landed}/app_requests"))
-    for f in files[:2]:
-        shutil.copy2(f"{landed}/app_requests/{f}", partial / f)
-    root = str(tmp_path / "alerts")
-    AlertJob(root).run(table_stream(spark, str(tmp_path / "partial"), "app_requests", max_files_per_trigger=1))
-    for f in files[2:]:
-        shutil.copy2(f"{landed}/app_requests/{f}", partial / f)
-    resumed = AlertJob(root)
-    _run(spark, resumed, str(tmp_path / "partial"), "app_requests")
-    assert not diff(resumed.table_rows(spark).collect(), duck_rows(duck_odd, stream_jobs.ALERT_STREAM_SQL))
-
-
 def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path):
     from shoppulse.sources import tables
 
@@ -143,43 +137,10 @@ def test_relay_publishes_each_inserted_row_once(spark, landed, duck_odd, tmp_pat
 
     from shoppulse.streaming.orders import RelayJob
 
-    job = RelayJob(str(tmp_path / "relay"), compact_every=2)
+    job = RelayJob(str(tmp_path / "relay"))
     _run(spark, job, landed, "binlog_entries")
     got = {(r["seq"], r["pos"]): json.loads(r["value"]) for r in job.published(spark).collect()}
     want = duck_rows(duck_odd, stream_jobs.with_orders_rows_sql())
     assert set(got) == {(r[0], r[1]) for r in want}
     for seq, pos, name, value in duck_rows(duck_odd, stream_jobs.RELAY_PAIRS_SQL):
         assert got[(seq, pos)][name] == value
-
-
-def test_replayed_batches_leave_keyed_tables_unchanged(spark, odd_dir, tmp_path):
-    from shoppulse.sources import tables
-
-    from pyspark.sql import functions as F
-
-    from shoppulse.operators import logs
-
-    requests = tables.app_requests(spark, odd_dir)
-    entries = tables.binlog_entries(spark, odd_dir)
-    # The DAU handler receives typed startups and rejects (its stream dedups them first).
-    typed = logs.typed_logs(requests, dedup=False, keep_body=True)
-    dau_batch = typed.where(F.col("reason").isNotNull() | (F.col("topic") == "startup"))
-    dau = DauJob(str(tmp_path / "dau"))
-    orders_job = OrderJob(str(tmp_path / "orders"), revenue=True)
-    state = OrderStateJob(str(tmp_path / "state"))
-
-    def rows(df):
-        return sorted((tuple(r) for r in df.collect()), key=repr)
-
-    def snapshot():
-        return (rows(dau.table_rows(spark)), rows(orders_job.table_rows(spark)),
-                rows(orders_job.revenue_rows(spark)), rows(state.table_rows(spark)))
-
-    dau.handle(dau_batch, 0)
-    orders_job.handle(entries, 0)
-    state.handle(entries, 0)
-    once = snapshot()
-    dau.handle(dau_batch, 0)
-    orders_job.handle(entries, 0)
-    state.handle(entries, 0)
-    assert snapshot() == once
