@@ -123,7 +123,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
 
     A vector that is null, or holds a null or non-finite component, takes no
     part, and vectors only meet others of their own length. A query never
-    finds the row with its own id. With fewer than ``k`` other vectors all are
+    finds rows with its own id. Ids need not be unique: each row can be found,
+    while an id asks once, with its smallest vector. With fewer than ``k`` other vectors all are
     returned; without any the query has no rows.
     """
     def prepared(df: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
     shards = max(1, -(-rows.count() // SHARD_ROWS))
     home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     trees = rows.select(home.alias("shard"), F.lit(False).alias("asks"), "id", "v", F.lit(None).cast("long").alias("floor"))
-    asked = prepared(queries).withColumn("home", home)
+    asked = prepared(queries).groupBy("id").agg(F.min("v").alias("v")).withColumn("home", home)
     first = materialize(searched(trees.union(asked.select("home", F.lit(True), "id", "v", F.lit(None).cast("long"))), shards, k))
     if shards > 1:
         reached = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("floor"))
@@ -172,5 +173,5 @@ def searched(rows: DataFrame, shards: int, k: int) -> DataFrame:
                     yield pd.DataFrame({"query_id": np.repeat(own, k)[real], "vec_id": found.ravel()[real], "score": scores.ravel()[real]})
 
     sized = rows.toDF("shard", "asks", "id", "v", "floor").withColumn("size", F.size("v"))
-    return (sized.repartition(shards, "shard", "size").sortWithinPartitions("shard", "size", "asks")
+    return (sized.repartitionById(shards, "shard").sortWithinPartitions("shard", "size", "asks")
             .mapInPandas(search, "query_id long, vec_id long, score long"))
