@@ -8,8 +8,11 @@ the next slot. After any number of slots a source is then less than one block
 away from its target share. When a source runs out, the others share its slots
 in proportion to their weights.
 
-Weights are used as given, without rounding, so no error adds up. The schedule
-is made on the driver, from the number of blocks of each source.
+Weights are used as given, without rounding, so no error adds up. Time is cut
+into windows, in each of which all sources together pour out about the same
+number of blocks. What a source has poured at the end of a window differs from
+its share by less than one document, so each window is scheduled for itself, in
+a task of its own that holds the numbers of its blocks only.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import heapq
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +34,12 @@ BLOCK_DOCS = 16
 SIZE_POWER = 0.5
 #: About so many documents are numbered by one task at a time.
 DOCS_PER_BUCKET = 2_000
-#: Blocks of a source whose slots are one row of the plan.
-BLOCKS_PER_ROW = 1_000
+#: Buckets that one task adds up.
+BUCKETS_PER_PART = 10_000
+#: Blocks in a window of the schedule, at most about.
+WINDOW_BLOCKS = 10_000
+#: Places are numbered within a window by so many bits.
+WINDOW_BITS = 24
 #: Blocks turned into Python numbers at once.
 BLOCKS_AT_ONCE = 100_000
 #: Slots by which the ends of a stretch may be off, as they are floating-point numbers.
@@ -77,12 +84,22 @@ def schedule(weights: list[float], blocks: list[int]) -> list[np.ndarray]:
     return np.split(slots, np.cumsum(sizes))[:len(sizes)]
 
 
-def plan_table(lanes: list[int], slots: list[np.ndarray], names: list[str]) -> pa.Table:
-    """Rows of lane, part of the lane, and the slots of the part's blocks."""
-    rows = [(lane, at // BLOCKS_PER_ROW, some[at: at + BLOCKS_PER_ROW])
-            for lane, some in zip(lanes, slots, strict=True) for at in range(0, len(some), BLOCKS_PER_ROW)]
-    lane, part, found = zip(*rows, strict=True) if rows else ((), (), ())
-    return pa.table([pa.array(lane, pa.int32()), pa.array(part, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names)
+def scheduled(window: pd.DataFrame) -> pd.DataFrame:
+    """The slot of every block in one window of the schedule, from each lane's weight and number of documents."""
+    window = window.sort_values("lane")
+    blocks = -(-window["docs"].to_numpy() // BLOCK_DOCS)
+    slots = schedule(window["weight"].tolist(), blocks.tolist())
+    return pd.DataFrame({"w": np.repeat(window["w"].to_numpy(), blocks), "l": np.repeat(window["lane"].to_numpy(), blocks),
+                         "b": np.concatenate([np.arange(n) for n in blocks]), "slot": np.concatenate(slots)})
+
+
+def rows_before(sizes: DataFrame, lane: str, bucket: str) -> DataFrame:
+    """For each bucket of a lane the ``rows`` of the lane's earlier buckets, added up in two steps for lanes with very many."""
+    sizes = sizes.withColumn("part", F.floor(F.col(bucket) / BUCKETS_PER_PART))
+    ahead = lambda at, *by: F.sum("rows").over(Window.partitionBy(*by).orderBy(at)) - F.col("rows")
+    parts = sizes.groupBy(lane, "part").agg(F.sum("rows").alias("rows")).select(lane, "part", ahead("part", lane).alias("earlier"))
+    return (sizes.withColumn("own", ahead(bucket, lane, "part")).join(parts, [lane, "part"])
+            .select(lane, bucket, (F.col("earlier") + F.col("own")).alias("before")))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_col: str = "source",
@@ -93,46 +110,46 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     the sources' sizes to the power ``SIZE_POWER``. Every source has its own
     weight, however many there are; only those that ``weights`` leaves out are
     mixed as one source, with the mean of the given weights. A null source is a
-    source. No row is dropped or repeated. Places ascend but
-    have gaps, as a source's last block may be short; rows that are equal in
-    source and id may swap places. An empty table gives an empty result.
+    source. No row is dropped or repeated. Places ascend but have gaps, as a
+    source's last block in a window may be short; rows that are equal in source
+    and id may swap places. An empty table gives an empty result.
     """
-    lane, known, order, bucket, number, before, part, slots = free_names(
-        docs, "lane", "known_source", "order", "bucket", "number", "before", "part", "slots")
-    source, doc_id = column(docs, source_col), column(docs, id_col)
-    counted = docs.groupBy(source.cast("string").alias("source")).count()
+    lane, bucket, number, window, block, pace = free_names(docs, "lane", "bucket", "number", "window", "block", "pace")
+    source, doc_id = column(docs, source_col).cast("string"), column(docs, id_col)
+    # A lane is a source, or all those without a given weight.
+    own = F.coalesce(F.concat(F.lit("="), source), F.lit("null"))
     if weights is not None:
-        counted = counted.where(F.col("source").isin([s for s in weights if s is not None])
-                                | (F.col("source").isNull() if None in weights else F.lit(False)))
-    named = [r["source"] for r in counted.orderBy(F.desc("count"), "source").collect()]
-    spark, rest = docs.sparkSession, len(named)
-    lanes = spark.createDataFrame([(s, i) for i, s in enumerate(named)], f"`{known}` string, `{lane}` int")
-    # Rows of a source are numbered in hash order: hash ranges are counted first, so no task numbers a whole source.
-    total = docs.count()
-    buckets = max(1, total // DOCS_PER_BUCKET)
-    placed = (docs.join(F.broadcast(lanes), source.cast("string").eqNullSafe(lanes[known]), "left").drop(known)
-              .withColumn(lane, F.coalesce(lane, F.lit(rest)))
-              .withColumn(order, F.xxhash64(doc_id, F.lit("mix")))
-              .withColumn(bucket, F.pmod(order, F.lit(buckets))))
+        given = source.isin([s for s in weights if s is not None]) | (source.isNull() if None in weights else F.lit(False))
+        own = F.when(F.coalesce(given, F.lit(False)), own).otherwise(F.lit("rest"))
+    # Rows of a lane are numbered in hash order: hash ranges are counted first, so no task numbers a whole lane.
+    placed = docs.withColumn(lane, own).withColumn(bucket, F.pmod(F.xxhash64(doc_id, F.lit("mix")), F.lit(max(1, docs.count() // DOCS_PER_BUCKET))))
     sizes = materialize(placed.groupBy(lane, bucket).agg(F.count(F.lit(1)).alias("rows")))
-    offsets = sizes.select(lane, bucket, (F.sum("rows").over(Window.partitionBy(lane).orderBy(bucket)) - F.col("rows")).alias(before))
-    rows = {r[lane]: r["rows"] for r in sizes.groupBy(lane).agg(F.sum("rows").alias("rows")).collect()}
-    present = sorted(rows)
+    lanes = sizes.groupBy(lane).agg(F.sum("rows").alias("size"))
     if weights is None:
-        target = [rows[i] ** SIZE_POWER for i in present]
+        lanes = lanes.withColumn("weight", F.pow("size", F.lit(SIZE_POWER)))
     else:
-        target = [weights[named[i]] if i < rest else sum(weights.values()) / len(weights) for i in present]
-    plan = schedule(target, [-(-rows[i] // BLOCK_DOCS) for i in present])
-    # 8 bytes for each block of documents.
-    places = F.broadcast(spark.createDataFrame(plan_table(present, plan, [lane, part, slots])))
-    within = Window.partitionBy(lane, bucket).orderBy(order, doc_id)
+        named = [("null" if s is None else f"={s}", float(w)) for s, w in weights.items()] + [("rest", sum(weights.values()) / len(weights))]
+        lanes = lanes.join(docs.sparkSession.createDataFrame(named, f"`{lane}` string, weight double"), lane)
+    total = lanes.agg(F.sum("weight")).first()[0] or 1.0
+    # Documents that a lane pours into each window, and the part of one by which its windows are shifted, so that
+    # not all lanes are rounded alike.
+    flow = F.struct((F.col("weight") * (WINDOW_BLOCKS * BLOCK_DOCS / total)).alias("docs"), (F.pmod(F.xxhash64(lane), F.lit(1024)) / 1024).alias("phase"),
+                    "weight").alias(pace)
+    offsets = materialize(rows_before(sizes, lane, bucket).join(lanes.select(lane, flow), lane))
+    within = Window.partitionBy(lane, bucket).orderBy(F.xxhash64(doc_id, F.lit("mix")), doc_id)
+    first = lambda at: F.greatest(F.lit(0).cast("long"), F.ceil(at * F.col(pace)["docs"] - F.col(pace)["phase"]))
+    near = F.floor((F.col(number) + F.col(pace)["phase"]) / F.col(pace)["docs"])
     numbered = (placed.withColumn(number, F.row_number().over(within)).join(offsets, [lane, bucket])
-                .withColumn(number, F.col(number) + F.col(before) - 1))
-    block = F.floor(F.col(number) / BLOCK_DOCS)
-    mixed = numbered.withColumn(part, F.floor(block / BLOCKS_PER_ROW)).join(places, [lane, part])
-    slot = F.element_at(slots, (block % BLOCKS_PER_ROW + 1).cast("int"))
-    return mixed.select(*[column(mixed, c) for c in docs.columns if c != position_col],
-                        (slot * BLOCK_DOCS + F.col(number) % BLOCK_DOCS).cast("long").alias(position_col))
+                .withColumn(number, F.col(number) + F.col("before") - 1)
+                # The division may be off by one where a window begins.
+                .withColumn(window, F.when(F.col(number) < first(near), near - 1).when(F.col(number) >= first(near + 1), near + 1).otherwise(near))
+                .withColumn(number, F.col(number) - first(F.col(window))).withColumn(block, F.floor(F.col(number) / BLOCK_DOCS)))
+    plan = (numbered.groupBy(F.col(window).alias("w"), F.col(lane).alias("lane"))
+            .agg(F.count(F.lit(1)).alias("docs"), F.first(F.col(pace)["weight"]).alias("weight"))
+            .groupBy("w").applyInPandas(scheduled, "w long, l string, b long, slot long"))
+    mixed = numbered.join(plan, (F.col(window) == plan["w"]) & (F.col(lane) == plan["l"]) & (F.col(block) == plan["b"]))
+    position = F.shiftleft(F.col(window), WINDOW_BITS) + plan["slot"] * BLOCK_DOCS + F.col(number) % BLOCK_DOCS
+    return mixed.select(*[column(numbered, c) for c in docs.columns if c != position_col], position.alias(position_col))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from shoppulse.llm import mixing
 from shoppulse.llm.mixing import BLOCK_DOCS, in_mixed_order, mix_sources, schedule
 
 
@@ -56,6 +57,23 @@ def test_each_of_many_sources_has_its_own_weight(spark):
     assert set(first_round.values()) == {BLOCK_DOCS} and len(first_round) == 100
 
 
+def test_shares_hold_across_windows(spark, monkeypatch):
+    """At no place of a schedule of many windows is a source a block away from its share, until one runs out."""
+    monkeypatch.setattr(mixing, "WINDOW_BLOCKS", 40)
+    monkeypatch.setattr(mixing, "DOCS_PER_BUCKET", 300)
+    monkeypatch.setattr(mixing, "BUCKETS_PER_PART", 3)
+    weights = {"a": 0.61, "b": 0.28, "c": 0.1, "d": 0.01}
+    docs = spark.range(24_000).selectExpr("id as doc_id", "case when id % 2 = 0 then 'a' when id % 4 = 1 then 'b' when id % 8 = 3 then 'c' else 'd' end as source")
+    rows = mix_sources(docs, weights).orderBy("position").collect()
+    assert len({r["doc_id"] for r in rows}) == len({r["position"] for r in rows}) == len(rows) == 24_000
+    assert len({r["position"] >> mixing.WINDOW_BITS for r in rows}) > 20
+    count = Counter()
+    for place, row in enumerate(rows[:19_000], 1):  # "a" has 12,000 documents, which last for 19,672 places
+        count[row["source"]] += 1
+        if place % BLOCK_DOCS == 0:
+            assert all(abs(count[s] - place * w) < BLOCK_DOCS for s, w in weights.items()), (place, count)
+
+
 def test_odd_tables(docs, no_docs):
     assert mix_sources(docs).count() == docs.count() and mix_sources(no_docs).count() == 0
     assert in_mixed_order(docs.union(docs)).count() == 2 * docs.count()
