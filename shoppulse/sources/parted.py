@@ -27,10 +27,14 @@ BATCH = "batch_id"
 
 
 class PartedTable:
-    """Rows of ``schema`` in partitions by the text columns ``parts``; ``key`` tells rows apart and is never null."""
+    """Rows of ``schema`` in partitions by the text columns ``parts``; ``key`` tells rows apart and is never null.
 
-    def __init__(self, path: str, schema: T.StructType, parts: tuple[str, ...], key: tuple[str, ...]):
-        self.path, self.schema, self.parts, self.key = path, schema, parts, key
+    Within a partition, files hold ranges of ``sort`` (the last key column
+    unless given), so that a filter on its first column reads few of them.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, parts: tuple[str, ...], key: tuple[str, ...], sort: tuple[str, ...] = ()):
+        self.path, self.schema, self.parts, self.key, self.sort = path, schema, parts, key, sort or key[-1:]
         self._made: list[str] = []
 
     def place(self) -> Column:
@@ -62,7 +66,7 @@ class PartedTable:
                 return
             mark = spark.createDataFrame([tuple(p.split("/")) for p in places], ",".join(f"`{p}` string" for p in self.parts))
             self._write(rows.select(*self.schema.names).unionByName(mark, allowMissingColumns=True)
-                        .repartitionByRange(*self.parts, self.key[-1]), staged, "static")
+                        .repartitionByRange(*self.parts, *self.sort).sortWithinPartitions(*self.parts, *self.sort), staged, "static")
             self._made.append(staged)
         self._write(spark.read.schema(self.schema).parquet(staged), self.path, "dynamic")
         # Only the newest update can still be repeated.

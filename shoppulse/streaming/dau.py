@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoppulse.functions.timecols import DAY_MS, HOUR_MS
 from shoppulse.operators import activity, logs
 from shoppulse.sources.parted import BATCH, PartedTable, append_batch, appended
 from shoppulse.sources.serving import DAU_SCHEMA
@@ -14,62 +15,108 @@ from shoppulse.streaming.runner import persisted, run_foreach_batch
 REJECT_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c in ("req_id", "received_ms") else T.StringType())
                               for c in logs.REJECT_COLUMNS])
 COUNTS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("startups", "kept")])
+#: How long after its end a day keeps its state.
+KEEP_MS = 26 * HOUR_MS
 HOURLY_SCHEMA = T.StructType([T.StructField("log_date", T.StringType()), T.StructField("log_hour", T.StringType()),
                               T.StructField("dau", T.LongType())])
 
 
+def startups_and_rejects(requests: DataFrame) -> DataFrame:
+    """Each startup with its ``mid``, each rejected delivery with its id as ``reject``; ``row`` has their other columns."""
+    typed = logs.typed_logs(requests, dedup=False, keep_body=True)
+    rejected = F.col("reason").isNotNull()
+    body = F.when(rejected, F.col("log_string")).alias("log_string")
+    rest = dict.fromkeys(c for c in [*logs.STARTUP_COLUMNS, *logs.REJECT_COLUMNS] if c not in ("log_date", "mid", "log_string"))
+    return typed.where(rejected | (F.col("topic") == logs.STARTUP)).select(
+        "req_id", "received_ms", "log_date", F.when(~rejected, F.col("mid")).alias("mid"), F.when(rejected, F.col("req_id")).alias("reject"),
+        F.struct(*rest, body).alias("row"))
+
+
 class DauJob:
     """Startups -> one row per (log_date, mid) across micro-batches -> DAU table.
 
-    A batch first combines its startups per device and day, so a busy device
-    sends one row to the shuffle, and then drops the devices that the table
-    already has on those dates. The table is partitioned by date and hour: a
-    batch reads the device ids of its dates and rewrites the hours that get new
-    devices. Days that are past cost nothing, and a startup still counts however
-    late it arrives. Rejected deliveries go to the quarantine table.
+    For a day in progress, Spark's state store knows the devices that have
+    started, so a batch gets only the new ones and reads no device ids of the
+    table. The state of a day is of no use once the day is 26 hours past; the
+    watermark then drops it, with the first startup of a further day. A startup
+    that arrives even later, or from a collector whose clock is a day ahead,
+    is looked up in the table, so it still counts, however late it is. Replays
+    of old days work in the same way.
+
+    The table is partitioned by date and hour, and a batch rewrites the hours
+    that get new devices. Rejected deliveries go to the quarantine table.
+    ``clock`` is the time of a micro-batch. The table and the checkpoint belong
+    together: with a new checkpoint, start a new folder.
     """
 
     name = "dau"
 
-    def __init__(self, root: str):
-        schema = T.StructType([*DAU_SCHEMA.fields, T.StructField("startups", T.LongType()), T.StructField(BATCH, T.LongType())])
+    def __init__(self, root: str, clock: Column | None = None):
+        schema = T.StructType([*DAU_SCHEMA.fields, T.StructField("looked_up", T.BooleanType()), T.StructField(BATCH, T.LongType())])
         self.table = PartedTable(f"{root}/dau", schema, ("log_date", "log_hour"), ("log_date", "mid"))
         self.quarantine, self.counts = f"{root}/quarantine", f"{root}/counts"
         self.checkpoint = f"{root}/_checkpoint"
+        self.clock = F.current_timestamp() if clock is None else clock
+
+    def arrivals(self, requests: DataFrame) -> DataFrame:
+        """What a micro-batch brings: new devices of a day, the number of startups, and rejects."""
+        now = F.unix_millis(self.clock)
+        midnight = lambda ms: F.floor(ms / DAY_MS) * DAY_MS
+        # Whole days, so that each day is either in the state or not.
+        in_state = (F.col("received_ms") >= midnight(now - KEEP_MS)) & (F.col("received_ms") < midnight(now + HOUR_MS) + DAY_MS)
+        current = startups_and_rejects(requests.where(in_state))
+        # Beside its own group, a startup is in one that counts those of the micro-batch.
+        counted = F.explode(F.when(F.col("mid").isNotNull(), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+        current = current.withColumn("now", now).withColumn("counted", counted)
+        own = ~F.col("counted")
+        groups = [F.timestamp_millis(midnight(F.col("received_ms")) + DAY_MS + KEEP_MS).alias("expires"), "log_date",
+                  F.when(own, F.col("mid")).alias("mid"), F.when(own, F.col("reject")).alias("reject"), F.when(~own, F.col("now")).alias("batch_time")]
+        current = (current.select(*groups, F.when(own, F.col("row")).alias("row"), "req_id", "now")
+                   # Three days can be in use at once, so the last of them expires 48 hours after the first.
+                   .withWatermark("expires", "49 hours").groupBy("expires", "log_date", "mid", "reject", "batch_time")
+                   .agg(F.min_by("row", "req_id").alias("row"), F.count(F.lit(1)).alias("rows"), (F.min("now") == F.max("now")).alias("new"))
+                   .select("log_date", "mid", "reject", "row", F.when(F.col("batch_time").isNotNull(), F.col("rows")).alias("startups"),
+                           "new", F.lit(False).alias("looked_up")))
+        past = startups_and_rejects(requests.where(~in_state))
+        return current.where("new").drop("new").unionByName(
+            past.select("log_date", "mid", "reject", "row", F.when(F.col("mid").isNotNull(), F.lit(1).cast("long")).alias("startups"), F.lit(True).alias("looked_up")))
+
+    def handle(self, arrived: DataFrame, batch_id: int) -> None:
+        arrived = persisted(arrived)
+        try:
+            append_batch(arrived.where("reject is not null").select("row.*").select(*logs.REJECT_COLUMNS), self.quarantine, batch_id)
+            self.add_devices(arrived, batch_id)
+        finally:
+            arrived.unpersist()
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rejects = logs.typed_logs(batch, dedup=False, keep_body=True).where(F.col("reason").isNotNull())
-        append_batch(rejects.select(*logs.REJECT_COLUMNS), self.quarantine, batch_id)
-        self.add_devices(batch, batch_id)
-
-    def add_devices(self, batch: DataFrame, batch_id: int) -> list[str]:
+    def add_devices(self, arrived: DataFrame, batch_id: int) -> list[str]:
         """Put the batch's new devices in the table and return its dates."""
-        spark = batch.sparkSession
-        startups = logs.startups(batch)
-        row = F.struct(*[c for c in startups.columns if c not in ("log_date", "mid")])
-        firsts = persisted(startups.groupBy("log_date", "mid")
-                           .agg(F.min_by(row, F.col("req_id")).alias("r"), F.count(F.lit(1)).alias("startups"))
-                           .select("log_date", "mid", "r.*", "startups", F.lit(batch_id).cast("long").alias(BATCH)))
-        dates = [r[0] for r in firsts.select("log_date").distinct().collect()]
-
-        new = persisted(activity.seen_devices_anti_join(firsts, self.table.rows(spark).where(F.col("log_date").isin(dates))))
+        spark = arrived.sparkSession
+        firsts = persisted(arrived.where("mid is not null").groupBy("log_date", "mid", "looked_up").agg(F.min_by("row", "row.req_id").alias("r"))
+                           .select("log_date", "mid", "r.*", "looked_up", F.lit(batch_id).cast("long").alias(BATCH)).select(*self.table.schema.names))
+        dates = {flag: [r[0] for r in firsts.where(F.col("looked_up") == flag).select("log_date").distinct().collect()] for flag in (False, True)}
+        seen = self.table.rows(spark)
 
         def content() -> tuple[list[str], DataFrame]:
+            # The state knows all devices but those that were looked up when they came.
+            known = seen.where(F.col("log_date").isin(dates[False]) & F.col("looked_up"))
+            new = activity.seen_devices_anti_join(firsts.where("not looked_up"), known).unionByName(
+                activity.seen_devices_anti_join(firsts.where("looked_up"), seen.where(F.col("log_date").isin(dates[True]))))
             places = self.table.places(new)
             return places, self.table.rows(spark, places).unionByName(new)
 
         try:
             self.table.replace(spark, str(batch_id), content)
+            days = sorted({*dates[False], *dates[True]})
             # Counted in the table, so that a repeated batch finds the same number.
-            kept = self.table.rows(spark).where(F.col("log_date").isin(dates) & (F.col(BATCH) == batch_id)).agg(F.count(F.lit(1))).scalar()
-            append_batch(firsts.agg(F.coalesce(F.sum("startups"), F.lit(0)).alias("startups")).withColumn("kept", kept), self.counts, batch_id)
+            kept = self.table.rows(spark).where(F.col("log_date").isin(days) & (F.col(BATCH) == batch_id)).agg(F.count(F.lit(1))).scalar()
+            append_batch(arrived.agg(F.sum("startups").alias("startups")).where("startups > 0").withColumn("kept", kept), self.counts, batch_id)
         finally:
-            new.unpersist()
             firsts.unpersist()
-        return dates
+        return days
 
     def run(self, stream: DataFrame, available_now: bool = True):
-        return run_foreach_batch(stream, self.handle, self.checkpoint, self.name, available_now)
+        return run_foreach_batch(self.arrivals(stream), self.handle, self.checkpoint, self.name, available_now, output_mode="update")
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
         """The DAU table: exactly one row per (log_date, mid), the first to arrive."""
@@ -97,10 +144,10 @@ class DauHourlyJob(DauJob):
         super().__init__(root)
         self.hourly = PartedTable(f"{root}/hourly", HOURLY_SCHEMA, ("log_date",), ("log_date", "log_hour"))
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.add_devices(batch, batch_id)
-        devices = self.table.rows(batch.sparkSession).where(F.col("log_date").isin(dates))
-        self.hourly.replace(batch.sparkSession, str(batch_id), lambda: (dates, activity.dau_hourly(devices)))
+    def handle(self, arrived: DataFrame, batch_id: int) -> None:
+        dates = self.add_devices(arrived, batch_id)
+        devices = self.table.rows(arrived.sparkSession).where(F.col("log_date").isin(dates))
+        self.hourly.replace(arrived.sparkSession, str(batch_id), lambda: (dates, activity.dau_hourly(devices)))
 
     def table_rows(self, spark: SparkSession) -> DataFrame:
         return self.hourly.rows(spark)

@@ -7,6 +7,7 @@ import os
 from functools import partial, partialmethod
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoppulse.sources.parted import PartedTable
@@ -130,8 +131,7 @@ def test_startups_and_rejects_days_late_are_kept(spark, tmp_path):
     job = DauJob(str(tmp_path))
     batches = [[log(1, "a", 5), log(2, "b", 5)], [log(11, "a", 5), log(12, "c", 0), (13, "col-a", START, "[]")],
                [log(21, "c", 0), log(22, "a", 0), log(23, "a", 0)]]
-    for batch_id, rows in enumerate(batches):
-        job.handle(logs(spark, rows), batch_id)
+    drive(spark, tmp_path / "in", "app_requests", job, [logs(spark, rows) for rows in batches])
     found = {(r["mid"], r["log_date"]): (r["uid"], r["vs"]) for r in job.table_rows(spark).collect()}
     first, sixth = "2024-03-18", "2024-03-23"
     # Each row's values come from one startup: the first to arrive.
@@ -140,6 +140,29 @@ def test_startups_and_rejects_days_late_are_kept(spark, tmp_path):
     assert sorted(map(tuple, job.batch_counts(spark).collect())) == [(0, 2, 2), (1, 2, 1), (2, 3, 1)]
 
 
+def test_a_day_keeps_its_state_until_26_hours_after_its_end(spark, tmp_path):
+    hour = 3_600_000
+    at = lambda req_id, mid, hours: (req_id, "col-a", START + hours * hour + req_id, json.dumps({"mid": mid, "type": "startup"}))
+    # Hours since the first midnight: the clock of each run, its startups, and how many devices are new.
+    runs = [(10, [at(1, "a", 9), at(2, "b", 9), at(3, "a", 10), at(4, "x", 80)], 3), (11, [at(5, "a", 10), at(6, "c", 11)], 1), (30, [at(7, "a", 29)], 1),
+            (49, [at(8, "a", 48), at(9, "a", 12), at(10, "d", 12)], 2), (82, [at(11, "a", 81), at(12, "x", 81), at(13, "b", 13), at(14, "e", 13)], 2),
+            (83, [at(15, "e", 14), at(16, "x", 82)], 0)]
+    state = []
+    for number, (clock, rows, _) in enumerate(runs):
+        job = DauJob(str(tmp_path / "job"), clock=F.timestamp_millis(F.lit(START + clock * hour)))
+        path = tmp_path / "in" / "app_requests" / f"part-{number}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        logs(spark, rows).toPandas().to_parquet(path, schema=to_arrow_schema(SCHEMAS["app_requests"]))
+        query = job.run(table_stream(spark, str(tmp_path / "in"), "app_requests"))
+        state.append(query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"])
+    # Devices of the days in use, and a count for each batch and day. The fifth run begins a day, which drops the first one's 7.
+    assert state == [3, 5, 7, 11, 7, 8]
+    found = sorted((r["log_date"], r["mid"]) for r in job.table_rows(spark).collect())
+    assert found == [("2024-03-18", m) for m in "abcde"] + [("2024-03-19", "a"), ("2024-03-20", "a"), ("2024-03-21", "a"), ("2024-03-21", "x")]
+    counts = job.batch_counts(spark).orderBy("batch_id").collect()
+    assert [(r["startups"], r["kept"]) for r in counts] == [(len(rows), new) for _, rows, new in runs]
+
+
 def test_each_delivery_is_archived_and_sent_once(spark, tmp_path, monkeypatch):
     sent = []
     monkeypatch.setattr(collector, "kafka_publish", lambda rows, servers: sent.append(sorted(map(tuple, rows.select("topic", "req_id").collect()))))

@@ -120,10 +120,10 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path):
     first = requests.where(f"req_id < {cut}")
     second = requests.where(f"req_id >= {cut}")
     job = DauHourlyJob(str(tmp_path / "replay"))
-    job.handle(first, 0)
-    job.handle(second, 1)
+    job.handle(job.arrivals(first), 0)
+    job.handle(job.arrivals(second), 1)
     once = sorted(tuple(r) for r in job.table_rows(spark).collect())
-    job.handle(second, 1)
+    job.handle(job.arrivals(second), 1)
     assert sorted(tuple(r) for r in job.table_rows(spark).collect()) == once
     counts = CollectorJob(str(tmp_path / "collector"))
     counts.handle(first, 0)
