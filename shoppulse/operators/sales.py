@@ -33,13 +33,28 @@ def with_level(rows: DataFrame, level: int) -> DataFrame:
 
 
 def page(rows: DataFrame, page_no: int, size: int) -> DataFrame:
-    """Rows numbered from 1 by order_detail_id; page ``page_no`` of ``size`` rows."""
+    """Rows numbered from 1 by order_detail_id; page ``page_no`` of ``size`` rows.
+
+    The ids are counted in ranges, one for each task, which tells the ranges
+    that hold the page. Only those are read as whole rows and sorted, so a page
+    far down costs as much as the first one.
+    """
     if page_no < 1 or size < 1:
         raise ValueError("page and size must be at least 1")
-    lo = (page_no - 1) * size
-    numbered = rows.orderBy("order_detail_id").offset(lo).limit(size)
-    w = Window.orderBy("order_detail_id")
-    return numbered.select((F.row_number().over(w) + F.lit(lo)).cast("long").alias("row_no"), *SALE_COLUMNS)
+    skip = (page_no - 1) * size
+    ranges = (rows.select("order_detail_id").repartitionByRange("order_detail_id").groupBy(F.spark_partition_id())
+              .agg(F.min("order_detail_id").alias("first"), F.max("order_detail_id").alias("last"), F.count(F.lit(1)).alias("rows"))
+              .orderBy("first").collect())
+    before, held = 0, []
+    for r in ranges:
+        if before + r["rows"] > skip and before < skip + size:
+            held.append((before, r["first"], r["last"]))
+        before += r["rows"]
+    if not held:
+        return rows.limit(0).select(F.lit(0).cast("long").alias("row_no"), *SALE_COLUMNS)
+    start = held[0][0]
+    near = rows.where(F.col("order_detail_id").between(held[0][1], held[-1][2])).orderBy("order_detail_id").offset(skip - start).limit(size)
+    return near.select((F.row_number().over(Window.orderBy("order_detail_id")) + F.lit(skip)).cast("long").alias("row_no"), *SALE_COLUMNS)
 
 
 def age_share(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import sales
-from shoppulse.session import materialize
+from shoppulse.session import materialize, run_dir
 from shoppulse.sources import tables
+from shoppulse.sources.saleindex import SaleIndex
 
 # DuckDB statement of a search for 'widget' on 2024-03-05: every token of 'widget' is a token of the title.
 _SEARCH = """
@@ -52,6 +53,11 @@ SELECT dt, sku_tm_id, CAST(lines AS BIGINT) AS lines, CAST(units AS BIGINT) AS u
 FROM g"""
 
 
+SALE_TITLE_INDEX_SQL = r"""
+SELECT DISTINCT dt, token, order_detail_id
+FROM (SELECT dt, order_detail_id, unnest(string_split_regex(lower(sku_name), '\s+')) AS token FROM sale_detail) WHERE token <> ''"""
+
+
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.sale_detail(spark, data_dir)
 
@@ -85,6 +91,11 @@ def sale_detail_page(spark: SparkSession, data_dir: str, date: str, keyword: str
     return sales.page(_found(spark, data_dir, date, keyword), page_no, size)
 
 
+def sale_title_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search index from title words to order lines, written and read back."""
+    return SaleIndex(run_dir(spark, "sale_index")).add(spark, _details(spark, data_dir)).postings(spark)
+
+
 def sale_age_share(spark: SparkSession, data_dir: str, date: str, keyword: str) -> DataFrame:
     """Search result split into buyer age bands."""
     return sales.age_share(_found(spark, data_dir, date, keyword))
