@@ -7,10 +7,15 @@ all logs does not pin one task.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.operators import devicebits
 from shoppulse.operators.logs import STARTUP_COLUMNS
+from shoppulse.session import materialize
 
 DAU_KEY = ["log_date", "mid"]
 
@@ -171,19 +176,17 @@ def dau_day_over_day(daily: DataFrame) -> DataFrame:
 def rolling_active_devices(startups: DataFrame, days: int = 7) -> DataFrame:
     """Distinct devices with a startup in the ``days`` days ending on each date.
 
-    Each distinct device-day is credited to the ``days`` dates it counts for,
-    then devices are counted distinctly per date; work grows with device-days
-    times ``days``, never with pairs of devices. Only dates that have startups
-    are reported.
+    Each device-day sets one bit of its date's bitmap, and the bitmaps of the
+    days before a date are united. Only dates that have startups are reported.
     """
-    device_days = startups.select("mid", F.col("log_date").cast("date").alias("d")).distinct()
-    credited = device_days.select("mid", F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), days - 1)))
-                                  .alias("on"))
-    present = startups.select(F.col("log_date").alias("on_date")).distinct()
-    counts = credited.groupBy(F.col("on").cast("string").alias("on_date")).agg(
-        F.count_distinct("mid").alias("active_devices"))
-    return (counts.join(present, "on_date", "left_semi")
-            .select(F.col("on_date").alias("log_date"), "active_devices"))
+    active = materialize(startups.select("log_date", "mid").distinct())
+    bitmaps = materialize(devicebits.daily_bitmaps(active, devicebits.number_devices(active)))
+
+    def first_of(dates: list[str], end: int) -> list[int]:
+        earliest = (date.fromisoformat(dates[end]) - timedelta(days=days - 1)).isoformat()
+        return [bisect_left(dates, earliest)]
+
+    return devicebits.devices_by_range(bitmaps, first_of).select(F.col("to_date").alias("log_date"), F.col("devices").alias("active_devices"))
 
 
 def daily_device_sketches(startups: DataFrame, lg_k: int = 16) -> DataFrame:

@@ -9,6 +9,7 @@ from shoppulse.operators import activity, logs, returning
 from shoppulse.plans.logs import with_logs
 from shoppulse.session import materialize, run_dir, written
 from shoppulse.sources import tables
+from shoppulse.sources.activedays import ActiveDays
 
 
 def _startups(spark: SparkSession, data_dir: str, dedup: bool = False) -> DataFrame:
@@ -80,6 +81,17 @@ ds AS (SELECT DISTINCT CAST(log_date AS DATE) AS d FROM s)
 SELECT strftime(ds.d, '%Y-%m-%d') AS log_date, CAST(count(DISTINCT dd.mid) AS BIGINT) AS active_devices
 FROM ds JOIN dd ON dd.d BETWEEN ds.d - INTERVAL 6 DAY AND ds.d GROUP BY 1""")
 
+ACTIVE_DEVICES_BY_RANGE_SQL = with_logs("""
+dd AS (SELECT DISTINCT mid, log_date FROM s),
+ds AS (SELECT DISTINCT log_date FROM s)
+SELECT a.log_date AS from_date, b.log_date AS to_date, CAST(count(DISTINCT dd.mid) AS BIGINT) AS devices
+FROM ds a JOIN ds b ON a.log_date <= b.log_date JOIN dd ON dd.log_date BETWEEN a.log_date AND b.log_date GROUP BY 1, 2""")
+
+
+def active_devices_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active devices between any two dates, from a kept bitmap for each date."""
+    return ActiveDays(run_dir(spark, "active_days")).add(spark, tables.app_requests(spark, data_dir), 0).all_ranges(spark)
+
 
 def dau_backfill(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Batch rebuild of the DAU table: earliest startup per device and UTC day.
