@@ -6,7 +6,9 @@ docs, data_dir)`` and returns a DataFrame; all but the last keep the columns of
 reads it again for the next one, so a lost executor never costs more than a step.
 
 Spark reads the files of a table in any order. The last step therefore adds the
-column ``position``: sorted by it, the documents are in their mixed order.
+column ``position``: sorted by it, the documents are in their mixed order. Where
+the documents have a column of that name, it stays, and the new one gets
+underscores at its end.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.llm.columns import free_names
 from shoppulse.llm.exact import drop_exact_duplicates
 from shoppulse.llm.mixing import in_mixed_order
 from shoppulse.llm.quality import keep_good
@@ -45,16 +48,17 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def with_written_position(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``position``, which ascends in the order in which its files were written.
+    """``docs`` with a new column ``position``, which ascends in the order in which its files were written.
 
     It is made of the number of the task that wrote a row's file and the row's
     place in the file. Rows that come from no file are numbered as they are.
     """
     task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    (position,) = free_names(docs, "position")
     try:
-        return docs.withColumn("position", F.shiftleft(task, 33) + F.col("_metadata.row_index"))
+        return docs.withColumn(position, F.shiftleft(task, 33) + F.col("_metadata.row_index"))
     except AnalysisException:
-        return docs.withColumn("position", F.monotonically_increasing_id())
+        return docs.withColumn(position, F.monotonically_increasing_id())
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
