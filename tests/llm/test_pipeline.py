@@ -30,6 +30,14 @@ def test_the_mixed_order_outlasts_several_files(spark, tmp_path):
     assert again.select("position").distinct().count() == 4000
 
 
+def test_a_column_named_position_stays(spark, tmp_path):
+    docs = spark.range(20).selectExpr("id as doc_id", "'word' as text", "'s' as source", "concat('at ', id) as Position")
+    docs.write.parquet(f"{tmp_path}/mixing")
+    found = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixing"), str(tmp_path))
+    assert found.columns == ["doc_id", "text", "source", "Position", "position_", "token_ids"]
+    assert all(r["Position"] == f"at {r['doc_id']}" for r in found.collect()) and found.select("position_").distinct().count() == 20
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
