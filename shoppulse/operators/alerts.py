@@ -27,21 +27,23 @@ COUPON = "coupon"
 CLICK = "clickItem"
 
 
-def piece_columns() -> list[Column]:
-    """Coupon accounts and items, clicks and the timed action list of a group of events."""
+def piece_columns(actions: bool = True) -> list[Column]:
+    """Coupon accounts and items, clicks and, with ``actions``, the timed action list of a group of events."""
     coupon = F.col("evid") == F.lit(COUPON)
-    return [F.collect_set(F.when(coupon, F.col("uid"))).alias("cu"), F.collect_set(F.when(coupon, F.col("itemid"))).alias("ci"),
-            F.count_if(F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))).alias("clicks"),
-            F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "req_id", "evid"))).alias("evs")]
+    columns = [F.collect_set(F.when(coupon, F.col("uid"))).alias("cu"), F.collect_set(F.when(coupon, F.col("itemid"))).alias("ci"),
+               F.count_if(F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))).alias("clicks")]
+    if actions:
+        columns.append(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "req_id", "evid"))).alias("evs"))
+    return columns
 
 
-def panes(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Per (mid, pane): coupon accounts and items, clicks and the timed action list.
+def panes(events: DataFrame, slide_ms: int = SLIDE_MS, actions: bool = True) -> DataFrame:
+    """Per (mid, pane): coupon accounts and items, clicks and, with ``actions``, the timed action list.
 
-    ``events`` has mid, uid, itemid, evid, ts (event time, ms) and req_id, one
-    row per delivery.
+    ``events`` has mid, uid, itemid, evid, ts (event time, ms) and req_id. Only
+    the action list needs it to have one row per delivery.
     """
-    return events.groupBy("mid", F.floor(F.col("ts") / F.lit(slide_ms)).cast("long").alias("pane")).agg(*piece_columns())
+    return events.groupBy("mid", F.floor(F.col("ts") / F.lit(slide_ms)).cast("long").alias("pane")).agg(*piece_columns(actions))
 
 
 def last_window(around: DataFrame, minute: Column) -> DataFrame:
@@ -149,22 +151,26 @@ def last_window_per_minute(segments: DataFrame, slide_ms: int = SLIDE_MS) -> Dat
 
 def window_details(windows: DataFrame, pane_rows: DataFrame, window_ms: int = WINDOW_MS,
                    slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Attach sorted accounts, coupon items and the time-ordered action list to chosen windows."""
+    """Attach sorted accounts, coupon items and, where the panes have them, the time-ordered actions to chosen windows.
+
+    Few panes lie near a chosen window; the others are dropped before any list is copied or shuffled.
+    """
     span = window_ms // slide_ms
     # A window lies in the block of its first pane and the next one, so each pane is filed under both.
     block = F.floor(F.col("pane") / F.lit(span)).cast("long")
-    blocks = (pane_rows.select("mid", F.explode(F.array(block - 1, block)).alias("blk"), F.struct("pane", "cu", "ci", "evs").alias("p"))
-              .groupBy("mid", "blk").agg(F.collect_list("p").alias("ps")))
+    lists = [c for c in ("cu", "ci", "evs") if c in pane_rows.columns]
     first = F.col("end_pane") - F.lit(span)
-    grouped = (windows.withColumn("blk", F.floor(first / F.lit(span)).cast("long")).join(blocks, ["mid", "blk"])
-               .select("mid", "end_pane", F.filter("ps", lambda p: (p["pane"] >= first) & (p["pane"] < F.col("end_pane"))).alias("ps"))
-               .select("mid", "end_pane", F.array_sort(F.array_distinct(F.flatten("ps.cu"))).alias("uids"),
-                       F.array_sort(F.array_distinct(F.flatten("ps.ci"))).alias("item_ids"),
-                       F.array_sort(F.flatten("ps.evs")).alias("evs")))
-    return grouped.select(
-        "mid", (F.col("end_pane") * F.lit(slide_ms)).alias("window_end"),
-        F.size("uids").cast("long").alias("accounts"), "uids", "item_ids",
-        F.transform("evs", lambda e: e["evid"]).alias("events"))
+    chosen = materialize(windows.withColumn("blk", F.floor(first / F.lit(span)).cast("long")))
+    blocks = (pane_rows.select("mid", F.explode(F.array(block - 1, block)).alias("blk"), F.struct("pane", *lists).alias("p"))
+              .join(chosen.select("mid", "blk"), ["mid", "blk"], "left_semi")
+              .groupBy("mid", "blk").agg(F.collect_list("p").alias("ps")))
+    found = (chosen.join(blocks, ["mid", "blk"])
+             .select("mid", (F.col("end_pane") * F.lit(slide_ms)).alias("window_end"),
+                     F.filter("ps", lambda p: (p["pane"] >= first) & (p["pane"] < F.col("end_pane"))).alias("ps"))
+             .withColumn("uids", F.array_sort(F.array_distinct(F.flatten("ps.cu")))))
+    actions = [F.transform(F.array_sort(F.flatten("ps.evs")), lambda e: e["evid"]).alias("events")] if "evs" in lists else []
+    return found.select("mid", "window_end", F.size("uids").cast("long").alias("accounts"), "uids",
+                        F.array_sort(F.array_distinct(F.flatten("ps.ci"))).alias("item_ids"), *actions)
 
 
 def alert_windows(events: DataFrame, **kw) -> DataFrame:
@@ -177,9 +183,9 @@ def alert_windows(events: DataFrame, **kw) -> DataFrame:
     return window_details(qualifying_windows(p, **kw), p)
 
 
-def alerts(events: DataFrame) -> DataFrame:
-    """At most one alert per device and minute: the last qualifying window of the minute."""
-    p = materialize(panes(events))
+def alerts(events: DataFrame, actions: bool = True) -> DataFrame:
+    """At most one alert per device and minute: the last qualifying window of the minute. Reports can do without its ``actions``."""
+    p = materialize(panes(events, actions=actions))
     chosen = last_window_per_minute(qualifying_segments(p))
     return to_alert_rows(window_details(chosen, p))
 
@@ -187,8 +193,8 @@ def alerts(events: DataFrame) -> DataFrame:
 def to_alert_rows(windows: DataFrame) -> DataFrame:
     """Alert documents keyed by ``mid_minute``."""
     minute = F.floor(F.col("window_end") / F.lit(60_000)).cast("long")
-    return windows.select(F.concat_ws("_", "mid", minute.cast("string")).alias("alert_id"), "mid", "uids",
-                          "item_ids", "events", F.col("window_end").alias("ts"))
+    lists = [c for c in ("uids", "item_ids", "events") if c in windows.columns]
+    return windows.select(F.concat_ws("_", "mid", minute.cast("string")).alias("alert_id"), "mid", *lists, F.col("window_end").alias("ts"))
 
 
 def alert_daily_summary(alert_rows: DataFrame) -> DataFrame:

@@ -114,9 +114,14 @@ def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alerts(_events(spark, data_dir, WINDOW_COLUMNS))
 
 
+def brief_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table without action lists. Events that were delivered twice don't matter to the rest of it, so they stay."""
+    return alerts.alerts(logs.events(tables.app_requests(spark, data_dir), WINDOW_COLUMNS), actions=False)
+
+
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert table computed once, for reports that read it several times."""
-    return materialize(alert_rows(spark, data_dir))
+    """The same computed once, for reports that read it several times."""
+    return materialize(brief_alerts(spark, data_dir))
 
 
 def alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +150,7 @@ def alert_device_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_abuse_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that appear in alerts, with their alerts and devices."""
-    return alerts.coupon_abuse_accounts(alert_table(spark, data_dir))
+    return alerts.coupon_abuse_accounts(brief_alerts(spark, data_dir))
 
 
 def alert_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,13 +160,13 @@ def alert_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_repeat_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices alerted on several days, with the gap between alert days and the accounts seen on both."""
-    return alerts.repeat_devices(alert_rows(spark, data_dir))
+    return alerts.repeat_devices(brief_alerts(spark, data_dir))
 
 
 def alerted_account_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """What coupon abuse costs: orders, revenue and discounts of accounts that an alert had already named."""
     placed = changelog.order_table(tables.binlog_entries(spark, data_dir), more=["coupon_reduce_amount"])
-    return changelog.alerted_orders_daily(placed, alerts.coupon_abuse_accounts(alert_rows(spark, data_dir)))
+    return changelog.alerted_orders_daily(placed, alerts.coupon_abuse_accounts(brief_alerts(spark, data_dir)))
 
 
 def shared_device_accounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
