@@ -111,6 +111,17 @@ def session_logs(requests: DataFrame) -> DataFrame:
     return typed.select("req_id", "mid", "uid", F.when(F.col("topic") == EVENT, F.col("evid")).alias("evid"), "topic", "ts")
 
 
+def topic_and_rejects(requests: DataFrame, topic: str, columns: Iterable[str]) -> DataFrame:
+    """The valid logs of one topic and all rejected ones, one row per delivery, from one pass over the bodies.
+
+    Only rejected rows keep their body.
+    """
+    rejected = F.col("reason").isNotNull()
+    typed = typed_logs(requests, dedup=False, keep_body=True, columns=["received_ms", "collector", *columns])
+    return (typed.where(rejected | (F.col("topic") == topic))
+            .withColumn("log_string", F.when(rejected, F.col("log_string"))).distinct())
+
+
 def parse_startup_logs(requests: DataFrame) -> DataFrame:
     return startups_of(typed_logs(requests))
 
@@ -146,13 +157,16 @@ def stamp_and_route(requests: DataFrame) -> DataFrame:
 
     ``value`` is the body with member ``ts`` replaced (or added) by the receive
     time as a JSON number; all other members are kept. ``valid`` is false for a
-    body that is not a JSON object (it goes to quarantine instead).
+    body that is not a JSON object (it goes to quarantine instead), and
+    ``has_mid`` is true for a log of a known device, which the jobs can type.
     """
     v = J.parse("log_string")
     typ = _text(v, "type")
+    mid = F.when(J.is_string(J.member(v, "mid")), _text(v, "mid"))
     return requests.select(
         "req_id", "received_ms", "collector", "log_string",
         J.is_object("log_string", v).alias("valid"),
+        F.coalesce(mid != F.lit(""), F.lit(False)).alias("has_mid"),
         F.when(F.coalesce(typ == F.lit(STARTUP), F.lit(False)), F.lit(STARTUP)).otherwise(F.lit(EVENT)).alias("topic"),
         utc_date("received_ms").alias("dt"),
         J.set_member(v, "ts", F.col("received_ms")).alias("value"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.operators import logs, quality
 from shoppulse.session import run_dir, written
@@ -85,16 +86,22 @@ SELECT log_date, job, count(*) AS events, count(*) FILTER (WHERE lag > 30000) AS
 FROM pe, (VALUES ('alert_stream'), ('event_counts_stream')) j(job) GROUP BY 1, 2""")
 
 
-def parse_startup_logs(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
-    """Startup logs typed into columns, one row per delivery; invalid rows go to the quarantine table ``rejects``."""
-    log_rejects(spark, data_dir, rejects)
-    return logs.parse_startup_logs(tables.app_requests(spark, data_dir))
+def _parsed(spark: SparkSession, data_dir: str, topic: str, columns: list[str], table: str | None) -> DataFrame:
+    """Writes the logs of a topic and the rejected ones to two partitions of ``table`` in one pass, and returns the former."""
+    rows = logs.topic_and_rejects(tables.app_requests(spark, data_dir), topic, columns).withColumn("rejected", F.col("reason").isNotNull())
+    path = table or run_dir(spark, "parsed_logs")
+    rows.write.mode("overwrite").partitionBy("rejected").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).where("not rejected").select(*columns)
 
 
-def parse_event_logs(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
-    """Every other valid log typed into columns, one row per delivery; invalid rows go to the quarantine table ``rejects``."""
-    log_rejects(spark, data_dir, rejects)
-    return logs.parse_event_logs(tables.app_requests(spark, data_dir))
+def parse_startup_logs(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Startup logs typed into columns, one row per delivery; invalid logs go to the partition ``rejected=true`` of ``table``."""
+    return _parsed(spark, data_dir, logs.STARTUP, logs.STARTUP_COLUMNS, table)
+
+
+def parse_event_logs(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every other valid log typed into columns, one row per delivery; invalid logs go to the partition ``rejected=true`` of ``table``."""
+    return _parsed(spark, data_dir, logs.EVENT, logs.EVENT_COLUMNS, table)
 
 
 def log_rejects(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

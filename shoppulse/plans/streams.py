@@ -18,6 +18,7 @@ from shoppulse.sources.streams import folder_topic, publish_folder, table_stream
 from shoppulse.streaming.collector import CollectorJob
 from shoppulse.streaming.dau import DauHourlyJob, DauJob
 from shoppulse.streaming.eventtime import AlertJob, EventCountJob
+from shoppulse.streaming.ledger import totals
 from shoppulse.streaming.orders import OrderJob, OrderStateJob, OrderTopicJob
 from shoppulse.streaming.saledetail import SaleDetailJob
 
@@ -50,6 +51,16 @@ def order_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return job.table_rows(spark)
 
 
+def stream_batch_ledger(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """What the collector, active-device and order jobs received, rejected, dropped as repeated and kept, from their ledgers."""
+    root = run_dir(spark, "ledger")
+    collector, dau, orders = CollectorJob(f"{root}/collector"), DauJob(f"{root}/dau"), OrderJob(f"{root}/orders")
+    collector.run(table_stream(spark, data_dir, "app_requests", max_files_per_trigger))
+    dau.run(collector.startup_topic(spark))
+    orders.run(table_stream(spark, data_dir, "binlog_entries", max_files_per_trigger))
+    return totals(spark, collector.ledger, dau.ledger, orders.ledger)
+
+
 def order_topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order table built from the relay's messages: publish them to the order topic, then read the topic as a stream."""
     root = run_dir(spark, "order_topic")
@@ -108,6 +119,12 @@ EVENT_COUNTS_STREAM_SQL = with_logs(_ON_TIME_CTE.strip() + """
 SELECT ts // 60000 * 60000 AS minute_start, evid, CAST(count(*) AS BIGINT) AS events,
        CAST(count(DISTINCT mid) AS BIGINT) AS devices, CAST(count(DISTINCT uid) AS BIGINT) AS accounts
 FROM ot GROUP BY 1, 2""")
+STREAM_BATCH_LEDGER_SQL = with_orders(with_logs("""
+x AS (SELECT 'collector' AS job, (SELECT count(*) FROM app_requests) AS received,
+             (SELECT count(*) FROM t WHERE reason IS NOT NULL) AS rejected, (SELECT count(*) FROM t WHERE reason IS NULL) AS kept
+      UNION ALL SELECT 'dau', (SELECT count(*) FROM s), 0, (SELECT count(*) FROM (SELECT DISTINCT log_date, mid FROM s))
+      UNION ALL SELECT 'orders', (SELECT count(*) FROM rj), (SELECT count(*) FROM rj WHERE reason IS NOT NULL), (SELECT count(*) FROM ob))
+SELECT job, received, rejected, received - rejected - kept AS repeated, kept FROM x""")[len("WITH "):])
 DAU_HOURLY_STREAM_SQL = with_logs("""
 f AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY log_date, mid ORDER BY req_id) = 1)
 SELECT log_date, log_hour, CAST(count(*) AS BIGINT) AS dau FROM f GROUP BY 1, 2""")

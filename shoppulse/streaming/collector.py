@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoppulse.operators.logs import stamp_and_route
+from shoppulse.operators.logs import STARTUP, stamp_and_route
 from shoppulse.sources.parted import BATCH, append_batch, appended
 from shoppulse.sources.streams import kafka_publish
+from shoppulse.streaming.ledger import record
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
 TOPIC_SCHEMA = T.StructType([T.StructField("req_id", T.LongType()), T.StructField("value", T.StringType()),
@@ -25,16 +26,20 @@ class CollectorJob:
     ``archive`` (text lines) and ``quarantine``. A delivery that an earlier
     batch had is left out everywhere; to find it, a batch reads the ids of its
     own days only. With ``kafka_servers`` the stamped logs are also sent to
-    Kafka topics.
+    Kafka topics. The ledger counts a log without a device as rejected, although
+    it is published, as no later job can type it.
     """
 
     def __init__(self, root: str, kafka_servers: str | None = None):
         self.topics, self.archive, self.quarantine = f"{root}/topics", f"{root}/archive", f"{root}/quarantine"
+        self.ledger = f"{root}/ledger"
         self.checkpoint = f"{root}/_checkpoint"
         self.kafka_servers = kafka_servers
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = persisted(stamp_and_route(batch).dropDuplicates(["req_id"]))
+        stamped = stamp_and_route(batch)
+        rest = F.struct(*[c for c in stamped.columns if c != "req_id"])
+        rows = persisted(stamped.groupBy("req_id").agg(F.first(rest).alias("r"), F.count(F.lit(1)).alias("copies")).select("req_id", "r.*", "copies"))
         try:
             days = [r[0] for r in rows.select("dt").distinct().collect()]
             new = persisted(self._unseen(rows.where("valid"), self.topics, TOPIC_SCHEMA, days, batch_id))
@@ -42,6 +47,9 @@ class CollectorJob:
             append_batch(new.select("value", "dt"), self.archive, batch_id, ["dt"], form="text")
             bad = self._unseen(rows.where("not valid"), self.quarantine, QUARANTINE_SCHEMA, days, batch_id)
             append_batch(bad.select(*QUARANTINE_SCHEMA.names), self.quarantine, batch_id, ["dt"])
+            rejected = new.select("has_mid").union(bad.select(F.lit(False))).agg(F.count_if(~F.col("has_mid"))).scalar()
+            record(self.ledger, "collector", batch_id, rows.agg(F.sum("copies").alias("received")).select(
+                "received", rejected.alias("rejected"), new.agg(F.count_if("has_mid")).scalar().alias("kept")))
             if self.kafka_servers:
                 kafka_publish(new, self.kafka_servers)
             new.unpersist()
@@ -60,5 +68,12 @@ class CollectorJob:
         """The topics: one row per delivery (req_id, topic, dt, value)."""
         return appended(spark, self.topics, TOPIC_SCHEMA).select("req_id", "topic", "dt", "value")
 
+    def startup_topic(self, spark: SparkSession) -> DataFrame:
+        """The startup topic as a stream of app logs, each delivery once."""
+        full = T.StructType([*TOPIC_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
+        return spark.readStream.schema(full).parquet(self.topics).where(F.col("topic") == STARTUP).select(
+            "req_id", F.lit(None).cast("string").alias("collector"), F.get_json_object("value", "$.ts").cast("long").alias("received_ms"),
+            F.col("value").alias("log_string"))
+
     def quarantined(self, spark: SparkSession) -> DataFrame:
         return appended(spark, self.quarantine, QUARANTINE_SCHEMA).drop("dt", BATCH)

@@ -10,11 +10,11 @@ from shoppulse.functions.timecols import DAY_MS, HOUR_MS
 from shoppulse.operators import activity, logs
 from shoppulse.sources.parted import BATCH, PartedTable, append_batch, appended
 from shoppulse.sources.serving import DAU_SCHEMA
+from shoppulse.streaming.ledger import batches, record
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
 REJECT_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c in ("req_id", "received_ms") else T.StringType())
                               for c in logs.REJECT_COLUMNS])
-COUNTS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("startups", "kept")])
 #: How long after its end a day keeps its state.
 KEEP_MS = 26 * HOUR_MS
 HOURLY_SCHEMA = T.StructType([T.StructField("log_date", T.StringType()), T.StructField("log_hour", T.StringType()),
@@ -54,7 +54,7 @@ class DauJob:
     def __init__(self, root: str, clock: Column | None = None):
         schema = T.StructType([*DAU_SCHEMA.fields, T.StructField("looked_up", T.BooleanType()), T.StructField(BATCH, T.LongType())])
         self.table = PartedTable(f"{root}/dau", schema, ("log_date", "log_hour"), ("log_date", "mid"))
-        self.quarantine, self.counts = f"{root}/quarantine", f"{root}/counts"
+        self.quarantine, self.ledger = f"{root}/quarantine", f"{root}/ledger"
         self.checkpoint = f"{root}/_checkpoint"
         self.clock = F.current_timestamp() if clock is None else clock
 
@@ -110,7 +110,7 @@ class DauJob:
             days = sorted({*dates[False], *dates[True]})
             # Counted in the table, so that a repeated batch finds the same number.
             kept = self.table.rows(spark).where(F.col("log_date").isin(days) & (F.col(BATCH) == batch_id)).agg(F.count(F.lit(1))).scalar()
-            append_batch(arrived.agg(F.sum("startups").alias("startups")).where("startups > 0").withColumn("kept", kept), self.counts, batch_id)
+            record(self.ledger, self.name, batch_id, arrived.agg(F.sum("startups").alias("received")).select("received", F.lit(0).alias("rejected"), kept.alias("kept")))
         finally:
             firsts.unpersist()
         return days
@@ -124,7 +124,7 @@ class DauJob:
 
     def batch_counts(self, spark: SparkSession) -> DataFrame:
         """Startups of every batch before and after dropping known devices, from all runs of the job."""
-        return appended(spark, self.counts, COUNTS_SCHEMA).select(BATCH, "startups", "kept")
+        return batches(spark, self.ledger).select(BATCH, F.col("received").alias("startups"), "kept")
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         return appended(spark, self.quarantine, REJECT_SCHEMA).drop(BATCH).dropDuplicates(["req_id"])

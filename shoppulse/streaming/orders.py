@@ -18,6 +18,7 @@ from shoppulse.operators import changelog
 from shoppulse.sources.parted import BATCH, PartedTable, append_batch, appended
 from shoppulse.sources.serving import ORDER_SCHEMA, POSITION
 from shoppulse.sources.streams import kafka_publish
+from shoppulse.streaming.ledger import record
 from shoppulse.streaming.runner import persisted, run_foreach_batch
 
 REJECT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
@@ -35,11 +36,21 @@ def inserted_orders(entries: DataFrame, database: str = "shop") -> DataFrame:
     return changelog.select_entries(entries, database, ["order_info"], ["INSERT"])
 
 
-def last_versions(changes: DataFrame, key: list[Column], place: Column) -> DataFrame:
-    """Per key the last version so far, as ``row``, and all ``places`` it ever had; as a stream, for the keys of each batch."""
+def last_versions(changes: DataFrame, key: list[Column], place: Column, *more: Column) -> DataFrame:
+    """Per key the last version so far, as ``row``, and all ``places`` it ever had; as a stream, for the keys of each batch.
+
+    ``more`` are further aggregates to keep for each key.
+    """
     version = F.max_by(F.struct(*changes.columns), F.struct(*POSITION))
-    return (changes.groupBy(*[k.alias(f"key{i}") for i, k in enumerate(key)])
-            .agg(version.alias("row"), F.collect_set(place).alias("places")).select("row", "places"))
+    found = changes.groupBy(*[k.alias(f"key{i}") for i, k in enumerate(key)]).agg(version.alias("row"), F.collect_set(place).alias("places"), *more)
+    return found.drop(*[f"key{i}" for i in range(len(key))])
+
+
+def new_rows(arrivals: Column) -> Column:
+    """How many change-log rows of a key came first in its latest batch; ``arrivals`` has the place and batch time of each row, repeated ones too."""
+    latest = F.array_max(F.transform(arrivals, lambda a: a["at"]))
+    rows = lambda some: F.size(F.array_distinct(F.transform(some, lambda a: F.struct(*[a[c].alias(c) for c in POSITION]))))
+    return rows(arrivals) - rows(F.filter(arrivals, lambda a: a["at"] < latest))
 
 
 def put_versions(table: PartedTable, name: str, versions: DataFrame, stay: Column) -> list[str]:
@@ -63,7 +74,7 @@ class OrderJob:
     def __init__(self, root: str, revenue: bool = False, database: str = "shop"):
         self.table = PartedTable(f"{root}/orders", ORDER_SCHEMA, ("create_date", "create_hour"), ("id",))
         self.revenue = PartedTable(f"{root}/revenue", REVENUE_SCHEMA, ("create_date",), ("create_date", "create_hour")) if revenue else None
-        self.quarantine = f"{root}/quarantine"
+        self.quarantine, self.ledger = f"{root}/quarantine", f"{root}/ledger"
         self.checkpoint = f"{root}/_checkpoint"
         self.database = database
 
@@ -78,6 +89,10 @@ class OrderJob:
             rejects = versions.where(reason.isNotNull()).select("row.seq", "row.pos", F.col("row.id").alias("order_id"), reason)
             append_batch(rejects, self.quarantine, batch_id)
             places = put_versions(self.table, str(batch_id), versions.where(reason.isNull()), F.lit(True))
+            new = new_rows(F.col("arrivals"))
+            first = F.size(F.array_distinct("arrivals.at")) == 1
+            record(self.ledger, "orders", batch_id, versions.agg(
+                F.sum(new).alias("received"), F.count_if(first & reason.isNotNull()).alias("rejected"), F.count_if(first & reason.isNull()).alias("kept")))
             if self.revenue:
                 self._renew_revenue(versions.sparkSession, sorted({p.split("/")[0] for p in places}), batch_id)
         finally:
@@ -90,10 +105,11 @@ class OrderJob:
 
     def run(self, stream: DataFrame, available_now: bool = True):
         # Phones are masked first, as versions are kept in the state store.
-        rows = changelog.to_order_table(self.candidates(stream))
+        rows = changelog.to_order_table(self.candidates(stream)).withColumn("at", F.current_timestamp())
         accepted = F.col("reason").isNull()
         key = [F.when(accepted, F.col("id")), *[F.when(~accepted, F.col(c)) for c in POSITION]]
-        versions = last_versions(rows, key, F.when(accepted, self.table.place()))
+        arrivals = F.collect_set(F.struct(*POSITION, "at")).alias("arrivals")
+        versions = last_versions(rows, key, F.when(accepted, self.table.place()), arrivals)
         return run_foreach_batch(versions, self.handle, self.checkpoint, self.name + "_revenue" * bool(self.revenue), available_now,
                                  output_mode="update")
 

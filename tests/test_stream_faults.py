@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shoppulse.sources.parted import PartedTable
 from shoppulse.sources.streams import table_stream
 from shoppulse.sources.tables import SCHEMAS
-from shoppulse.streaming import collector
+from shoppulse.streaming import collector, ledger
 from shoppulse.streaming.collector import CollectorJob
 from shoppulse.streaming.dau import DauHourlyJob, DauJob
 from shoppulse.streaming.eventtime import EventCountJob
@@ -127,6 +127,20 @@ def test_growing_tables_take_a_repeated_batch_once(spark, tmp_path, job_cls, bat
     assert rows() == once and all(once.values())
 
 
+def test_the_ledger_counts_each_order_row_once(spark, tmp_path, monkeypatch):
+    job = lambda: OrderJob(str(tmp_path / "job"))
+    entries = lambda *rows: spark.createDataFrame(list(rows), SCHEMAS["binlog_entries"])
+    a, b, again, bad = order(1, "a", "2024-03-01 08:00:00"), order(2, "b", "2024-03-01 09:00:00"), order(3, "a", "2024-03-02 08:00:00"), order(4, "c", "?")
+    drive(spark, tmp_path / "in", "binlog_entries", job(), [entries(a, b, bad)])
+    with monkeypatch.context() as patch:
+        write = PartedTable._write
+        patch.setattr(PartedTable, "_write", partialmethod(lambda *args: stop_after_replacing(write, *args)))
+        with pytest.raises(Exception, match="Stopped"):
+            drive(spark, tmp_path / "in", "binlog_entries", job(), [entries(a, again, bad)], 1)
+    drive(spark, tmp_path / "in", "binlog_entries", job(), [entries(b)], 2)  # repeats the stopped batch first
+    assert sorted(map(tuple, ledger.batches(spark, job().ledger).drop("job").collect())) == [(0, 3, 1, 0, 2), (1, 1, 0, 1, 0)]
+
+
 def test_startups_and_rejects_days_late_are_kept(spark, tmp_path):
     job = DauJob(str(tmp_path))
     batches = [[log(1, "a", 5), log(2, "b", 5)], [log(11, "a", 5), log(12, "c", 0), (13, "col-a", START, "[]")],

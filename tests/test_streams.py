@@ -112,6 +112,12 @@ def test_dau_table_one_row_per_device_day(spark, landed, duck_odd, tmp_path):
         duck_odd, stream_jobs.with_logs("x AS (SELECT 1) SELECT req_id FROM t WHERE reason IS NOT NULL")))
 
 
+def test_ledger_totals_do_not_depend_on_batches(spark, landed, duck_odd):
+    got = stream_jobs.stream_batch_ledger(spark, landed, max_files_per_trigger=1).collect()
+    assert not diff(got, duck_rows(duck_odd, stream_jobs.STREAM_BATCH_LEDGER_SQL))
+    assert sum(r["repeated"] for r in got) > 0
+
+
 def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path):
     from shoppulse.sources import tables
 
