@@ -196,6 +196,14 @@ def order_history(entries: DataFrame, database: str = "shop") -> DataFrame:
             .where(F.coalesce(F.col("event_type") != "DELETE", F.lit(True))).drop("event_type"))
 
 
+def order_outcomes(entries: DataFrame, database: str = "shop") -> DataFrame:
+    """What became of each order by its last change: 'deleted', 'cancelled', 'shipped' or 'open'."""
+    changes = order_changes(entries, database).where(F.col("id").isNotNull())
+    last = latest_per_key(changes.select("id", "seq", "pos", "event_type", F.col("a")["order_status"].alias("status")), "id", ["seq", "pos"])
+    return last.select("id", F.when(F.col("event_type") == "DELETE", "deleted").when(F.col("status") == "1003", "cancelled")
+                       .when(F.col("status").isin("1004", "1005"), "shipped").otherwise("open").alias("outcome"))
+
+
 def cancellation_daily(entries: DataFrame, database: str = "shop") -> DataFrame:
     """Per creation date: orders and revenue at creation, and the part that was cancelled or deleted afterwards."""
     cancelled = (F.col("event_type") == "UPDATE") & (F.col("a")["order_status"] == "1003")

@@ -84,6 +84,12 @@ def level_share(rows: DataFrame) -> DataFrame:
     return counts.select("user_level", "rows", "units", (F.col("rows") / total).cast("double").alias("share"))
 
 
+def line_outcomes(details: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each line with the outcome of its order; 'unknown' where the change log has none."""
+    known = outcomes.withColumnRenamed("id", "order_id")
+    return details.join(known, "order_id", "left").select("order_detail_id", "order_id", "dt", F.coalesce("outcome", F.lit("unknown")).alias("outcome"))
+
+
 def sales_by_province(details: DataFrame, provinces: DataFrame) -> DataFrame:
     """Units and lines per listed province; 0 for provinces without sales."""
     per = details.groupBy("province_id").agg(F.sum("sku_num").alias("units"), F.count(F.lit(1)).alias("lines"))

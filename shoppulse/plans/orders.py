@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.operators import changelog, ranking
+from shoppulse.operators import buyers, changelog, ranking
 from shoppulse.operators.merge import lower_median
 from shoppulse.session import run_dir, written
 from shoppulse.sources import tables
@@ -86,6 +86,15 @@ _STATE_PIVOT = ",\n".join(
     for c in ["order_status", "user_id", "province_id", "create_time", "operate_time", "tracking_no",
               "total_amount", "consignee_tel"])
 
+BUYER_VALUE_SEGMENTS_SQL = with_orders("""
+by_user AS (SELECT user_id, max(create_date) AS last_date, count(*) AS orders, sum(coalesce(total_amount, 0)) AS spend
+            FROM ob WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT user_id, last_date, orders, CAST(spend AS DECIMAL(38,2)) AS spend,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_date) - 1) // count(*) OVER () AS INTEGER) AS recency,
+  CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+  CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER) AS monetary
+FROM by_user""")
+
 ORDER_STATE_CURRENT_SQL = "WITH " + CHANGES_CTE.strip() + f""",
 ch AS (
   SELECT el.seq, el.pos, el.event_type,
@@ -312,6 +321,11 @@ def order_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFra
                                                for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
+def buyer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored by how recently, how often and for how much they ordered, to choose audiences for campaigns."""
+    return buyers.value_segments(changelog.order_table(tables.binlog_entries(spark, data_dir)))
+
+
 def top_buyers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten accounts spending most on each creation date."""
     spend = (orders(spark, data_dir).where(F.col("user_id").isNotNull())

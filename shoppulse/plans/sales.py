@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.operators import sales
+from shoppulse.operators import changelog, sales
+from shoppulse.plans.orders import CHANGES_CTE
 from shoppulse.session import materialize, run_dir
 from shoppulse.sources import tables
 from shoppulse.sources.saleindex import SaleIndex
@@ -58,6 +59,20 @@ SELECT DISTINCT dt, token, order_detail_id
 FROM (SELECT dt, order_detail_id, unnest(string_split_regex(lower(sku_name), '\s+')) AS token FROM sale_detail) WHERE token <> ''"""
 
 
+SALE_LINE_OUTCOMES_SQL = "WITH " + CHANGES_CTE.strip() + """,
+ch AS (
+  SELECT el.seq, el.pos, el.event_type,
+    max(kv.value) FILTER (WHERE kv.name = 'id' AND kv.side = CASE WHEN el.event_type = 'DELETE' THEN 'before' ELSE 'after' END) AS id,
+    max(kv.value) FILTER (WHERE kv.name = 'order_status' AND kv.side = 'after') AS st
+  FROM el LEFT JOIN kv ON kv.seq = el.seq AND kv.pos = el.pos
+  WHERE el.database = 'shop' AND el.table_name = 'order_info' GROUP BY 1, 2, 3),
+lst AS (SELECT * FROM ch WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, pos DESC) = 1)
+SELECT s.order_detail_id, s.order_id, s.dt,
+  CASE WHEN lst.id IS NULL THEN 'unknown' WHEN event_type = 'DELETE' THEN 'deleted' WHEN st = '1003' THEN 'cancelled'
+       WHEN st IN ('1004', '1005') THEN 'shipped' ELSE 'open' END AS outcome
+FROM sale_detail s LEFT JOIN lst ON lst.id = s.order_id"""
+
+
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.sale_detail(spark, data_dir)
 
@@ -116,6 +131,11 @@ def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by_province(_details(spark, data_dir), tables.provinces(spark, data_dir))
 
 
+def sale_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale line with what became of its order, so that maps and rankings can leave out what never shipped."""
+    return sales.line_outcomes(_details(spark, data_dir), changelog.order_outcomes(tables.binlog_entries(spark, data_dir)))
+
+
 def sku_sales_ranking_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products by units each sale date."""
     return sales.sku_ranking_daily(_details(spark, data_dir))

@@ -34,7 +34,7 @@ DIRTY = {"parse_startup_logs", "parse_event_logs", "log_rejects", "ingest_qualit
          "order_backfill", "order_rejects", "order_state_current", "binlog_table_flatten", "alert_windows",
          "alert_stream", "device_sessions", "user_info_current", "binlog_column_inventory",
          "order_history", "order_cancellation_daily", "order_topic_stream", "alerted_account_orders_daily",
-         "late_event_report", "dashboard_headline_daily", "session_length_distribution", "alert_repeat_devices"}
+         "late_event_report", "dashboard_headline_daily", "sale_line_outcomes", "buyer_value_segments", "session_length_distribution", "alert_repeat_devices"}
 
 
 def test_every_module_has_expected_sql():
