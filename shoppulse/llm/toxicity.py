@@ -73,7 +73,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     """Weight per bucket (log-count ratio times learned weight) and the intercept.
 
     Learned from at most about ``max_rows`` labelled documents outside the
-    held-out fold. Without any labelled row every text scores 0.5.
+    held-out fold. Toxic texts are rare, which pulls scores down; the intercept
+    takes back half of that, as if each class had the root of its share. Without
+    any labelled row every text scores 0.5.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     ratios = log_count_ratios(sample)
@@ -86,7 +88,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
 
     rows = sample.select("order", "label", features("text").alias("f")).select("order", "label", "f.at", "f.values")
     weights, intercept = fit_online(rows, lambda: FtrlLogistic(1 << BUCKET_BITS, alpha=0.02, beta=1.0, l1=1e-3, l2=1e-3), passes=5)
-    return weights * ratios, intercept
+    toxic, clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    return weights * ratios, intercept + (0.5 * float(np.log(clean / toxic)) if toxic and clean else 0.0)
 
 
 def toxicity_score(text: Column, model: tuple[np.ndarray, float]) -> Column:
