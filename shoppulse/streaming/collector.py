stream_batch_ledger: read each day of the startup topic once

Symptom: The active-device job behind stream_batch_ledger read the whole startup topic twice in every batch, and worked out its new devices twice.
Evidence: At 1,158,106 log rows, the topic's 114,628 startups were scanned two times; the query read 1,876,579 rows, with 31 scans of cached data, 36 exchanges and 45 sorts.
Fix: The topic's day partition now decides whether a day goes to the state or to the lookup, so each file is read by one of them only. New devices are found by one join, kept until they are written, and counted together with the batch's dates. The hourly job keeps its batch too, instead of running it again for the count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2506 -> 1914 s, shuffle 2.11 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 12.97 -> 5.93 GB, longest task 63 -> 10 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 7451 -> 5565 s, shuffle 12.39 -> 7.39 GB, spill 6.47 -> 0.00 GB, read 77.91 -> 35.53 GB, longest task 114 -> 22 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 2660 -> 2029 s, shuffle 2.11 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 12.97 -> 5.93 GB, longest task 64 -> 12 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -69,11 +69,11 @@ class CollectorJob:
         return appended(spark, self.topics, TOPIC_SCHEMA).select("req_id", "topic", "dt", "value")
 
     def startup_topic(self, spark: SparkSession) -> DataFrame:
-        """The startup topic as a stream of app logs, each delivery once."""
+        """The startup topic as a stream of app logs, each delivery once, with their partition ``dt``."""
         full = T.StructType([*TOPIC_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
         return spark.readStream.schema(full).parquet(self.topics).where(F.col("topic") == STARTUP).select(
             "req_id", F.lit(None).cast("string").alias("collector"), F.get_json_object("value", "$.ts").cast("long").alias("received_ms"),
-            F.col("value").alias("log_string"))
+            F.col("value").alias("log_string"), "dt")
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         return appended(spark, self.quarantine, QUARANTINE_SCHEMA).drop("dt", BATCH)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoppulse.functions.timecols import DAY_MS, HOUR_MS
+from shoppulse.functions.timecols import DAY_MS, HOUR_MS, utc_date
 from shoppulse.operators import activity, logs
 from shoppulse.sources.parted import BATCH, PartedTable, append_batch, appended
 from shoppulse.sources.serving import DAU_SCHEMA
@@ -59,11 +59,19 @@ class DauJob:
         self.clock = F.current_timestamp() if clock is None else clock
 
     def arrivals(self, requests: DataFrame) -> DataFrame:
-        """What a micro-batch brings: new devices of a day, the number of startups, and rejects."""
+        """What a micro-batch brings: new devices of a day, the number of startups, and rejects.
+
+        Where ``requests`` have their UTC day as partition ``dt``, each day's files are read once,
+        either for the state or for the lookup.
+        """
         now = F.unix_millis(self.clock)
         midnight = lambda ms: F.floor(ms / DAY_MS) * DAY_MS
         # Whole days, so that each day is either in the state or not.
-        in_state = (F.col("received_ms") >= midnight(now - KEEP_MS)) & (F.col("received_ms") < midnight(now + HOUR_MS) + DAY_MS)
+        first, last = midnight(now - KEEP_MS), midnight(now + HOUR_MS)
+        if "dt" in requests.columns:
+            in_state = F.col("dt").between(utc_date(first), utc_date(last))
+        else:
+            in_state = (F.col("received_ms") >= first) & (F.col("received_ms") < last + DAY_MS)
         current = startups_and_rejects(requests.where(in_state))
         # Beside its own group, a startup is in one that counts those of the micro-batch.
         counted = F.explode(F.when(F.col("mid").isNotNull(), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
@@ -90,29 +98,32 @@ class DauJob:
             arrived.unpersist()
 
     def add_devices(self, arrived: DataFrame, batch_id: int) -> list[str]:
-        """Put the batch's new devices in the table and return its dates."""
+        """Put the new devices of a persisted batch in the table and return its dates."""
         spark = arrived.sparkSession
-        firsts = persisted(arrived.where("mid is not null").groupBy("log_date", "mid", "looked_up").agg(F.min_by("row", "row.req_id").alias("r"))
-                           .select("log_date", "mid", "r.*", "looked_up", F.lit(batch_id).cast("long").alias(BATCH)).select(*self.table.schema.names))
-        dates = {flag: [r[0] for r in firsts.where(F.col("looked_up") == flag).select("log_date").distinct().collect()] for flag in (False, True)}
-        seen = self.table.rows(spark)
+        counts = arrived.groupBy("log_date", "looked_up").agg(F.count("mid").alias("devices"), F.sum("startups").alias("startups")).collect()
+        days = sorted({r["log_date"] for r in counts if r["devices"]})
+        looked_up = [r["log_date"] for r in counts if r["devices"] and r["looked_up"]]
+        cached = []
 
         def content() -> tuple[list[str], DataFrame]:
-            # The state knows all devices but those that were looked up when they came.
-            known = seen.where(F.col("log_date").isin(dates[False]) & F.col("looked_up"))
-            new = activity.seen_devices_anti_join(firsts.where("not looked_up"), known).unionByName(
-                activity.seen_devices_anti_join(firsts.where("looked_up"), seen.where(F.col("log_date").isin(dates[True]))))
+            firsts = (arrived.where("mid is not null").groupBy("log_date", "mid", "looked_up").agg(F.min_by("row", "row.req_id").alias("r"))
+                      .select("log_date", "mid", "r.*", "looked_up", F.lit(batch_id).cast("long").alias(BATCH)).select(*self.table.schema.names))
+            # The state knows all devices of its days but those that were looked up when they came.
+            known = self.table.rows(spark).where(F.col("log_date").isin(days)).where(F.col("looked_up") | F.col("log_date").isin(looked_up))
+            new = persisted(activity.seen_devices_anti_join(firsts, known))
+            cached.append(new)
             places = self.table.places(new)
             return places, self.table.rows(spark, places).unionByName(new)
 
         try:
             self.table.replace(spark, str(batch_id), content)
-            days = sorted({*dates[False], *dates[True]})
-            # Counted in the table, so that a repeated batch finds the same number.
-            kept = self.table.rows(spark).where(F.col("log_date").isin(days) & (F.col(BATCH) == batch_id)).agg(F.count(F.lit(1))).scalar()
-            record(self.ledger, self.name, batch_id, arrived.agg(F.sum("startups").alias("received")).select("received", F.lit(0).alias("rejected"), kept.alias("kept")))
         finally:
-            firsts.unpersist()
+            for rows in cached:
+                rows.unpersist()
+        # Counted in the table, so that a repeated batch finds the same number.
+        kept = self.table.rows(spark).where(F.col("log_date").isin(days) & (F.col(BATCH) == batch_id)).agg(F.count(F.lit(1)).alias("kept"))
+        received = sum(r["startups"] or 0 for r in counts)
+        record(self.ledger, self.name, batch_id, kept.select(F.lit(received).alias("received"), F.lit(0).alias("rejected"), "kept"))
         return days
 
     def run(self, stream: DataFrame, available_now: bool = True):
@@ -145,7 +156,11 @@ class DauHourlyJob(DauJob):
         self.hourly = PartedTable(f"{root}/hourly", HOURLY_SCHEMA, ("log_date",), ("log_date", "log_hour"))
 
     def handle(self, arrived: DataFrame, batch_id: int) -> None:
-        dates = self.add_devices(arrived, batch_id)
+        arrived = persisted(arrived)
+        try:
+            dates = self.add_devices(arrived, batch_id)
+        finally:
+            arrived.unpersist()
         devices = self.table.rows(arrived.sparkSession).where(F.col("log_date").isin(dates))
         self.hourly.replace(arrived.sparkSession, str(batch_id), lambda: (dates, activity.dau_hourly(devices)))
 

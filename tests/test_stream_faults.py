@@ -177,6 +177,18 @@ def test_a_day_keeps_its_state_until_26_hours_after_its_end(spark, tmp_path):
     assert [(r["startups"], r["kept"]) for r in counts] == [(len(rows), new) for _, rows, new in runs]
 
 
+def test_each_day_of_the_startup_topic_is_read_once(spark, tmp_path):
+    collected = CollectorJob(str(tmp_path / "collector"))
+    collected.handle(logs(spark, [log(i, mid, day) for i, (mid, day) in enumerate([("a", 0), ("a", 2), ("a", 3), ("b", 3), ("b", 3), ("a", 5), ("a", 6)])]), 0)
+    job = DauJob(str(tmp_path / "dau"), clock=F.timestamp_millis(F.lit(START + 5 * DAY + 3_600_000)))
+    query = job.run(collected.startup_topic(spark))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 7
+    found = sorted((r["log_date"], r["mid"], r["uid"], r["looked_up"]) for r in job.table.rows(spark).collect())
+    assert found == [("2024-03-18", "a", "u0", True), ("2024-03-20", "a", "u1", True), ("2024-03-21", "a", "u2", False),
+                     ("2024-03-21", "b", "u3", False), ("2024-03-23", "a", "u5", False), ("2024-03-24", "a", "u6", True)]
+    assert [tuple(r)[1:] for r in job.batch_counts(spark).collect()] == [(7, 6)]
+
+
 def test_each_delivery_is_archived_and_sent_once(spark, tmp_path, monkeypatch):
     sent = []
     monkeypatch.setattr(collector, "kafka_publish", lambda rows, servers: sent.append(sorted(map(tuple, rows.select("topic", "req_id").collect()))))
