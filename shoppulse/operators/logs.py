@@ -159,12 +159,14 @@ def stamp_and_route(requests: DataFrame) -> DataFrame:
     time as a JSON number; all other members are kept. ``valid`` is false for a
     body that is not a JSON object (it goes to quarantine instead), and
     ``has_mid`` is true for a log of a known device, which the jobs can type.
+    Further columns of ``requests`` stay. Each body is parsed once, as the
+    VARIANT is its own column.
     """
-    v = J.parse("log_string")
+    v = F.col("_v")
     typ = _text(v, "type")
     mid = F.when(J.is_string(J.member(v, "mid")), _text(v, "mid"))
-    return requests.select(
-        "req_id", "received_ms", "collector", "log_string",
+    return requests.withColumn("_v", J.parse("log_string")).select(
+        *requests.columns,
         J.is_object("log_string", v).alias("valid"),
         F.coalesce(mid != F.lit(""), F.lit(False)).alias("has_mid"),
         F.when(F.coalesce(typ == F.lit(STARTUP), F.lit(False)), F.lit(STARTUP)).otherwise(F.lit(EVENT)).alias("topic"),

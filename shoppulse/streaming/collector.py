@@ -37,27 +37,33 @@ class CollectorJob:
         self.kafka_servers = kafka_servers
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        stamped = stamp_and_route(batch)
-        rest = F.struct(*[c for c in stamped.columns if c != "req_id"])
-        rows = persisted(stamped.groupBy("req_id").agg(F.first(rest).alias("r"), F.count(F.lit(1)).alias("copies")).select("req_id", "r.*", "copies"))
+        # Copies of a delivery go first, so that each body is parsed once and is all that the shuffle carries.
+        rest = F.struct(*[c for c in batch.columns if c != "req_id"])
+        deliveries = batch.groupBy("req_id").agg(F.first(rest).alias("r"), F.count(F.lit(1)).alias("copies")).select("req_id", "r.*", "copies")
+        rows = persisted(stamp_and_route(deliveries).withColumn("log_string", F.when(~F.col("valid"), F.col("log_string"))))
+        new = rows.where("valid")
         try:
-            days = [r[0] for r in rows.select("dt").distinct().collect()]
-            new = persisted(self._unseen(rows.where("valid"), self.topics, TOPIC_SCHEMA, days, batch_id))
-            append_batch(new.select(*TOPIC_SCHEMA.names), self.topics, batch_id, ["dt", "topic"])
+            copies = {r["dt"]: r["copies"] for r in rows.groupBy("dt").agg(F.sum("copies").alias("copies")).collect()}
+            if batch_id > 0:
+                new = persisted(self._unseen(new, self.topics, TOPIC_SCHEMA, list(copies), batch_id))
+            bad = self._unseen(rows.where("not valid"), self.quarantine, QUARANTINE_SCHEMA, list(copies), batch_id)
             append_batch(new.select("value", "dt"), self.archive, batch_id, ["dt"], form="text")
-            bad = self._unseen(rows.where("not valid"), self.quarantine, QUARANTINE_SCHEMA, days, batch_id)
-            append_batch(bad.select(*QUARANTINE_SCHEMA.names), self.quarantine, batch_id, ["dt"])
-            rejected = new.select("has_mid").union(bad.select(F.lit(False))).agg(F.count_if(~F.col("has_mid"))).scalar()
-            record(self.ledger, "collector", batch_id, rows.agg(F.sum("copies").alias("received")).select(
-                "received", rejected.alias("rejected"), new.agg(F.count_if("has_mid")).scalar().alias("kept")))
+            known = F.col("has_mid")
+            counts = new.select(known).union(bad.select(F.lit(False))).agg(F.count_if(~known).alias("rejected"), F.count_if(known).alias("kept"))
+            record(self.ledger, "collector", batch_id, counts.withColumn("received", F.lit(sum(copies.values()))))
             if self.kafka_servers:
                 kafka_publish(new, self.kafka_servers)
-            new.unpersist()
+            append_batch(bad.select(*QUARANTINE_SCHEMA.names), self.quarantine, batch_id, ["dt"])
+            # The topics come last: when a table is written, Spark drops what it has cached from reading it.
+            append_batch(new.select(*TOPIC_SCHEMA.names), self.topics, batch_id, ["dt", "topic"])
         finally:
+            new.unpersist()
             rows.unpersist()
 
     @staticmethod
     def _unseen(rows: DataFrame, path: str, schema: T.StructType, days: list[str], batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return rows
         earlier = appended(rows.sparkSession, path, schema).where(F.col("dt").isin(days) & (F.col(BATCH) < batch_id))
         return rows.join(earlier.select("req_id"), "req_id", "left_anti")
 

@@ -75,6 +75,12 @@ def test_stamp_and_route_replaces_ts(spark):
     assert json.loads(row["value"]) == {"mid": "a", "type": "startup ", "ts": 42, "ext": {"k": [1, "x"]}}
 
 
+def test_stamp_and_route_parses_each_body_once(spark):
+    df = spark.range(3).selectExpr("id AS req_id", "'c' AS collector", "id AS received_ms", "concat('{\"mid\":\"', id, '\"}') AS log_string")
+    plan = logs.stamp_and_route(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
+
+
 def test_image_map_last_pair_wins(spark):
     df = spark.createDataFrame([([("a", "1"), ("b", None), ("a", "2")],), (None,)],
                                "img array<struct<name:string,value:string>>")

@@ -177,6 +177,27 @@ def test_a_day_keeps_its_state_until_26_hours_after_its_end(spark, tmp_path):
     assert [(r["startups"], r["kept"]) for r in counts] == [(len(rows), new) for _, rows, new in runs]
 
 
+def test_an_id_that_returns_with_another_body_is_judged_anew(spark, tmp_path):
+    job = CollectorJob(str(tmp_path))
+    good, bad = log(1, "a", 0), (1, "col-a", START, "{bad")
+    nobody = (2, "col-a", START, '{"type":"startup"}')
+    for number, rows in enumerate([[good, good, nobody], [bad, bad], [bad, nobody, log(3, "c", 0)]]):
+        job.handle(logs(spark, rows), number)
+    assert sorted(r["req_id"] for r in job.published(spark).collect()) == [1, 2, 3]
+    assert [(r["req_id"], r["log_string"]) for r in job.quarantined(spark).collect()] == [(1, "{bad")]
+    counts = ledger.batches(spark, job.ledger).drop("job").collect()
+    assert sorted(map(tuple, counts)) == [(0, 3, 1, 1, 1), (1, 2, 1, 1, 0), (2, 3, 0, 2, 1)]
+
+
+def test_good_bodies_may_come_after_a_batch_of_bad_ones(spark, tmp_path):
+    job = CollectorJob(str(tmp_path))
+    for number, rows in enumerate([[(1, "col-a", START, "{bad")], [log(2, "a", 0)], [log(2, "a", 0), log(3, "b", 0), (4, "col-a", START, "[]")]]):
+        job.handle(logs(spark, rows), number)
+    assert sorted(json.loads(r["value"])["uid"] for r in spark.read.text(job.archive).collect()) == ["u2", "u3"]
+    assert sorted(r["req_id"] for r in job.published(spark).collect()) == [2, 3]
+    assert sorted(r["req_id"] for r in job.quarantined(spark).collect()) == [1, 4]
+
+
 def test_each_day_of_the_startup_topic_is_read_once(spark, tmp_path):
     collected = CollectorJob(str(tmp_path / "collector"))
     collected.handle(logs(spark, [log(i, mid, day) for i, (mid, day) in enumerate([("a", 0), ("a", 2), ("a", 3), ("b", 3), ("b", 3), ("a", 5), ("a", 6)])]), 0)
