log_field_inventory: remove copies on ids and digests, not on lists of members

Symptom: log_field_inventory spills to disk once a task has many logs.
Evidence: To count each delivery once, every task held the names and value kinds of all members of each log. At 1,158,106 logs: up to 143 MB in a task, 25 MB shuffled, 60 s of CPU time. There it does not spill yet; with the memory fraction lowered to 0.05 in a local session of 6 cores it spilled 64 MB over the same logs.
Fix: Most logs share a few sets of members. Grouping sets now keep each such set once, and each delivery as its id, date, topic and a digest of its set. Logs are counted for each set before the members are listed, and a body is parsed less often.
Effect: at 1 GB of input CPU 812 -> 510 s, shuffle 0.25 -> 0.11 GB, spill 0.17 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 671 -> 202 MB; at 6 GB of input CPU 4820 -> 2271 s, shuffle 1.52 -> 0.64 GB, spill 4.49 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 124 -> 80 s, peak JVM execution memory of a task 1845 -> 940 MB; with hot keys, at 1 GB of input CPU 982 -> 501 s, shuffle 0.25 -> 0.11 GB, spill 0.17 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 58 -> 37 s, peak JVM execution memory of a task 671 -> 202 MB.

@@ -73,20 +73,34 @@ def late_events_daily(events: DataFrame, jobs: list[str], late_ms: int = LATE_BO
                           "events", "late_events", "avg_lag_ms", "max_lag_ms")
 
 
-def log_field_inventory(requests: DataFrame) -> DataFrame:
-    """Per (UTC date, topic, member name): logs having it, JSON nulls, value kinds."""
-    v = J.parse("log_string")
+def ids_and_shapes(requests: DataFrame) -> DataFrame:
+    """Deliveries and shapes of the valid logs, each once and in rows of their own.
+
+    Logs of one shape have the same member names and kinds of values, their
+    ``kinds``. A delivery (``is_shape`` 0) has a digest of its shape only, so
+    that removing copies holds short rows; shapes (``is_shape`` 1) are few.
+    """
+    v = F.col("_v")
     typ = J.member_text(v, "type")
     topic = F.when(F.coalesce(typ == F.lit("startup"), F.lit(False)), F.lit("startup")).otherwise(F.lit("event"))
     kinds = F.transform(F.map_entries(J.members(v)),
                         lambda m: F.struct(m["key"].alias("field"), J.kind(m["value"]).alias("kind")))
-    # Copies of a delivery go while it is still one row.
-    fields = (requests
-              .where(J.is_object("log_string", v))
-              .select("req_id", utc_date("received_ms").alias("log_date"), topic.alias("topic"), kinds.alias("kinds"))
-              .distinct()
-              .select("log_date", "topic", F.inline("kinds")))
+    logs = (requests.withColumn("_v", J.parse("log_string"))
+            .where(J.is_object("log_string", v))
+            .select("req_id", utc_date("received_ms").alias("log_date"), topic.alias("topic"), kinds.alias("kinds"))
+            .withColumn("shape", F.unhex(F.md5(F.to_json("kinds")))))
+    delivery, shape = ["shape", "log_date", "topic", "req_id"], ["shape", "kinds"]
+    return logs.groupingSets([delivery, shape], *delivery, "kinds").agg(F.grouping("req_id").alias("is_shape"))
+
+
+def log_field_inventory(requests: DataFrame) -> DataFrame:
+    """Per (UTC date, topic, member name): logs having it, JSON nulls, value kinds."""
+    counts = ids_and_shapes(requests).groupBy("shape", "log_date", "topic", "kinds", "is_shape").agg(F.count(F.lit(1)).alias("logs"))
+    # A shape has one row with its kinds, and one for each date and topic.
+    fields = (counts.withColumn("kinds", F.max("kinds").over(Window.partitionBy("shape")))
+              .where("is_shape = 0")
+              .select("log_date", "topic", "logs", F.inline("kinds")))
     return (fields.groupBy("log_date", "topic", "field")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(F.col("kind") == "null").alias("null_rows"),
+            .agg(F.sum("logs").alias("rows"),
+                 F.sum(F.when(F.col("kind") == "null", F.col("logs")).otherwise(F.lit(0))).alias("null_rows"),
                  F.array_sort(F.collect_set("kind")).alias("types")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.text import mask_phone, tokens
 from shoppulse.functions.timecols import previous_date, utc_date, utc_hour
-from shoppulse.operators import changelog, logs
+from shoppulse.operators import changelog, logs, quality
 
 
 def test_mask_phone(spark):
@@ -81,6 +81,22 @@ def test_stamp_and_route_parses_each_body_once(spark):
     assert plan.lower().count("parsejson") == 1
 
 
+def test_field_inventory_holds_no_shape_for_each_delivery(spark):
+    # Made-up bodies: two of one shape, a copy, an id that returns with another body, one without members, and no receive time.
+    day = 86_400_000
+    rows = [(1, 5, '{"a":1,"b":null}'), (1, 5, '{"a":1,"b":null}'), (2, 6, '{"b":null,"a":2.5}'), (2, 6, '{"a":"x"}'), (2, 7, '{"a":"y"}'),
+            (3, day, '{"type":"startup","a":{"k":[]}}'), (4, 5, "{}"), (5, 5, "[1]"), (6, None, '{"a":[],"A":true}'), (7, 5, None)]
+    df = spark.createDataFrame([(i, "c", ms, body) for i, ms, body in rows], "req_id long, collector string, received_ms long, log_string string")
+    found = quality.ids_and_shapes(df).collect()
+    assert sorted((r["req_id"], r["kinds"] is None) for r in found if not r["is_shape"]) == [(i, True) for i in (1, 2, 2, 3, 4, 6)]
+    assert sum(r["is_shape"] for r in found) == 5
+    fields = {(r["log_date"], r["topic"], r["field"]): (r["rows"], r["null_rows"], r["types"]) for r in quality.log_field_inventory(df).collect()}
+    first, second = "1970-01-01", "1970-01-02"
+    assert fields == {(first, "event", "a"): (3, 0, ["number", "string"]), (first, "event", "b"): (2, 2, ["null"]),
+                      (second, "startup", "a"): (1, 0, ["object"]), (second, "startup", "type"): (1, 0, ["string"]),
+                      (None, "event", "a"): (1, 0, ["array"]), (None, "event", "A"): (1, 0, ["boolean"])}
+
+
 def test_image_map_last_pair_wins(spark):
     df = spark.createDataFrame([([("a", "1"), ("b", None), ("a", "2")],), (None,)],
                                "img array<struct<name:string,value:string>>")
